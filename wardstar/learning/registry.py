@@ -1,0 +1,22 @@
+"""Keeping trained models in a store, so that later jobs score with the latest complete one."""
+
+import uuid
+
+from pyspark.ml import PipelineModel
+
+from wardstar.sources.store import TableStore
+
+
+def save_model(store: TableStore, name: str, model: PipelineModel) -> None:
+    """Write the model to a fresh folder and make it the current one of that name."""
+    folder = f"models/{name}/{uuid.uuid4().hex}"
+    model.save(f"{store.root}/{folder}")
+    store.commit(notes={f"models.{name}": folder})
+
+
+def load_model(store: TableStore, name: str) -> PipelineModel:
+    """The current model of that name."""
+    folder = store.notes.get(f"models.{name}")
+    if folder is None:
+        raise LookupError(f"No model {name} has been saved under {store.root}.")
+    return PipelineModel.load(f"{store.root}/{folder}")

@@ -3,17 +3,24 @@
 All hospitals, patients and amounts in the tests are made up.
 """
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from wardstar.schemas import TEXT_COLUMNS
+from wardstar.crosscheck import statements
+from wardstar.model.dimensions import DIMENSIONS
+from wardstar.model.star import Star
+from wardstar.schemas import FACT_MEASURES, TEXT_COLUMNS
+from wardstar.sources.store import TableStore
 from wardstar.sources.tables import CHANGES, DISCHARGES, EXTRACT_FILES, EXTRACT_LINES, InputTable
 
 INPUT_TABLES = (DISCHARGES, CHANGES, EXTRACT_LINES, EXTRACT_FILES)
@@ -129,6 +136,40 @@ def run_sql(sql: str, data_dir: Path | str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def encounter_table(data_dir: str, columns: str) -> pd.DataFrame:
+    """Columns of all encounters as DuckDB finds them, for brute-force checks."""
+    return run_sql(f"SELECT {columns} FROM ({statements()['kept_discharges']})", data_dir).to_pandas()
+
+
+def resolved(star: Star) -> DataFrame:
+    """The fact with all dimension attributes in place of the ids."""
+    attributes = [name for dimension in DIMENSIONS for name in dimension.columns[1:]]
+    return star.with_attributes(*attributes).select("record_id", *FACT_MEASURES, *attributes)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+def stopping_store(spark: SparkSession, root: Path | str, table: str) -> TableStore:
+    """A store whose job dies when it is about to commit the table."""
+
+    class StoppingStore(TableStore):
+        def commit(self, replace=(), append=(), **changes):
+            if any(files.name == table for files in (*replace, *append)):
+                raise Stopped
+            super().commit(replace, append, **changes)
+
+    return StoppingStore(spark, root)
+
+
 def _plain(result: DataFrame | pa.Table) -> pa.Table:
     table = result.toArrow() if isinstance(result, DataFrame) else result
     kinds = (pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types)

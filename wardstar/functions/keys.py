@@ -21,7 +21,8 @@ def flag_letter(flag: Column) -> Column:
 def record_digest(*columns: str) -> Column:
     """A SHA-256 digest that is equal exactly when all the text columns are.
 
-    The lengths go in first, so neither null against empty nor a shifted boundary can clash.
+    Boundaries and nulls are marked with the two bytes that UTF-8 text never contains, so neither
+    null against empty nor a shifted boundary can clash.
     """
-    lengths = ", ".join(f"CAST(coalesce(octet_length({name}), -1) AS STRING)" for name in columns)
-    return F.unhex(F.sha2(F.expr(f"concat_ws(',', {lengths}, {', '.join(columns)})"), 256))
+    values = ", ".join(f"coalesce({name}, STRING(X'FE'))" for name in columns)
+    return F.unhex(F.sha2(F.expr(f"concat_ws(STRING(X'FF'), {values})"), 256))

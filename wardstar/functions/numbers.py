@@ -7,28 +7,28 @@ from pyspark.sql import functions as F
 
 STAGED_MONEY = "decimal(24,8)"
 MONEY = "decimal(15,2)"
+MAX_CENTS = 10**15 - 1
 
-_DECIMAL = r"^\s*+[+-]?(\d++\.?+\d*+|\.\d++)([eE][+-]?\d++)?\s*+\z"
-_INTEGER = r"^\s*+[+-]?+\d++\s*+\z"
-
-# Nearly every amount is written like $1,234.50. This shape holds 13 digits before the point at
-# most, so it is always readable and needs no decimal arithmetic, which would double a scan's time.
-_DOLLARS_AND_CENTS = r"^\$?+\d{1,7}+,?+\d{0,3}+,?+\d{0,3}+\.\d\d\z"
+_DECIMAL = r"^\s*[+-]?(\d++\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
+_INTEGER = r"^\s*[+-]?\d+\s*\z"
 
 # Zeros with an exponent, and exponents so low that expanding the number would stall a task.
-_VANISHING = r"^\s*+[+-]?[0.]++[eE]|[eE]-0*+\d{5}"
+_VANISHING = r"^\s*[+-]?[0.]+[eE]|[eE]-0*+\d{5}"
+
+# Nearly every amount is written like $1,234.50. A short text of this shape is always readable and
+# needs no decimal arithmetic. The digits are listed because Java matches that faster than a range.
+_DOLLARS_AND_CENTS = r"^[$,0123456789]+\.\d\d\z"
+_LONGEST_AMOUNT = len("9999999999999.99")
 
 
+@cache
 def _bare(column: str) -> Column:
     return F.replace(F.replace(column, F.lit("$")), F.lit(","))
 
 
+@cache
 def _is_dollars_and_cents(column: str) -> Column:
-    return F.rlike(column, F.lit(_DOLLARS_AND_CENTS))
-
-
-def _plain_cents(column: str) -> Column:
-    return F.replace(_bare(column), F.lit(".")).try_cast("bigint")
+    return (F.octet_length(column) <= _LONGEST_AMOUNT) & F.rlike(column, F.lit(_DOLLARS_AND_CENTS))
 
 
 @cache
@@ -38,31 +38,39 @@ def _any_decimal(column: str) -> Column:
     return F.when(text.rlike(_DECIMAL), number.try_cast(STAGED_MONEY))
 
 
-def cents_to_money(cents: Column | str, kind: str = MONEY) -> Column:
-    """A whole number of cents as an exact decimal amount."""
-    return F.try_multiply(cents, F.expr("0.01")).cast(kind)
+@cache
+def has_amount(column: str) -> Column:
+    """Whether the text, without its `$` and `,`, is a number that fits `MONEY` once rounded."""
+    readable = _is_dollars_and_cents(column) | _any_decimal(column).try_cast(MONEY).isNotNull()
+    return F.isnotnull(column) & readable
 
 
 def amount(column: str) -> Column:
-    """The amount to eight places, ignoring `$` and `,`. It must fit `MONEY` once rounded."""
-    number = _any_decimal(column)
-    return F.when(
-        _is_dollars_and_cents(column), cents_to_money(_plain_cents(column), STAGED_MONEY)
-    ).when(number.try_cast(MONEY).isNotNull(), number)
+    """The amount to eight places."""
+    plain = F.when(_is_dollars_and_cents(column), _bare(column).try_cast(STAGED_MONEY))
+    return plain.when(_any_decimal(column).try_cast(MONEY).isNotNull(), _any_decimal(column))
 
 
 @cache
-def amount_cents(column: str) -> Column:
-    """`amount` rounded half away from zero to a whole number of cents."""
-    rounded = (_any_decimal(column).try_cast(MONEY) * 100).cast("bigint")
-    return F.when(_is_dollars_and_cents(column), _plain_cents(column)).otherwise(rounded)
+def half_cents(column: str) -> Column:
+    """The number in whole half cents, cut off towards zero.
 
+    That decides how it rounds to cents, also after division by any whole number. See `to_cents`.
+    """
+    plain = F.replace(_bare(column), F.lit(".")).try_cast("bigint") * 2
+    other = (_any_decimal(column) * 200).cast("bigint")
+    return F.when(_is_dollars_and_cents(column), plain).otherwise(other)
 
-@cache
-def has_amount(column: str) -> Column:
-    """Whether `amount` is not null, found without computing it."""
-    readable = _is_dollars_and_cents(column) | _any_decimal(column).try_cast(MONEY).isNotNull()
-    return F.isnotnull(column) & readable
+
+def to_cents(halves: Column, divisor: Column | int = 1) -> Column:
+    """`half_cents` over a positive whole divisor, in cents, rounded half away from zero."""
+    sign, step = F.shiftright(halves, 63).bitwiseOR(1), F.lit(divisor).cast("bigint")
+    return F.call_function("div", halves + sign * step, step * 2)
+
+
+def cents_to_money(cents: Column | str, kind: str = MONEY) -> Column:
+    """A whole number of cents as an exact decimal amount."""
+    return (F.expr("0.01") * (F.col(cents) if isinstance(cents, str) else cents)).cast(kind)
 
 
 def is_unreadable_amount(column: str) -> Column:

@@ -1,53 +1,134 @@
-"""Penalised linear models on categorical columns, as ordinary Spark ML pipelines.
+"""Penalised linear models on categorical columns, fitted by Spark ML and kept as plain tables.
 
-Values are hashed into a fixed number of features, so a model's size does not depend on the data,
-and unseen or missing values simply add nothing to a score. Training rows that agree in all
-features are first merged into one weighted row, so the optimiser iterates over far fewer rows
-than there are encounters.
+A model is one effect per value of each factor. Analysts can read it, and scoring is a few
+broadcast lookups and a sum, with no feature vector built per row. Training likewise works on
+*cells*, the distinct combinations of values with a weight, which are far fewer than the rows.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from wardstar.operators.grouping import collect_bounded
 from wardstar.sources.scratch import materialize
+from wardstar.sources.store import TableStore
 
-HASHED_FEATURES = 1 << 15
+# The size of a model. Beyond it the rarest values, whose effects the penalty would shrink to
+# almost nothing, are scored like values that training never saw.
+MAX_EFFECTS = 100_000
 
-_OPTIMISER = {"weightCol": "weight", "standardization": False, "maxIter": 60, "tol": 1e-5}
+INTERCEPT = "(intercept)"
 
+_MAX_EFFECTS_SOLVED_DIRECTLY = 1500
+_OPTIMISER = {"weightCol": "weight", "standardization": False, "maxIter": 100, "tol": 1e-5}
+_TRAINING_SCHEMA = StructType().add("label", "double").add("weight", "double").add("features", VectorUDT())
 
-def _fit(
-    cells: DataFrame,
-    features: Sequence[str],
-    estimator: Estimator,
-    penalty: float,
-    seed_labels: Sequence[float],
-) -> PipelineModel:
-    """Fit to weighted cells. The penalty is fixed, so it fades as the data grows."""
-    # Featureless rows of little weight keep the fit defined when a label, or all data, is missing.
-    seeds = cells.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit([float(label) for label in seed_labels])).alias("label"),
-        F.lit(0.01).alias("weight"),
-    )
-    training = materialize(cells.unionByName(seeds, allowMissingColumns=True))
-    estimator.setParams(regParam=penalty / training.agg(F.sum("weight")).first()[0])
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
-    return Pipeline(stages=[hasher, estimator]).fit(training)
 
+def _look_up(rows: DataFrame, table: pd.DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add `_<factor>_<column>` from a table of at most `MAX_EFFECTS` rows by factor and value."""
+    for factor, entries in table.groupby("factor"):
+        found = {f"_{factor}_{name}": entries[name].to_numpy() for name in columns}
+        local = pa.table({"_value": pa.array(entries["value"], pa.string()), **found})
+        lookup = F.broadcast(rows.sparkSession.createDataFrame(local))
+        rows = rows.join(lookup, F.expr(f"STRING({factor}) <=> _value"), "left").drop("_value")
+    return rows
 
-def fit_classifier(rows: DataFrame, features: Sequence[str], classes: int, penalty: float) -> PipelineModel:
-    """A logistic model of `label`, from 0 to `classes - 1`, that yields `probability`."""
-    cells = rows.groupBy(*features, "label").agg(F.count("*").alias("weight"))
-    return _fit(cells, features, LogisticRegression(**_OPTIMISER), penalty, range(classes))
 
+@dataclass(frozen=True)
+class FactorModel:
+    """`effects` has a `factor`, a `value` as text and a column for each output of the model."""
 
-def fit_regressor(rows: DataFrame, features: Sequence[str], penalty: float) -> PipelineModel:
-    """A least squares model of `label` that yields `prediction`."""
-    cells = rows.groupBy(*features).agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
-    return _fit(cells, features, LinearRegression(solver="l-bfgs", **_OPTIMISER), penalty, (-1, 1))
+    effects: pd.DataFrame
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add each output: its intercept plus the effects of the row's values, 0 for unseen ones."""
+        is_intercept = self.effects.factor == INTERCEPT
+        intercept, effects = self.effects[is_intercept].iloc[0], self.effects[~is_intercept]
+        outputs = self.effects.columns.drop(["factor", "value"])
+
+        def total(output: str) -> str:
+            terms = (f"coalesce(_{factor}_{output}, 0)" for factor in effects.factor.unique())
+            return f"{' + '.join([f'{float(intercept[output])}D', *terms])} AS {output}"
+
+        return _look_up(rows, effects, outputs).selectExpr(*rows.columns, *map(total, outputs))
+
+    def save(self, store: TableStore, name: str) -> None:
+        """Store the model as a table, replacing an earlier one."""
+        columns = ", ".join(f"{output} double" for output in self.effects.columns[2:])
+        local = pa.Table.from_pandas(self.effects, preserve_index=False)
+        table = store.spark.createDataFrame(local, f"factor string, value string, {columns}")
+        store.save(name, table.coalesce(1))
+
+    @classmethod
+    def load(cls, store: TableStore, name: str) -> "FactorModel":
+        """A stored model."""
+        return cls(collect_bounded(store.read(name), MAX_EFFECTS + 1, "effects").to_pandas())
+
+
+@dataclass(frozen=True)
+class _Design:
+    """Cells with one-hot `features`, the value behind each position, and the total weight."""
+
+    cells: DataFrame
+    values: pd.DataFrame
+    weight: float
+
+    @classmethod
+    def of(cls, cells: DataFrame, factors: Sequence[str], seed_labels: Sequence[int]) -> "_Design":
+        texts = cells.selectExpr("weight", *(f"STRING({name}) AS {name}" for name in factors))
+        counted = texts.unpivot("weight", None, "factor", "value").groupBy("factor", "value").sum()
+        commonest = counted.toDF("factor", "value", "weight").orderBy(F.desc("weight"), "factor", "value")
+        values = commonest.limit(MAX_EFFECTS).toArrow().to_pandas()
+
+        positioned = _look_up(cells, values.assign(position=values.index), ["position"])
+        positions = ", ".join(f"_{factor}_position" for factor in values.factor.unique())
+        known = f"CAST(sort_array(array_except(array({positions}), array(NULL))) AS ARRAY<INT>) AS known"
+        # Featureless rows of little weight keep the fit defined when a label, or all data, is missing.
+        seeds = cells.sparkSession.range(1, numPartitions=1).selectExpr(
+            f"explode(array{tuple(seed_labels)})", "0.01D", "array()"
+        )
+        sparse = (
+            f"named_struct('type', 0Y, 'size', {len(values) + 1}, 'indices', known,"
+            " 'values', array_repeat(1D, size(known))) AS features"
+        )
+        encoded = positioned.selectExpr("DOUBLE(label)", "DOUBLE(weight)", known).union(seeds)
+        stored = materialize(encoded.selectExpr("label", "weight", sparse), _TRAINING_SCHEMA)
+        return cls(stored, values[["factor", "value"]], max(1.0, values.weight.sum() / len(factors)))
+
+    def model(self, outputs: Sequence[str], intercepts: np.ndarray, effects: np.ndarray) -> FactorModel:
+        names = pd.concat([pd.DataFrame({"factor": [INTERCEPT], "value": [None]}), self.values])
+        numbers = np.column_stack([intercepts, effects[:, : len(self.values)]])
+        return FactorModel(names.reset_index(drop=True).assign(**dict(zip(outputs, numbers))))
+
+
+def fit_classifier(
+    cells: DataFrame, factors: Sequence[str], outputs: Sequence[str], penalty: float
+) -> FactorModel:
+    """Fit stored cells with a `weight` and a `label` from 0 to `len(outputs)`.
+
+    The outputs are the log odds of classes 1, 2, ... against class 0. The ridge `penalty` is not
+    scaled with the data, so it fades as evidence grows.
+    """
+    design = _Design.of(cells, factors, range(len(outputs) + 1))
+    fit = LogisticRegression(regParam=penalty / design.weight, **_OPTIMISER).fit(design.cells)
+    intercepts, effects = fit.interceptVector.toArray(), fit.coefficientMatrix.toArray()
+    if len(outputs) > 1:
+        intercepts, effects = intercepts[1:] - intercepts[0], effects[1:] - effects[0]
+    return design.model(outputs, intercepts, effects)
+
+
+def fit_regressor(cells: DataFrame, factors: Sequence[str], output: str, penalty: float) -> FactorModel:
+    """Fit stored cells with a `weight` and a mean `label` by ridge regression."""
+    design = _Design.of(cells, factors, (-1, 1))
+    solver = "normal" if len(design.values) <= _MAX_EFFECTS_SOLVED_DIRECTLY else "l-bfgs"
+    fit = LinearRegression(regParam=penalty / design.weight, solver=solver, **_OPTIMISER).fit(design.cells)
+    return design.model([output], np.array([fit.intercept]), fit.coefficients.toArray()[np.newaxis])

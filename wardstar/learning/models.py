@@ -1,99 +1,111 @@
 """What each model learns from, and how its scores are read. Inputs are labelled encounters."""
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.functions.labels import OUTCOME_WORDS, disposition_has, exclusive_outcome
-from wardstar.learning.linear import fit_classifier, fit_regressor
-
-_CONDITION = (
-    "age_group",
-    "gender",
-    "type_of_admission",
-    "is_emergency",
-    "apr_drg_code",
-    "apr_severity_code",
-    "apr_risk_of_mortality",
-)
-
-# No model sees race or ethnicity, nor anything that is only known once its outcome is.
-MORTALITY_FEATURES = _CONDITION
-DESTINATION_FEATURES = (*_CONDITION, "facility_name", "payer_category", "has_procedure")
-STAY_FEATURES = (*_CONDITION, "facility_name", "has_procedure")
-COST_FEATURES = ("facility_name", "permanent_facility_id", "region", "payer_category", "apr_mdc_code")
-
-# The column with the probability of each destination, in the order of the model's classes.
-DESTINATIONS = {"Home": "p_home", "Skilled Nursing": "p_nursing", "Other": "p_other"}
-
-# Cost over charges beyond this factor, either way, is a keying error and is trained on as the factor.
-MAX_COST_RATIO = 50
-
-_LEAST_PROBABILITY = 1e-9
-
-
-def _probabilities(classes: int) -> list[Column]:
-    """The model's probabilities, moved just enough to lie strictly between 0 and 1."""
-    scale = 1 - classes * _LEAST_PROBABILITY
-    raw = vector_to_array("probability")
-    return [raw[label] * scale + _LEAST_PROBABILITY for label in range(classes)]
-
-
-def with_death(encounters: DataFrame) -> DataFrame:
-    """Add `died`."""
-    return encounters.withColumn("died", disposition_has(OUTCOME_WORDS.death))
-
-
-def train_mortality(encounters: DataFrame) -> PipelineModel:
-    """Learn the risk of `died` from condition, severity and demographics."""
-    rows = encounters.withColumn("label", F.col("died").cast("double"))
-    return fit_classifier(rows, MORTALITY_FEATURES, classes=2, penalty=8.0)
-
-
-def score_mortality(model: PipelineModel, encounters: DataFrame) -> DataFrame:
-    """Add `risk`, the probability of dying in hospital."""
-    _, death = _probabilities(2)
-    return model.transform(encounters).select(encounters["*"], death.alias("risk"))
+from wardstar.learning.linear import FactorModel, fit_classifier, fit_regressor
+from wardstar.sources.scratch import materialize
+
+
+@dataclass(frozen=True)
+class Task:
+    """A prediction task.
+
+    Attributes:
+        name: The table that its model is stored in.
+        factors: The columns that the model may use.
+        label: SQL for what is learned: a number, or a class counted from 0.
+        outputs: The model's outputs: one for a number, or the log odds of each class but the first.
+        predictions: SQL for each result column in terms of the outputs.
+        penalty: The strength with which effects are drawn towards zero.
+        is_classification: Whether the label is a class.
+    """
+
+    name: str
+    factors: tuple[str, ...]
+    label: str
+    outputs: tuple[str, ...]
+    predictions: Mapping[str, str]
+    penalty: float
+    is_classification: bool = False
+
+    def train(self, rows: DataFrame) -> tuple[FactorModel, Column]:
+        """Learn from all rows but the latest year's. Returns the model and the test for those.
+
+        The rows are read once: the latest year is found among the cells.
+        """
+        keys = [*self.factors, F.expr(f"{self.label} AS class")] if self.is_classification else self.factors
+        cells = materialize(
+            rows.groupBy("discharge_year", *keys).agg(
+                F.expr(f"avg({self.label}) AS label"), F.expr("count(*) AS weight")
+            )
+        )
+        latest = cells.agg(F.max("discharge_year")).first()[0]
+        held_out = F.coalesce(F.col("discharge_year") == latest, F.lit(False))
+        training = cells.where(~held_out)
+        if self.is_classification:
+            return fit_classifier(training, self.factors, self.outputs, self.penalty), held_out
+        return fit_regressor(training, self.factors, *self.outputs, self.penalty), held_out
+
+    def predict(self, model: FactorModel, rows: DataFrame, *keep: str) -> DataFrame:
+        """The kept columns and the predictions of each row."""
+        scored = model.score(rows.select(*dict.fromkeys((*keep, *self.factors))))
+        return scored.selectExpr(*keep, *(f"{sql} AS {name}" for name, sql in self.predictions.items()))
+
+
+def _odds(log_odds: str) -> str:
+    """Odds that are bounded, so that no probability rounds to 0 or 1."""
+    return f"exp(least(greatest({log_odds}, -30), 30))"
 
 
-def survivors(encounters: DataFrame) -> DataFrame:
-    """The encounters known to have ended alive, with their `destination`."""
-    placed = encounters.withColumn("destination", exclusive_outcome())
-    return placed.where(F.col("destination").isin(*DESTINATIONS))
-
-
-def train_destination(encounters: DataFrame) -> PipelineModel:
-    """Learn the `destination` of survivors."""
-    label = F.array_position(F.lit(list(DESTINATIONS)), F.col("destination")) - 1.0
-    rows = encounters.withColumn("label", label)
-    return fit_classifier(rows, DESTINATION_FEATURES, classes=len(DESTINATIONS), penalty=40.0)
-
-
-def score_destination(model: PipelineModel, encounters: DataFrame) -> DataFrame:
-    """Add the probability of each of the `DESTINATIONS`."""
-    named = zip(DESTINATIONS.values(), _probabilities(len(DESTINATIONS)))
-    probabilities = (probability.alias(name) for name, probability in named)
-    return model.transform(encounters).select(encounters["*"], *probabilities)
-
-
-def train_stay(encounters: DataFrame) -> PipelineModel:
-    """Learn positive stays by their logarithm, which aims at the typical stay and not the mean."""
-    return fit_regressor(encounters.withColumn("label", F.log("length_of_stay")), STAY_FEATURES, penalty=5.0)
-
-
-def score_stay(model: PipelineModel, encounters: DataFrame) -> DataFrame:
-    """Add `predicted_stay`, in days."""
-    return model.transform(encounters).select(encounters["*"], F.exp("prediction").alias("predicted_stay"))
-
+# No model sees race or ethnicity, nor anything that is only known once its outcome is.
+_CONDITION = ("apr_drg_code", "apr_severity_code", "age_group")
+
+MORTALITY = Task(
+    name="mortality_model",
+    factors=(*_CONDITION, "apr_risk_of_mortality", "gender", "type_of_admission"),
+    label="INT(died)",
+    outputs=("death",),
+    predictions={"risk": f"1 / (1 + {_odds('-death')})"},
+    penalty=8.0,
+    is_classification=True,
+)
 
-def train_cost(encounters: DataFrame) -> PipelineModel:
-    """Learn the ratio of positive costs to positive charges."""
-    cost_ratio = f"least(greatest(cost_cents / charge_cents, 1 / {MAX_COST_RATIO}), {MAX_COST_RATIO})"
-    return fit_regressor(encounters.withColumn("label", F.log(F.expr(cost_ratio))), COST_FEATURES, penalty=1.0)
+_ALL_ODDS = f"(1 + {_odds('nursing')} + {_odds('other')})"
+
+DESTINATION = Task(
+    name="destination_model",
+    factors=(*_CONDITION, "facility_name", "gender"),
+    label="CASE destination WHEN 'Home' THEN 0 WHEN 'Skilled Nursing' THEN 1 ELSE 2 END",
+    outputs=("nursing", "other"),
+    predictions={
+        "p_home": f"1 / {_ALL_ODDS}",
+        "p_nursing": f"{_odds('nursing')} / {_ALL_ODDS}",
+        "p_other": f"{_odds('other')} / {_ALL_ODDS}",
+    },
+    penalty=15.0,
+    is_classification=True,
+)
 
+# Learning the logarithm aims at the typical stay, which a few very long ones do not move.
+STAY = Task(
+    name="stay_model",
+    factors=(*_CONDITION, "facility_name"),
+    label="ln(length_of_stay)",
+    outputs=("log_stay",),
+    predictions={"predicted_stay": "exp(log_stay)"},
+    penalty=5.0,
+)
 
-def score_cost(model: PipelineModel, records: DataFrame) -> DataFrame:
-    """Add `predicted_cost`, the record's charges at the learned ratio."""
-    cost = F.expr("charge_cents / 100 * exp(prediction) AS predicted_cost")
-    return model.transform(records).select(records["*"], cost)
+# A cost that differs from its charges by more than a factor of 50 is a keying error.
+COST = Task(
+    name="cost_model",
+    factors=("facility_name", "permanent_facility_id", "region", "payer_category"),
+    label="ln(least(greatest(cost_cents / charge_cents, 1 / 50), 50))",
+    outputs=("log_cost_ratio",),
+    predictions={"predicted_cost": "charge_cents / 100 * exp(log_cost_ratio)"},
+    penalty=1.0,
+)

@@ -4,65 +4,43 @@ Models are kept under `output`, or without one in the shared working space. Rows
 year are `held_out`: they are scored but not learned from.
 """
 
-from collections.abc import Callable
-
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar.functions.numbers import cents_to_money
-from wardstar.learning import models
-from wardstar.learning.registry import save_model
-from wardstar.model.encounters import billed_records, labelled_encounters, with_labels
-from wardstar.sources.scratch import materialize
+from wardstar.functions.labels import OUTCOME_WORDS, UNKNOWN, disposition_has, exclusive_outcome
+from wardstar.learning.models import COST, DESTINATION, MORTALITY, STAY, Task
+from wardstar.model.encounters import eligible_records, labelled_encounters, with_labels
 from wardstar.sources.store import TableStore
 from wardstar.sources.tables import DISCHARGES
 
 
-def _hold_out_latest_year(rows: DataFrame, *columns: str, eligible: str = "true") -> DataFrame:
-    """Store the columns a model needs, so that text is parsed once, and add `held_out`."""
-    stored = materialize(rows.select("record_id", "discharge_year", *columns))
-    latest = stored.where(eligible).agg(F.max("discharge_year")).first()[0]
-    held_out = F.coalesce(F.expr(eligible) & (F.col("discharge_year") == latest), F.lit(False))
-    return stored.withColumn("held_out", held_out)
-
-
-def _train(
-    store: TableStore, name: str, train: Callable[[DataFrame], PipelineModel], rows: DataFrame
-) -> PipelineModel:
-    model = train(rows.where("NOT held_out"))
-    save_model(store, name, model)
-    return model
-
-
 def _encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_encounters(DISCHARGES.read(spark, data_dir))
 
 
+def _train_and_score(task: Task, rows: DataFrame, outcome: str, output: str | None) -> DataFrame:
+    model, held_out = task.train(rows)
+    model.save(TableStore.at(rows.sparkSession, output), task.name)
+    return task.predict(model, rows.withColumn("held_out", held_out), "record_id", "held_out", outcome)
+
+
 def mortality_risk_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every encounter's risk of death, given its condition, severity and demographics."""
-    encounters = models.with_death(_encounters(spark, data_dir))
-    rows = _hold_out_latest_year(encounters, "died", *models.MORTALITY_FEATURES)
-    model = _train(TableStore.at(spark, output), "mortality", models.train_mortality, rows)
-    return models.score_mortality(model, rows).select("record_id", "held_out", "died", "risk")
+    rows = _encounters(spark, data_dir).withColumn("died", disposition_has(OUTCOME_WORDS.death))
+    return _train_and_score(MORTALITY, rows, "died", output)
 
 
 def discharge_destination_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each survivor's chances of going home, to skilled nursing or elsewhere, to plan capacity."""
-    survivors = models.survivors(_encounters(spark, data_dir))
-    rows = _hold_out_latest_year(survivors, "destination", *models.DESTINATION_FEATURES)
-    model = _train(TableStore.at(spark, output), "destination", models.train_destination, rows)
-    return models.score_destination(model, rows).select(
-        "record_id", "held_out", "destination", *models.DESTINATIONS.values()
-    )
+    rows = _encounters(spark, data_dir).withColumn("destination", exclusive_outcome())
+    survivors = rows.where(~F.col("destination").isin(UNKNOWN, "Expired"))
+    return _train_and_score(DESTINATION, survivors, "destination", output)
 
 
 def stay_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each encounter's typical length of stay, a finer benchmark than severity alone."""
-    stays = _encounters(spark, data_dir).where("length_of_stay > 0")
-    rows = _hold_out_latest_year(stays, "length_of_stay", *models.STAY_FEATURES)
-    model = _train(TableStore.at(spark, output), "stay", models.train_stay, rows)
-    return models.score_stay(model, rows).select("record_id", "held_out", "length_of_stay", "predicted_stay")
+    rows = _encounters(spark, data_dir).where("length_of_stay > 0")
+    return _train_and_score(STAY, rows, "length_of_stay", output)
 
 
 def missing_cost_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -71,15 +49,13 @@ def missing_cost_model(spark: SparkSession, data_dir: str, output: str | None =
     They size the spend that reports leave out. The held-out rows come along to show how good the
     estimates are. All are stored in a table of their own and never enter the fact.
     """
-    billed = with_labels(billed_records(DISCHARGES.read(spark, data_dir))).where("charge_cents > 0")
-    costed = "cost_cents > 0"
-    rows = _hold_out_latest_year(billed, "charge_cents", "cost_cents", *models.COST_FEATURES, eligible=costed)
     store = TableStore.at(spark, output)
-    model = _train(store, "cost", models.train_cost, rows.where(costed))
-    estimates = models.score_cost(model, rows.where("held_out OR cost_cents IS NULL")).select(
-        "record_id",
-        F.expr("IF(held_out, 'held_out', 'missing') AS role"),
-        cents_to_money("cost_cents").alias("total_costs"),
-        "predicted_cost",
-    )
-    return store.save("cost_estimates", estimates)
+    billed = with_labels(eligible_records(DISCHARGES.read(spark, data_dir))).where("charge_cents > 0")
+    is_costed = F.col("cost_cents") > 0
+    model, held_out = COST.train(billed.where(is_costed))
+    model.save(store, COST.name)
+
+    role = F.when(F.isnull("cost_cents"), "missing").when(is_costed & held_out, "held_out")
+    rows = billed.withColumn("role", role).where("role IS NOT NULL")
+    estimates = COST.predict(model, rows, "record_id", "role", "total_costs", "charge_cents")
+    return store.save("cost_estimates", estimates.drop("charge_cents"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wardstar.functions import labels
 from wardstar.functions.keys import business_key, flag_letter
+from wardstar.operators.grouping import distinct_first
 from wardstar.operators.joins import Lookup
 from wardstar.operators.numbering import assign_ids
 
@@ -25,8 +26,8 @@ class Dimension:
         subject: What it describes; names the table, its id column and its key column.
         attributes: The table's columns between id and key, with their types.
         sources: The staging columns that decide which member a record belongs to.
-        required: The source that a record must have to belong to any. Members that share its
-            value get neighbouring ids.
+        required: The source that a record must have to belong to any.
+        zone_by: The attribute whose equal values get neighbouring ids.
         derive: The business key, and the attributes that are not plain copies of a source.
         wordings: Attributes that can vary within a member, of which the greatest is kept.
         empty_is_missing: Whether an empty required value counts as absent.
@@ -36,6 +37,7 @@ class Dimension:
     attributes: tuple[str, ...]
     sources: tuple[str, ...]
     required: str
+    zone_by: str
     derive: Callable[[], dict[str, Column]]
     wordings: tuple[str, ...] = ()
     empty_is_missing: bool = False
@@ -60,6 +62,13 @@ class Dimension:
         """The table's fixed schema."""
         return ", ".join((f"{self.id_column} int", *self.attributes, f"{self.key_column} string"))
 
+    @property
+    def spellings_schema(self) -> str:
+        """What the table's files hold for `id_lookup`. Readers of the table do not see it."""
+        types = dict(field.split() for field in self.attributes)
+        sources = ", ".join(f"{name} {types.get(name, 'string')}" for name in self.sources)
+        return f"{self.id_column} int, spellings array<struct<{sources}>>"
+
     @property
     def columns(self) -> list[str]:
         """The table's column names."""
@@ -76,41 +85,47 @@ class Dimension:
         return present & (F.col(self.required) != "") if self.empty_is_missing else present
 
     def business_key(self) -> Column:
-        """The business key of a staged row."""
+        """The business key of a row that has been through `with_sources`."""
         return self.derive()[self.key_column]
 
-    def spellings(self, staging: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-        """The distinct raw values behind the members, separately for each `within` group."""
-        return staging.where(self.admits()).select(*within, *self.sources, *self.wordings).distinct()
+    def _spelled_members(self, staging: DataFrame, *more: str) -> DataFrame:
+        """One row per spelling and combination of further columns, with its member's attributes."""
+        spellings = distinct_first(with_sources(staging.where(self.admits())), *self.sources, *more)
+        return spellings.withColumns({**self.derive(), "spelling": F.struct(*self.sources)})
 
-    def members(self, spellings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-        """The identity of each member, once."""
-        return spellings.withColumns(self.derive()).select(*within, *self.identity).distinct()
+    def members(self, staging: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+        """The identity of each member, once for each `within` group that it occurs in."""
+        return self._spelled_members(staging, *within).selectExpr(*within, *self.identity).distinct()
 
-    def build(self, spellings: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-        """The dimension table. Rows of an `existing` table stay and keep their ids."""
-        rows = spellings.withColumn("_zone", F.col(self.required)).withColumns(
-            {**self.derive(), self.id_column: F.lit(None).cast("int")}
-        )
+    def build(self, staging: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+        """The dimension's `columns`, and the `spellings` of each member in the staged rows.
+
+        A member has a handful of spellings at most. Rows of an `existing` table stay and keep
+        their ids.
+        """
+        rows = self._spelled_members(staging, *self.wordings)
+        kept = self.wordings
         if existing is not None:
-            rows = rows.unionByName(existing, allowMissingColumns=True)
-        merged = rows.groupBy(*self.identity).agg(
-            *(F.max(name).alias(name) for name in (self.id_column, "_zone", *self.wordings))
+            rows, kept = rows.unionByName(existing, allowMissingColumns=True), (self.id_column, *kept)
+        members = rows.groupBy(*self.identity).agg(
+            F.expr("collect_set(spelling) AS spellings"),
+            *(F.expr(f"max({name}) AS {name}") for name in kept),
         )
-        return assign_ids(merged, self.id_column, self.identity, "_zone").select(*self.columns)
+        numbered = assign_ids(members, self.id_column, self.identity, self.zone_by)
+        return numbered.selectExpr(*self.columns, "spellings")
 
-    def id_lookup(self, spellings: DataFrame, table: DataFrame) -> Lookup:
-        """The id for each combination of raw values.
+    def id_lookup(self, built: DataFrame) -> Lookup:
+        """The id for each spelling in the stored result of `build`.
 
-        Looking ids up by raw value spares hashing every record, and a shared business key can
+        Looking ids up by spelling spares hashing every record, and a shared business key can
         neither multiply records nor hand them another member's id.
         """
-        derived = self.derive()
-        member = F.struct(*(derived.get(name, F.col(name)).alias(name) for name in self.identity))
-        raw = spellings.select(*self.sources)
-        raw = raw.distinct() if self.wordings else raw
-        ids = table.select(F.struct(*self.identity).alias("member"), self.id_column)
-        return Lookup(raw.withColumn("member", member).join(ids, "member").drop("member"), self.sources)
+        return Lookup(built.selectExpr("inline(spellings)", self.id_column), self.sources)
+
+
+def with_sources(staging: DataFrame) -> DataFrame:
+    """Add `is_emergency`, the one source of a dimension that is not raw text."""
+    return staging.withColumn("is_emergency", labels.is_emergency())
 
 
 @cache
@@ -145,9 +160,8 @@ def _payment() -> dict[str, Column]:
 
 @cache
 def _admission() -> dict[str, Column]:
-    emergency = labels.is_emergency()
-    key = business_key("type_of_admission", "patient_disposition", flag_letter(emergency))
-    return {"is_emergency": emergency, "admission_key": key}
+    emergency = flag_letter(F.col("is_emergency"))
+    return {"admission_key": business_key("type_of_admission", "patient_disposition", emergency)}
 
 
 HOSPITAL = Dimension(
@@ -160,6 +174,7 @@ HOSPITAL = Dimension(
     ),
     sources=("permanent_facility_id", "facility_name", "hospital_county", "hospital_service_area"),
     required="facility_name",
+    zone_by="facility_name",
     derive=_hospital,
     empty_is_missing=True,
 )
@@ -170,6 +185,7 @@ PATIENT = Dimension(
     attributes=("age_group string", "gender string", "race string", "ethnicity string"),
     sources=("age_group", "gender", "race", "ethnicity"),
     required="age_group",
+    zone_by="age_group",
     derive=_patient,
 )
 
@@ -185,6 +201,7 @@ CLINICAL = Dimension(
     ),
     sources=("apr_drg_code", "ccsr_diagnosis_code", "apr_severity_of_illness_code"),
     required="apr_drg_code",
+    zone_by="apr_drg_code",
     derive=_clinical,
     wordings=("ccsr_diagnosis_description", "apr_drg_description"),
 )
@@ -194,14 +211,16 @@ PAYMENT = Dimension(
     attributes=("payment_typology string", "payer_category string"),
     sources=("payment_typology_1",),
     required="payment_typology_1",
+    zone_by="payment_typology",
     derive=_payment,
 )
 
 ADMISSION = Dimension(
     subject="admission",
     attributes=("type_of_admission string", "patient_disposition string", "is_emergency boolean"),
-    sources=("type_of_admission", "patient_disposition", "emergency_department_indicator"),
+    sources=("type_of_admission", "patient_disposition", "is_emergency"),
     required="type_of_admission",
+    zone_by="type_of_admission",
     derive=_admission,
 )
 

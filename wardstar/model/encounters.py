@@ -42,78 +42,71 @@ def _integers() -> dict[str, Column]:
     return {"length_of_stay": numbers.stay_days(), "discharge_year": numbers.discharge_year()}
 
 
-def _per_day(cost: Column) -> Column:
-    stay = F.col("length_of_stay")
-    return F.when(stay > 0, (cost / stay).cast(numbers.MONEY))
+@cache
+def _amounts() -> dict[str, Column]:
+    charges, cost = numbers.half_cents("total_charges"), numbers.half_cents("total_costs")
+    return {"_charges": numbers.to_cents(charges), "_cost": numbers.to_cents(cost), "_halves": cost}
 
 
 @cache
 def _measures() -> dict[str, Column]:
-    # A readable amount with two characters after its point is a whole number of cents.
-    in_whole_cents = F.expr("substring(total_costs, -3, 1) = '.' AND cost_cents >= 0")
-    cents_per_day = F.expr(
-        "IF(length_of_stay > 0, (2 * cost_cents + length_of_stay) div (2L * length_of_stay), NULL)"
-    )
+    stay = F.col("length_of_stay")
+    cents_per_day = F.when(stay > 0, numbers.to_cents(F.col("cost_halves"), stay))
     return {
         "total_charges": numbers.cents_to_money("charge_cents"),
         "total_costs": numbers.cents_to_money("cost_cents"),
-        "cost_per_day": F.when(in_whole_cents, numbers.cents_to_money(cents_per_day)).otherwise(
-            _per_day(numbers.amount("total_costs"))
-        ),
+        "cost_per_day": numbers.cents_to_money(cents_per_day),
         "has_procedure": labels.has_procedure(),
+        "has_complete_data": F.isnotnull("charge_cents") & F.isnotnull("cost_cents"),
     }
 
 
-def _with_cost(staging: DataFrame) -> DataFrame:
-    # Spark copies an expression into every filter on it, but not past a generator. Exploding an
-    # array of one therefore parses the cost once, however often it is tested afterwards.
-    return staging.withColumn("cost_cents", F.explode(F.array(numbers.amount_cents("total_costs"))))
-
-
-def _with_measures(costed: DataFrame) -> DataFrame:
-    charges = numbers.amount_cents("total_charges")
-    return costed.withColumns({**_integers(), "charge_cents": charges}).withColumns(_measures())
-
-
-def billed_records(staging: DataFrame) -> DataFrame:
-    """The staged rows that lack at most a cost, with the fact's measures in place of their text.
+def with_measures(staging: DataFrame) -> DataFrame:
+    """Every staged row, with the fact's measures in place of their text.
 
     `charge_cents` and `cost_cents` repeat the amounts as integers, which are cheaper to add up.
     """
-    billed = staging.where(_has_required_values() & numbers.has_amount("total_charges"))
-    return _with_measures(_with_cost(billed))
+    checked = ", ".join(
+        f"IF(abs({cents}) <= {numbers.MAX_CENTS}, {value}, NULL)"
+        for value, cents in (("_charges", "_charges"), ("_cost", "_cost"), ("_halves", "_cost"))
+    )
+    # Spark copies an expression into every filter on it, but not past a generator. Passing the
+    # amounts through an array of one therefore parses them once, however often they are tested.
+    once = f"inline(array(struct({checked}))) AS (charge_cents, cost_cents, cost_halves)"
+    return (
+        staging.withColumns({**_integers(), **_amounts()})
+        .selectExpr(f"* EXCEPT ({', '.join(_amounts())})", once)
+        .withColumns(_measures())
+    )
+
+
+def eligible_records(staging: DataFrame) -> DataFrame:
+    """The staged rows that lack at most an amount to be encounters, `with_measures`."""
+    return with_measures(staging.where(_has_required_values()))
 
 
 def typed_encounters(staging: DataFrame) -> DataFrame:
-    """The encounters among staged rows, typed like `billed_records`."""
-    costed = billed_records(staging).where("cost_cents IS NOT NULL")
-    return costed.withColumn("has_complete_data", F.lit(True))
+    """The encounters among staged rows, `with_measures`."""
+    return eligible_records(staging).where("has_complete_data")
 
 
 def cleaned_encounters(cleaned: DataFrame) -> DataFrame:
-    """The encounters among rows that have been through `clean_amounts` and `clean_integers`."""
-    has_amounts = F.isnotnull("total_charges") & F.isnotnull("total_costs")
-    return cleaned.where(_has_required_values() & has_amounts).withColumns(
-        {
-            "total_charges": F.col("total_charges").cast(numbers.MONEY),
-            "total_costs": F.col("total_costs").cast(numbers.MONEY),
-            "cost_per_day": _per_day(F.col("total_costs")),
-            "has_procedure": labels.has_procedure(),
-            "has_complete_data": has_amounts,
-        }
-    )
+    """The same from rows that have been through `clean_amounts` and `clean_integers`."""
+    charges, cost = ((F.col(name) * 200).cast("bigint") for name in ("total_charges", "total_costs"))
+    amounts = {
+        "charge_cents": numbers.to_cents(charges),
+        "cost_cents": numbers.to_cents(cost),
+        "cost_halves": cost,
+    }
+    complete = cleaned.where(_has_required_values()).dropna(subset=["total_charges", "total_costs"])
+    return complete.withColumns(amounts).withColumns(_measures())
 
 
 def typed_changes(changes: DataFrame) -> DataFrame:
-    """Every row of the change feed with the fact's measures, `is_void` and `is_encounter`."""
+    """Every row of the change feed `with_measures`, and whether it `is_void` or `is_encounter`."""
     is_void = F.col("change_type") == "void"
-    has_amounts = F.isnotnull("cost_cents") & numbers.has_amount("total_charges")
-    flags = {
-        "is_void": is_void,
-        "is_encounter": ~is_void & _has_required_values() & has_amounts,
-        "has_complete_data": has_amounts,
-    }
-    return _with_measures(_with_cost(changes).withColumns(flags))
+    is_usable = _has_required_values() & F.col("has_complete_data")
+    return with_measures(changes).withColumns({"is_void": is_void, "is_encounter": ~is_void & is_usable})
 
 
 @cache

@@ -17,15 +17,16 @@ PARTITION_COLUMNS = ("discharge_year",)
 
 COST_TIERS = (10_000, 100_000)
 
+_CLUSTERED_IDS = ("clinical_id", "hospital_id")
 _TILE_BITS = 3
 
 
-def _z_order(bits: int) -> Column:
-    """The leading bits of the hospital id and the clinical id, interleaved."""
+def _z_order() -> Column:
+    """The zone bits of the hospital id and the clinical id, interleaved."""
     terms = (
-        f"shiftleft(CAST(getbit({column}, {ID_BITS - bits + bit}) AS INT), {2 * bit + axis})"
-        for axis, column in enumerate(("clinical_id", "hospital_id"))
-        for bit in range(bits)
+        f"shiftleft(shiftright({column}, {ID_BITS - ZONE_BITS + bit}) & 1, {2 * bit + axis})"
+        for axis, column in enumerate(_CLUSTERED_IDS)
+        for bit in range(ZONE_BITS)
     )
     return F.expr(" | ".join(terms))
 
@@ -37,12 +38,13 @@ def arrange_fact(fact: DataFrame) -> DataFrame:
     into files of the session's advisory partition size.
     """
     tier = F.expr(" + ".join(f"CAST(total_costs >= {floor} AS INT)" for floor in COST_TIERS))
+    tile = {f"_{name}_band": F.shiftright(name, ID_BITS - _TILE_BITS) for name in _CLUSTERED_IDS}
     return (
-        fact.withColumn("_tile", _z_order(_TILE_BITS))
-        .hint("rebalance", *PARTITION_COLUMNS, "_tile")
-        .withColumn("_place", F.shiftleft(tier, 2 * ZONE_BITS) + _z_order(ZONE_BITS))
+        fact.withColumns(tile)
+        .hint("rebalance", *PARTITION_COLUMNS, *tile)
+        .withColumn("_place", F.shiftleft(tier, 2 * ZONE_BITS) + _z_order())
         .sortWithinPartitions(*PARTITION_COLUMNS, "_place")
-        .drop("_tile", "_place")
+        .drop("_place", *tile)
     )
 
 

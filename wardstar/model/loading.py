@@ -1,19 +1,18 @@
 """Writing dimensions and fact rows into a store. The jobs decide when to commit them."""
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.model.dimensions import DIMENSIONS, Dimension
+from wardstar.model.dimensions import DIMENSIONS, Dimension, with_sources
 from wardstar.model.encounters import typed_encounters
 from wardstar.model.layout import PARTITION_COLUMNS, arrange_fact
 from wardstar.model.star import Star
 from wardstar.operators.joins import Lookup
 from wardstar.operators.together import side_by_side
 from wardstar.schemas import FACT, FACT_COLUMNS, FACT_SCHEMA
-from wardstar.sources.scratch import materialize
 from wardstar.sources.store import TableFiles, TableStore
 
 # The store note that holds the least encounter id above all that have been given out.
@@ -40,22 +39,33 @@ class WrittenStar:
     next_encounter_id: int
 
 
-def stored_spellings(dimension: Dimension, staging: DataFrame) -> DataFrame:
-    """The one scan of staging that a dimension needs, which reads only its own few columns."""
-    return materialize(dimension.spellings(staging))
+def write_dimension(
+    dimension: Dimension, staging: DataFrame, store: TableStore, upsert: bool = False
+) -> TableFiles:
+    """Write a dimension of the staged rows; with `upsert`, on top of the stored one if there is one.
+
+    This scans only the dimension's own few columns of staging.
+    """
+    is_extended = upsert and dimension.name in store
+    existing = store.read(dimension.name, dimension.schema) if is_extended else None
+    files = store.write(dimension.name, dimension.build(staging, existing))
+    return replace(files, schema=dimension.schema)
+
+
+def id_lookup(dimension: Dimension, files: TableFiles, store: TableStore) -> Lookup:
+    """The ids for the staged rows from which these files of a dimension were written."""
+    return dimension.id_lookup(store.read_files(files, dimension.spellings_schema))
 
 
 def write_dimensions(
     staging: DataFrame, store: TableStore, upsert: bool = False
 ) -> list[WrittenDimension]:
-    """Write the five dimensions of the staged rows; with `upsert`, on top of the stored ones."""
+    """Write all five dimensions, ready for the staged rows to be looked up in them."""
 
     def write(dimension: Dimension) -> WrittenDimension:
-        spellings = stored_spellings(dimension, staging)
-        existing = store.read(dimension.name, dimension.schema) if upsert else None
-        files = store.write(dimension.name, dimension.build(spellings, existing))
-        table = store.read_files(files)
-        return WrittenDimension(dimension, files, table, dimension.id_lookup(spellings, table))
+        files = write_dimension(dimension, staging, store, upsert)
+        ids = id_lookup(dimension, files, store)
+        return WrittenDimension(dimension, files, store.read_files(files), ids)
 
     return side_by_side(store.spark, write, DIMENSIONS)
 
@@ -67,7 +77,7 @@ def with_ids(rows: DataFrame, lookups: Iterable[Lookup], first_id: int = 1) -> D
     again gives the same numbers. The lookups are left joins: a miss shows as a null id in the
     audit and does not lose the row.
     """
-    rows = rows.withColumn("encounter_id", F.monotonically_increasing_id() + first_id)
+    rows = with_sources(rows).withColumn("encounter_id", F.monotonically_increasing_id() + first_id)
     for lookup in lookups:
         rows = lookup.attach(rows)
     return rows

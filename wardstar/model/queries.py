@@ -11,10 +11,12 @@ from wardstar.model.dimensions import (
     PATIENT,
     PAYMENT,
     Dimension,
+    with_sources,
 )
-from wardstar.model.encounters import clean_amounts, clean_integers
-from wardstar.model.loading import stored_spellings, transient_star
+from wardstar.model.encounters import clean_amounts, clean_integers, with_labels, with_measures
+from wardstar.model.loading import transient_star
 from wardstar.model.totals import StagingTotals
+from wardstar.operators.together import union_all
 from wardstar.sources.store import TableStore
 from wardstar.sources.tables import DISCHARGES
 
@@ -31,14 +33,36 @@ def clean_stay_and_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("record_id", "length_of_stay", "discharge_year", "unreadable")
 
 
+def normalize_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record's age band under its uniform label."""
+    return with_labels(DISCHARGES.read(spark, data_dir)).select("record_id", "age_group")
+
+
+def label_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record's severity as high, low-to-moderate or unknown."""
+    return with_labels(DISCHARGES.read(spark, data_dir)).select("record_id", "severity_label")
+
+
+def classify_payer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category of every record's first payer."""
+    return with_labels(DISCHARGES.read(spark, data_dir)).select("record_id", "payer_category")
+
+
+def derive_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily cost and the three flags of every record, whether or not it reaches the fact."""
+    return with_labels(with_measures(DISCHARGES.read(spark, data_dir))).select(
+        "record_id", "cost_per_day", "has_procedure", "has_complete_data", "is_emergency"
+    )
+
+
 def business_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five hashes that name each record's dimension rows across builds."""
     keys = (dimension.business_key().alias(dimension.key_column) for dimension in DIMENSIONS)
-    return DISCHARGES.read(spark, data_dir).select("record_id", *keys)
+    return with_sources(DISCHARGES.read(spark, data_dir)).select("record_id", *keys)
 
 
 def _dimension(dimension: Dimension, spark: SparkSession, data_dir: str) -> DataFrame:
-    return dimension.build(stored_spellings(dimension, DISCHARGES.read(spark, data_dir)))
+    return dimension.build(DISCHARGES.read(spark, data_dir)).drop("spellings")
 
 
 def dim_hospital(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +90,18 @@ def dim_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     return _dimension(ADMISSION, spark, data_dir)
 
 
+def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id and business key of every dimension row, to translate ids between builds."""
+    return union_all(
+        _dimension(each, spark, data_dir).selectExpr(
+            f"'{each.name}' AS table_name",
+            f"{each.id_column} AS surrogate_id",
+            f"{each.key_column} AS business_key",
+        )
+        for each in DIMENSIONS
+    )
+
+
 def fact_encounter(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per encounter, with its five dimension ids and derived measures."""
     return transient_star(DISCHARGES.read(spark, data_dir)).fact

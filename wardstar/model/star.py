@@ -63,7 +63,7 @@ def current_fact(store: TableStore) -> DataFrame:
     Corrections lie beside the loaded rows, so that merging a batch never rewrites those. A record's
     latest correction stands in for its loaded row, or removes it if it is not an encounter.
     """
-    loaded = store.read(FACT, FACT_SCHEMA).selectExpr("*", "CAST(NULL AS BIGINT) AS last_change_id")
+    loaded = store.read(FACT, f"{FACT_SCHEMA}, last_change_id bigint")
     if FACT_CORRECTIONS not in store:
         return loaded
     corrections = store.read(FACT_CORRECTIONS)

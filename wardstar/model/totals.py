@@ -15,6 +15,8 @@ from wardstar.functions.exact import exact_sum
 from wardstar.model.dimensions import CLINICAL
 from wardstar.model.encounters import labelled_encounters
 from wardstar.model.star import Star
+from wardstar.operators.grouping import distinct_first, sums
+from wardstar.operators.joins import null_safe_join
 from wardstar.operators.together import side_by_side
 from wardstar.sources.scratch import materialize
 from wardstar.sources.tables import DISCHARGES
@@ -51,36 +53,11 @@ def roll_up(totals: DataFrame, labels: Sequence[str], *more: Column) -> DataFram
     return totals.groupBy(*labels).agg(*sums(*MEASURES), *more)
 
 
-def sums(*names: str) -> list[Column]:
-    """Aggregates that add up each column under its own name."""
-    return [F.expr(f"sum({name}) AS {name}") for name in names]
-
-
 def cases_where(condition: Column) -> Column:
     """An aggregate over totals: the cases in the rows that meet the condition."""
     return F.sum(F.when(condition, F.col("cases")).otherwise(0))
 
 
-def with_group_sums(totals: DataFrame, labels: Sequence[str], prefix: str, *names: str) -> DataFrame:
-    """Add `<prefix>_<name>`, the column's sum over all rows that share the labels.
-
-    This puts a benchmark beside each row without a second scan. A group passes through one task,
-    so it is meant for totals, where its size depends on labels and not on the number of records.
-    """
-    group = Window.partitionBy(*labels)
-    return totals.withColumns({f"{prefix}_{name}": F.sum(name).over(group) for name in names})
-
-
-def with_grand_sums(totals: DataFrame, *names: str) -> DataFrame:
-    """Add `all_<name>`, the sum over all rows, for totals too many to pass through one task."""
-    stored = materialize(totals)
-    grand = stored.agg(*sums(*names))
-    constants = zip(grand.schema, grand.first())
-    return stored.withColumns(
-        {f"all_{field.name}": F.lit(value).cast(field.dataType) for field, value in constants}
-    )
-
-
 def with_year_before(totals: DataFrame, labels: Sequence[str], *names: str) -> DataFrame:
     """Add `earlier_<name>` from the row with the same labels in the calendar year before, if any."""
     years = Window.partitionBy(*labels).orderBy("discharge_year")
@@ -92,14 +69,8 @@ def with_year_before(totals: DataFrame, labels: Sequence[str], *names: str) -> D
 
 def diagnosis_wordings(staging: DataFrame) -> DataFrame:
     """The `diagnosis` that the clinical dimension shows for each combination of raw codes."""
-    spellings = staging.select(*CLINICAL.sources, "apr_drg_description").distinct()
-    # Spark would fold a `max` into the `distinct` and sort all of staging to compare the texts.
-    greatest_first = Window.partitionBy(*CLINICAL.sources).orderBy(F.desc("apr_drg_description"))
-    return (
-        spellings.withColumn("place", F.row_number().over(greatest_first))
-        .where("place = 1")
-        .selectExpr(*CLINICAL.sources, "apr_drg_description AS diagnosis")
-    )
+    spellings = distinct_first(staging, *CLINICAL.sources, "apr_drg_description")
+    return spellings.groupBy(*CLINICAL.sources).agg(F.expr("max(apr_drg_description) AS diagnosis"))
 
 
 class StagingTotals:
@@ -120,9 +91,8 @@ class StagingTotals:
             return _add_up(encounters, labels, outcomes)
         # The wording depends on other records, so add up by code and join it to the totals.
         others = [label for label in labels if label not in ("diagnosis", *CLINICAL.sources)]
-        codes = F.struct(*CLINICAL.sources).alias("codes")
-        by_code = _add_up(encounters, [*others, *CLINICAL.sources], outcomes).select("*", codes)
-        worded = by_code.join(diagnosis_wordings(self._staging).select(codes, "diagnosis"), "codes")
+        by_code = _add_up(encounters, [*others, *CLINICAL.sources], outcomes)
+        worded = null_safe_join(by_code, diagnosis_wordings(self._staging), CLINICAL.sources, "inner")
         return roll_up(worded, labels, *sums(*outcomes))
 
 

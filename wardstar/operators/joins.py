@@ -15,6 +15,8 @@ DEFAULT_BROADCAST_LIMIT = 64 << 20
 
 SALTS = 32
 
+_BYTES_PER_ROW = 16
+
 
 def _bytes_per_value(field: StructField) -> str:
     if isinstance(field.dataType, (StringType, BinaryType)):
@@ -25,10 +27,15 @@ def _bytes_per_value(field: StructField) -> str:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's decoded size is within the session's broadcast limit."""
-    limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    row_bytes = " + ".join(_bytes_per_value(field) for field in table.schema)
-    return table.selectExpr(f"coalesce(sum(8 + {row_bytes}), 0)").first()[0] <= int(limit)
+    """Whether the table's decoded size is within the session's broadcast limit.
+
+    One task adds up row sizes, and stops after more rows than could ever fit.
+    """
+    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    values = " + ".join(_bytes_per_value(field) for field in table.schema)
+    measured = table.coalesce(1).limit(limit // _BYTES_PER_ROW + 1)
+    (size,) = measured.selectExpr(f"coalesce(sum({_BYTES_PER_ROW} + {values}), 0)").collect()[0]
+    return size <= limit
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -36,6 +43,13 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
+def null_safe_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on equally named keys, of which the result has those of `rows`. Null matches null."""
+    key, others = f"struct({', '.join(keys)})", (name for name in table.columns if name not in keys)
+    keyed = table.selectExpr(f"{key} AS _key", *others)
+    return rows.join(keyed, F.expr(f"{key} = _key"), how).drop("_key")
+
+
 class Lookup:
     """A table to be joined to many rows, of which a large share may carry the same key.
 
@@ -52,15 +66,8 @@ class Lookup:
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """The rows with the table's other columns, by a left or an inner join."""
         if self._is_small:
-            return _null_safe_join(rows, F.broadcast(self._table), self._keys, how)
+            return null_safe_join(rows, F.broadcast(self._table), self._keys, how)
         salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
         copies = self._table.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
-        joined = _null_safe_join(salted, copies.hint("merge"), [*self._keys, "_salt"], how)
+        joined = null_safe_join(salted, copies.hint("merge"), [*self._keys, "_salt"], how)
         return joined.drop("_salt")
-
-
-def _null_safe_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    renamed = {key: f"_lookup_{key}" for key in keys}
-    matches = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
-    joined = rows.join(table.withColumnsRenamed(renamed), F.expr(matches), how)
-    return joined.drop(*renamed.values())

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardstar.operators.grouping import collect_bounded
 from wardstar.sources.scratch import cached, materialize
 
 MAX_DENSE_COEFFICIENTS = 4096
@@ -23,14 +24,6 @@ _RESIDUAL_TOLERANCE = 1e-12
 _MAX_ITERATIONS = 10_000
 
 
-def collect_bounded(rows: DataFrame, limit: int, what: str) -> pa.Table:
-    """The rows as a local table, or an error if there are more than `limit`."""
-    table = rows.limit(limit + 1).toArrow()
-    if table.num_rows > limit:
-        raise ValueError(f"There are more than {limit} {what}.")
-    return table
-
-
 @dataclass(frozen=True)
 class FactorFit:
     """An ordinary least squares fit with one coefficient per (factor, level).

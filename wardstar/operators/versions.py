@@ -7,7 +7,7 @@ delivered very many times, shrinks to one row per task before the shuffle.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.operators.joins import broadcast_if_small
+from wardstar.operators.joins import fits_broadcast
 
 RECORD = "record_id"
 VERSION = ("changed_at", "change_id")
@@ -37,7 +37,9 @@ def superseding(changes: DataFrame, held: DataFrame) -> DataFrame:
     Column `previous` holds the row of `held` that it supersedes, or null. Replayed and outdated
     changes vanish, so batches can be applied in any order and any number of times.
     """
-    touched = held.join(broadcast_if_small(changes.select(RECORD).distinct()), RECORD, "left_semi")
+    records = changes.select(RECORD)
+    records = F.broadcast(records) if fits_broadcast(records) else records.distinct()
+    touched = held.join(records, RECORD, "left_semi")
     both = changes.select(RECORD, version_struct(changes).alias("latest")).unionByName(
         touched.select(RECORD, version_struct(held).alias("previous")), allowMissingColumns=True
     )

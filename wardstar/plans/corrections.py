@@ -1,6 +1,7 @@
 """Applying the change feed, through which facilities add, correct and withdraw records."""
 
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,14 +12,14 @@ from wardstar.model.encounters import typed_changes
 from wardstar.model.loading import (
     NEXT_ENCOUNTER_ID,
     next_free_id,
-    stored_spellings,
     with_ids,
+    write_dimension,
     write_dimensions,
 )
 from wardstar.operators.together import side_by_side, union_all
-from wardstar.operators.versions import RECORD, VERSION, superseding
+from wardstar.operators.versions import RECORD, VERSION, latest_versions, superseding
 from wardstar.plans.upkeep import compact_versions
-from wardstar.schemas import FACT_COLUMNS, FACT_CORRECTIONS
+from wardstar.schemas import FACT_COLUMNS, FACT_CORRECTIONS, FOLDED_VERSIONS
 from wardstar.sources.store import TableFiles, TableStore
 
 _HAS_VALUES = "change_type <> 'void'"
@@ -40,11 +41,7 @@ def upsert_dimensions(store: TableStore, staging: DataFrame) -> None:
 
     Nothing is deleted and every id keeps its meaning. A stored wording yields to a greater one.
     """
-
-    def write(dimension: Dimension) -> TableFiles:
-        existing = store.read(dimension.name, dimension.schema) if dimension.name in store else None
-        return store.write(dimension.name, dimension.build(stored_spellings(dimension, staging), existing))
-
+    write = partial(write_dimension, staging=staging, store=store, upsert=True)
     store.commit(side_by_side(store.spark, write, DIMENSIONS))
 
 
@@ -74,10 +71,11 @@ def upsert_changed_members(store: TableStore, changes: DataFrame) -> DataFrame:
     )
 
 
-def merge_versions(store: TableStore, name: str, changes: DataFrame) -> TableFiles:
-    """Write those changes that are newer than what the stored table holds for their record."""
-    held = store.read_or_empty(name, like=changes).select(RECORD, *VERSION)
-    return store.write(name, superseding(changes, held).drop("previous"))
+def merge_versions(store: TableStore, changes: DataFrame, name: str, *others: str) -> TableFiles:
+    """Write to a table the changes that are newer than their record's in it and in the others."""
+    held = [store.read(table).select(RECORD, *VERSION) for table in (name, *others) if table in store]
+    newer = superseding(changes, union_all(held)) if held else latest_versions(changes)
+    return store.write(name, newer.drop("previous"))
 
 
 def merge_changes(store: TableStore, changes: DataFrame) -> None:
@@ -100,5 +98,5 @@ def merge_changes(store: TableStore, changes: DataFrame) -> None:
         notes={NEXT_ENCOUNTER_ID: next_free_id(union_all(batches), first_id)},
     )
     for batch in batches:
-        store.commit(append=[merge_versions(store, FACT_CORRECTIONS, batch)])
+        store.commit(append=[merge_versions(store, batch, FACT_CORRECTIONS, FOLDED_VERSIONS)])
         compact_versions(store, FACT_CORRECTIONS)

@@ -13,14 +13,15 @@ from wardstar.model.encounters import clean_amounts, clean_integers, cleaned_enc
 from wardstar.model.loading import (
     NEXT_ENCOUNTER_ID,
     fact_rows,
+    id_lookup,
     next_free_id,
-    stored_spellings,
+    write_dimension,
     write_fact,
 )
 from wardstar.operators.joins import Lookup
 from wardstar.operators.together import side_by_side, union_all
 from wardstar.schemas import FACT, STAGING
-from wardstar.sources.store import TableStore
+from wardstar.sources.store import TableFiles, TableStore
 
 CLEANED = "cleaned"
 
@@ -37,21 +38,18 @@ def resume_build(store: TableStore, discharges: DataFrame) -> None:
         return
     run = 1 + max(store.notes.get(_run_note(stage), 0) for stage in STAGES)
 
-    def stage(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    def stage(name: str, write: Callable[[], TableFiles]) -> TableFiles:
         if name not in store:
-            store.commit([store.write(name, compute())], notes={_run_note(name): run})
-        return store.read(name)
+            store.commit([write()], notes={_run_note(name): run})
+        return store.tables[name]
 
-    staging = stage(STAGING, lambda: discharges)
-    cleaned = stage(
-        CLEANED,
-        lambda: clean_integers(clean_amounts(staging, "unreadable_amount"), "unreadable_integer"),
-    )
+    staging = store.read_files(stage(STAGING, lambda: store.write(STAGING, discharges)))
+    typed = clean_integers(clean_amounts(staging, "unreadable_amount"), "unreadable_integer")
+    cleaned = store.read_files(stage(CLEANED, lambda: store.write(CLEANED, typed)))
 
     def dimension_ids(dimension: Dimension) -> Lookup:
-        spellings = stored_spellings(dimension, cleaned)
-        table = stage(dimension.name, lambda: dimension.build(spellings))
-        return dimension.id_lookup(spellings, table)
+        files = stage(dimension.name, lambda: write_dimension(dimension, cleaned, store))
+        return id_lookup(dimension, files, store)
 
     lookups = side_by_side(store.spark, dimension_ids, DIMENSIONS)
     fact = write_fact(fact_rows(cleaned_encounters(cleaned), lookups), store)

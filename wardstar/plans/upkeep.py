@@ -1,6 +1,10 @@
 """Housekeeping for tables that grow by a folder with every batch."""
 
-from wardstar.operators.versions import latest_versions
+from wardstar.model.loading import write_fact
+from wardstar.model.star import current_fact
+from wardstar.operators.together import union_all
+from wardstar.operators.versions import RECORD, VERSION, latest_versions
+from wardstar.schemas import FACT_CORRECTIONS, FOLDED_VERSIONS
 from wardstar.sources.store import TableStore
 
 MAX_FOLDERS = 64
@@ -20,3 +24,18 @@ def compact_sorted(store: TableStore, name: str, key: str, max_folders: int = MA
     """Rewrite a fragmented table in key order, so that a range of keys touches few files."""
     if _is_fragmented(store, name, max_folders):
         store.save(name, store.read(name).orderBy(key))
+
+
+def fold_corrections(store: TableStore) -> None:
+    """Rewrite the fact with its corrections in place, so that reading it needs no join again.
+
+    The version of each corrected record is kept, and still turns away older changes.
+    """
+    if FACT_CORRECTIONS not in store:
+        return
+    known = (name for name in (FOLDED_VERSIONS, FACT_CORRECTIONS) if name in store)
+    versions = latest_versions(union_all(store.read(name).select(RECORD, *VERSION) for name in known))
+    store.commit(
+        replace=[write_fact(current_fact(store), store), store.write(FOLDED_VERSIONS, versions)],
+        drop=[FACT_CORRECTIONS],
+    )

@@ -31,7 +31,7 @@ def count_faults(staging: DataFrame, malformed: DataFrame, per: Sequence[str] =
             F.count_if(encounter).alias("encounters"),
         )
     )
-    members = {each: each.members(each.spellings(staging, per), per) for each in DIMENSIONS}
+    members = {each: each.members(staging, per) for each in DIMENSIONS}
     clashes = duplicate_business_keys(members, per).selectExpr(*per, "1L AS clashing_keys")
     return (
         rows.unionByName(clashes, allowMissingColumns=True)

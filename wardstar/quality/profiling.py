@@ -9,7 +9,7 @@ from wardstar.functions.keys import record_digest
 from wardstar.functions.labels import first_match
 from wardstar.model.dimensions import ADMISSION, CLINICAL, HOSPITAL, PATIENT
 from wardstar.model.encounters import is_encounter
-from wardstar.model.totals import with_group_sums
+from wardstar.operators.grouping import with_group_sums
 from wardstar.operators.together import union_all
 from wardstar.schemas import TEXT_COLUMNS
 
@@ -105,14 +105,14 @@ def repeated_discharges(discharges: DataFrame) -> DataFrame:
         "record_id",
         "facility_name",
         record_digest(*TEXT_COLUMNS).alias("digest"),
-        F.when(is_encounter(), numbers.amount_cents("total_costs")).alias("cost_cents"),
+        F.when(is_encounter(), numbers.half_cents("total_costs")).alias("cost_halves"),
     )
-    groups = narrow.groupBy("digest", "facility_name", "cost_cents").agg(
+    groups = narrow.groupBy("digest", "facility_name", "cost_halves").agg(
         F.expr("min(record_id) AS first_record_id"),
         F.expr("max(record_id) AS last_record_id"),
         F.expr("count(*) AS copies"),
     )
-    surplus = total_money(F.expr("CAST(cost_cents AS DECIMAL(19,0)) * (copies - 1)"))
+    surplus = total_money(numbers.to_cents(F.col("cost_halves")) * F.expr("CAST(copies - 1 AS DECIMAL(19,0))"))
     return groups.where("copies > 1").select(
         "first_record_id", "last_record_id", "copies", "facility_name", surplus.alias("surplus_cost")
     )

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardstar.model.dimensions import DIMENSIONS
 from wardstar.model.encounters import typed_encounters
-from wardstar.model.loading import stored_spellings, transient_star
+from wardstar.model.loading import transient_star
 from wardstar.model.totals import StagingTotals
-from wardstar.operators.together import side_by_side
 from wardstar.quality import profiling, validation
 from wardstar.sources.store import TableStore
 from wardstar.sources.tables import DISCHARGES
@@ -26,10 +25,7 @@ def null_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_business_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business keys that more than one row of a dimension carries."""
     staging = DISCHARGES.read(spark, data_dir)
-    members = side_by_side(
-        spark, lambda each: each.members(stored_spellings(each, staging)), DIMENSIONS
-    )
-    return validation.duplicate_business_keys(dict(zip(DIMENSIONS, members)))
+    return validation.duplicate_business_keys({each: each.members(staging) for each in DIMENSIONS})
 
 
 def encounter_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:

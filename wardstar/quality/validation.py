@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from wardstar.functions.exact import exact_money_sum, exact_sum, rounded_ratio
 from wardstar.model.dimensions import DIMENSIONS, HOSPITAL, REQUIRED_DIMENSIONS, Dimension
 from wardstar.model.star import Star
-from wardstar.model.totals import Totals, sums
+from wardstar.model.totals import Totals
+from wardstar.operators.grouping import sums
 from wardstar.operators.together import union_all
 from wardstar.reports.figures import mean_cost
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.exact import rounded_percent, rounded_ratio
 from wardstar.functions.labels import OUTCOME_WORDS, OutcomeWords, disposition_has
-from wardstar.model.totals import Totals, cases_where, roll_up, with_group_sums
+from wardstar.model.totals import Totals, cases_where, roll_up
+from wardstar.operators.grouping import with_group_sums
 from wardstar.reports.figures import mean_cost, mean_stay, rate
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstar.functions.exact import ratio, rounded_percent
-from wardstar.model.totals import Totals, with_group_sums
+from wardstar.model.totals import Totals
+from wardstar.operators.grouping import with_group_sums
 from wardstar.reports.figures import mean_cost, mean_stay
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.functions.exact import rounded_percent, rounded_ratio
-from wardstar.model.totals import Totals, cases_where, roll_up, with_group_sums
+from wardstar.model.totals import Totals, cases_where, roll_up
+from wardstar.operators.grouping import with_group_sums
 from wardstar.reports.figures import mean_cost, rate, spend_millions
 
 # The column that shows each payer category in a facility's mix.

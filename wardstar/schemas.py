@@ -4,6 +4,7 @@ STAGING = "staging"
 MALFORMED_LINES = "malformed_lines"
 FACT = "fact_hospital_encounter"
 FACT_CORRECTIONS = "fact_corrections"
+FOLDED_VERSIONS = "folded_versions"
 
 # The 33 fields of a discharge record, in the order in which an extract delivers them.
 TEXT_COLUMNS = (

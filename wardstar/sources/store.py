@@ -21,6 +21,10 @@ from wardstar.sources.files import Folder
 from wardstar.sources.scratch import scratch_folder
 
 
+class MissingTable(LookupError):
+    """The store has no committed table of that name."""
+
+
 @dataclass(frozen=True)
 class TableFiles:
     """Folders holding rows of a table: relative to the store, or URIs of data that lies elsewhere."""
@@ -62,9 +66,13 @@ class TableStore:
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         """A committed table, under the given schema or else the one it was written with."""
         if name not in self:
-            raise LookupError(f"No table {name} has been committed under {self.root}.")
+            raise MissingTable(f"No table {name} has been committed under {self.root}.")
         return self.read_files(self.tables[name], schema)
 
+    def read_in_order(self, name: str) -> DataFrame:
+        """A committed table in the order in which it was written, as a report needs."""
+        return self.read(name).orderBy("_metadata.file_name", "_metadata.row_index")
+
     def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
         """A committed table, or no rows with the columns of `like` before its first commit."""
         return self.read(name) if name in self else like.limit(0)

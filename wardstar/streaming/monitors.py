@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wardstar.functions.numbers import cents_to_money
 from wardstar.functions.utc import is_later_by, period_number, utc_date
 from wardstar.model.encounters import typed_changes, typed_encounters, with_labels
-from wardstar.model.totals import sums
+from wardstar.operators.grouping import sums
 from wardstar.operators.joins import Lookup
 from wardstar.operators.quantiles import values_at_ranks
 from wardstar.plans.upkeep import compact_sorted

@@ -31,7 +31,7 @@ def start_record_upsert(changes: DataFrame, store: TableStore, every: str | None
 
     def upsert(batch: DataFrame, progress: Progress) -> None:
         with cached(batch):
-            store.commit(append=[merge_versions(store, CURRENT_RECORDS, batch)], notes=progress)
+            store.commit(append=[merge_versions(store, batch, CURRENT_RECORDS)], notes=progress)
         compact_versions(store, CURRENT_RECORDS)
 
     return commit_batches(states, store, "record_upsert", upsert, every)

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.model.totals import with_grand_sums
+from wardstar.operators.grouping import with_grand_sums
 from wardstar.operators.joins import Lookup
 from wardstar.operators.together import all_at_once
 from wardstar.sources.scratch import materialize

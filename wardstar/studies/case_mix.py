@@ -15,14 +15,8 @@ from wardstar.functions.labels import (
     disposition_has,
     exclusive_outcome,
 )
-from wardstar.model.totals import (
-    Totals,
-    roll_up,
-    sums,
-    with_grand_sums,
-    with_group_sums,
-    with_year_before,
-)
+from wardstar.model.totals import Totals, roll_up, with_year_before
+from wardstar.operators.grouping import sums, with_grand_sums, with_group_sums
 
 CLINICAL_STRATUM = ("apr_drg_code", "apr_severity_code")
 

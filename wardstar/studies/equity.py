@@ -8,7 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.model.totals import Totals, sums, with_group_sums
+from wardstar.model.totals import Totals
+from wardstar.operators.grouping import sums, with_group_sums
 from wardstar.operators.least_squares import fit_factors
 from wardstar.sources.scratch import materialize
 from wardstar.studies.case_mix import CLINICAL_STRATUM

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from wardstar.functions import labels
 from wardstar.functions.numbers import cents_to_money
-from wardstar.model.dimensions import REQUIRED_DIMENSIONS
-from wardstar.sources.scratch import materialize
+from wardstar.model.dimensions import REQUIRED_DIMENSIONS, with_sources
 
 COST_PERCENTILES = (5, 25, 50, 75, 95, 99)
 
@@ -27,7 +26,7 @@ def combination_sketches(typed: DataFrame) -> DataFrame:
     # The hash skips nulls, so their places go in as well.
     fingerprint = f"xxhash64({', '.join(f'{name}, isnull({name})' for name in sources)})"
     return (
-        typed.withColumn("emergency_department_indicator", labels.is_emergency())
+        with_sources(typed)
         .groupBy(labels.or_unknown("hospital_service_area").alias("region"), "discharge_year")
         .agg(
             F.expr("count(*) AS encounters"),
@@ -88,7 +87,7 @@ def facility_audit_sample(encounters: DataFrame, size: int = 50, seed: int = 0)
     The sample is the encounters with the least hash of their record id, so it does not depend on
     row order or files. Each task keeps only its own least before the shuffle.
     """
-    rows = materialize(encounters.select("record_id", "facility_name", "cost_cents"))
+    rows = encounters.select("record_id", "facility_name", "cost_cents")
     lottery = Window.partitionBy("facility_name").orderBy(F.xxhash64(F.lit(seed), "record_id"), "record_id")
     drawn = rows.withColumn("draw", F.row_number().over(lottery)).where(F.col("draw") <= size)
     return drawn.join(rows.groupBy("facility_name").count(), "facility_name").select(

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstar.functions.exact import ratio
-from wardstar.model.totals import StagingTotals, Totals, sums, with_group_sums, with_year_before
+from wardstar.model.totals import StagingTotals, Totals, with_year_before
 from wardstar.operators.communities import bipartite_communities
 from wardstar.operators.components import components_by_shared_value
+from wardstar.operators.grouping import sums, with_group_sums
 from wardstar.operators.joins import Lookup
 from wardstar.sources.scratch import materialize
 

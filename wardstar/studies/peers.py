@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.functions.exact import ratio
-from wardstar.model.totals import StagingTotals, Totals, with_group_sums
-from wardstar.operators.least_squares import collect_bounded
+from wardstar.model.totals import StagingTotals, Totals
+from wardstar.operators.grouping import collect_bounded, with_group_sums
 from wardstar.operators.neighbours import nearest_by_cosine
 from wardstar.sources.scratch import cached, materialize
 

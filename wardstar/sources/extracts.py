@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from wardstar.schemas import MALFORMED_LINES, STAGING, STAGING_SCHEMA, TEXT_COLUMNS
 from wardstar.sources.store import TableFiles, TableStore
 
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
-_RECORD = rf"^{_FIELD}(?:,{_FIELD}){{{len(TEXT_COLUMNS) - 1}}}+\z"
+# A quoted or an unquoted field with the comma after it, starting where the last one ended.
+_NEXT_FIELD = r'\G("[^"]*(?:""[^"]*)*+"|(?!")[^,]*),'
 
-# Spark reads `""` as null too, unless its null marker is some text that no field holds.
-_LINE_OPTIONS = {"escape": '"', "nullValue": "\n"}
+# Put behind each line as one more field. Only a line whose own fields are all sound lets it be read.
+_END_MARK = "\n"
 
 _ROWS_PER_PARTITION_ID = 1 << 33
 
@@ -50,9 +50,9 @@ def data_lines(extract_lines: DataFrame) -> DataFrame:
     return extract_lines.where("line_no <> 1")
 
 
-def _is_well_formed() -> Column:
-    line = F.col("line_text")
-    return ~line.contains("\n") & ~line.contains("\r") & line.rlike(_RECORD)
+def _unquoted(field: Column) -> Column:
+    inner = F.substr(field, F.lit(2), F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).when(field != "", field)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -60,13 +60,22 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     A line is malformed if it has another number of fields, a quoted field that is not closed
     properly or a line break. Its fields are null, and only such lines keep their `line_text`.
+    `from_csv` would not do: it accepts an unclosed last quote and drops NUL characters.
     """
-    others = [name for name in lines.columns if name != "line_text"]
-    well_formed = F.col("well_formed")
+    line, fields = F.col("line_text"), F.col("fields")
+    well_formed = (
+        F.get(fields, len(TEXT_COLUMNS)).eqNullSafe(_END_MARK) & ~line.contains("\n") & ~line.contains("\r")
+    )
+    marked = F.concat(line, F.lit(f",{_END_MARK},"))
     return (
-        lines.withColumn("well_formed", _is_well_formed())
-        .withColumn("record", F.from_csv(F.when(well_formed, F.col("line_text")), STAGING_SCHEMA, _LINE_OPTIONS))
-        .selectExpr(*others, "well_formed", "IF(well_formed, NULL, line_text) AS line_text", "record.*")
+        lines.withColumn("fields", F.regexp_extract_all(marked, F.lit(_NEXT_FIELD)))
+        .withColumn("well_formed", well_formed)
+        .withColumn("fields", F.when(F.col("well_formed"), F.transform(fields, _unquoted)))
+        .selectExpr(
+            "* EXCEPT (line_text, fields)",
+            "IF(well_formed, NULL, line_text) AS line_text",
+            *(f"get(fields, {position}) AS {name}" for position, name in enumerate(TEXT_COLUMNS)),
+        )
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardstar.functions.exact import exact_money_sum
-from wardstar.model.dimensions import DIMENSIONS
+from wardstar.model.dimensions import DIMENSIONS, with_sources
 from wardstar.model.encounters import typed_encounters
 from wardstar.schemas import FACT_MEASURES, MALFORMED_LINES, STAGING
 from wardstar.sources.extracts import data_lines, stage_lines
@@ -27,8 +27,9 @@ def start_extract_load(lines: DataFrame, store: TableStore, every: str | None =
 
     def load(batch: DataFrame, progress: Progress) -> None:
         staged, malformed = stage_lines(batch, store, keep=("extract_id",))
-        encounters = typed_encounters(store.read_files(staged)).selectExpr(*_ENCOUNTER_COLUMNS)
-        store.commit(append=[staged, malformed, store.write(ENCOUNTERS, encounters)], notes=progress)
+        cleaned = with_sources(typed_encounters(store.read_files(staged)))
+        encounters = store.write(ENCOUNTERS, cleaned.selectExpr(*_ENCOUNTER_COLUMNS))
+        store.commit(append=[staged, malformed, encounters], notes=progress)
 
     return commit_batches(data_lines(lines), store, "extract_load", load, every)
 

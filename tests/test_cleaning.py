@@ -158,7 +158,8 @@ def test_ratios_are_rounded_once_and_away_from_zero(spark):
     chance = random.Random(2)
     pairs = [(2300, 80), (10_000, 2_000_100), (-1, 200), (1, -200), (-1, 1000), (10**30 + 1, 10**25)]
     pairs += [(chance.randint(-999, 999), chance.choice([-400, -8, 3, 7, 200])) for _ in range(300)]
-    rows = spark.createDataFrame([(str(n), str(d)) for n, d in [*pairs, (1, 0)]], "n string, d string")
+    exact = [(Decimal(n), Decimal(d)) for n, d in [*pairs, (1, 0)]]
+    rows = spark.createDataFrame(exact, "n decimal(38,0), d decimal(38,0)")
     *quotients, by_zero = (value for (value,) in rows_of(rows.select(rounded_ratio("n", "d", 2))))
     assert list(map(repr, quotients)) == [repr(float(half_away(Fraction(n, d), 2))) for n, d in pairs]
     assert by_zero is None

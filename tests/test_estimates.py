@@ -62,6 +62,14 @@ def test_frequent_combinations_survive_far_more_rare_ones_than_the_sketch_holds(
     assert_frequent(found, dict(rows_of(rows.groupBy("facility_name").count())))
 
 
+def test_frequent_combinations_cope_with_empty_partitions(spark, configured):
+    with configured({"spark.sql.adaptive.enabled": "false"}):
+        for count in (0, 2):
+            rows = labelled_encounters(frame(spark, records(count)))
+            found = rows_of(estimates.approx_frequent_combinations(rows), "count_estimate")
+            assert found == ([(count,)] if count else [])
+
+
 def test_the_audit_sample_is_complete_weighted_and_balanced(spark, awkward_data, encounters):
     sample = queries.facility_audit_sample(spark, awkward_data).toArrow().to_pandas()
     facilities = encounters.sort_values("record_id").groupby("facility_name")

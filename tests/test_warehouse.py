@@ -25,7 +25,7 @@ from wardstar.plans.corrections import merge_changes, upsert_changed_members
 from wardstar.plans.deliveries import append_extracts, reload_strictly
 from wardstar.plans.publish import LoadRefused, publish_star
 from wardstar.plans.restart import STAGES, build_progress, resume_build
-from wardstar.plans.summaries import SPEND_SUMMARY, refresh_summary
+from wardstar.plans.summaries import SPEND_SUMMARY
 from wardstar.plans.upkeep import compact_versions, fold_corrections
 from wardstar.schemas import FACT, FACT_CORRECTIONS, MALFORMED_LINES
 from wardstar.sources.store import TableStore
@@ -158,7 +158,7 @@ def test_a_summary_ignores_batch_order_and_replays_and_drops_emptied_groups(spar
     store = TableStore(spark, tmp_path)
     SPEND_SUMMARY.start(store, frame(spark, LANDED))
     for feed in feeds:
-        refresh_summary(store, SPEND_SUMMARY, frame(spark, feed, CHANGES))
+        SPEND_SUMMARY.catch_up(store, frame(spark, feed, CHANGES))
     assert sorted(rows_of(SPEND_SUMMARY.read(store))) == [
         ("Alder General", 2022, "Medicare", 1, 14, 2, 0),
         ("Birch", 2022, "Medicare", 1, 22, 2, 0),

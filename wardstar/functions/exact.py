@@ -35,16 +35,13 @@ def exact_money_sum(amount: str) -> Column:
 
 
 def rounded_ratio(numerator: str, denominator: str, places: int) -> Column:
-    """The exact quotient rounded half away from zero, as a double; null if the divisor is zero."""
-    top = f"CAST({numerator} AS DECIMAL(38,0))"
-    bottom = f"CAST({denominator} AS DECIMAL(38,0))"
+    """The exact quotient rounded half away from zero, as a double; null if the divisor is zero.
+
+    Integer division counts whole halves of the last place, which is all that rounding depends on.
+    """
     scale = 10**places
-    shifted = f"(abs({top}) * {2 * scale} + abs({bottom}))"
-    step = f"(abs({bottom}) * 2)"
-    units = f"CAST(({shifted} - {shifted} % {step}) / {step} AS DOUBLE)"
-    # Subtracting from zero negates without ever producing a negative zero.
-    signed = f"IF(({top} < 0) = ({bottom} < 0), {units}, 0 - {units})"
-    return F.expr(f"IF({bottom} = 0, NULL, {signed} / {scale})")
+    halves = f"(CAST({numerator} AS DECIMAL(38,0)) * {2 * scale}) div nullif({denominator}, 0)"
+    return F.expr(f"round({halves} / 2) / {scale}")
 
 
 def rounded_percent(part: str, whole: str, places: int) -> Column:

@@ -31,15 +31,20 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return latest.select(RECORD, "latest.*")
 
 
+def touched_by(changes: DataFrame, held: DataFrame) -> DataFrame:
+    """The rows of `held` whose record has a change. A small batch spares shuffling `held`."""
+    records = changes.select(RECORD)
+    records = F.broadcast(records) if fits_broadcast(records) else records.distinct()
+    return held.join(records, RECORD, "left_semi")
+
+
 def superseding(changes: DataFrame, held: DataFrame) -> DataFrame:
     """The latest change of each record, if it is newer than all versions of it in `held`.
 
     Column `previous` holds the row of `held` that it supersedes, or null. Replayed and outdated
     changes vanish, so batches can be applied in any order and any number of times.
     """
-    records = changes.select(RECORD)
-    records = F.broadcast(records) if fits_broadcast(records) else records.distinct()
-    touched = held.join(records, RECORD, "left_semi")
+    touched = touched_by(changes, held)
     both = changes.select(RECORD, version_struct(changes).alias("latest")).unionByName(
         touched.select(RECORD, version_struct(held).alias("previous")), allowMissingColumns=True
     )

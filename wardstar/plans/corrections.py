@@ -25,13 +25,14 @@ from wardstar.sources.store import TableFiles, TableStore
 _HAS_VALUES = "change_type <> 'void'"
 
 
-def monthly_batches(changes: DataFrame) -> Iterator[DataFrame]:
-    """The rows of each UTC month of `received_at`, oldest first, without that column.
-
-    They are stored by month first, so each is computed once and a batch reads only its own.
-    """
+def stored_by_month(changes: DataFrame) -> DataFrame:
+    """The changes with the UTC `month` in place of `received_at`, stored in a folder per month."""
     dated = changes.withColumn("month", utc_month("received_at")).drop("received_at")
-    stored = TableStore.at(changes.sparkSession).save("changes", dated, ["month"])
+    return TableStore.at(changes.sparkSession).save("changes", dated, ["month"])
+
+
+def monthly_batches(stored: DataFrame) -> Iterator[DataFrame]:
+    """Each month's rows of `stored_by_month`, oldest first. A batch reads only its own files."""
     for month in sorted(row.month for row in stored.select("month").distinct().collect()):
         yield stored.where(F.col("month") == month).drop("month")
 
@@ -88,15 +89,13 @@ def merge_changes(store: TableStore, changes: DataFrame) -> None:
     dimensions = write_dimensions(changes.where(_HAS_VALUES), store, upsert=True)
     first_id = store.notes[NEXT_ENCOUNTER_ID]
     resolved = with_ids(typed_changes(changes), (each.ids for each in dimensions), first_id)
-    batches = list(
-        monthly_batches(resolved.selectExpr(*FACT_COLUMNS, *VERSION, "is_encounter", "received_at"))
+    pending = stored_by_month(
+        resolved.selectExpr(*FACT_COLUMNS, *VERSION, "is_encounter", "received_at")
     )
-    if not batches:
-        return
     store.commit(
         replace=[each.files for each in dimensions],
-        notes={NEXT_ENCOUNTER_ID: next_free_id(union_all(batches), first_id)},
+        notes={NEXT_ENCOUNTER_ID: next_free_id(pending, first_id)},
     )
-    for batch in batches:
+    for batch in monthly_batches(pending):
         store.commit(append=[merge_versions(store, batch, FACT_CORRECTIONS, FOLDED_VERSIONS)])
         compact_versions(store, FACT_CORRECTIONS)

@@ -14,7 +14,7 @@ from wardstar.model.star import Star, current_fact
 from wardstar.operators.together import union_all
 from wardstar.plans import corrections, deliveries, reporting, restatements
 from wardstar.plans.publish import publish_discharges
-from wardstar.plans.summaries import SPEND_SUMMARY, refresh_summary
+from wardstar.plans.summaries import SPEND_SUMMARY
 from wardstar.sources.store import TableStore
 from wardstar.sources.tables import CHANGES, DISCHARGES, EXTRACT_FILES, EXTRACT_LINES
 
@@ -156,7 +156,7 @@ def summary_incremental_refresh(spark: SparkSession, data_dir: str, output: str
     """Store the summary by hospital, year and payer, and keep it current through the change feed."""
     store = TableStore.at(spark, output)
     SPEND_SUMMARY.start(store, DISCHARGES.read(spark, data_dir))
-    refresh_summary(store, SPEND_SUMMARY, CHANGES.read(spark, data_dir))
+    SPEND_SUMMARY.catch_up(store, CHANGES.read(spark, data_dir))
     return SPEND_SUMMARY.read(store)
 
 

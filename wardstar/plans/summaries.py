@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from wardstar.functions.exact import exact_sum, total_money
 from wardstar.functions.labels import OUTCOME_WORDS, disposition_has
 from wardstar.model.encounters import labelled_encounters, typed_changes, with_labels
-from wardstar.operators.versions import RECORD, VERSION, as_first_version, superseding
-from wardstar.plans.corrections import monthly_batches
+from wardstar.operators.grouping import sums
+from wardstar.operators.versions import RECORD, VERSION, as_first_version, superseding, touched_by
+from wardstar.plans.corrections import monthly_batches, stored_by_month
 from wardstar.plans.upkeep import compact_versions
 from wardstar.reports.figures import mean_stay, rate
+from wardstar.sources.scratch import materialize
 from wardstar.sources.store import TableFiles, TableStore
 
 
@@ -52,43 +54,63 @@ class Summary:
         )
         return rows.select(RECORD, *keep, *self.labels, *amounts)
 
-    def _write(self, store: TableStore, additions: DataFrame, earlier: DataFrame | None) -> TableFiles:
-        names = [name for name in additions.columns if name not in (RECORD, *VERSION, *self.labels)]
-        sums = additions.groupBy(*self.labels).agg(*(exact_sum(name).alias(name) for name in names))
-        if earlier is not None:
-            sums = sums.unionByName(earlier.select(*sums.columns))
-        groups = sums.groupBy(*self.labels).agg(*(F.sum(name).alias(name) for name in names))
-        return store.write(self.name, groups.where("cases > 0").withColumns(self.figures()))
+    def _write(self, store: TableStore, movements: DataFrame) -> TableFiles:
+        """Write the stored summary, if there is one, with signed contributions added to it."""
+        names = ("cases", *self.measures())
+        groups = movements.groupBy(*self.labels).agg(
+            *(exact_sum(name).alias(name) for name in names)
+        )
+        if self.name in store:
+            groups = groups.unionByName(store.read(self.name).select(*self.labels, *names))
+        totals = groups.groupBy(*self.labels).agg(*sums(*names)).where("cases > 0")
+        return store.write(self.name, totals.withColumns(self.figures()))
 
     def start(self, store: TableStore, discharges: DataFrame) -> None:
         """Store the summary of the discharges, unless the store already has this summary."""
         if self.name not in store:
             records = self._contributions(labelled_encounters(discharges), F.lit(True))
             baseline = store.write(self._baseline, records)
-            store.commit([baseline, self._write(store, store.read_files(baseline), None)])
+            store.commit([baseline, self._write(store, store.read_files(baseline))])
 
     def prepare(self, changes: DataFrame, *keep: str) -> DataFrame:
         """Reduce changes, in a batch or a stream, to what they would contribute."""
         typed = with_labels(typed_changes(changes))
         return self._contributions(typed, F.col("is_encounter"), *VERSION, *keep)
 
-    def apply(self, store: TableStore, prepared: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
-        """Bring the groups that a prepared batch affects up to date; emptied groups vanish."""
-        held = as_first_version(store.read(self._baseline)).unionByName(
-            store.read_or_empty(self._corrections, like=prepared).drop("previous")
+    def _apply(
+        self, store: TableStore, batch: DataFrame, baseline: DataFrame, notes: Mapping[str, Any]
+    ) -> None:
+        held = as_first_version(baseline)
+        if self._corrections in store:
+            held = held.unionByName(store.read(self._corrections).drop("previous"))
+        corrections = store.write(self._corrections, superseding(batch, held))
+
+        names = ("cases", *self.measures())
+        added = ", ".join((*self.labels, *names))
+        taken_back = ", ".join(
+            (*(f"previous.{name}" for name in self.labels), *(f"-previous.{name}" for name in names))
         )
-        corrections = store.write(self._corrections, superseding(prepared, held))
-        accepted = store.read_files(corrections)
-        names = ["cases", *self.measures()]
-        taken_back = accepted.where("previous IS NOT NULL").selectExpr(
-            *(f"previous.{label}" for label in self.labels),
-            *(f"-previous.{name} AS {name}" for name in names),
+        movements = store.read_files(corrections).selectExpr(
+            f"stack(2, {added}, {taken_back}) AS ({added})"
         )
-        movements = accepted.select(*self.labels, *names).unionByName(taken_back)
-        summary = self._write(store, movements, store.read(self.name))
+        summary = self._write(store, movements.where("cases <> 0"))
         store.commit(replace=[summary], append=[corrections], notes=notes)
         compact_versions(store, self._corrections)
 
+    def apply(self, store: TableStore, prepared: DataFrame, notes: Mapping[str, Any]) -> None:
+        """Bring the groups that one prepared batch affects up to date; emptied groups vanish."""
+        self._apply(store, prepared, store.read(self._baseline), notes)
+
+    def catch_up(self, store: TableStore, changes: DataFrame) -> None:
+        """Apply a backlog of changes, committing one month's batch at a time.
+
+        One pass over the stored contributions finds those that any of the batches takes back.
+        """
+        pending = stored_by_month(self.prepare(changes, "received_at"))
+        baseline = materialize(touched_by(pending, store.read(self._baseline)))
+        for batch in monthly_batches(pending):
+            self._apply(store, batch, baseline, notes={})
+
     def read(self, store: TableStore) -> DataFrame:
         """The stored groups with their figures."""
         return store.read(self.name).select(*self.labels, *self.figures())
@@ -128,9 +150,3 @@ SCORECARD = Summary(
         "avg_los": mean_stay(),
     },
 )
-
-
-def refresh_summary(store: TableStore, summary: Summary, changes: DataFrame) -> None:
-    """Apply the changes to a started summary, committing one month's batch at a time."""
-    for batch in monthly_batches(summary.prepare(changes, "received_at")):
-        summary.apply(store, batch)

@@ -68,10 +68,12 @@ def approx_frequent_combinations(encounters: DataFrame, min_share: float = 0.001
         F.expr("count(*) AS n"),
         F.expr(f"approx_top_k_accumulate(to_json(array({', '.join(_COMBINATION)})), {counters}) AS sketch"),
     )
-    whole = partial.selectExpr("sum(n) AS n", f"approx_top_k_combine(sketch, {counters}) AS sketch")
+    # One group in place of a global aggregate, in which combining fails on an empty partition.
+    whole = partial.groupBy(F.expr("n > 0")).agg(
+        F.expr("sum(n) AS n"), F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch")
+    )
     return (
-        whole.where("n > 0")
-        .selectExpr("n", f"inline(approx_top_k_estimate(sketch, {most}))")
+        whole.selectExpr("n", f"inline(approx_top_k_estimate(sketch, {most}))")
         .where(F.col("count") >= F.col("n") * (0.75 * min_share))
         .withColumn("values", F.from_json("item", "array<string>"))
         .selectExpr(
@@ -85,11 +87,22 @@ def facility_audit_sample(encounters: DataFrame, size: int = 50, seed: int = 0)
     """Up to `size` encounters per hospital, each as likely as any, with weights to estimate totals.
 
     The sample is the encounters with the least hash of their record id, so it does not depend on
-    row order or files. Each task keeps only its own least before the shuffle.
+    row order or files. Each task keeps only its own least, and those are narrowed down in two
+    steps, so that no task receives a large hospital's candidates from every input partition.
     """
-    rows = encounters.select("record_id", "facility_name", "cost_cents")
-    lottery = Window.partitionBy("facility_name").orderBy(F.xxhash64(F.lit(seed), "record_id"), "record_id")
-    drawn = rows.withColumn("draw", F.row_number().over(lottery)).where(F.col("draw") <= size)
+
+    def least(candidates: DataFrame, *group: str) -> DataFrame:
+        lottery = Window.partitionBy(*group).orderBy("ticket", "record_id")
+        return candidates.withColumn("draw", F.row_number().over(lottery)).where(f"draw <= {size}")
+
+    rows = encounters.select(
+        "record_id",
+        "facility_name",
+        "cost_cents",
+        F.xxhash64(F.lit(seed), "record_id").alias("ticket"),
+        (F.spark_partition_id() % _MERGE_GROUPS).alias("heat"),
+    )
+    drawn = least(least(rows, "facility_name", "heat"), "facility_name")
     return drawn.join(rows.groupBy("facility_name").count(), "facility_name").select(
         "record_id",
         "facility_name",

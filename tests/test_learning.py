@@ -8,7 +8,7 @@ from tests.support import assert_same, encounter_table, frame, land, record, rec
 from wardstar.crosscheck import statements
 from wardstar.learning import linear, queries
 from wardstar.learning.linear import FactorModel
-from wardstar.learning.models import STAY
+from wardstar.learning.models import MORTALITY, STAY
 from wardstar.model.encounters import labelled_encounters
 from wardstar.sources.store import TableStore
 from wardstar.sources.tables import DISCHARGES
@@ -87,6 +87,19 @@ def test_cost_model_beats_the_overall_ratio_and_covers_every_missing_cost(spark,
     assert sorted(estimates.record_id[estimates.role == "missing"]) == sorted(lacking["record_id"].to_pylist())
 
 
+def test_a_logistic_fit_is_the_penalised_optimum_however_the_rows_are_split(spark, small_data):
+    rows = labelled_encounters(DISCHARGES.read(spark, small_data))
+    rows = rows.withColumn("died", rows.patient_disposition.eqNullSafe("Expired"))
+    model, held_out = MORTALITY.train(rows)
+    again, _ = MORTALITY.train(rows.repartition(5))
+    pd.testing.assert_frame_equal(model.effects, again.effects, rtol=0, atol=1e-10)
+
+    scored = MORTALITY.predict(model, rows.where(~held_out), "apr_drg_code", "died").toPandas()
+    gradient = (scored.died - scored.risk).groupby(scored.apr_drg_code).sum()
+    effects = model.effects[model.effects.factor == "apr_drg_code"].set_index("value").death
+    assert np.allclose(gradient, MORTALITY.penalty * effects[gradient.index], atol=1e-4)
+
+
 def test_held_out_outcomes_influence_nothing(spark):
     past = [*records(30, length_of_stay=2), *records(30, length_of_stay=8, apr_drg_code="202", discharge_year=None)]
     futures = ([record(discharge_year=2023)], records(50, discharge_year=2023, length_of_stay=99, facility_name="New"))
@@ -95,7 +108,7 @@ def test_held_out_outcomes_influence_nothing(spark):
 
 
 def test_values_beyond_the_size_of_a_model_are_scored_like_unseen_ones(spark, monkeypatch):
-    monkeypatch.setattr(linear, "MAX_EFFECTS", 4)
+    monkeypatch.setattr(linear, "MAX_LEVELS", 4)
     cases = [record(facility_name="Rare", length_of_stay=9), record(facility_name="New", discharge_year=2023)]
     rows = labelled_encounters(frame(spark, cases + records(20)))
     model, _ = STAY.train(rows)

@@ -1,4 +1,4 @@
-"""Reusable Spark ML models of death, destination, stay and cost.
+"""Reusable models of death, destination, stay and cost.
 
 Each is trained on the years before the latest, so its scores for the latest year are a fair test.
 """

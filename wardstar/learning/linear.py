@@ -1,46 +1,43 @@
-"""Penalised linear models on categorical columns, fitted by Spark ML and kept as plain tables.
+"""Ridge-penalised linear and logistic models on categorical columns, kept as plain tables.
 
-A model is one effect per value of each factor. Analysts can read it, and scoring is a few
-broadcast lookups and a sum, with no feature vector built per row. Training likewise works on
-*cells*, the distinct combinations of values with a weight, which are far fewer than the rows.
+A model is one effect per level. Analysts can read it, and scoring is a few broadcast lookups and a
+sum, with no feature vector built per row.
+
+Fitting solves the normal equations, for a logistic model several times with new weights. That is
+repeatable to rounding error. Spark ML's L-BFGS converges poorly on rare levels, and gave risks that
+differed by several percent between two runs on the same rows.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from wardstar.operators.factors import (
+    MAX_LEVELS,
+    look_up_levels,
+    normal_equations,
+    weighted_levels,
+    with_positions,
+)
 from wardstar.operators.grouping import collect_bounded
+from wardstar.operators.together import side_by_side
 from wardstar.sources.scratch import materialize
 from wardstar.sources.store import TableStore
 
-# The size of a model. Beyond it the rarest values, whose effects the penalty would shrink to
-# almost nothing, are scored like values that training never saw.
-MAX_EFFECTS = 100_000
-
 INTERCEPT = "(intercept)"
 
-_MAX_EFFECTS_SOLVED_DIRECTLY = 1500
-_OPTIMISER = {"weightCol": "weight", "standardization": False, "maxIter": 100, "tol": 1e-5}
-_TRAINING_SCHEMA = StructType().add("label", "double").add("weight", "double").add("features", VectorUDT())
-
+# Just enough to keep the intercept finite when an outcome never occurs, or nothing does.
+_INTERCEPT_PENALTY = 0.01
 
-def _look_up(rows: DataFrame, table: pd.DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add `_<factor>_<column>` from a table of at most `MAX_EFFECTS` rows by factor and value."""
-    for factor, entries in table.groupby("factor"):
-        found = {f"_{factor}_{name}": entries[name].to_numpy() for name in columns}
-        local = pa.table({"_value": pa.array(entries["value"], pa.string()), **found})
-        lookup = F.broadcast(rows.sparkSession.createDataFrame(local))
-        rows = rows.join(lookup, F.expr(f"STRING({factor}) <=> _value"), "left").drop("_value")
-    return rows
+# Each pass squares the error, so the effects are far more exact than the last step was small.
+_LAST_STEP = 1e-2
+_MAX_PASSES = 30
 
 
 @dataclass(frozen=True)
@@ -49,21 +46,26 @@ class FactorModel:
 
     effects: pd.DataFrame
 
+    @property
+    def outputs(self) -> list[str]:
+        """The columns that scoring adds."""
+        return list(self.effects.columns.drop(["factor", "value"]))
+
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add each output: its intercept plus the effects of the row's values, 0 for unseen ones."""
+        """Add each output: its intercept plus the effects of the row's known levels."""
         is_intercept = self.effects.factor == INTERCEPT
         intercept, effects = self.effects[is_intercept].iloc[0], self.effects[~is_intercept]
-        outputs = self.effects.columns.drop(["factor", "value"])
 
         def total(output: str) -> str:
             terms = (f"coalesce(_{factor}_{output}, 0)" for factor in effects.factor.unique())
-            return f"{' + '.join([f'{float(intercept[output])}D', *terms])} AS {output}"
+            return " + ".join([f"{float(intercept[output])}D", *terms]) + f" AS {output}"
 
-        return _look_up(rows, effects, outputs).selectExpr(*rows.columns, *map(total, outputs))
+        looked_up = look_up_levels(rows, effects, self.outputs)
+        return looked_up.selectExpr(*rows.columns, *map(total, self.outputs))
 
     def save(self, store: TableStore, name: str) -> None:
         """Store the model as a table, replacing an earlier one."""
-        columns = ", ".join(f"{output} double" for output in self.effects.columns[2:])
+        columns = ", ".join(f"{output} double" for output in self.outputs)
         local = pa.Table.from_pandas(self.effects, preserve_index=False)
         table = store.spark.createDataFrame(local, f"factor string, value string, {columns}")
         store.save(name, table.coalesce(1))
@@ -71,64 +73,55 @@ class FactorModel:
     @classmethod
     def load(cls, store: TableStore, name: str) -> "FactorModel":
         """A stored model."""
-        return cls(collect_bounded(store.read(name), MAX_EFFECTS + 1, "effects").to_pandas())
-
-
-@dataclass(frozen=True)
-class _Design:
-    """Cells with one-hot `features`, the value behind each position, and the total weight."""
-
-    cells: DataFrame
-    values: pd.DataFrame
-    weight: float
-
-    @classmethod
-    def of(cls, cells: DataFrame, factors: Sequence[str], seed_labels: Sequence[int]) -> "_Design":
-        texts = cells.selectExpr("weight", *(f"STRING({name}) AS {name}" for name in factors))
-        counted = texts.unpivot("weight", None, "factor", "value").groupBy("factor", "value").sum()
-        commonest = counted.toDF("factor", "value", "weight").orderBy(F.desc("weight"), "factor", "value")
-        values = commonest.limit(MAX_EFFECTS).toArrow().to_pandas()
-
-        positioned = _look_up(cells, values.assign(position=values.index), ["position"])
-        positions = ", ".join(f"_{factor}_position" for factor in values.factor.unique())
-        known = f"CAST(sort_array(array_except(array({positions}), array(NULL))) AS ARRAY<INT>) AS known"
-        # Featureless rows of little weight keep the fit defined when a label, or all data, is missing.
-        seeds = cells.sparkSession.range(1, numPartitions=1).selectExpr(
-            f"explode(array{tuple(seed_labels)})", "0.01D", "array()"
-        )
-        sparse = (
-            f"named_struct('type', 0Y, 'size', {len(values) + 1}, 'indices', known,"
-            " 'values', array_repeat(1D, size(known))) AS features"
+        return cls(collect_bounded(store.read(name), MAX_LEVELS + 1, "effects").to_pandas())
+
+
+def _ridge(cells: DataFrame, levels: pd.DataFrame, penalty: float) -> np.ndarray:
+    gram, moments = normal_equations(cells, levels)
+    gram[np.diag_indices_from(gram)] += [_INTERCEPT_PENALTY, *[penalty] * len(levels)]
+    return np.linalg.solve(gram, moments)
+
+
+def _logistic_ridge(cells: DataFrame, levels: pd.DataFrame, penalty: float) -> np.ndarray:
+    """Iteratively reweighted least squares, starting from each cell's own smoothed odds."""
+    effects = np.zeros(len(levels) + 1)
+    log_odds = F.expr("ln((total + 0.5D) / (weight - total + 0.5D))")
+    for _ in range(_MAX_PASSES):
+        reweighted = (
+            cells.withColumn("log_odds", log_odds)
+            .selectExpr("*", "1 / (1 + exp(-log_odds)) AS p")
+            .selectExpr(
+                "positions",
+                "weight * p * (1 - p) AS weight",
+                "weight * p * (1 - p) * log_odds + total - weight * p AS total",
+            )
         )
-        encoded = positioned.selectExpr("DOUBLE(label)", "DOUBLE(weight)", known).union(seeds)
-        stored = materialize(encoded.selectExpr("label", "weight", sparse), _TRAINING_SCHEMA)
-        return cls(stored, values[["factor", "value"]], max(1.0, values.weight.sum() / len(factors)))
-
-    def model(self, outputs: Sequence[str], intercepts: np.ndarray, effects: np.ndarray) -> FactorModel:
-        names = pd.concat([pd.DataFrame({"factor": [INTERCEPT], "value": [None]}), self.values])
-        numbers = np.column_stack([intercepts, effects[:, : len(self.values)]])
-        return FactorModel(names.reset_index(drop=True).assign(**dict(zip(outputs, numbers))))
+        earlier, effects = effects, _ridge(reweighted, levels, penalty)
+        if np.abs(effects - earlier).max() < _LAST_STEP:
+            break
+        table = f"from_json('{json.dumps(effects.tolist())}', 'array<double>')"
+        log_odds = F.expr(f"aggregate(positions, 0D, (sum, position) -> sum + {table}[position])")
+    return effects
 
 
-def fit_classifier(
-    cells: DataFrame, factors: Sequence[str], outputs: Sequence[str], penalty: float
+def fit_model(
+    cells: DataFrame, factors: Sequence[str], outputs: Sequence[str], penalty: float, logistic: bool
 ) -> FactorModel:
-    """Fit stored cells with a `weight` and a `label` from 0 to `len(outputs)`.
+    """Fit each output to cells that hold its `<output>_count` and `<output>_sum` of labels.
 
-    The outputs are the log odds of classes 1, 2, ... against class 0. The ridge `penalty` is not
-    scaled with the data, so it fades as evidence grows.
+    The penalty is not scaled with the data, so it fades as evidence grows. A model has effects for
+    the `MAX_LEVELS` commonest levels. Rows with a rarer one still train the other effects, and that
+    level is scored like one that training never saw.
     """
-    design = _Design.of(cells, factors, range(len(outputs) + 1))
-    fit = LogisticRegression(regParam=penalty / design.weight, **_OPTIMISER).fit(design.cells)
-    intercepts, effects = fit.interceptVector.toArray(), fit.coefficientMatrix.toArray()
-    if len(outputs) > 1:
-        intercepts, effects = intercepts[1:] - intercepts[0], effects[1:] - effects[0]
-    return design.model(outputs, intercepts, effects)
-
-
-def fit_regressor(cells: DataFrame, factors: Sequence[str], output: str, penalty: float) -> FactorModel:
-    """Fit stored cells with a `weight` and a mean `label` by ridge regression."""
-    design = _Design.of(cells, factors, (-1, 1))
-    solver = "normal" if len(design.values) <= _MAX_EFFECTS_SOLVED_DIRECTLY else "l-bfgs"
-    fit = LinearRegression(regParam=penalty / design.weight, solver=solver, **_OPTIMISER).fit(design.cells)
-    return design.model([output], np.array([fit.intercept]), fit.coefficients.toArray()[np.newaxis])
+    weighted = cells.withColumn("weight", F.col(f"{outputs[0]}_count"))
+    levels = weighted_levels(weighted, factors).limit(MAX_LEVELS).toArrow().to_pandas()
+    encoded = materialize(with_positions(cells, levels))
+    solve = _logistic_ridge if logistic else _ridge
+
+    def fit(output: str) -> np.ndarray:
+        own = encoded.selectExpr("positions", f"{output}_count AS weight", f"{output}_sum AS total")
+        return solve(own.where("weight > 0"), levels, penalty)
+
+    effects = dict(zip(outputs, side_by_side(cells.sparkSession, fit, outputs)))
+    names = {"factor": [INTERCEPT, *levels.factor], "value": [None, *levels["value"]]}
+    return FactorModel(pd.DataFrame({**names, **effects}))

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.learning.linear import FactorModel, fit_classifier, fit_regressor
+from wardstar.learning.linear import FactorModel, fit_model
+from wardstar.operators.grouping import sums
 from wardstar.sources.scratch import materialize
 
 
@@ -17,48 +18,47 @@ class Task:
     Attributes:
         name: The table that its model is stored in.
         factors: The columns that the model may use.
-        label: SQL for what is learned: a number, or a class counted from 0.
-        outputs: The model's outputs: one for a number, or the log odds of each class but the first.
-        predictions: SQL for each result column in terms of the outputs.
+        labels: For each output of the model, SQL for what it learns; null leaves a row out.
+        predictions: For each result column, SQL in terms of the outputs.
         penalty: The strength with which effects are drawn towards zero.
-        is_classification: Whether the label is a class.
+        logistic: Whether labels are 0 or 1, and outputs their log odds.
     """
 
     name: str
     factors: tuple[str, ...]
-    label: str
-    outputs: tuple[str, ...]
+    labels: Mapping[str, str]
     predictions: Mapping[str, str]
     penalty: float
-    is_classification: bool = False
+    logistic: bool = False
 
     def train(self, rows: DataFrame) -> tuple[FactorModel, Column]:
         """Learn from all rows but the latest year's. Returns the model and the test for those.
 
         The rows are read once: the latest year is found among the cells.
         """
-        keys = [*self.factors, F.expr(f"{self.label} AS class")] if self.is_classification else self.factors
-        cells = materialize(
-            rows.groupBy("discharge_year", *keys).agg(
-                F.expr(f"avg({self.label}) AS label"), F.expr("count(*) AS weight")
-            )
-        )
-        latest = cells.agg(F.max("discharge_year")).first()[0]
+        measures = {
+            f"{output}_{aggregate}": F.expr(f"{aggregate}({label})")
+            for output, label in self.labels.items()
+            for aggregate in ("count", "sum")
+        }
+        groups = rows.groupBy("discharge_year", *self.factors)
+        yearly = materialize(groups.agg(*(value.alias(name) for name, value in measures.items())))
+        latest = yearly.agg(F.max("discharge_year")).first()[0]
         held_out = F.coalesce(F.col("discharge_year") == latest, F.lit(False))
-        training = cells.where(~held_out)
-        if self.is_classification:
-            return fit_classifier(training, self.factors, self.outputs, self.penalty), held_out
-        return fit_regressor(training, self.factors, *self.outputs, self.penalty), held_out
+        cells = yearly.where(~held_out).groupBy(*self.factors).agg(*sums(*measures))
+        model = fit_model(cells, self.factors, list(self.labels), self.penalty, self.logistic)
+        return model, held_out
 
     def predict(self, model: FactorModel, rows: DataFrame, *keep: str) -> DataFrame:
         """The kept columns and the predictions of each row."""
         scored = model.score(rows.select(*dict.fromkeys((*keep, *self.factors))))
-        return scored.selectExpr(*keep, *(f"{sql} AS {name}" for name, sql in self.predictions.items()))
+        predictions = (f"{sql} AS {name}" for name, sql in self.predictions.items())
+        return scored.selectExpr(*keep, *predictions)
 
 
-def _odds(log_odds: str) -> str:
-    """Odds that are bounded, so that no probability rounds to 0 or 1."""
-    return f"exp(least(greatest({log_odds}, -30), 30))"
+def _chance(log_odds: str) -> str:
+    """The probability for log odds, which are bounded so that it never rounds to 0 or 1."""
+    return f"(1 / (1 + exp(-least(greatest({log_odds}, -30), 30))))"
 
 
 # No model sees race or ethnicity, nor anything that is only known once its outcome is.
@@ -67,45 +67,43 @@ _CONDITION = ("apr_drg_code", "apr_severity_code", "age_group")
 MORTALITY = Task(
     name="mortality_model",
     factors=(*_CONDITION, "apr_risk_of_mortality", "gender", "type_of_admission"),
-    label="INT(died)",
-    outputs=("death",),
-    predictions={"risk": f"1 / (1 + {_odds('-death')})"},
+    labels={"death": "INT(died)"},
+    predictions={"risk": _chance("death")},
     penalty=8.0,
-    is_classification=True,
+    logistic=True,
 )
 
-_ALL_ODDS = f"(1 + {_odds('nursing')} + {_odds('other')})"
-
+# Two decisions in turn: whether a patient goes home, and if not, whether to skilled nursing.
 DESTINATION = Task(
     name="destination_model",
     factors=(*_CONDITION, "facility_name", "gender"),
-    label="CASE destination WHEN 'Home' THEN 0 WHEN 'Skilled Nursing' THEN 1 ELSE 2 END",
-    outputs=("nursing", "other"),
+    labels={
+        "home": "INT(destination = 'Home')",
+        "nursing": "INT(nullif(destination, 'Home') = 'Skilled Nursing')",
+    },
     predictions={
-        "p_home": f"1 / {_ALL_ODDS}",
-        "p_nursing": f"{_odds('nursing')} / {_ALL_ODDS}",
-        "p_other": f"{_odds('other')} / {_ALL_ODDS}",
+        "p_home": _chance("home"),
+        "p_nursing": f"{_chance('-home')} * {_chance('nursing')}",
+        "p_other": f"{_chance('-home')} * {_chance('-nursing')}",
     },
-    penalty=15.0,
-    is_classification=True,
+    penalty=8.0,
+    logistic=True,
 )
 
 # Learning the logarithm aims at the typical stay, which a few very long ones do not move.
 STAY = Task(
     name="stay_model",
     factors=(*_CONDITION, "facility_name"),
-    label="ln(length_of_stay)",
-    outputs=("log_stay",),
+    labels={"log_stay": "ln(length_of_stay)"},
     predictions={"predicted_stay": "exp(log_stay)"},
     penalty=5.0,
 )
 
-# A cost that differs from its charges by more than a factor of 50 is a keying error.
+# A cost that differs from its charges by more than a factor of 50 is taken for a keying error.
 COST = Task(
     name="cost_model",
     factors=("facility_name", "permanent_facility_id", "region", "payer_category"),
-    label="ln(least(greatest(cost_cents / charge_cents, 1 / 50), 50))",
-    outputs=("log_cost_ratio",),
+    labels={"log_cost_ratio": "ln(least(greatest(cost_cents / charge_cents, 1 / 50), 50))"},
     predictions={"predicted_cost": "charge_cents / 100 * exp(log_cost_ratio)"},
     penalty=1.0,
 )

@@ -1,37 +1,26 @@
-"""Least squares on categorical factors, fitted to cells of pre-aggregated observations.
+"""Ordinary least squares on categorical factors, with classical standard errors."""
 
-Spark reduces the observations to cells and does every pass over the cells. Only vectors and
-matrices with one entry per coefficient leave the cluster, and their size is checked first.
-"""
-
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from wardstar.operators.factors import MAX_LEVELS, normal_equations, weighted_levels, with_positions
 from wardstar.operators.grouping import collect_bounded
-from wardstar.sources.scratch import cached, materialize
-
-MAX_DENSE_COEFFICIENTS = 4096
-MAX_ITERATED_COEFFICIENTS = 1_000_000
 
 _RANK_TOLERANCE = 1e-13
-_RESIDUAL_TOLERANCE = 1e-12
-_MAX_ITERATIONS = 10_000
+_CONTRAST_TOLERANCE = 1e-6
 
 
 @dataclass(frozen=True)
 class FactorFit:
-    """An ordinary least squares fit with one coefficient per (factor, level).
+    """A fit with an intercept and one coefficient per level.
 
     The coefficients are redundant, so only differences that `difference` confirms mean anything.
     """
 
-    index: dict[tuple[str, str | None], int]
+    positions: dict[tuple[str, str | None], int]
     counts: np.ndarray
     coefficients: np.ndarray
     inverse: np.ndarray
@@ -40,14 +29,19 @@ class FactorFit:
 
     def levels(self, factor: str) -> dict[str | None, int]:
         """The factor's levels with their numbers of observations."""
-        return {level: int(self.counts[i]) for (name, level), i in self.index.items() if name == factor}
+        return {
+            level: int(self.counts[position])
+            for (name, level), position in self.positions.items()
+            if name == factor
+        }
 
     def difference(self, factor: str, level: str, base: str) -> tuple[float | None, float | None]:
-        """The effect of `level` over `base` and its standard error; None where data leave it open."""
-        contrast = np.zeros(len(self.index))
-        contrast[self.index[factor, level]], contrast[self.index[factor, base]] = 1, -1
+        """The effect of `level` over `base` and its standard error; None if undetermined."""
+        contrast = np.zeros(len(self.counts))
+        contrast[self.positions[factor, level]], contrast[self.positions[factor, base]] = 1, -1
         scaled = contrast / np.sqrt(self.counts)
-        if np.linalg.norm(scaled @ self.undetermined) > 1e-6 * np.linalg.norm(scaled):
+        ambiguity = np.linalg.norm(scaled @ self.undetermined) / np.linalg.norm(scaled)
+        if ambiguity > _CONTRAST_TOLERANCE:
             return None, None
         effect = float(contrast @ self.coefficients)
         if self.residual_variance is None:
@@ -56,96 +50,22 @@ class FactorFit:
 
 
 def fit_factors(cells: DataFrame, factors: Sequence[str]) -> FactorFit:
-    """Regress on an intercept and text factors. Stored cells carry `n`, `total` and `squares`.
+    """Fit stored cells that hold the `weight`, `total` and sum of `squares` of their observations.
 
-    The normal equations are the counts of each two levels occurring together. They are solved by
-    eigendecomposition, which also gives the rank when factors are confounded.
+    The equations are solved by eigendecomposition, which also finds confounded factors.
     """
-    levels = cells.unpivot([], list(factors), "factor", "level").distinct()
-    named = collect_bounded(levels, MAX_DENSE_COEFFICIENTS, "factor levels").to_pylist()
-    keys = sorted(((row["factor"], row["level"]) for row in named), key=repr)
-    index = {key: position for position, key in enumerate(keys)}
+    levels = collect_bounded(weighted_levels(cells, factors), MAX_LEVELS, "levels").to_pandas()
+    gram, moments = normal_equations(with_positions(cells, levels), levels)
+    (squares,) = cells.selectExpr("coalesce(sum(squares), 0)").first()
 
-    pairs = [f"'{x}', {x}, '{y}', {y}" for x, y in combinations_with_replacement(factors, 2)]
-    together = (
-        cells.selectExpr("n", "total", "squares", f"stack({len(pairs)}, {', '.join(pairs)}) AS (f, x, g, y)")
-        .groupBy("f", "x", "g", "y")
-        .sum("n", "total", "squares")
-    )
-    gram = np.zeros((len(keys), len(keys)))
-    totals, squares = np.zeros(len(keys)), np.zeros(len(keys))
-    for f, x, g, y, n, total, square in together.collect():
-        i, j = index[f, x], index[g, y]
-        gram[i, j] = gram[j, i] = n
-        if i == j:
-            totals[i], squares[i] = total, square
-
-    counts = gram.diagonal().copy()
+    counts = gram.diagonal().clip(min=1)
     scale = np.sqrt(np.outer(counts, counts))
     eigenvalues, vectors = np.linalg.eigh(gram / scale)
-    determined = eigenvalues > _RANK_TOLERANCE * len(keys)
+    determined = eigenvalues > _RANK_TOLERANCE * len(counts)
     inverse = (vectors[:, determined] / eigenvalues[determined]) @ vectors[:, determined].T / scale
-    coefficients = inverse @ totals
-
-    # Every observation is counted once under each factor.
-    freedom = round(counts.sum() / len(factors)) - int(determined.sum())
-    residual = max(squares.sum() / len(factors) - float(coefficients @ totals), 0.0)
-    variance = residual / freedom if freedom > 0 else None
-    return FactorFit(index, counts, coefficients, inverse, vectors[:, ~determined], variance)
-
-
-def _conjugate_gradients(
-    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, weights: np.ndarray
-) -> np.ndarray:
-    """Solve `multiply(x) = target` until no residual exceeds the tolerance per unit of weight."""
-    solution, residual = np.zeros_like(target), target
-    direction = scaled = residual / weights
-    for _ in range(_MAX_ITERATIONS):
-        if np.abs(scaled).max(initial=0) <= _RESIDUAL_TOLERANCE:
-            return solution
-        image, size = multiply(direction), residual @ scaled
-        step = size / (direction @ image)
-        solution, residual = solution + step * direction, residual - step * image
-        scaled = residual / weights
-        direction = scaled + (residual @ scaled) / size * direction
-    raise ArithmeticError(f"No convergence within {_MAX_ITERATIONS} iterations.")
-
-
-def fit_two_way_effects(cells: DataFrame) -> DataFrame:
-    """Fit `value = effect(unit) + effect(stratum)`. Returns `unit`, its `n` and its `effect`.
-
-    Stored cells carry `unit`, a non-null text `stratum`, and the `n` and `total` of their values.
-    Units may be any number; strata must come from a code list. Effects are determined only up to a
-    constant within each set of units connected through shared strata.
-
-    A unit's effect is its mean less that of its strata, so it can be substituted away. Conjugate
-    gradients solve for the strata, at one pass over the cached cells per iteration.
-    """
-    spark = cells.sparkSession
-    strata = collect_bounded(cells.select("stratum").distinct(), MAX_ITERATED_COEFFICIENTS, "strata")
-    positions = np.arange(strata.num_rows)
-    numbered = spark.createDataFrame(strata.sort_by("stratum").append_column("position", [positions]))
-    unit = Window.partitionBy("unit")
-
-    def with_values(rows: DataFrame, values: np.ndarray) -> DataFrame:
-        vector = spark.createDataFrame(pa.table({"position": positions, "value": values}))
-        return rows.join(F.broadcast(vector), "position")
-
-    def stratum_sums(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        """Per stratum, the sum of `value` after taking out each unit's mean, and the count."""
-        unit_mean = F.sum(F.expr("n * value")).over(unit) / F.sum("n").over(unit)
-        centred = rows.withColumn("centred", F.col("value") - unit_mean)
-        sums = centred.groupBy("position").agg(F.expr("sum(n * centred) AS sum"), F.expr("sum(n) AS n"))
-        table = sums.toArrow().sort_by("position")
-        return table["sum"].to_numpy(), table["n"].to_numpy()
+    coefficients = inverse @ moments
 
-    by_unit = cells.join(F.broadcast(numbered), "stratum").drop("stratum").repartition("unit")
-    with cached(by_unit.sortWithinPartitions("unit")) as rows:
-        target, counts = stratum_sums(rows.withColumn("value", F.expr("total / n")))
-        solution = _conjugate_gradients(
-            lambda values: stratum_sums(with_values(rows, values))[0], target, counts
-        )
-        units = with_values(rows, solution).groupBy("unit")
-        return materialize(
-            units.agg(F.expr("sum(n) AS n"), F.expr("sum(total - n * value) / sum(n) AS effect"))
-        )
+    freedom = gram[0, 0] - determined.sum()
+    variance = max(squares - coefficients @ moments, 0.0) / freedom if freedom > 0 else None
+    positions = {key: i for i, key in enumerate(zip(levels.factor, levels["value"]), start=1)}
+    return FactorFit(positions, counts, coefficients, inverse, vectors[:, ~determined], variance)

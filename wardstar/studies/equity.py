@@ -128,7 +128,7 @@ def adjusted_stay_regression(totals: Totals) -> DataFrame:
     cells = (
         totals.by(*STAY_FACTORS, "length_of_stay")
         .where("stays > 0 AND race IS NOT NULL")
-        .selectExpr(*STAY_FACTORS, "stays AS n", "days AS total", "DOUBLE(days) * length_of_stay AS squares")
+        .selectExpr(*STAY_FACTORS, "stays AS weight", "days AS total", "DOUBLE(days) * length_of_stay AS squares")
     )
     fit = fit_factors(materialize(cells), STAY_FACTORS)
     races = fit.levels("race")

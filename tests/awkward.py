@@ -32,7 +32,9 @@ _CHANGES = [
     change(-4, -900, "amend", "2024-02-01", discharge_year=1999),
     change(-6, -901, "add", "2024-04-01", total_costs=6),
     change(-5, -901, "add", "2024-04-01", total_costs=5),
-    *[change(-7, -902, "add", "2024-05-01", "2024-05-02", apr_drg_code="001", total_costs="9e6")] * 3,
+    *[
+        change(-7, -902, "add", "2024-05-01", "2024-05-02", apr_drg_code="001", total_costs="9e6")
+    ] * 3,
     change(-8, -2, "replace", "1969-12-31T23:00", "2024-05-01", facility_name=""),
     change(-9, -903, "add", "2024-07-20", permanent_facility_id=None, total_costs="1e15"),
 ]
@@ -48,5 +50,7 @@ ROWS = {
     DISCHARGES: [row | {"record_id": -number} for number, row in enumerate(_RECORDS, start=1)],
     CHANGES: _CHANGES,
     EXTRACT_LINES: _LINES,
-    EXTRACT_FILES: [listing(-1, "2025-01-01"), listing(-2, "2024-07-01"), listing(-4, "2025-01-01")],
+    EXTRACT_FILES: [
+        listing(-1, "2025-01-01"), listing(-2, "2024-07-01"), listing(-4, "2025-01-01")
+    ],
 }

@@ -74,7 +74,9 @@ def moment(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
 
 
-def change(change_id: int, record_id: int, kind: str, made: str, received: str | None = None, **values) -> dict:
+def change(
+    change_id: int, record_id: int, kind: str, made: str, received: str | None = None, **values
+) -> dict:
     """A row of the change feed, received when it was made unless told otherwise."""
     return record(**values) | {
         "change_id": change_id,
@@ -87,13 +89,19 @@ def change(change_id: int, record_id: int, kind: str, made: str, received: str |
 
 def csv_line(row: dict) -> str:
     """The record as a CSV line that quotes every value and leaves nulls empty."""
-    quoted = ("" if row[name] is None else '"' + row[name].replace('"', '""') + '"' for name in TEXT_COLUMNS)
+    quoted = (
+        "" if row[name] is None else '"' + row[name].replace('"', '""') + '"'
+        for name in TEXT_COLUMNS
+    )
     return ",".join(quoted)
 
 
 def extract(extract_id: int, lines: Iterable[dict | str]) -> list[dict]:
     """The rows of `extract_lines` for a file with a header and these records or literal lines."""
-    texts = [",".join(TEXT_COLUMNS), *(line if isinstance(line, str) else csv_line(line) for line in lines)]
+    texts = [
+        ",".join(TEXT_COLUMNS),
+        *(line if isinstance(line, str) else csv_line(line) for line in lines),
+    ]
     return [
         {"extract_id": extract_id, "line_no": number, "line_text": text}
         for number, text in enumerate(texts, start=1)
@@ -102,7 +110,9 @@ def extract(extract_id: int, lines: Iterable[dict | str]) -> list[dict]:
 
 def listing(extract_id: int, received: str) -> dict:
     """The row of `extract_files` for an extract."""
-    return {"extract_id": extract_id, "file_name": f"{extract_id}.csv", "received_at": moment(received)}
+    return {
+        "extract_id": extract_id, "file_name": f"{extract_id}.csv", "received_at": moment(received)
+    }
 
 
 def arrow_table(table: InputTable, rows: Iterable[dict]) -> pa.Table:
@@ -138,7 +148,9 @@ def run_sql(sql: str, data_dir: Path | str) -> pa.Table:
 
 def encounter_table(data_dir: str, columns: str) -> pd.DataFrame:
     """Columns of all encounters as DuckDB finds them, for brute-force checks."""
-    return run_sql(f"SELECT {columns} FROM ({statements()['kept_discharges']})", data_dir).to_pandas()
+    return run_sql(
+        f"SELECT {columns} FROM ({statements()['kept_discharges']})", data_dir
+    ).to_pandas()
 
 
 def resolved(star: Star) -> DataFrame:
@@ -147,10 +159,10 @@ def resolved(star: Star) -> DataFrame:
     return star.with_attributes(*attributes).select("record_id", *FACT_MEASURES, *attributes)
 
 
-def plan_of(rows: DataFrame) -> str:
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     """The physical plan as text."""
     with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
+        rows.explain(mode)
     return text.getvalue()
 
 
@@ -172,7 +184,9 @@ def stopping_store(spark: SparkSession, root: Path | str, table: str) -> TableSt
 
 def _plain(result: DataFrame | pa.Table) -> pa.Table:
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    kinds = (pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types)
+    kinds = (
+        pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types
+    )
     return table.cast(pa.schema(zip(table.column_names, kinds)))
 
 
@@ -198,5 +212,7 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     actual, expected = _plain(actual), _plain(expected)
     assert actual.schema == expected.schema, f"{actual.schema}\n!=\n{expected.schema}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
-    for got, wanted in zip(sorted(rows_of(actual), key=_sort_key), sorted(rows_of(expected), key=_sort_key)):
+    for got, wanted in zip(
+        sorted(rows_of(actual), key=_sort_key), sorted(rows_of(expected), key=_sort_key)
+    ):
         assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"

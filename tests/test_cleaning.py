@@ -85,18 +85,24 @@ def test_amounts(spark, configured, ansi):
 
 def test_stays(spark):
     staging = frame(spark, [record(length_of_stay=text) for text, _, _ in STAYS])
-    assert rows_of(clean_integers(staging), "length_of_stay", "unreadable") == [row[1:] for row in STAYS]
+    cleaned = rows_of(clean_integers(staging), "length_of_stay", "unreadable")
+    assert cleaned == [row[1:] for row in STAYS]
 
 
 def test_only_a_stay_may_be_capped(spark):
-    cleaned = clean_integers(frame(spark, [record(discharge_year="2021+"), record(discharge_year="+2021")]))
+    cleaned = clean_integers(
+        frame(spark, [record(discharge_year="2021+"), record(discharge_year="+2021")])
+    )
     assert rows_of(cleaned, "discharge_year", "unreadable") == [(None, True), (2021, False)]
 
 
 def test_random_amounts_give_exact_costs_and_daily_costs(spark):
     chance = random.Random(1)
     cases = [
-        ("".join(chance.choices("00112345555789999..,$-e ", k=chance.randint(1, 9))), chance.randint(-1, 9))
+        (
+            "".join(chance.choices("00112345555789999..,$-e ", k=chance.randint(1, 9))),
+            chance.randint(-1, 9),
+        )
         for _ in range(5000)
     ]
     expected = []
@@ -116,7 +122,11 @@ def test_daily_cost_divides_the_unrounded_cost(spark):
 @pytest.mark.parametrize(
     ("label", "column", "expected"),
     [
-        (labels.age_label, "age_group", {"0 to 17": "0-17", "70 or Older": "70+", "70 or older": "70 or older"}),
+        (
+            labels.age_label,
+            "age_group",
+            {"0 to 17": "0-17", "70 or Older": "70+", "70 or older": "70 or older"},
+        ),
         (
             labels.severity_label,
             "apr_severity_of_illness_code",
@@ -125,14 +135,32 @@ def test_daily_cost_divides_the_unrounded_cost(spark):
         (
             labels.payer_category,
             "payment_typology_1",
-            {"Medicaid Managed Care": "Medicaid", "State Self Plan": "Self-Pay", "medicare": "Other", None: None},
+            {
+                "Medicaid Managed Care": "Medicaid",
+                "State Self Plan": "Self-Pay",
+                "medicare": "Other",
+                None: None,
+            },
+        ),
+        (
+            labels.has_procedure,
+            "ccsr_procedure_code",
+            {None: False, "N/A": False, "NAN": True, " ": True},
+        ),
+        (
+            labels.is_emergency,
+            "emergency_department_indicator",
+            {"Y": True, "y": False, None: None},
         ),
-        (labels.has_procedure, "ccsr_procedure_code", {None: False, "N/A": False, "NAN": True, " ": True}),
-        (labels.is_emergency, "emergency_department_indicator", {"Y": True, "y": False, None: None}),
         (
             labels.exclusive_outcome,
             "patient_disposition",
-            {"Skilled Nursing Home": "Skilled Nursing", "EXPIRED at home": "Expired", "": "Other", None: "Unknown"},
+            {
+                "Skilled Nursing Home": "Skilled Nursing",
+                "EXPIRED at home": "Expired",
+                "": "Other",
+                None: "Unknown",
+            },
         ),
     ],
 )
@@ -146,22 +174,32 @@ def test_business_keys_skip_nulls_except_for_the_payer(spark):
         spark,
         [
             record(patient_disposition=None, payment_typology_1=""),
-            record(patient_disposition="é", emergency_department_indicator=None, payment_typology_1=None),
+            record(
+                patient_disposition="é",
+                emergency_department_indicator=None,
+                payment_typology_1=None,
+            ),
         ],
     )
     keys = with_sources(staging).select(ADMISSION.business_key(), PAYMENT.business_key())
-    first, empty, second = (hashlib.md5(text.encode()).hexdigest() for text in ("Emergencyt", "", "Emergencyé"))
+    first, empty, second = (
+        hashlib.md5(text.encode()).hexdigest() for text in ("Emergencyt", "", "Emergencyé")
+    )
     assert rows_of(keys) == [(first, empty), (second, None)]
 
 
 def test_ratios_are_rounded_once_and_away_from_zero(spark):
     chance = random.Random(2)
-    pairs = [(2300, 80), (10_000, 2_000_100), (-1, 200), (1, -200), (-1, 1000), (10**30 + 1, 10**25)]
+    pairs = [
+        (2300, 80), (10_000, 2_000_100), (-1, 200), (1, -200), (-1, 1000), (10**30 + 1, 10**25)
+    ]
     pairs += [(chance.randint(-999, 999), chance.choice([-400, -8, 3, 7, 200])) for _ in range(300)]
     exact = [(Decimal(n), Decimal(d)) for n, d in [*pairs, (1, 0)]]
     rows = spark.createDataFrame(exact, "n decimal(38,0), d decimal(38,0)")
     *quotients, by_zero = (value for (value,) in rows_of(rows.select(rounded_ratio("n", "d", 2))))
-    assert list(map(repr, quotients)) == [repr(float(half_away(Fraction(n, d), 2))) for n, d in pairs]
+    assert list(map(repr, quotients)) == [
+        repr(float(half_away(Fraction(n, d), 2))) for n, d in pairs
+    ]
     assert by_zero is None
 
 

@@ -31,13 +31,19 @@ def csv(tmp_path):
 def test_build_then_analyse_one_group_with_other_floors(spark, wardstar, csv, tmp_path, capsys):
     warehouse, reports = tmp_path / "warehouse", tmp_path / "reports"
     assert wardstar("build", csv, warehouse) == 0
-    assert set(TableStore(spark, warehouse).tables) == {STAGING, MALFORMED_LINES, *STAR_TABLES, *CLOSING_CHECKS}
+    assert set(TableStore(spark, warehouse).tables) == {
+        STAGING, MALFORMED_LINES, *STAR_TABLES, *CLOSING_CHECKS
+    }
 
     floor = "regional_market_share.min_cases=2"
-    assert wardstar("analyse", warehouse, "--group", "market", "--set", floor, "--output", reports) == 0
+    assert wardstar(
+        "analyse", warehouse, "--group", "market", "--set", floor, "--output", reports
+    ) == 0
     stored = TableStore(spark, reports)
     assert set(stored.tables) == {report.name for report in REPORTS if report.group == "market"}
-    assert rows_of(stored.read_in_order("regional_market_share"), "market_share_pct") == [(60.0,), (40.0,)]
+    assert rows_of(
+        stored.read_in_order("regional_market_share"), "market_share_pct"
+    ) == [(60.0,), (40.0,)]
     assert stored.read("regional_market_leaders").isEmpty()
 
     capsys.readouterr()
@@ -54,7 +60,9 @@ def test_a_run_without_validation_stores_the_star_and_all_analyses(spark, wardst
 
 
 @pytest.mark.parametrize("command", ["build", "run"])
-def test_a_refused_load_fails_the_command_and_commits_nothing(spark, wardstar, csv, tmp_path, caplog, command):
+def test_a_refused_load_fails_the_command_and_commits_nothing(
+    spark, wardstar, csv, tmp_path, caplog, command
+):
     assert wardstar(command, csv, tmp_path / "out", "--strict") == 1
     assert "bad_amount_rows" in caplog.text
     assert TableStore(spark, tmp_path / "out").version == 0

@@ -23,7 +23,10 @@ def encounters(awkward_data):
 
 def test_distinct_combinations_are_estimated_within_five_percent(spark, awkward_data, encounters):
     regions = {None: encounters, **dict(list(encounters.groupby("region")))}
-    found = {region: figures for region, *figures in rows_of(queries.approx_unique_encounters(spark, awkward_data))}
+    found = {
+        region: figures
+        for region, *figures in rows_of(queries.approx_unique_encounters(spark, awkward_data))
+    }
     assert found == {
         region: [len(rows), pytest.approx(rows.combination.nunique(), rel=0.05, abs=3)]
         for region, rows in regions.items()
@@ -33,7 +36,9 @@ def test_distinct_combinations_are_estimated_within_five_percent(spark, awkward_
 def test_quantile_estimates_are_real_costs_near_their_rank(spark, awkward_data, encounters):
     costs = {name: np.sort(rows.cents) for name, rows in encounters.groupby("facility_name")}
     found = rows_of(queries.approx_cost_quantiles(spark, awkward_data))
-    assert sorted(row[:2] for row in found) == [(name, p) for name in sorted(costs) for p in (5, 25, 50, 75, 95, 99)]
+    assert sorted(row[:2] for row in found) == [
+        (name, p) for name in sorted(costs) for p in (5, 25, 50, 75, 95, 99)
+    ]
     for name, percentile, n, estimate in found:
         positions = np.flatnonzero(costs[name] == int(estimate * 100)) + 1
         assert n == len(costs[name])
@@ -48,8 +53,13 @@ def assert_frequent(found: dict, exact: dict) -> None:
 
 
 def test_frequent_combinations_are_all_found(spark, awkward_data, encounters):
-    found = {row[:3]: row[3] for row in rows_of(queries.approx_frequent_combinations(spark, awkward_data))}
-    assert_frequent(found, encounters.groupby(["facility_name", "age_label", "apr_drg_code"]).size().to_dict())
+    found = {
+        row[:3]: row[3]
+        for row in rows_of(queries.approx_frequent_combinations(spark, awkward_data))
+    }
+    assert_frequent(
+        found, encounters.groupby(["facility_name", "age_label", "apr_drg_code"]).size().to_dict()
+    )
 
 
 def test_frequent_combinations_survive_far_more_rare_ones_than_the_sketch_holds(spark):
@@ -57,7 +67,9 @@ def test_frequent_combinations_survive_far_more_rare_ones_than_the_sketch_holds(
     rows = spark.range(300_000, numPartitions=3).selectExpr(
         f"STRING({name}) AS facility_name", "'' AS age_group", "'1' AS apr_drg_code"
     )
-    found = dict(rows_of(estimates.approx_frequent_combinations(rows), "facility_name", "count_estimate"))
+    found = dict(
+        rows_of(estimates.approx_frequent_combinations(rows), "facility_name", "count_estimate")
+    )
     assert len(found) == 51
     assert_frequent(found, dict(rows_of(rows.groupBy("facility_name").count())))
 
@@ -74,7 +86,9 @@ def test_the_audit_sample_is_complete_weighted_and_balanced(spark, awkward_data,
     sample = queries.facility_audit_sample(spark, awkward_data).toArrow().to_pandas()
     facilities = encounters.sort_values("record_id").groupby("facility_name")
     known = encounters.assign(
-        n=facilities.cents.transform("size"), by_id=facilities.record_id.rank(), by_cost=facilities.cents.rank("first")
+        n=facilities.cents.transform("size"),
+        by_id=facilities.record_id.rank(),
+        by_cost=facilities.cents.rank("first"),
     )
     drawn = sample.merge(known, on=["record_id", "facility_name"], validate="1:1")
 
@@ -89,10 +103,17 @@ def test_the_audit_sample_is_complete_weighted_and_balanced(spark, awkward_data,
 def test_the_audit_sample_does_not_depend_on_row_order(spark, small_data):
     staging = DISCHARGES.read(spark, small_data)
     shuffled = staging.repartition(5).sortWithinPartitions(F.desc("total_costs"))
-    assert_same(*(estimates.facility_audit_sample(labelled_encounters(rows)) for rows in (shuffled, staging)))
+    assert_same(
+        *(
+            estimates.facility_audit_sample(labelled_encounters(rows))
+            for rows in (shuffled, staging)
+        )
+    )
 
 
 def test_another_seed_draws_another_sample(spark):
     rows = labelled_encounters(frame(spark, [*records(200), record(facility_name="Birch")]))
-    first, second = (set(rows_of(estimates.facility_audit_sample(rows, 5, seed), "record_id")) for seed in (1, 2))
+    first, second = (
+        set(rows_of(estimates.facility_audit_sample(rows, 5, seed), "record_id")) for seed in (1, 2)
+    )
     assert len(first) == len(second) == 6 and first != second

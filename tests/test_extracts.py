@@ -19,7 +19,9 @@ def hostile_records(count: int, alphabet: str) -> list[dict]:
     chance = random.Random(3)
 
     def value() -> str | None:
-        return None if chance.random() < 0.15 else "".join(chance.choices(alphabet, k=chance.randint(0, 4)))
+        return None if chance.random() < 0.15 else "".join(
+            chance.choices(alphabet, k=chance.randint(0, 4))
+        )
 
     return [{name: value() for name in TEXT_COLUMNS} for _ in range(count)]
 
@@ -41,7 +43,10 @@ def counted(rows: list[dict]) -> Counter:
 
 @pytest.mark.parametrize("render", [csv_line, sparing_line])
 def test_lines_keep_every_value_as_written(spark, render):
-    rows = [*hostile_records(1500, "\"\",, \t\\#'a0é\U0001f3e5\x00\x01\u2028"), dict.fromkeys(TEXT_COLUMNS)]
+    rows = [
+        *hostile_records(1500, "\"\",, \t\\#'a0é\U0001f3e5\x00\x01\u2028"),
+        dict.fromkeys(TEXT_COLUMNS),
+    ]
     parsed = parse_lines(data_lines(frame(spark, extract(1, map(render, rows)), EXTRACT_LINES)))
     assert Counter(rows_of(parsed, *TEXT_COLUMNS)) == counted(rows)
 
@@ -54,9 +59,19 @@ def test_a_long_field_full_of_quotes_is_read_whole(spark):
 
 def test_malformed_lines_keep_their_text_and_get_no_fields(spark):
     good = csv_line(record())
-    broken = ["", "-- page 2 --", good + ",", good[good.index(",") + 1 :], good[:-1], good + "\r", good + "\n"]
+    broken = [
+        "",
+        "-- page 2 --",
+        good + ",",
+        good[good.index(",") + 1 :],
+        good[:-1],
+        good + "\r",
+        good + "\n",
+    ]
     parsed = parse_lines(data_lines(frame(spark, extract(1, broken), EXTRACT_LINES)))
-    assert rows_of(parsed, "well_formed", "line_text", "gender") == [(False, line, None) for line in broken]
+    assert rows_of(parsed, "well_formed", "line_text", "gender") == [
+        (False, line, None) for line in broken
+    ]
 
 
 @pytest.mark.parametrize("split_size", ["4k", "128m"])
@@ -107,4 +122,6 @@ def test_exports_keep_line_breaks_inside_values(spark, tmp_path, ending):
 def test_a_ragged_export_fails(spark, tmp_path):
     (tmp_path / "export.csv").write_text(f"{HEADER}\n{csv_line(record())},one too many\n")
     with pytest.raises(Py4JJavaError, match="MALFORMED"):
-        TableStore(spark, tmp_path / "out").write(STAGING, read_export(spark, str(tmp_path / "export.csv")))
+        TableStore(spark, tmp_path / "out").write(
+            STAGING, read_export(spark, str(tmp_path / "export.csv"))
+        )

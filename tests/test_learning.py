@@ -4,7 +4,16 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import assert_same, encounter_table, frame, land, record, records, rows_of, run_sql
+from tests.support import (
+    assert_same,
+    encounter_table,
+    frame,
+    land,
+    record,
+    records,
+    rows_of,
+    run_sql,
+)
 from wardstar.crosscheck import statements
 from wardstar.learning import linear, queries
 from wardstar.learning.linear import FactorModel
@@ -49,42 +58,58 @@ def test_destination_model_beats_severity_shares(spark, sample_data, encounters)
     survivors = encounters[~encounters.disposition.str.contains("expired", na=True)]
     training, held_out = split(queries.discharge_destination_model(spark, sample_data), survivors)
     chances = held_out[["p_nursing", "p_home", "p_other"]].to_numpy()
-    truth = np.select([held_out.disposition.str.contains(text) for text in ("skilled nursing", "home")], [0, 1], 2)
+    truth = np.select(
+        [held_out.disposition.str.contains(text) for text in ("skilled nursing", "home")], [0, 1], 2
+    )
 
     assert (np.array(["Skilled Nursing", "Home", "Other"])[truth] == held_out.destination).all()
     assert (chances > 0).all() and np.allclose(chances.sum(axis=1), 1, rtol=1e-9)
     shares = training.groupby("severity_label").destination.value_counts(normalize=True)
     by_severity = shares[list(zip(held_out.severity_label, held_out.destination))]
-    assert -np.log(chances[np.arange(len(truth)), truth]).mean() < 0.97 * -np.log(by_severity).mean()
+    by_model = chances[np.arange(len(truth)), truth]
+    assert -np.log(by_model).mean() < 0.97 * -np.log(by_severity).mean()
 
 
-def test_stay_model_beats_severity_medians_and_scores_alike_when_reloaded(spark, sample_data, encounters, tmp_path):
+def test_stay_model_beats_severity_medians_and_scores_alike_when_reloaded(
+    spark, sample_data, encounters, tmp_path
+):
     result = queries.stay_model(spark, sample_data, str(tmp_path))
     training, held_out = split(result, encounters[encounters.stay > 0])
     by_severity = held_out.severity_label.map(training.groupby("severity_label").stay.median())
-    assert (held_out.predicted_stay - held_out.stay).abs().mean() < 0.95 * (by_severity - held_out.stay).abs().mean()
+    error = (held_out.predicted_stay - held_out.stay).abs().mean()
+    assert error < 0.95 * (by_severity - held_out.stay).abs().mean()
 
     stored = FactorModel.load(TableStore(spark, tmp_path), STAY.name)
     rows = labelled_encounters(DISCHARGES.read(spark, sample_data)).where("length_of_stay > 0")
-    assert_same(STAY.predict(stored, rows, "record_id"), result.select("record_id", "predicted_stay"))
+    assert_same(
+        STAY.predict(stored, rows, "record_id"), result.select("record_id", "predicted_stay")
+    )
 
 
-def test_cost_model_beats_the_overall_ratio_and_covers_every_missing_cost(spark, sample_data, encounters):
+def test_cost_model_beats_the_overall_ratio_and_covers_every_missing_cost(
+    spark, sample_data, encounters
+):
     estimates = queries.missing_cost_model(spark, sample_data).toArrow().to_pandas()
     costed = encounters[(encounters.cost > 0) & (encounters.charges > 0)]
-    training, latest = (costed[(costed.year == costed.year.max()) == flag] for flag in (False, True))
+    training, latest = (
+        costed[(costed.year == costed.year.max()) == flag] for flag in (False, True)
+    )
     held_out = estimates[estimates.role == "held_out"].merge(latest, on="record_id", how="outer")
     by_ratio = held_out.charges * training.cost.sum() / training.charges.sum()
 
     assert (held_out.total_costs.astype(float) == held_out.cost).all()
-    assert (held_out.predicted_cost - held_out.cost).abs().mean() < 0.9 * (by_ratio - held_out.cost).abs().mean()
+    error = (held_out.predicted_cost - held_out.cost).abs().mean()
+    assert error < 0.9 * (by_ratio - held_out.cost).abs().mean()
     assert (estimates.predicted_cost > 0).all() and np.isfinite(estimates.predicted_cost).all()
     lacking = run_sql(
-        f"SELECT record_id FROM ({statements()['typed_discharges']}) WHERE cost IS NULL AND charges > 0"
-        " AND facility_name <> '' AND age_group || apr_drg_code || type_of_admission IS NOT NULL",
+        f"SELECT record_id FROM ({statements()['typed_discharges']})"
+        " WHERE cost IS NULL AND charges > 0 AND facility_name <> ''"
+        " AND age_group || apr_drg_code || type_of_admission IS NOT NULL",
         sample_data,
     )
-    assert sorted(estimates.record_id[estimates.role == "missing"]) == sorted(lacking["record_id"].to_pylist())
+    assert sorted(estimates.record_id[estimates.role == "missing"]) == sorted(
+        lacking["record_id"].to_pylist()
+    )
 
 
 def test_a_logistic_fit_is_the_penalised_optimum_however_the_rows_are_split(spark, small_data):
@@ -101,15 +126,26 @@ def test_a_logistic_fit_is_the_penalised_optimum_however_the_rows_are_split(spar
 
 
 def test_held_out_outcomes_influence_nothing(spark):
-    past = [*records(30, length_of_stay=2), *records(30, length_of_stay=8, apr_drg_code="202", discharge_year=None)]
-    futures = ([record(discharge_year=2023)], records(50, discharge_year=2023, length_of_stay=99, facility_name="New"))
-    first, second = (STAY.train(labelled_encounters(frame(spark, past + future)))[0] for future in futures)
+    past = [
+        *records(30, length_of_stay=2),
+        *records(30, length_of_stay=8, apr_drg_code="202", discharge_year=None),
+    ]
+    futures = (
+        [record(discharge_year=2023)],
+        records(50, discharge_year=2023, length_of_stay=99, facility_name="New"),
+    )
+    first, second = (
+        STAY.train(labelled_encounters(frame(spark, past + future)))[0] for future in futures
+    )
     pd.testing.assert_frame_equal(first.effects, second.effects)
 
 
 def test_values_beyond_the_size_of_a_model_are_scored_like_unseen_ones(spark, monkeypatch):
     monkeypatch.setattr(linear, "MAX_LEVELS", 4)
-    cases = [record(facility_name="Rare", length_of_stay=9), record(facility_name="New", discharge_year=2023)]
+    cases = [
+        record(facility_name="Rare", length_of_stay=9),
+        record(facility_name="New", discharge_year=2023),
+    ]
     rows = labelled_encounters(frame(spark, cases + records(20)))
     model, _ = STAY.train(rows)
     predicted = dict(rows_of(STAY.predict(model, rows, "record_id")))

@@ -44,13 +44,17 @@ def test_separate_builds_agree_on_ids(spark, star, awkward_data):
     fact = queries.fact_encounter(spark, awkward_data)
     assert_same(fact.drop("encounter_id"), star.fact.drop("encounter_id"))
     keys = union_all(
-        table.select(F.lit(each.name), each.id_column, each.key_column).toDF("table_name", "surrogate_id", "business_key")
+        table.select(F.lit(each.name), each.id_column, each.key_column).toDF(
+            "table_name", "surrogate_id", "business_key"
+        )
         for each, table in star.dimensions.items()
     )
     assert_same(queries.surrogate_keys(spark, awkward_data), keys)
 
 
-def test_fact_is_the_same_when_no_dimension_fits_a_broadcast(spark, star, awkward_data, no_broadcasts):
+def test_fact_is_the_same_when_no_dimension_fits_a_broadcast(
+    spark, star, awkward_data, no_broadcasts
+):
     fact = queries.fact_encounter(spark, awkward_data)
     assert "Broadcast" not in plan_of(fact)
     assert_same(fact.drop("encounter_id"), star.fact.drop("encounter_id"))
@@ -59,7 +63,9 @@ def test_fact_is_the_same_when_no_dimension_fits_a_broadcast(spark, star, awkwar
 def test_ids_do_not_depend_on_row_order(spark, small_data):
     staging = DISCHARGES.read(spark, small_data)
     shuffled = staging.repartition(7).sortWithinPartitions(F.desc("total_costs"))
-    assert_same(HOSPITAL.build(shuffled).drop("spellings"), HOSPITAL.build(staging).drop("spellings"))
+    assert_same(
+        HOSPITAL.build(shuffled).drop("spellings"), HOSPITAL.build(staging).drop("spellings")
+    )
 
 
 def test_two_spellings_of_an_age_band_share_a_label_but_not_a_row(spark):
@@ -90,7 +96,9 @@ def test_reports_from_a_stored_star_agree_with_their_sql(spark, star, awkward_da
 
 
 def test_a_selection_by_year_reads_only_that_year(star):
-    assert "PartitionFilters: [isnotnull(discharge_year" in plan_of(star.fact.where("discharge_year = 2021"))
+    assert "PartitionFilters: [isnotnull(discharge_year" in plan_of(
+        star.fact.where("discharge_year = 2021")
+    )
 
 
 def test_a_selection_by_member_reaches_the_scan_as_a_range_of_ids(star):

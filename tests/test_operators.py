@@ -2,6 +2,7 @@
 
 import math
 import random
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from itertools import product
 
@@ -17,6 +18,7 @@ from wardstar.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, fits_broad
 from wardstar.operators.neighbours import nearest_by_cosine
 from wardstar.operators.numbering import assign_ids
 from wardstar.operators.quantiles import percentiles, values_at_ranks
+from wardstar.operators.ranking import with_rank_by_count, with_sorted_positions
 from wardstar.operators.versions import superseding
 
 
@@ -35,8 +37,12 @@ def test_the_broadcast_check_measures_text_and_not_only_rows(spark, configured):
         assert not fits_broadcast(spark.range(10**12))
 
 
-def test_a_large_lookup_spreads_a_hot_key_and_matches_nulls(spark, table, no_broadcasts, configured):
-    rows = spark.range(3200, numPartitions=32).selectExpr("CASE id WHEN 0 THEN NULL WHEN 1 THEN 'new' ELSE 'hot' END AS k")
+def test_a_large_lookup_spreads_a_hot_key_and_matches_nulls(
+    spark, table, no_broadcasts, configured
+):
+    rows = spark.range(3200, numPartitions=32).selectExpr(
+        "CASE id WHEN 0 THEN NULL WHEN 1 THEN 'new' ELSE 'hot' END AS k"
+    )
     joined = Lookup(table("k v", [("hot", 1), (None, 2)]), ["k"]).attach(rows)
     with configured({"spark.sql.adaptive.enabled": "false"}):
         found = rows_of(joined.selectExpr("k", "v", "spark_partition_id() AS task"))
@@ -56,15 +62,25 @@ def test_new_ids_avoid_existing_ones_whoever_gave_them_out(spark):
     dense = members.where("member >= 19000").selectExpr("*", "INT(member) AS id")
     fresh = members.where("member BETWEEN 9000 AND 18999")
     known = first.unionByName(dense)
-    ids = dict(rows_of(assign_ids(known.unionByName(fresh, True), "id", ["member"], "zone"), "member", "id"))
+    ids = dict(
+        rows_of(
+            assign_ids(known.unionByName(fresh, True), "id", ["member"], "zone"), "member", "id"
+        )
+    )
     assert len(set(ids.values())) == 20_000 and min(ids.values()) > 0
     assert dict(rows_of(known, "member", "id")).items() <= ids.items()
 
 
 def test_only_newer_versions_supersede(table):
     columns = "record_id changed_at change_id value"
-    held = table(columns, [(1, 5, 1, "a"), (1, 7, 2, "b"), (2, 7, 3, "c"), (3, None, None, "d"), (5, 1, 1, "e")])
-    changes = table(columns, [(1, 7, 4, "tie"), (1, 6, 9, "late"), (2, 7, 3, "c"), (3, 0, 5, "x"), (4, 0, 6, "y")])
+    held = table(
+        columns,
+        [(1, 5, 1, "a"), (1, 7, 2, "b"), (2, 7, 3, "c"), (3, None, None, "d"), (5, 1, 1, "e")],
+    )
+    changes = table(
+        columns,
+        [(1, 7, 4, "tie"), (1, 6, 9, "late"), (2, 7, 3, "c"), (3, 0, 5, "x"), (4, 0, 6, "y")],
+    )
     found = superseding(changes, held).selectExpr("record_id", "value", "previous.value AS was")
     assert sorted(rows_of(found)) == [(1, "tie", "b"), (3, "x", "d"), (4, "y", None)]
 
@@ -83,9 +99,16 @@ def awkward_groups() -> dict[str | None, list[int]]:
 @pytest.mark.parametrize("max_values_per_task", [5, 10**6])
 def test_values_and_running_sums_at_ranks(table, max_values_per_task):
     groups = awkward_groups()
-    rows = table("k v", [(key, value) for key, values in groups.items() for value in [*values, None]])
+    rows = table(
+        "k v", [(key, value) for key, values in groups.items() for value in [*values, None]]
+    )
     found = values_at_ranks(
-        rows, ["k"], "v", "array(1, n div 3, n div 2, n)", with_sums=True, max_values_per_task=max_values_per_task
+        rows,
+        ["k"],
+        "v",
+        "array(1, n div 3, n div 2, n)",
+        with_sums=True,
+        max_values_per_task=max_values_per_task,
     )
     expected = [
         (key, len(values), rank, sorted(values)[rank - 1], sum(sorted(values)[:rank]))
@@ -99,7 +122,10 @@ def test_percentiles_interpolate_like_numpy(table):
     groups = awkward_groups()
     rows = table("k v", [(key, value) for key, values in groups.items() for value in values])
     wanted = {"least": 0, "low": 25, "high": 99, "most": 100}
-    found = {key: values for key, _, *values in rows_of(percentiles(rows, ["k"], "v / 7", wanted, min_size=2))}
+    found = {
+        key: values
+        for key, _, *values in rows_of(percentiles(rows, ["k"], "v / 7", wanted, min_size=2))
+    }
     assert found == {
         key: pytest.approx(np.percentile(np.array(values) / 7, list(wanted.values())), rel=1e-12)
         for key, values in groups.items()
@@ -107,44 +133,86 @@ def test_percentiles_interpolate_like_numpy(table):
     }
 
 
+def test_positions_and_dense_ranks_equal_those_of_a_sort(table):
+    groups = {str(key): sorted(values) for key, values in awkward_groups().items()}
+    rows = table("k v", [(key, value) for key, values in groups.items() for value in values])
+    found = with_rank_by_count(with_sorted_positions(rows, ["k"], "v"), ["k"], "v")
+    expected = []
+    for key, values in groups.items():
+        ranks = {value: rank for rank, value in enumerate(sorted(set(values))[::-1], start=1)}
+        expected += [
+            (key, v, len(values), bisect_left(values, v), bisect_right(values, v) - 1, ranks[v])
+            for v in values
+        ]
+    assert Counter(rows_of(found)) == Counter(expected)
+
+
 def test_components_of_a_long_chain_a_hub_and_a_cycle(table):
     chain = random.Random(5).sample(range(100), 100)
     hub, cycle = list(range(1000, 3000)), [5000, 5001, 5002]
-    edges = [*zip(chain, chain[1:]), *((2000, node) for node in hub), *product(cycle, cycle), (9, 9), (7000, 7000)]
-    expected = {node: min(nodes) for nodes in (chain, hub, cycle) for node in nodes if node != min(nodes)}
+    edges = [
+        *zip(chain, chain[1:]),
+        *((2000, node) for node in hub),
+        *product(cycle, cycle),
+        (9, 9),
+        (7000, 7000),
+    ]
+    expected = {
+        node: min(nodes) for nodes in (chain, hub, cycle) for node in nodes if node != min(nodes)
+    }
     assert sorted(rows_of(connected_components(table("a b", edges)))) == sorted(expected.items())
 
 
 def test_members_are_linked_through_shared_values_and_not_by_equal_text(table):
     pairs = table("member shared", [("a", "x"), ("c", "x"), ("c", "y"), ("b", "y"), ("x", "a")])
-    assert sorted(rows_of(components_by_shared_value(pairs, "member", "shared"))) == [("b", "a"), ("c", "a")]
+    components = components_by_shared_value(pairs, "member", "shared")
+    assert sorted(rows_of(components)) == [("b", "a"), ("c", "a")]
 
 
 @pytest.mark.parametrize("block_size", [16, 1000])
 def test_nearest_neighbours_equal_those_of_all_pairs(table, block_size):
     chance = random.Random(6)
     profiles = {
-        f"item{number:03}": Counter(f"f{number % 7 * 3 + int(chance.expovariate(0.6))}" for _ in range(12))
+        f"item{number:03}": Counter(
+            f"f{number % 7 * 3 + int(chance.expovariate(0.6))}" for _ in range(12)
+        )
         for number in range(120)
     }
     profiles |= {f"twin{number}": Counter(f1=number + 1) for number in range(20)}
-    profiles |= {"alone": Counter(own=1), "faint": Counter(rare=10**7, f3=1), "pair": Counter(rare=1)}
+    profiles |= {
+        "alone": Counter(own=1), "faint": Counter(rare=10**7, f3=1), "pair": Counter(rare=1)
+    }
 
     def cosine(x: Counter, y: Counter) -> float:
-        return round(sum(x[f] * y[f] for f in x) / math.hypot(*x.values()) / math.hypot(*y.values()), 6)
+        return round(
+            sum(x[f] * y[f] for f in x) / math.hypot(*x.values()) / math.hypot(*y.values()), 6
+        )
 
     expected = []
     for item, own in profiles.items():
-        peers = sorted((-cosine(own, other), peer) for peer, other in profiles.items() if peer != item and own & other)
-        expected += [(item, peer, -score, rank) for rank, (score, peer) in enumerate(peers[:3], start=1)]
-    counts = table("item feature count", [(item, *entry) for item, own in profiles.items() for entry in own.items()])
+        peers = sorted(
+            (-cosine(own, other), peer)
+            for peer, other in profiles.items()
+            if peer != item and own & other
+        )
+        expected += [
+            (item, peer, -score, rank) for rank, (score, peer) in enumerate(peers[:3], start=1)
+        ]
+    counts = table(
+        "item feature count",
+        [(item, *entry) for item, own in profiles.items() for entry in own.items()],
+    )
     assert sorted(rows_of(nearest_by_cosine(counts, 3, block_size))) == sorted(expected)
 
 
 def test_planted_communities_are_recovered(table):
     chance = random.Random(7)
     edges = [
-        (f"{town}{area}", f"{other}{site}", chance.randint(20, 90) if town == other else chance.randint(1, 4))
+        (
+            f"{town}{area}",
+            f"{other}{site}",
+            chance.randint(20, 90) if town == other else chance.randint(1, 4),
+        )
         for town, other, area, site in product("xyz", "xyz", range(5), range(4))
     ]
     towns = defaultdict(set)

@@ -30,7 +30,10 @@ def damaged(star):
         CLINICAL: star.dimensions[CLINICAL].where("apr_drg_code = '202'"),
     }
     fact = star.fact.withColumns(
-        {"encounter_id": F.expr("nullif(least(record_id, 3), 1)"), "patient_id": F.expr("IF(record_id = 2, NULL, patient_id)")}
+        {
+            "encounter_id": F.expr("nullif(least(record_id, 3), 1)"),
+            "patient_id": F.expr("IF(record_id = 2, NULL, patient_id)"),
+        }
     )
     return Star(dimensions, fact)
 
@@ -88,17 +91,23 @@ def test_a_bad_stay_is_a_fault_only_in_an_encounter_but_a_bad_amount_anywhere(sp
 
 
 def test_dropped_rows_are_quarantined_unchanged_with_their_first_reason(spark, tmp_path):
-    dropped = [record(total_costs="x", total_charges=None), record(total_costs="$", facility_name="")]
+    dropped = [
+        record(total_costs="x", total_charges=None), record(total_costs="$", facility_name="")
+    ]
     land(tmp_path, DISCHARGES, [*dropped, record()])
     queries.dropped_row_reasons(spark, str(tmp_path), str(tmp_path / "out"))
     quarantine = TableStore(spark, tmp_path / "out").read("quarantine")
     assert_same(quarantine.drop("outcome"), frame(spark, dropped))
-    assert dict(rows_of(quarantine, "record_id", "outcome")) == {1: "unreadable_amount", 2: "missing_amount"}
+    assert dict(rows_of(quarantine, "record_id", "outcome")) == {
+        1: "unreadable_amount", 2: "missing_amount"
+    }
 
 
 def test_records_that_only_run_together_alike_are_not_repeats(spark):
     pairs = [("a", "b"), ("ab", ""), ("ab", None), (None, "ab"), ("a", "b")]
-    repeats = profiling.repeated_discharges(frame(spark, [record(gender=x, race=y) for x, y in pairs]))
+    repeats = profiling.repeated_discharges(
+        frame(spark, [record(gender=x, race=y) for x, y in pairs])
+    )
     assert rows_of(repeats) == [(1, 5, 2, "Alder General", 100)]
 
 

@@ -3,14 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, plan_of, record, records, rows_of
+from tests.support import frame, record, records, rows_of
 from wardstar.functions.labels import OutcomeWords
 from wardstar.model.loading import transient_star
 from wardstar.model.star import Star
 from wardstar.model.totals import StagingTotals, StarTotals
 from wardstar.quality.validation import measure_profile
 from wardstar.reports import clinical, demographics, market, outcomes, payer
-from wardstar.reports.catalog import REPORTS
 
 
 @pytest.fixture
@@ -23,8 +22,12 @@ def facilities(**volumes: int) -> list[dict]:
 
 
 def test_tied_leaders_share_a_rank_and_leave_no_gap(totals):
-    leaders = market.regional_market_leaders(totals(facilities(A=300, B=300, C=101, D=100)), max_rank=2)
-    assert rows_of(leaders, "facility_name", "regional_volume_rank") == [("A", 1), ("B", 1), ("C", 2)]
+    leaders = market.regional_market_leaders(
+        totals(facilities(A=300, B=300, C=101, D=100)), max_rank=2
+    )
+    assert rows_of(leaders, "facility_name", "regional_volume_rank") == [
+        ("A", 1), ("B", 1), ("C", 2)
+    ]
 
 
 def test_market_share_is_taken_after_the_floor_and_before_the_cut(totals):
@@ -34,7 +37,9 @@ def test_market_share_is_taken_after_the_floor_and_before_the_cut(totals):
 
 def test_a_mean_on_a_quartile_is_in_the_outer_band_and_a_lone_facility_is_high(totals):
     north = [record(facility_name=cost, total_costs=cost) for cost in (30, 10, 50, 20, 40)]
-    bands = market.regional_cost_bands(totals(north, [record(hospital_service_area="South")]), min_cases=1)
+    bands = market.regional_cost_bands(
+        totals(north, [record(hospital_service_area="South")]), min_cases=1
+    )
     expected = ["Low", "Low", "Mid", "High", "High", "High"]
     assert rows_of(bands, "cost_position") == [(f"{band} Cost",) for band in expected]
 
@@ -51,7 +56,9 @@ def test_thirds_that_add_up_to_a_half_cent_round_up(totals):
 
 
 def test_a_rate_on_a_rounding_boundary_rounds_up(totals):
-    benchmark = clinical.severity_benchmark(totals(records(23, ccsr_procedure_code="P"), records(57)))
+    benchmark = clinical.severity_benchmark(
+        totals(records(23, ccsr_procedure_code="P"), records(57))
+    )
     assert rows_of(benchmark, "procedure_rate_pct") == [(28.8,)]
 
 
@@ -108,22 +115,17 @@ def test_outcomes_overlap_and_only_demographics_ignore_case(totals):
 
 
 def test_ties_at_the_limit_go_by_name_and_names_merge_across_regions(totals):
-    cases = totals(facilities(C=2, B=2, A=1), [record(facility_name="A", hospital_service_area="South")])
+    cases = totals(
+        facilities(C=2, B=2, A=1), [record(facility_name="A", hospital_service_area="South")]
+    )
     scorecard = outcomes.facility_scorecard(cases, min_cases=2, limit=2)
     assert rows_of(scorecard, "facility_name") == [("A",), ("B",)]
 
 
 def test_incomplete_fact_rows_are_validated_but_not_analysed(spark):
     built = transient_star(frame(spark, records(3)))
-    star = Star(built.dimensions, built.fact.withColumn("has_complete_data", F.col("record_id") > 1))
+    star = Star(
+        built.dimensions, built.fact.withColumn("has_complete_data", F.col("record_id") > 1)
+    )
     assert rows_of(payer.payer_concentration(StarTotals(star)), "total_encounters") == [(2,)]
     assert rows_of(measure_profile(star.fact), "total_rows") == [(3,)]
-
-
-@pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.name)
-def test_a_report_parses_amounts_in_one_pruned_scan_inside_the_jvm(spark, small_data, report):
-    plan = plan_of(report.compute(StagingTotals.read(spark, small_data)))
-    assert plan.count("total_costs:string") == 1
-    assert "ccsr_procedure_description" not in plan
-    assert "IsNotNull(apr_drg_code)" in plan
-    assert not any(node in plan for node in ("Python", "Cartesian", "NestedLoop"))

@@ -10,7 +10,9 @@ from wardstar.sources.store import MissingTable, TableStore
 
 
 def numbers(spark, *values):
-    return spark.range(1, numPartitions=1).selectExpr(f"explode(array({', '.join(map(str, values))})) AS n")
+    return spark.range(1, numPartitions=1).selectExpr(
+        f"explode(array({', '.join(map(str, values))})) AS n"
+    )
 
 
 def content(store, name):

@@ -37,7 +37,9 @@ def dying_commit(after_committing: bool):
 
 
 @pytest.mark.parametrize("query", FEEDS, ids=lambda query: query.__name__)
-def test_shuffled_arrival_and_crashes_do_not_alter_the_result(spark, awkward_data, tmp_path, monkeypatch, query):
+def test_shuffled_arrival_and_crashes_do_not_alter_the_result(
+    spark, awkward_data, tmp_path, monkeypatch, query
+):
     feed = FEEDS[query]
     for table in set(INPUT_TABLES) - {feed}:
         land(tmp_path, table, pq.read_table(table.path(awkward_data)))
@@ -51,7 +53,9 @@ def test_shuffled_arrival_and_crashes_do_not_alter_the_result(spark, awkward_dat
     run()
     land(tmp_path, feed, rows.take(second))
     for after_committing in (False, True):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+        with monkeypatch.context() as patch, pytest.raises(
+            StreamingQueryException, match="Stopped"
+        ):
             patch.setattr(TableStore, "commit", dying_commit(after_committing))
             run()
     assert_same(run(), run_sql(SQL[query.__name__], awkward_data))
@@ -69,10 +73,14 @@ def test_a_late_change_splits_or_closes_the_gap_it_falls_in(spark, tmp_path):
 
 
 def test_a_running_stream_counts_a_redelivered_change_once(spark, tmp_path):
-    deliveries = [change(1, 1, "add", "2024-01-01T23:30"), change(2, 1, "void", "2024-01-01", "2024-03-01")]
+    deliveries = [
+        change(1, 1, "add", "2024-01-01T23:30"), change(2, 1, "void", "2024-01-01", "2024-03-01")
+    ]
     land(tmp_path, CHANGES, deliveries[:1])
     store = TableStore(spark, tmp_path / "out")
-    stream = monitors.start_daily_intake(CHANGES.stream(spark, str(tmp_path)), store, every="1 second")
+    stream = monitors.start_daily_intake(
+        CHANGES.stream(spark, str(tmp_path)), store, every="1 second"
+    )
     try:
         stream.processAllAvailable()
         compact_sorted(store, monitors.COUNTED_CHANGES, "change_id", max_folders=0)
@@ -80,4 +88,6 @@ def test_a_running_stream_counts_a_redelivered_change_once(spark, tmp_path):
         stream.processAllAvailable()
     finally:
         stream.stop()
-    assert rows_of(store.read(monitors.DAILY_INTAKE)) == [(moment("2024-01-01").date(), "North", 2, 1, 1, 0, 1)]
+    assert rows_of(store.read(monitors.DAILY_INTAKE)) == [
+        (moment("2024-01-01").date(), "North", 2, 1, 1, 0, 1)
+    ]

@@ -15,9 +15,9 @@ from wardstar.studies import anomalies, costs, equity, peers, queries
 def encounters(awkward_data):
     return encounter_table(
         awkward_data,
-        "record_id, facility_name, race, severity_label, age_label, type_of_admission, payer_category,"
-        " apr_drg_code, apr_severity_of_illness_code AS severity, apr_mdc_code, ccsr_diagnosis_code,"
-        " zip_code_3_digits AS area, stay, cents",
+        "record_id, facility_name, race, severity_label, age_label, type_of_admission,"
+        " payer_category, apr_drg_code, apr_severity_of_illness_code AS severity, apr_mdc_code,"
+        " ccsr_diagnosis_code, zip_code_3_digits AS area, stay, cents",
     )
 
 
@@ -25,7 +25,10 @@ def test_stay_regression_equals_ordinary_least_squares(spark, awkward_data, enco
     used = encounters.dropna(subset=["stay", "race"]).fillna({"payer_category": "none"})
     sizes = used.race.value_counts()
     races = pd.get_dummies(used.race).drop(columns=sizes.idxmax())
-    others = pd.get_dummies(used[["severity_label", "age_label", "type_of_admission", "payer_category"]], drop_first=True)
+    others = pd.get_dummies(
+        used[["severity_label", "age_label", "type_of_admission", "payer_category"]],
+        drop_first=True,
+    )
     design = np.column_stack([races, others, np.ones(len(used))])
     effects, (squares,), rank, _ = np.linalg.lstsq(design, used.stay)
     errors = np.sqrt(squares / (len(used) - rank) * np.linalg.inv(design.T @ design).diagonal())
@@ -34,7 +37,9 @@ def test_stay_regression_equals_ordinary_least_squares(spark, awkward_data, enco
         race: [sizes[race], False, pytest.approx(effect, abs=1e-9), pytest.approx(error, rel=1e-9)]
         for race, effect, error in zip(races, effects, errors)
     }
-    assert {race: rest for race, *rest in rows_of(queries.adjusted_stay_regression(spark, awkward_data))} == expected
+    assert {
+        race: rest for race, *rest in rows_of(queries.adjusted_stay_regression(spark, awkward_data))
+    } == expected
 
 
 def test_stay_regression_leaves_undetermined_values_null(spark):
@@ -58,8 +63,12 @@ def test_gap_intervals_match_the_normal_approximation(spark, awkward_data, encou
             own, rest = group.stay, cases.stay[cases.race != race]
             if min(len(own), len(rest)) >= 100:
                 gap = own.mean() - cases.stay.mean()
-                error = len(rest) / len(cases) * np.sqrt(own.var(ddof=0) / len(own) + rest.var(ddof=0) / len(rest))
-                bounds = (pytest.approx(gap + side * 1.96 * error, abs=0.5 * error) for side in (-1, 1))
+                error = len(rest) / len(cases) * np.sqrt(
+                    own.var(ddof=0) / len(own) + rest.var(ddof=0) / len(rest)
+                )
+                bounds = (
+                    pytest.approx(gap + side * 1.96 * error, abs=0.5 * error) for side in (-1, 1)
+                )
                 expected[race, label] = (len(own), pytest.approx(gap), *bounds)
     intervals = queries.equity_gap_intervals(spark, awkward_data).toArrow()
     assert {row[:2]: row[2:] for row in rows_of(intervals)} == expected
@@ -70,9 +79,12 @@ def test_gap_intervals_match_the_normal_approximation(spark, awkward_data, encou
 
 def least_squares_indexes(cases: pd.DataFrame) -> dict[str, float]:
     """Cost indexes of one connected set of facilities, by a dense weighted fit."""
-    cells = np.log(cases.cents).groupby([cases.facility_name, cases.stratum]).agg(["mean", "size"]).reset_index()
+    logs = np.log(cases.cents).groupby([cases.facility_name, cases.stratum])
+    cells = logs.agg(["mean", "size"]).reset_index()
     facilities = pd.get_dummies(cells.facility_name)
-    design = np.column_stack([facilities, pd.get_dummies(cells.stratum, drop_first=True)]).astype(float)
+    design = np.column_stack(
+        [facilities, pd.get_dummies(cells.stratum, drop_first=True)]
+    ).astype(float)
     weighted = design.T * cells["size"].to_numpy()
     effects = np.linalg.solve(weighted @ design, weighted @ cells["mean"])[: facilities.shape[1]]
     centre = np.average(effects, weights=cases.groupby("facility_name").size())
@@ -87,10 +99,14 @@ def test_cost_effects_equal_a_dense_fit(spark, awkward_data, encounters):
         reached, grown = None, cases.facility_name == cases.facility_name.iloc[0]
         while not grown.equals(reached):
             reached = grown
-            grown = cases.facility_name.isin(cases.facility_name[cases.stratum.isin(cases.stratum[reached])])
+            grown = cases.facility_name.isin(
+                cases.facility_name[cases.stratum.isin(cases.stratum[reached])]
+            )
         expected |= least_squares_indexes(cases[reached])
         cases = cases[~reached]
-    found = dict(rows_of(queries.facility_cost_effects(spark, awkward_data), "facility_name", "cost_index"))
+    found = dict(
+        rows_of(queries.facility_cost_effects(spark, awkward_data), "facility_name", "cost_index")
+    )
     assert found == pytest.approx(expected, rel=1e-8)
 
 
@@ -124,7 +140,11 @@ def test_peer_clusters_are_a_repeatable_fixed_point_of_k_means(spark, awkward_da
 
 
 def test_few_distinct_profiles_get_a_cluster_each(spark):
-    cases = [*records(2, facility_name="A"), *records(3, facility_name="B"), record(facility_name="C", apr_mdc_code=None)]
+    cases = [
+        *records(2, facility_name="A"),
+        *records(3, facility_name="B"),
+        record(facility_name="C", apr_mdc_code=None),
+    ]
     clusters = peers.facility_peer_clusters(StagingTotals(frame(spark, cases)), min_cases=1)
     (_, _, a, _), (_, _, b, _), (_, _, c, distance) = sorted(rows_of(clusters))
     assert a == b and {a, c} == {0, 1} and distance == 0
@@ -135,14 +155,20 @@ def test_no_member_of_a_flow_market_would_gain_by_moving(spark, awkward_data, en
     flows = pd.crosstab(used.area, used.facility_name)
     surplus = flows - np.outer(flows.sum(axis=1), flows.sum()) / len(used)
     members = queries.patient_flow_markets(spark, awkward_data).toArrow().to_pandas()
-    areas, sites = (rows.set_index("member").sort_index() for _, rows in members.groupby("member_type"))
+    areas, sites = (
+        rows.set_index("member").sort_index() for _, rows in members.groupby("member_type")
+    )
 
     assert areas.market.nunique() > 1
-    for own, other, counts, gains in ((areas, sites, flows.T, surplus.T), (sites, areas, flows, surplus)):
+    for own, other, counts, gains in (
+        (areas, sites, flows.T, surplus.T), (sites, areas, flows, surplus)
+    ):
         assert own.encounters.to_dict() == counts.sum().to_dict()
         inside, gain = counts.groupby(other.market).sum(), gains.groupby(other.market).sum()
         for name, row in own.iterrows():
-            assert row.within_market_pct == pytest.approx(100 * inside.at[row.market, name] / row.encounters)
+            assert row.within_market_pct == pytest.approx(
+                100 * inside.at[row.market, name] / row.encounters
+            )
             assert gain.at[row.market, name] == pytest.approx(gain[name].max())
 
 
@@ -158,18 +184,26 @@ def test_anomaly_scores_follow_their_definition(spark, awkward_data, encounters)
     def shrunk_mean(values: pd.Series) -> pd.Series:
         strata = values.groupby([cases.apr_drg_code, cases.severity], dropna=False)
         prior = anomalies.PRIOR_CASES
-        return (strata.transform("sum") + prior * values.mean()) / (strata.transform("size") + prior)
+        return (strata.transform("sum") + prior * values.mean()) / (
+            strata.transform("size") + prior
+        )
 
     cost = np.sign(cases.cents) * np.log1p(cases.cents.abs() / 100)
     variance = shrunk_mean(cost**2) - shrunk_mean(cost) ** 2
     assert np.allclose(scores.cost_score, (cost - shrunk_mean(cost)) ** 2 / (2 * variance))
-    frequency = cases.groupby(["apr_drg_code", "ccsr_diagnosis_code"], dropna=False).cents.transform("size")
-    assert np.allclose(scores.diagnosis_score, np.log(frequency.groupby(cases.apr_drg_code).transform("max") / frequency))
+    diagnoses = cases.groupby(["apr_drg_code", "ccsr_diagnosis_code"], dropna=False)
+    frequency = diagnoses.cents.transform("size")
+    assert np.allclose(
+        scores.diagnosis_score,
+        np.log(frequency.groupby(cases.apr_drg_code).transform("max") / frequency),
+    )
 
 
 def test_planted_anomalies_come_first_with_their_reason(spark):
     usual = [
-        record(total_costs=90 + n % 21, total_charges=290 + n % 23, length_of_stay=2 + n % 3) for n in range(2000)
+        record(
+            total_costs=90 + n % 21, total_charges=290 + n % 23, length_of_stay=2 + n % 3
+        ) for n in range(2000)
     ]
     planted = [
         record(length_of_stay=3, total_charges=90_000),
@@ -178,4 +212,6 @@ def test_planted_anomalies_come_first_with_their_reason(spark):
     ]
     scores = anomalies.billing_anomaly_scores(labelled_encounters(frame(spark, planted + usual)))
     top = scores.orderBy("anomaly_score", ascending=False).limit(3)
-    assert dict(rows_of(top, "record_id", "main_reason")) == {1: "markup", 2: "cost", 3: "procedure"}
+    assert dict(rows_of(top, "record_id", "main_reason")) == {
+        1: "markup", 2: "cost", 3: "procedure"
+    }

@@ -33,7 +33,9 @@ from wardstar.sources.tables import CHANGES, DISCHARGES, EXTRACT_FILES, EXTRACT_
 
 SQL = statements()
 
-LANDED = [record(total_costs=1), record(total_costs=2), record(total_costs=3), record(total_costs=None)]
+LANDED = [
+    record(total_costs=1), record(total_costs=2), record(total_costs=3), record(total_costs=None)
+]
 
 EARLY_CHANGES = [
     change(1, 1, "replace", "2024-01-05", total_costs=11),
@@ -56,7 +58,9 @@ def store(spark, tmp_path):
 
 
 def costs(spark, root) -> list[int]:
-    return sorted(cost for (cost,) in rows_of(Star.read(TableStore(spark, root)).fact, "total_costs"))
+    return sorted(
+        cost for (cost,) in rows_of(Star.read(TableStore(spark, root)).fact, "total_costs")
+    )
 
 
 def test_publishing_replaces_everything_but_a_blocked_build_nothing(spark, store, monkeypatch):
@@ -97,8 +101,14 @@ def test_a_stopped_build_resumes_without_rewriting_committed_stages(spark, small
 
 def test_a_strict_reload_publishes_the_latest_faultless_extract_or_nothing(spark, store):
     delivered = {1: [record(total_costs=7)], 2: [record(total_costs=8)], 3: [record(), "cut off"]}
-    lines = frame(spark, [row for item in delivered.items() for row in extract(*item)], EXTRACT_LINES)
-    files = frame(spark, [listing(1, "2024-02-01"), listing(2, "2024-01-01"), listing(3, "2024-03-01")], EXTRACT_FILES)
+    lines = frame(
+        spark, [row for item in delivered.items() for row in extract(*item)], EXTRACT_LINES
+    )
+    files = frame(
+        spark,
+        [listing(1, "2024-02-01"), listing(2, "2024-01-01"), listing(3, "2024-03-01")],
+        EXTRACT_FILES,
+    )
 
     refused = reload_strictly(store, files.where("extract_id = 3"), lines)
     assert rows_of(refused, "accepted", "is_live") == [(False, False)]
@@ -153,7 +163,9 @@ def test_older_and_replayed_changes_lose_even_after_folding(spark, store):
     assert len(set(rows_of(current_fact(store), "encounter_id"))) == 2
 
 
-@pytest.mark.parametrize("feeds", [(EARLY_CHANGES, LATE_CHANGES, LATE_CHANGES), (LATE_CHANGES, EARLY_CHANGES)])
+@pytest.mark.parametrize(
+    "feeds", [(EARLY_CHANGES, LATE_CHANGES, LATE_CHANGES), (LATE_CHANGES, EARLY_CHANGES)]
+)
 def test_a_summary_ignores_batch_order_and_replays_and_drops_emptied_groups(spark, tmp_path, feeds):
     store = TableStore(spark, tmp_path)
     SPEND_SUMMARY.start(store, frame(spark, LANDED))
@@ -167,7 +179,10 @@ def test_a_summary_ignores_batch_order_and_replays_and_drops_emptied_groups(spar
 
 def test_upserts_keep_ids_and_repeating_one_changes_nothing(spark, awkward_data, tmp_path):
     upserted = queries.dimension_upsert(spark, awkward_data, str(tmp_path)).toArrow()
-    assert_same(upserted.drop_columns(["id_before", "id_after"]), run_sql(SQL["upserted_members"], awkward_data))
+    assert_same(
+        upserted.drop_columns(["id_before", "id_after"]),
+        run_sql(SQL["upserted_members"], awkward_data),
+    )
     assert len(set(rows_of(upserted, "table_name", "id_after"))) == upserted.num_rows
     for status, before, after in rows_of(upserted, "status", "id_before", "id_after"):
         assert after > 0 and before == (None if status == "inserted" else after)

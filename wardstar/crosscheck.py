@@ -26,11 +26,15 @@ def statements(*more_packages: str) -> dict[str, str]:
     }
 
     def needs(name: str) -> list[str]:
-        used = [other for other in re.findall(r"(?:FROM|JOIN) (\w+)", bodies[name]) if other in bodies]
+        used = [
+            other for other in re.findall(r"(?:FROM|JOIN) (\w+)", bodies[name]) if other in bodies
+        ]
         return [*(needed for other in used for needed in needs(other)), name]
 
     def statement(name: str) -> str:
-        relations = ",\n".join(f"{other} AS (\n{bodies[other]})" for other in dict.fromkeys(needs(name)))
+        relations = ",\n".join(
+            f"{other} AS (\n{bodies[other]})" for other in dict.fromkeys(needs(name))
+        )
         return f"WITH {relations}\nSELECT * FROM {name}"
 
     return {name: statement(name) for name in bodies}

@@ -76,7 +76,9 @@ def age_label() -> Column:
 def severity_label() -> Column:
     """High, low-to-moderate or unknown severity of illness."""
     code = F.col("apr_severity_of_illness_code")
-    return first_match({label: code.isin(*codes) for label, codes in SEVERITY_CODES.items()}, UNKNOWN)
+    return first_match(
+        {label: code.isin(*codes) for label, codes in SEVERITY_CODES.items()}, UNKNOWN
+    )
 
 
 def _contains_any(text: Column, words: Iterable[str]) -> Column:

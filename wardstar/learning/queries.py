@@ -21,16 +21,22 @@ def _encounters(spark: SparkSession, data_dir: str) -> DataFrame:
 def _train_and_score(task: Task, rows: DataFrame, outcome: str, output: str | None) -> DataFrame:
     model, held_out = task.train(rows)
     model.save(TableStore.at(rows.sparkSession, output), task.name)
-    return task.predict(model, rows.withColumn("held_out", held_out), "record_id", "held_out", outcome)
+    return task.predict(
+        model, rows.withColumn("held_out", held_out), "record_id", "held_out", outcome
+    )
 
 
-def mortality_risk_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def mortality_risk_model(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Every encounter's risk of death, given its condition, severity and demographics."""
     rows = _encounters(spark, data_dir).withColumn("died", disposition_has(OUTCOME_WORDS.death))
     return _train_and_score(MORTALITY, rows, "died", output)
 
 
-def discharge_destination_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def discharge_destination_model(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each survivor's chances of going home, to skilled nursing or elsewhere, to plan capacity."""
     rows = _encounters(spark, data_dir).withColumn("destination", exclusive_outcome())
     survivors = rows.where(~F.col("destination").isin(UNKNOWN, "Expired"))
@@ -50,7 +56,8 @@ def missing_cost_model(spark: SparkSession, data_dir: str, output: str | None =
     estimates are. All are stored in a table of their own and never enter the fact.
     """
     store = TableStore.at(spark, output)
-    billed = with_labels(eligible_records(DISCHARGES.read(spark, data_dir))).where("charge_cents > 0")
+    records = with_labels(eligible_records(DISCHARGES.read(spark, data_dir)))
+    billed = records.where("charge_cents > 0")
     is_costed = F.col("cost_cents") > 0
     model, held_out = COST.train(billed.where(is_costed))
     model.save(store, COST.name)

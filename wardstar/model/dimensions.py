@@ -95,7 +95,8 @@ class Dimension:
 
     def members(self, staging: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         """The identity of each member, once for each `within` group that it occurs in."""
-        return self._spelled_members(staging, *within).selectExpr(*within, *self.identity).distinct()
+        spelled = self._spelled_members(staging, *within)
+        return spelled.selectExpr(*within, *self.identity).distinct()
 
     def build(self, staging: DataFrame, existing: DataFrame | None = None) -> DataFrame:
         """The dimension's `columns`, and the `spellings` of each member in the staged rows.
@@ -106,7 +107,8 @@ class Dimension:
         rows = self._spelled_members(staging, *self.wordings)
         kept = self.wordings
         if existing is not None:
-            rows, kept = rows.unionByName(existing, allowMissingColumns=True), (self.id_column, *kept)
+            rows = rows.unionByName(existing, allowMissingColumns=True)
+            kept = (self.id_column, *kept)
         members = rows.groupBy(*self.identity).agg(
             F.expr("collect_set(spelling) AS spellings"),
             *(F.expr(f"max({name}) AS {name}") for name in kept),

@@ -92,7 +92,9 @@ def typed_encounters(staging: DataFrame) -> DataFrame:
 
 def cleaned_encounters(cleaned: DataFrame) -> DataFrame:
     """The same from rows that have been through `clean_amounts` and `clean_integers`."""
-    charges, cost = ((F.col(name) * 200).cast("bigint") for name in ("total_charges", "total_costs"))
+    charges, cost = (
+        (F.col(name) * 200).cast("bigint") for name in ("total_charges", "total_costs")
+    )
     amounts = {
         "charge_cents": numbers.to_cents(charges),
         "cost_cents": numbers.to_cents(cost),
@@ -106,7 +108,9 @@ def typed_changes(changes: DataFrame) -> DataFrame:
     """Every row of the change feed `with_measures`, and whether it `is_void` or `is_encounter`."""
     is_void = F.col("change_type") == "void"
     is_usable = _has_required_values() & F.col("has_complete_data")
-    return with_measures(changes).withColumns({"is_void": is_void, "is_encounter": ~is_void & is_usable})
+    return with_measures(changes).withColumns(
+        {"is_void": is_void, "is_encounter": ~is_void & is_usable}
+    )
 
 
 @cache

@@ -42,7 +42,7 @@ class WrittenStar:
 def write_dimension(
     dimension: Dimension, staging: DataFrame, store: TableStore, upsert: bool = False
 ) -> TableFiles:
-    """Write a dimension of the staged rows; with `upsert`, on top of the stored one if there is one.
+    """Write a dimension of the staged rows; with `upsert`, on top of any stored one.
 
     This scans only the dimension's own few columns of staging.
     """

@@ -107,7 +107,9 @@ def fact_encounter(spark: SparkSession, data_dir: str) -> DataFrame:
     return transient_star(DISCHARGES.read(spark, data_dir)).fact
 
 
-def flat_encounter_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def flat_encounter_export(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Export every encounter with its labels as one flat table, and return it read back."""
     flat = marts.flat_encounters(DISCHARGES.read(spark, data_dir))
     return TableStore.at(spark, output).save("flat_encounters", flat)

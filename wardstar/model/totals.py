@@ -59,7 +59,7 @@ def cases_where(condition: Column) -> Column:
 
 
 def with_year_before(totals: DataFrame, labels: Sequence[str], *names: str) -> DataFrame:
-    """Add `earlier_<name>` from the row with the same labels in the calendar year before, if any."""
+    """Add `earlier_<name>` from any row with the same labels in the calendar year before."""
     years = Window.partitionBy(*labels).orderBy("discharge_year")
     is_adjacent = F.lag("discharge_year").over(years) + 1 == F.col("discharge_year")
     return totals.withColumns(
@@ -92,7 +92,9 @@ class StagingTotals:
         # The wording depends on other records, so add up by code and join it to the totals.
         others = [label for label in labels if label not in ("diagnosis", *CLINICAL.sources)]
         by_code = _add_up(encounters, [*others, *CLINICAL.sources], outcomes)
-        worded = null_safe_join(by_code, diagnosis_wordings(self._staging), CLINICAL.sources, "inner")
+        worded = null_safe_join(
+            by_code, diagnosis_wordings(self._staging), CLINICAL.sources, "inner"
+        )
         return roll_up(worded, labels, *sums(*outcomes))
 
 
@@ -123,6 +125,8 @@ class SharedTotals:
         needed = {*labels, DISPOSITION} if outcomes else set(labels)
         for grain, summary in self._summaries:
             if needed.issubset(grain):
-                counts = (cases_where(condition).alias(name) for name, condition in outcomes.items())
+                counts = (
+                    cases_where(condition).alias(name) for name, condition in outcomes.items()
+                )
                 return roll_up(summary, labels, *counts)
         return self._source.by(*labels, **outcomes)

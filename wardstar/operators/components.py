@@ -17,7 +17,9 @@ def with_least_neighbour(edges: DataFrame) -> DataFrame:
 
     A node's edges are handled in slices, so a hub with most of the edges is no hot key.
     """
-    sliced = edges.selectExpr("node", "neighbour", f"pmod(hash(neighbour), {_SLICES_PER_NODE}) AS slice")
+    sliced = edges.selectExpr(
+        "node", "neighbour", f"pmod(hash(neighbour), {_SLICES_PER_NODE}) AS slice"
+    )
     minima = (
         sliced.groupBy("node", "slice")
         .agg(F.min("neighbour").alias("least"))
@@ -35,7 +37,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node, and its smaller neighbours, at the least of those."""
-    moved = with_least_neighbour(edges).selectExpr("IF(neighbour = least, node, neighbour)", "least")
+    moved = with_least_neighbour(edges).selectExpr(
+        "IF(neighbour = least, node, neighbour)", "least"
+    )
     return moved.toDF("node", "neighbour").distinct()
 
 
@@ -52,7 +56,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The least node of a component has no row of its own: left-join and fall back to the node.
     """
     links = edges.toDF("a", "b").where("a <> b")
-    stars = materialize(links.selectExpr("greatest(a, b) AS node", "least(a, b) AS neighbour").distinct())
+    stars = materialize(
+        links.selectExpr("greatest(a, b) AS node", "least(a, b) AS neighbour").distinct()
+    )
     while not _forms_stars(stars):
         stars = materialize(_small_star(_large_star(stars)))
     return stars.withColumnRenamed("neighbour", "component")

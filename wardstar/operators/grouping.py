@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardstar.operators.joins import Lookup
 from wardstar.sources.scratch import materialize
 
 
@@ -23,24 +24,29 @@ def sums(*names: str) -> list[Column]:
     return [F.expr(f"sum({name}) AS {name}") for name in names]
 
 
-def with_group_sums(totals: DataFrame, labels: Sequence[str], prefix: str, *names: str) -> DataFrame:
+def with_group_sums(
+    totals: DataFrame, labels: Sequence[str], prefix: str, *names: str
+) -> DataFrame:
     """Add `<prefix>_<name>`, the column's sum over all rows that share the labels.
 
-    This puts a benchmark beside each row without a second scan. A group passes through one task,
-    so it is meant for totals, where its size depends on labels and not on the number of records.
+    This puts a benchmark beside each row without a second pass. A group goes through one task, so
+    it is for totals whose groups are bounded by a list of codes or categories.
     """
     group = Window.partitionBy(*labels)
     return totals.withColumns({f"{prefix}_{name}": F.sum(name).over(group) for name in names})
 
 
-def with_grand_sums(totals: DataFrame, *names: str) -> DataFrame:
-    """Add `all_<name>`, the sum over all rows, for totals too many to pass through one task."""
+def with_large_group_sums(
+    totals: DataFrame, labels: Sequence[str], prefix: str, *names: str
+) -> DataFrame:
+    """The same for groups of any size, such as those with a row for every facility."""
     stored = materialize(totals)
-    grand = stored.agg(*sums(*names))
-    constants = zip(grand.schema, grand.first())
-    return stored.withColumns(
-        {f"all_{field.name}": F.lit(value).cast(field.dataType) for field, value in constants}
-    )
+    groups = stored.groupBy(*labels).agg(*(F.sum(name).alias(f"{prefix}_{name}") for name in names))
+    if labels:
+        return Lookup(materialize(groups), labels).attach(stored)
+    overall = zip(groups.schema, groups.first())
+    constants = {field.name: F.lit(value).cast(field.dataType) for field, value in overall}
+    return stored.withColumns(constants)
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> pa.Table:

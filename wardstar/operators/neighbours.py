@@ -82,9 +82,12 @@ def _visits(profiles: DataFrame, near_matches: DataFrame, k: int) -> DataFrame:
     below the floor. A block's best possible cosine is what its greatest weights would give on the
     prefix, plus that remaining norm; a block without any prefix feature cannot reach the floor.
     """
-    weights = profiles.selectExpr(
+    entries = profiles.selectExpr(
         "item", "block", "norm", "posexplode(arrays_zip(features, counts)) AS (position, entry)"
-    ).selectExpr("item", "block", "position", "entry.features AS feature", "entry.counts / norm AS weight")
+    )
+    weights = entries.selectExpr(
+        "item", "block", "position", "entry.features AS feature", "entry.counts / norm AS weight"
+    )
     floors = near_matches.groupBy("item").agg(
         F.expr(f"IF(count(*) < {k}, 0, min(similarity) - 1E-{PLACES}) AS floor")
     )
@@ -96,7 +99,9 @@ def _visits(profiles: DataFrame, near_matches: DataFrame, k: int) -> DataFrame:
         .withColumn("rest", F.expr("max(IF(in_prefix, 0, tail_norm)) OVER (PARTITION BY item)"))
         .where("in_prefix")
     )
-    peaks = weights.groupBy("feature", F.col("block").alias("target")).agg(F.max("weight").alias("peak"))
+    peaks = weights.groupBy("feature", F.col("block").alias("target")).agg(
+        F.max("weight").alias("peak")
+    )
     return (
         Lookup(materialize(peaks), ["feature"])
         .attach(prefixes, "inner")
@@ -117,7 +122,9 @@ def nearest_by_cosine(counts: DataFrame, k: int, block_size: int = BLOCK_SIZE) -
     blocks = max(1, math.ceil(counts.select("item").distinct().count() / block_size))
     profiles = _blocked_profiles(counts, blocks)
     match = _block_matcher(k)
-    matches = profiles.groupBy("block").applyInPandas(lambda block: match(block, block), _MATCH_SCHEMA)
+    matches = profiles.groupBy("block").applyInPandas(
+        lambda block: match(block, block), _MATCH_SCHEMA
+    )
 
     if blocks > 1:
         matches = materialize(matches)

@@ -47,7 +47,9 @@ def fit_two_way_effects(cells: DataFrame) -> DataFrame:
     spark = cells.sparkSession
     strata = collect_bounded(cells.select("stratum").distinct(), MAX_STRATA, "strata")
     positions = np.arange(strata.num_rows)
-    numbered = spark.createDataFrame(strata.sort_by("stratum").append_column("position", [positions]))
+    numbered = spark.createDataFrame(
+        strata.sort_by("stratum").append_column("position", [positions])
+    )
     unit = Window.partitionBy("unit")
 
     def with_values(rows: DataFrame, values: np.ndarray) -> DataFrame:
@@ -58,7 +60,9 @@ def fit_two_way_effects(cells: DataFrame) -> DataFrame:
         """Per stratum, the sum of `value` after taking out each unit's mean, and the count."""
         unit_mean = F.sum(F.expr("n * value")).over(unit) / F.sum("n").over(unit)
         centred = rows.withColumn("centred", F.col("value") - unit_mean)
-        sums = centred.groupBy("position").agg(F.expr("sum(n * centred) AS sum"), F.expr("sum(n) AS n"))
+        sums = centred.groupBy("position").agg(
+            F.expr("sum(n * centred) AS sum"), F.expr("sum(n) AS n")
+        )
         table = sums.toArrow().sort_by("position")
         return table["sum"].to_numpy(), table["n"].to_numpy()
 

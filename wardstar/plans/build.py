@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar.functions.exact import TOTAL_MONEY
+from wardstar.functions.exact import TOTAL_MONEY, exact_money_sum
 from wardstar.model.dimensions import DIMENSIONS
 from wardstar.operators.together import union_all
 from wardstar.plans.publish import LoadRefused, publish_star
@@ -42,11 +42,12 @@ def build_warehouse(
         _refuse_faults(staging, store.read_files(malformed))
     publish_star(store, staging, [staged, malformed])
     run_validation(store, store, CLOSING_CHECKS)
+    costs = {FACT: exact_money_sum("total_costs")}
     return union_all(
-        store.read(name).selectExpr(
-            f"'{name}' AS table_name",
-            "count(*) AS total_rows",
-            f"CAST({'sum(total_costs)' if name == FACT else 'NULL'} AS {TOTAL_MONEY}) AS total_costs",
+        store.read(name).agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("total_rows"),
+            costs.get(name, F.lit(None)).cast(TOTAL_MONEY).alias("total_costs"),
         )
         for name in (STAGING, MALFORMED_LINES, *STAR_TABLES)
     )

@@ -55,8 +55,8 @@ def _differences(dimension: Dimension, before: DataFrame, after: DataFrame) -> D
         .selectExpr(
             f"'{dimension.name}' AS table_name",
             f"new.{dimension.key_column} AS business_key",
-            "CASE WHEN old IS NULL THEN 'inserted' WHEN old = new THEN 'unchanged' ELSE 'updated' END"
-            " AS status",
+            "CASE WHEN old IS NULL THEN 'inserted' WHEN old = new THEN 'unchanged'"
+            " ELSE 'updated' END AS status",
             f"old.{dimension.id_column} AS id_before",
             f"new.{dimension.id_column} AS id_after",
         )
@@ -68,13 +68,16 @@ def upsert_changed_members(store: TableStore, changes: DataFrame) -> DataFrame:
     before = {each: store.read(each.name, each.schema) for each in DIMENSIONS}
     upsert_dimensions(store, changes.where(_HAS_VALUES))
     return union_all(
-        _differences(each, table, store.read(each.name, each.schema)) for each, table in before.items()
+        _differences(each, table, store.read(each.name, each.schema))
+        for each, table in before.items()
     )
 
 
 def merge_versions(store: TableStore, changes: DataFrame, name: str, *others: str) -> TableFiles:
     """Write to a table the changes that are newer than their record's in it and in the others."""
-    held = [store.read(table).select(RECORD, *VERSION) for table in (name, *others) if table in store]
+    held = [
+        store.read(table).select(RECORD, *VERSION) for table in (name, *others) if table in store
+    ]
     newer = superseding(changes, union_all(held)) if held else latest_versions(changes)
     return store.write(name, newer.drop("previous"))
 

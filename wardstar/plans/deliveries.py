@@ -21,7 +21,9 @@ def _lines_of(extracts: DataFrame, extract_lines: DataFrame) -> DataFrame:
     return listed.attach(data_lines(extract_lines), "inner")
 
 
-def reload_strictly(store: TableStore, extract_files: DataFrame, extract_lines: DataFrame) -> DataFrame:
+def reload_strictly(
+    store: TableStore, extract_files: DataFrame, extract_lines: DataFrame
+) -> DataFrame:
     """Judge each listed extract as a full reload, and publish the latest faultless one.
 
     All extracts are judged in one pass and only the live one is built. If none is accepted, the
@@ -63,7 +65,9 @@ def append_extracts(store: TableStore, extract_files: DataFrame, extract_lines:
     first_id = store.notes[NEXT_ENCOUNTER_ID]
     loaded = store.read_or_empty(LOADED_EXTRACTS, like=extract_files).select("extract_id")
     # Stored first, so that an extract listed during the run is not recorded without being loaded.
-    pending_files = store.write(LOADED_EXTRACTS, extract_files.join(loaded, "extract_id", "left_anti"))
+    pending_files = store.write(
+        LOADED_EXTRACTS, extract_files.join(loaded, "extract_id", "left_anti")
+    )
     pending = store.read_files(pending_files)
     low, high = pending.agg(F.min("extract_id"), F.max("extract_id")).first()
     if low is None:

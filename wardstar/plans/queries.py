@@ -119,7 +119,11 @@ def extract_append(
     early = files.where(F.col("received_at") < F.lit(first_run_at).cast("timestamp"))
     first = deliveries.append_extracts(store, early, lines)
     second = deliveries.append_extracts(store, files, lines)
-    loads = {"encounters_before": range(first.start), "first_run_added": first, "second_run_added": second}
+    loads = {
+        "encounters_before": range(first.start),
+        "first_run_added": first,
+        "second_run_added": second,
+    }
     counts = (
         F.count_if(F.col("encounter_id").between(ids.start, ids.stop - 1)).alias(name)
         for name, ids in loads.items()
@@ -152,8 +156,10 @@ def dimension_upsert(spark: SparkSession, data_dir: str, output: str | None = No
     return corrections.upsert_changed_members(store, CHANGES.read(spark, data_dir))
 
 
-def summary_incremental_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the summary by hospital, year and payer, and keep it current through the change feed."""
+def summary_incremental_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store the summary by hospital, year and payer, and let it follow the change feed."""
     store = TableStore.at(spark, output)
     SPEND_SUMMARY.start(store, DISCHARGES.read(spark, data_dir))
     SPEND_SUMMARY.catch_up(store, CHANGES.read(spark, data_dir))

@@ -46,9 +46,13 @@ def run_validation(
         "duplicate_business_keys": lambda: validation.duplicate_business_keys(star.dimensions),
         "encounter_uniqueness": lambda: validation.encounter_uniqueness(star.fact),
         "measure_profile": lambda: validation.measure_profile(star.fact),
-        "top_combinations": lambda: validation.top_combinations(StarTotals(star, complete_only=False)),
+        "top_combinations": lambda: validation.top_combinations(
+            StarTotals(star, complete_only=False)
+        ),
     }
-    output.commit(side_by_side(output.spark, lambda name: output.write(name, checks[name]()), names))
+    output.commit(
+        side_by_side(output.spark, lambda name: output.write(name, checks[name]()), names)
+    )
     return union_all(
         output.read(name).selectExpr(
             f"'{name}' AS report_name",

@@ -34,13 +34,15 @@ def _add_up(encounters: DataFrame) -> DataFrame:
 
 
 def _movements(discharges: DataFrame, versions: DataFrame) -> DataFrame:
-    """Signed cases and cents by year and by the month they take effect; null for the landed rows."""
+    """Signed cases and cents by year and month of effect, which is null for the landed rows."""
     first_changes = versions.where("before IS NULL").select(RECORD, "month")
-    landed = _add_up(typed_encounters(discharges).join(broadcast_if_small(first_changes), RECORD, "left"))
+    landed = _add_up(
+        typed_encounters(discharges).join(broadcast_if_small(first_changes), RECORD, "left")
+    )
     # One scan gives both the landed totals and what each month's first changes take back of them.
     landed_movements = landed.selectExpr(
         "discharge_year",
-        "stack(2, CAST(NULL AS DATE), cases, cents, month, -cases, -cents) AS (month, cases, cents)",
+        "stack(2, DATE(NULL), cases, cents, month, -cases, -cents) AS (month, cases, cents)",
     ).where("cases > 0 OR month IS NOT NULL")
     added = _add_up(versions.select("month", "after.*").where("is_encounter"))
     superseded = _add_up(versions.select("month", "before.*").where("is_encounter"))

@@ -88,7 +88,10 @@ class Summary:
         names = ("cases", *self.measures())
         added = ", ".join((*self.labels, *names))
         taken_back = ", ".join(
-            (*(f"previous.{name}" for name in self.labels), *(f"-previous.{name}" for name in names))
+            (
+                *(f"previous.{name}" for name in self.labels),
+                *(f"-previous.{name}" for name in names),
+            )
         )
         movements = store.read_files(corrections).selectExpr(
             f"stack(2, {added}, {taken_back}) AS ({added})"

@@ -34,7 +34,9 @@ def fold_corrections(store: TableStore) -> None:
     if FACT_CORRECTIONS not in store:
         return
     known = (name for name in (FOLDED_VERSIONS, FACT_CORRECTIONS) if name in store)
-    versions = latest_versions(union_all(store.read(name).select(RECORD, *VERSION) for name in known))
+    versions = latest_versions(
+        union_all(store.read(name).select(RECORD, *VERSION) for name in known)
+    )
     store.commit(
         replace=[write_fact(current_fact(store), store), store.write(FOLDED_VERSIONS, versions)],
         drop=[FACT_CORRECTIONS],

@@ -47,7 +47,10 @@ def _audit_references(star: Star) -> DataFrame:
     )
     known = union_all(
         table.selectExpr(
-            f"'{each.id_column}' AS id_column", f"{each.id_column} AS id", "0L AS fact_rows", "true AS known"
+            f"'{each.id_column}' AS id_column",
+            f"{each.id_column} AS id",
+            "0L AS fact_rows",
+            "true AS known",
         )
         for each, table in star.dimensions.items()
     )

@@ -37,7 +37,9 @@ def load_outcome() -> Column:
     reasons = {
         KEPT: is_encounter(),
         "unreadable_amount": numbers.has_unreadable_amount(),
-        "missing_amount": ~(numbers.has_amount("total_charges") & numbers.has_amount("total_costs")),
+        "missing_amount": ~(
+            numbers.has_amount("total_charges") & numbers.has_amount("total_costs")
+        ),
         "no_facility_name": ~HOSPITAL.admits(),
         "no_age_group": ~PATIENT.admits(),
         "no_drg_code": ~CLINICAL.admits(),
@@ -112,9 +114,15 @@ def repeated_discharges(discharges: DataFrame) -> DataFrame:
         F.expr("max(record_id) AS last_record_id"),
         F.expr("count(*) AS copies"),
     )
-    surplus = total_money(numbers.to_cents(F.col("cost_halves")) * F.expr("CAST(copies - 1 AS DECIMAL(19,0))"))
+    surplus = total_money(
+        numbers.to_cents(F.col("cost_halves")) * F.expr("CAST(copies - 1 AS DECIMAL(19,0))")
+    )
     return groups.where("copies > 1").select(
-        "first_record_id", "last_record_id", "copies", "facility_name", surplus.alias("surplus_cost")
+        "first_record_id",
+        "last_record_id",
+        "copies",
+        "facility_name",
+        surplus.alias("surplus_cost"),
     )
 
 
@@ -122,7 +130,9 @@ def code_description_conflicts(staging: DataFrame) -> DataFrame:
     """Clinical codes with several descriptions, which split or mislabel groups in reports."""
     triples = ", ".join(f"'{name}', {name}_code, {name}_description" for name in CODE_SYSTEMS)
     wordings = (
-        staging.selectExpr(f"stack({len(CODE_SYSTEMS)}, {triples}) AS (code_system, code, description)")
+        staging.selectExpr(
+            f"stack({len(CODE_SYSTEMS)}, {triples}) AS (code_system, code, description)"
+        )
         .dropna()
         .groupBy("code_system", "code", "description")
         .count()
@@ -140,7 +150,9 @@ def code_description_conflicts(staging: DataFrame) -> DataFrame:
     )
 
 
-def yearly_category_drift(staging: DataFrame, columns: tuple[str, ...] = DRIFT_COLUMNS) -> DataFrame:
+def yearly_category_drift(
+    staging: DataFrame, columns: tuple[str, ...] = DRIFT_COLUMNS
+) -> DataFrame:
     """How far each column's values moved since the year before.
 
     `drift` is the total variation distance between the two years' distributions, from 0 to 1.

@@ -44,7 +44,9 @@ def duplicate_business_keys(
     The key column is called `hospital_key` for all five dimensions.
     """
     keys = union_all(
-        table.selectExpr(*within, f"'{each.name}' AS table_name", f"{each.key_column} AS hospital_key")
+        table.selectExpr(
+            *within, f"'{each.name}' AS table_name", f"{each.key_column} AS hospital_key"
+        )
         for each, table in dimensions.items()
     )
     return keys.groupBy(*keys.columns).count().where("count > 1")
@@ -76,7 +78,8 @@ def measure_profile(fact: DataFrame) -> DataFrame:
         ]
         mean = rounded_ratio(f"sum_{name}", f"100 * known_{name}", 2)
         figures += [f"min_{name}", f"max_{name}", mean.alias(f"avg_{name}")]
-    return in_cents.agg(F.expr("count(*) AS total_rows"), *aggregates).select("total_rows", *figures)
+    profile = in_cents.agg(F.expr("count(*) AS total_rows"), *aggregates)
+    return profile.select("total_rows", *figures)
 
 
 def top_combinations(totals: Totals, limit: int = 5) -> DataFrame:

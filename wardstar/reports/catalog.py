@@ -9,8 +9,12 @@ from wardstar.reports import clinical, demographics, market, outcomes, payer
 
 # Three summaries of the fact answer all fifteen reports.
 BY_FACILITY = ("region", "facility_name", "payer_category", "patient_disposition")
-BY_CONDITION = ("diagnosis", "severity_label", "length_of_stay", "has_procedure", "patient_disposition")
-BY_PATIENT = ("age_group", "gender", "race", "severity_label", "type_of_admission", "patient_disposition")
+BY_CONDITION = (
+    "diagnosis", "severity_label", "length_of_stay", "has_procedure", "patient_disposition"
+)
+BY_PATIENT = (
+    "age_group", "gender", "race", "severity_label", "type_of_admission", "patient_disposition"
+)
 
 
 @dataclass(frozen=True)

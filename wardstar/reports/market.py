@@ -1,11 +1,11 @@
 """Regional markets: who leads, who is dear, and how concentrated demand is."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstar.functions.exact import ratio, rounded_percent
 from wardstar.model.totals import Totals
-from wardstar.operators.grouping import with_group_sums
+from wardstar.operators.ranking import with_sorted_positions
 from wardstar.reports.figures import mean_cost, mean_stay
 
 
@@ -13,16 +13,17 @@ def _facilities(totals: Totals, min_cases: int) -> DataFrame:
     return totals.by("region", "facility_name").where(F.col("cases") >= min_cases)
 
 
-def _volume_rank() -> Column:
-    return F.dense_rank().over(Window.partitionBy("region").orderBy(F.desc("cases")))
+def _leading(facilities: DataFrame, max_rank: int) -> DataFrame:
+    """The facilities up to a dense `rank` by volume. Spark applies the cut before shuffling."""
+    by_volume = Window.partitionBy("region").orderBy(F.desc("cases"))
+    ranked = facilities.withColumn("rank", F.dense_rank().over(by_volume))
+    return ranked.where(F.col("rank") <= max_rank)
 
 
 def regional_market_leaders(totals: Totals, min_cases: int = 100, max_rank: int = 5) -> DataFrame:
     """Each region's busiest facilities with their mean cost and stay. Ties share a rank."""
     return (
-        _facilities(totals, min_cases)
-        .withColumn("rank", _volume_rank())
-        .where(F.col("rank") <= max_rank)
+        _leading(_facilities(totals, min_cases), max_rank)
         .select(
             "region",
             "facility_name",
@@ -42,22 +43,11 @@ def regional_cost_bands(totals: Totals, min_cases: int = 100) -> DataFrame:
     exactly when the last position it holds does, and the lower one when its first position does.
     Comparing positions needs no list of the region's values and has no rounding error.
     """
-    region = Window.partitionBy("region")
-    by_mean = region.orderBy("mean")
-    positioned = (
-        _facilities(totals, min_cases)
-        .withColumn("mean", ratio("cost_cents", "cases"))
-        .withColumns(
-            {
-                "first_position": F.rank().over(by_mean) - 1,
-                "last_position": F.count("*").over(by_mean) - 1,
-                "top_position": F.count("*").over(region) - 1,
-            }
-        )
-    )
+    means = _facilities(totals, min_cases).withColumn("mean", ratio("cost_cents", "cases"))
+    positioned = with_sorted_positions(means, ["region"], "mean")
     band = (
-        F.when(F.expr("last_position >= 0.75 * top_position"), "High Cost")
-        .when(F.expr("first_position <= 0.25 * top_position"), "Low Cost")
+        F.when(F.expr("last_position >= 0.75 * (n - 1)"), "High Cost")
+        .when(F.expr("first_position <= 0.25 * (n - 1)"), "Low Cost")
         .otherwise("Mid Cost")
     )
     return positioned.orderBy("region", "mean", "facility_name").select(
@@ -71,10 +61,11 @@ def regional_cost_bands(totals: Totals, min_cases: int = 100) -> DataFrame:
 
 def regional_market_share(totals: Totals, min_cases: int = 100, max_rank: int = 10) -> DataFrame:
     """The leading facilities' shares of their region's volume among facilities over the floor."""
+    facilities = _facilities(totals, min_cases)
+    regions = facilities.groupBy("region").agg(F.sum("cases").alias("region_cases"))
     return (
-        with_group_sums(_facilities(totals, min_cases), ["region"], "region", "cases")
-        .withColumn("rank", _volume_rank())
-        .where(F.col("rank") <= max_rank)
+        _leading(facilities, max_rank)
+        .join(regions, "region")
         .select(
             "region",
             "facility_name",

@@ -20,7 +20,9 @@ SETTINGS = {
 }
 
 
-def open_session(app_name: str = "wardstar", settings: Mapping[str, str] | None = None) -> SparkSession:
+def open_session(
+    app_name: str = "wardstar", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. The master and resources come from `settings` or spark-submit."""
     return (
         SparkSession.builder.appName(app_name)

@@ -19,22 +19,30 @@ from wardstar.sources.store import TableFiles, TableStore
 # A quoted or an unquoted field with the comma after it, starting where the last one ended.
 _NEXT_FIELD = r'\G("[^"]*(?:""[^"]*)*+"|(?!")[^,]*),'
 
-# Put behind each line as one more field. Only a line whose own fields are all sound lets it be read.
+# Put behind each line as one more field, which is reached only if all fields before it are sound.
 _END_MARK = "\n"
 
 _ROWS_PER_PARTITION_ID = 1 << 33
 
 
+def _session_without_packing(spark: SparkSession) -> SparkSession:
+    """A copy of the session in which no partition of a scan holds parts of several files."""
+    copy = spark.newSession()
+    for key, value in spark.conf.getAll.items() - copy.conf.getAll.items():
+        copy.conf.set(key, value)
+    full_partition = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    copy.conf.set("spark.sql.files.openCostInBytes", full_partition)
+    copy.conf.unset("spark.sql.files.maxPartitionNum")
+    return copy
+
+
 def read_extract_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Every line but the first of each file under `location`: `source_file`, `line_text`."""
-    # Pricing the opening of a file as a full partition keeps Spark from packing files together.
-    # A header is then the first row of a partition that starts at the beginning of its file.
-    reading = spark.newSession()
-    split_size = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    reading.conf.set("spark.sql.files.maxPartitionBytes", split_size)
-    reading.conf.set("spark.sql.files.openCostInBytes", split_size)
-    reading.conf.unset("spark.sql.files.maxPartitionNum")
+    """Every line but the first of each file under `location`: `source_file`, `line_text`.
 
+    The header is the first row of the partition that starts at the beginning of a file. Spark's CSV
+    reader could skip it too, but would also skip blank lines instead of showing them as malformed.
+    """
+    reading = _session_without_packing(spark)
     opens_partition = F.monotonically_increasing_id() % _ROWS_PER_PARTITION_ID == 0
     lines = reading.read.text(location, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("source_file"),
@@ -51,8 +59,8 @@ def data_lines(extract_lines: DataFrame) -> DataFrame:
 
 
 def _unquoted(field: Column) -> Column:
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).when(field != "", field)
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).when(field != "", field)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -63,9 +71,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     `from_csv` would not do: it accepts an unclosed last quote and drops NUL characters.
     """
     line, fields = F.col("line_text"), F.col("fields")
-    well_formed = (
-        F.get(fields, len(TEXT_COLUMNS)).eqNullSafe(_END_MARK) & ~line.contains("\n") & ~line.contains("\r")
-    )
+    has_line_break = line.contains("\n") | line.contains("\r")
+    well_formed = F.get(fields, len(TEXT_COLUMNS)).eqNullSafe(_END_MARK) & ~has_line_break
     marked = F.concat(line, F.lit(f",{_END_MARK},"))
     return (
         lines.withColumn("fields", F.regexp_extract_all(marked, F.lit(_NEXT_FIELD)))

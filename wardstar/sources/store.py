@@ -27,7 +27,7 @@ class MissingTable(LookupError):
 
 @dataclass(frozen=True)
 class TableFiles:
-    """Folders holding rows of a table: relative to the store, or URIs of data that lies elsewhere."""
+    """Folders with rows of a table: relative to the store, or URIs of data that lies elsewhere."""
 
     name: str
     schema: str

@@ -1,4 +1,4 @@
-"""The four landed Parquet tables. Each is `<name>.parquet`, a file or a folder, in a data folder."""
+"""The four landed tables. Each is `<name>.parquet`, a file or a folder, in a data folder."""
 
 from dataclasses import dataclass
 

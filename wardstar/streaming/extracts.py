@@ -22,7 +22,9 @@ _ENCOUNTER_COLUMNS = (
 )
 
 
-def start_extract_load(lines: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+def start_extract_load(
+    lines: DataFrame, store: TableStore, every: str | None = None
+) -> StreamingQuery:
     """Append each batch's staged rows, cleaned encounters and malformed lines in one commit."""
 
     def load(batch: DataFrame, progress: Progress) -> None:
@@ -38,7 +40,7 @@ def loaded_extracts(store: TableStore, extract_files: DataFrame) -> DataFrame:
     """What has been stored from each extract, with its file name if it is listed."""
 
     def stored(table: str) -> DataFrame:
-        cost = "total_costs" if table == ENCOUNTERS else "CAST(NULL AS DECIMAL(15,2)) AS total_costs"
+        cost = "total_costs" if table == ENCOUNTERS else "NULL AS total_costs"
         return store.read(table).selectExpr("extract_id", f"'{table}' AS kind", cost)
 
     rows = stored(STAGING).unionByName(stored(MALFORMED_LINES)).unionByName(stored(ENCOUNTERS))

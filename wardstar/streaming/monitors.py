@@ -61,7 +61,9 @@ def start_daily_intake(
         days = store.read_files(unseen).groupBy(*_INTAKE_GROUP)
         added = days.agg(*(F.count_if(name).alias(name) for name in _INTAKE_COUNTS))
         revised = store.read_or_empty(DAILY_INTAKE, like=added).unionByName(added)
-        figures = store.write(DAILY_INTAKE, revised.groupBy(*_INTAKE_GROUP).agg(*sums(*_INTAKE_COUNTS)))
+        figures = store.write(
+            DAILY_INTAKE, revised.groupBy(*_INTAKE_GROUP).agg(*sums(*_INTAKE_COUNTS))
+        )
         store.commit(replace=[figures], append=[unseen], notes=progress)
         compact_sorted(store, COUNTED_CHANGES, "change_id")
 
@@ -69,7 +71,7 @@ def start_daily_intake(
 
 
 def cost_limits(discharges: DataFrame, percentile: int = 99, min_cases: int = 100) -> DataFrame:
-    """For each diagnosis group of enough cases, the least cost that `percentile` % do not exceed."""
+    """Per diagnosis group of enough cases, the least cost that `percentile` % do not exceed."""
     costs = materialize(typed_encounters(discharges).select("apr_drg_code", "cost_cents"))
     rank = f"IF(n >= {min_cases}, array(({percentile} * n + 99) div 100), NULL)"
     limits = values_at_ranks(costs, ["apr_drg_code"], "cost_cents", rank)
@@ -104,7 +106,10 @@ def _gaps(spans: DataFrame, silence_hours: int) -> DataFrame:
     return (
         spans.where(f"{_FACILITY} <> ''")
         .withColumn("silent_until", F.lead("first_change").over(periods))
-        .withColumn("known_until", F.coalesce("silent_until", F.timestamp_micros(F.lit(feed_end).cast("bigint"))))
+        .withColumn(
+            "known_until",
+            F.coalesce("silent_until", F.timestamp_micros(F.lit(feed_end).cast("bigint"))),
+        )
         .where(is_later_by("known_until", "last_change", silence_hours))
         .selectExpr(_FACILITY, "last_change AS silent_from", "silent_until")
     )
@@ -119,7 +124,8 @@ def start_reporting_gaps(
     and last change per facility and period, and late or repeated changes just widen those spans.
     A silence that lasts to the end of the feed has no `silent_until`.
     """
-    spans = changes.groupBy(_FACILITY, period_number("changed_at", silence_hours).alias("period")).agg(
+    period = period_number("changed_at", silence_hours).alias("period")
+    spans = changes.groupBy(_FACILITY, period).agg(
         F.min("changed_at").alias("first_change"), F.max("changed_at").alias("last_change")
     )
 

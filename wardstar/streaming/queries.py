@@ -26,8 +26,10 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str, output: str | None =
     return records.current_records(store)
 
 
-def stream_facility_scorecard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Every hospital's outcome rates, kept current as records are added, corrected and withdrawn."""
+def stream_facility_scorecard(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Every hospital's outcome rates, kept current as records come, change and go."""
     store = TableStore.at(spark, output)
     discharges, changes = DISCHARGES.read(spark, data_dir), CHANGES.stream(spark, data_dir)
     records.start_summary_refresh(SCORECARD, discharges, changes, store).awaitTermination()
@@ -49,7 +51,9 @@ def stream_cost_alerts(spark: SparkSession, data_dir: str, output: str | None =
     return store.read(monitors.COST_ALERTS)
 
 
-def stream_reporting_gaps(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_reporting_gaps(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Hospitals that stopped submitting for more than a week, and when."""
     store = TableStore.at(spark, output)
     monitors.start_reporting_gaps(CHANGES.stream(spark, data_dir), store).awaitTermination()

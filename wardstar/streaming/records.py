@@ -17,7 +17,9 @@ CURRENT_RECORDS = "current_records"
 _VALUES = ("facility_name", "discharge_year", "length_of_stay", "total_costs")
 
 
-def start_record_upsert(changes: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+def start_record_upsert(
+    changes: DataFrame, store: TableStore, every: str | None = None
+) -> StreamingQuery:
     """Upsert the latest state of each changed record. A void stays as a row of its own.
 
     The versions live in the table and not in Spark's state, which could never be expired.
@@ -25,7 +27,7 @@ def start_record_upsert(changes: DataFrame, store: TableStore, every: str | None
     states = typed_changes(changes).selectExpr(
         RECORD,
         *VERSION,
-        "CASE WHEN is_void THEN 'void' WHEN is_encounter THEN 'encounter' ELSE 'dropped' END AS status",
+        "IF(is_void, 'void', IF(is_encounter, 'encounter', 'dropped')) AS status",
         *(f"IF(is_encounter, {name}, NULL) AS {name}" for name in _VALUES),
     )
 

@@ -28,11 +28,14 @@ def commit_batches(
     note = f"{job}.last_batch"
 
     def once(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > store.notes.get(note, -1):
+        last = store.notes.get(note, -1)
+        if batch_id > last:
             apply(batch, {note: batch_id})
-        else:
+        elif batch_id == last:
             # A stateful query still has to run the batch to rebuild its own state.
             batch.write.format("noop").mode("append").save()
+        else:
+            raise RuntimeError(f"The checkpoint of {job} is behind its tables in {store.root}.")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

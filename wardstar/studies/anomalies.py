@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.operators.grouping import with_grand_sums
+from wardstar.operators.grouping import with_large_group_sums
 from wardstar.operators.joins import Lookup
 from wardstar.operators.together import all_at_once
 from wardstar.sources.scratch import materialize
@@ -35,7 +35,11 @@ def _features(encounters: DataFrame) -> DataFrame:
     cost, charges = _signed_log("cost_cents / 100"), _signed_log("charge_cents / 100")
     stay = _signed_log("length_of_stay")
     return encounters.selectExpr(
-        "*", f"{cost} AS cost", f"{stay} AS stay", f"{cost} - {stay} AS daily_cost", f"{charges} - {cost} AS markup"
+        "*",
+        f"{cost} AS cost",
+        f"{stay} AS stay",
+        f"{cost} - {stay} AS daily_cost",
+        f"{charges} - {cost} AS markup",
     )
 
 
@@ -63,7 +67,8 @@ def _norms(features: DataFrame, peers: tuple[str, ...]) -> Lookup:
             f"{mean} AS {name}_mean",
             f"greatest({mean_square} - pow({mean}, 2), {MIN_VARIANCE}) AS {name}_variance",
         ]
-    return Lookup(with_grand_sums(groups, *moments).selectExpr(*peers, *norms), peers)
+    with_overall = with_large_group_sums(groups, [], "all", *moments)
+    return Lookup(with_overall.selectExpr(*peers, *norms), peers)
 
 
 def _rarity(features: DataFrame, name: str) -> Lookup:
@@ -76,7 +81,7 @@ def _rarity(features: DataFrame, name: str) -> Lookup:
 def billing_anomaly_scores(encounters: DataFrame) -> DataFrame:
     """Score every encounter by how much less likely it is than a typical one of its kind.
 
-    Six aspects each give a log-likelihood ratio, 0 for a typical or an unknown value: cost, stay and
+    Six aspects each give a log-likelihood ratio, 0 for a typical or unknown value: cost, stay and
     daily cost within diagnosis group and severity; charges over cost within the hospital; and
     diagnosis and procedure within the diagnosis group. `anomaly_score` is their sum and
     `main_reason` names the largest, so that an auditor knows where to look.

@@ -16,7 +16,7 @@ from wardstar.functions.labels import (
     exclusive_outcome,
 )
 from wardstar.model.totals import Totals, roll_up, with_year_before
-from wardstar.operators.grouping import sums, with_grand_sums, with_group_sums
+from wardstar.operators.grouping import sums, with_group_sums, with_large_group_sums
 
 CLINICAL_STRATUM = ("apr_drg_code", "apr_severity_code")
 
@@ -24,7 +24,9 @@ CLINICAL_STRATUM = ("apr_drg_code", "apr_severity_code")
 def exclusive_disposition_mix(totals: Totals) -> DataFrame:
     """Each hospital's discharges split into outcomes that do not overlap."""
     dispositions = totals.by("facility_name", "patient_disposition")
-    outcomes = roll_up(dispositions.withColumn("outcome", exclusive_outcome()), ["facility_name", "outcome"])
+    outcomes = roll_up(
+        dispositions.withColumn("outcome", exclusive_outcome()), ["facility_name", "outcome"]
+    )
     return with_group_sums(outcomes, ["facility_name"], "facility", "cases").select(
         "facility_name",
         "outcome",
@@ -49,7 +51,7 @@ def risk_adjusted_outcomes(totals: Totals, min_cases: int = 100) -> DataFrame:
         transfers=disposition_has(OUTCOME_WORDS.nursing),
     )
     facilities = (
-        with_group_sums(cells, stratum, "stratum", "cases", "deaths", "transfers")
+        with_large_group_sums(cells, stratum, "stratum", "cases", "deaths", "transfers")
         .groupBy("facility_name")
         .agg(
             *sums("cases", "deaths", "transfers"),
@@ -77,13 +79,16 @@ def case_mix_adjusted_cost(totals: Totals, min_cases: int = 100) -> DataFrame:
     stratum = (*CLINICAL_STRATUM, "discharge_year")
     cells = totals.by("region", "facility_name", *stratum)
     facilities = (
-        with_group_sums(cells, stratum, "stratum", "cases", "cost_cents")
+        with_large_group_sums(cells, stratum, "stratum", "cases", "cost_cents")
         .withColumn("stratum_mean", ratio("stratum_cost_cents", "100 * stratum_cases"))
         .groupBy("region", "facility_name")
-        .agg(*sums("cases", "cost_cents"), F.expr("sum(cases * stratum_mean) / sum(cases) AS expected_cost"))
+        .agg(
+            *sums("cases", "cost_cents"),
+            F.expr("sum(cases * stratum_mean) / sum(cases) AS expected_cost"),
+        )
     )
     return (
-        with_grand_sums(facilities, "cases", "cost_cents")
+        with_large_group_sums(facilities, [], "all", "cases", "cost_cents")
         .where(F.col("cases") >= min_cases)
         .withColumn("avg_cost", ratio("cost_cents", "100 * cases"))
         .select(
@@ -105,7 +110,10 @@ def like_for_like_surgical_premium(totals: Totals) -> DataFrame:
     """
     stratum = ("severity_label", "ccsr_diagnosis_code", "apr_severity_code", "age_group")
     cells = totals.by(*stratum, "has_procedure", home=disposition_has(OUTCOME_WORDS.home))
-    sides = {"surgical": "has_procedure", "medical": "NOT has_procedure AND ccsr_diagnosis_code IS NOT NULL"}
+    sides = {
+        "surgical": "has_procedure",
+        "medical": "NOT has_procedure AND ccsr_diagnosis_code IS NOT NULL",
+    }
     strata = cells.groupBy(*stratum).agg(
         *(
             F.expr(f"sum({name}) FILTER (WHERE {condition}) AS {side}_{name}")
@@ -115,7 +123,8 @@ def like_for_like_surgical_premium(totals: Totals) -> DataFrame:
     )
 
     def excess(name: str) -> str:
-        return f"sum(surgical_{name} - surgical_cases * (CAST(medical_{name} AS DOUBLE) / medical_cases))"
+        medical_mean = f"DOUBLE(medical_{name}) / medical_cases"
+        return f"sum(surgical_{name} - surgical_cases * ({medical_mean}))"
 
     matched = "sum(IF(medical_cases IS NULL, 0, surgical_cases))"
     return (
@@ -135,8 +144,9 @@ def severity_cost_decomposition(totals: Totals) -> DataFrame:
 
     Each ratio is high severity over low. The row without a diagnosis group covers all of them.
     """
-    cells = totals.by("apr_drg_code", "severity_label", "length_of_stay").where("length_of_stay > 0")
-    groups = cells.rollup("apr_drg_code").agg(
+    cells = totals.by("apr_drg_code", "severity_label", "length_of_stay")
+    stayed = cells.where("length_of_stay > 0")
+    groups = stayed.rollup("apr_drg_code").agg(
         *(
             F.expr(f"sum({name}) FILTER (WHERE severity_label = '{label}') AS {side}_{name}")
             for side, label in (("high", HIGH_SEVERITY), ("low", LOW_SEVERITY))
@@ -163,13 +173,16 @@ def spend_growth_decomposition(totals: Totals) -> DataFrame:
     This year's cases are repriced at last year's mean cost for their diagnosis group, or at last
     year's overall mean for a group that is new.
     """
-    cells = totals.by("region", "discharge_year", "apr_drg_code").where("discharge_year IS NOT NULL")
+    cells = totals.by("region", "discharge_year", "apr_drg_code").where(
+        "discharge_year IS NOT NULL"
+    )
     years = (
         with_year_before(cells, ["region", "apr_drg_code"], "cases", "cost_cents")
+        .withColumn("earlier_price", ratio("earlier_cost_cents", "earlier_cases"))
         .groupBy("region", "discharge_year")
         .agg(
             *sums("cases", "cost_cents"),
-            F.expr("coalesce(sum(cases * (DOUBLE(earlier_cost_cents) / earlier_cases)), 0) AS known_cents"),
+            F.expr("coalesce(sum(cases * earlier_price), 0) AS known_cents"),
             F.expr("sum(IF(earlier_cases IS NULL, cases, 0)) AS new_cases"),
         )
     )

@@ -30,12 +30,13 @@ _STAYS_PER_SLICE = 1024
 
 
 def case_mix_adjusted_equity(totals: Totals, min_cases: int = 100) -> DataFrame:
-    """Each race's excess stay: raw, against like patients, and against those at the same hospital."""
+    """Each race's excess stay: raw, against like patients, and against those at their hospital."""
     facility_stratum = (*CLINICAL_STRATUM, "facility_name")
     cells = totals.by("race", *facility_stratum).where("stays > 0")
     cells = with_group_sums(cells, facility_stratum, "local", "stays", "days")
     strata = cells.groupBy("race", *CLINICAL_STRATUM).agg(
-        *sums("stays", "days"), F.expr("sum(days - stays * (local_days / local_stays)) AS local_excess")
+        *sums("stays", "days"),
+        F.expr("sum(days - stays * (local_days / local_stays)) AS local_excess"),
     )
     races = (
         with_group_sums(strata, CLINICAL_STRATUM, "peer", "stays", "days")
@@ -60,7 +61,7 @@ def case_mix_adjusted_equity(totals: Totals, min_cases: int = 100) -> DataFrame:
 
 
 def _resampler(resamples: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """A task function that resamples a slice of one group's stays. Resample 0 is the data itself."""
+    """A task function that resamples a slice of a group's stays. Resample 0 is the data itself."""
 
     def resample(cells: pd.DataFrame) -> pd.DataFrame:
         cells = cells.sort_values("length_of_stay")
@@ -93,18 +94,21 @@ def equity_gap_intervals(
     resampled = (
         totals.by(*group, "length_of_stay")
         .where("stays > 0")
-        .selectExpr(*group, "length_of_stay", "stays", f"length_of_stay div {_STAYS_PER_SLICE} AS slice")
+        .selectExpr(
+            *group, "length_of_stay", "stays", f"length_of_stay div {_STAYS_PER_SLICE} AS slice"
+        )
         .withColumn("seed", F.xxhash64(F.lit(seed), "slice", *group))
         .groupBy(*group, "slice")
         .applyInPandas(
-            _resampler(resamples), "race string, severity_label string, resample int, stays long, days long"
+            _resampler(resamples),
+            "race string, severity_label string, resample int, stays long, days long",
         )
         .groupBy(*group, "resample")
         .agg(*sums("stays", "days"))
     )
-    gaps = with_group_sums(resampled, ["severity_label", "resample"], "peer", "stays", "days").withColumn(
-        "gap", F.expr("try_divide(days, stays) - try_divide(peer_days, peer_stays)")
-    )
+    gap = F.expr("try_divide(days, stays) - try_divide(peer_days, peer_stays)")
+    with_peers = with_group_sums(resampled, ["severity_label", "resample"], "peer", "stays", "days")
+    gaps = with_peers.withColumn("gap", gap)
     intervals = gaps.groupBy(*group).agg(
         F.expr("min_by(struct(stays, peer_stays - stays AS rest, gap), resample) AS observed"),
         F.expr("percentile(gap, array(0.025, 0.975)) FILTER (WHERE resample > 0) AS bounds"),
@@ -128,14 +132,18 @@ def adjusted_stay_regression(totals: Totals) -> DataFrame:
     cells = (
         totals.by(*STAY_FACTORS, "length_of_stay")
         .where("stays > 0 AND race IS NOT NULL")
-        .selectExpr(*STAY_FACTORS, "stays AS weight", "days AS total", "DOUBLE(days) * length_of_stay AS squares")
+        .selectExpr(
+            *STAY_FACTORS,
+            "stays AS weight",
+            "days AS total",
+            "DOUBLE(days) * length_of_stay AS squares",
+        )
     )
     fit = fit_factors(materialize(cells), STAY_FACTORS)
     races = fit.levels("race")
     base = min(races, key=lambda race: (-races[race], race), default=None)
-    rows = [
-        (race, cases, race == base, *((0.0, None) if race == base else fit.difference("race", race, base)))
-        for race, cases in races.items()
-    ]
-    records = [dict(zip(_REGRESSION_SCHEMA.names, row)) for row in rows]
+    records = []
+    for race, cases in races.items():
+        estimate = (0.0, None) if race == base else fit.difference("race", race, base)
+        records.append(dict(zip(_REGRESSION_SCHEMA.names, (race, cases, race == base, *estimate))))
     return cells.sparkSession.createDataFrame(pa.Table.from_pylist(records, _REGRESSION_SCHEMA))

@@ -63,10 +63,11 @@ def approx_frequent_combinations(encounters: DataFrame, min_share: float = 0.001
     counters per 1 / `min_share` errs by under a fifth of the share, so the cut lies midway.
     """
     counters, most = round(20 / min_share), round(2 / min_share)
+    item = f"to_json(array({', '.join(_COMBINATION)}))"
     # Sketches are merged in two steps, so that no task receives one from every input partition.
     partial = encounters.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
         F.expr("count(*) AS n"),
-        F.expr(f"approx_top_k_accumulate(to_json(array({', '.join(_COMBINATION)})), {counters}) AS sketch"),
+        F.expr(f"approx_top_k_accumulate({item}, {counters}) AS sketch"),
     )
     # One group in place of a global aggregate, in which combining fails on an empty partition.
     whole = partial.groupBy(F.expr("n > 0")).agg(

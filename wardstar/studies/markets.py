@@ -7,8 +7,9 @@ from wardstar.functions.exact import ratio
 from wardstar.model.totals import StagingTotals, Totals, with_year_before
 from wardstar.operators.communities import bipartite_communities
 from wardstar.operators.components import components_by_shared_value
-from wardstar.operators.grouping import sums, with_group_sums
+from wardstar.operators.grouping import sums, with_group_sums, with_large_group_sums
 from wardstar.operators.joins import Lookup
+from wardstar.operators.ranking import with_rank_by_count
 from wardstar.sources.scratch import materialize
 
 _MARKET = ("region", "discharge_year")
@@ -25,23 +26,27 @@ def regional_concentration(totals: Totals) -> DataFrame:
 
     `concentration_index` is the Herfindahl-Hirschman index: the sum of squared percentage shares.
     """
+    facilities = _facility_years(totals)
     largest_first = Window.partitionBy(*_MARKET).orderBy(F.desc("cases"), "facility_name")
-    markets = (
-        _facility_years(totals)
-        .withColumn("place", F.row_number().over(largest_first))
+    leaders = (
+        facilities.withColumn("place", F.row_number().over(largest_first))
+        .where("place <= 2")
         .groupBy(*_MARKET)
         .agg(
-            *sums("cases", "cost_cents"),
-            F.expr("count(*) AS facilities"),
-            F.expr("sum(pow(cases, 2)) AS squares"),
-            F.expr("max(struct(facility_name, cases, cost_cents)) FILTER (WHERE place = 1) AS leader"),
+            F.expr("min_by(struct(facility_name, cases, cost_cents), place) AS leader"),
             F.expr("max(cases) FILTER (WHERE place = 2) AS second_cases"),
         )
     )
+    markets = facilities.groupBy(*_MARKET).agg(
+        *sums("cases", "cost_cents"),
+        F.expr("count(*) AS facilities"),
+        F.expr("sum(pow(cases, 2)) AS squares"),
+    )
     cost_ratio = ratio(
-        "leader.cost_cents * (cases - leader.cases)", "(cost_cents - leader.cost_cents) * leader.cases"
+        "leader.cost_cents * (cases - leader.cases)",
+        "(cost_cents - leader.cost_cents) * leader.cases",
     )
-    return markets.select(
+    return markets.join(leaders, list(_MARKET)).select(
         *_MARKET,
         "facilities",
         F.expr("cases AS encounters"),
@@ -55,10 +60,10 @@ def regional_concentration(totals: Totals) -> DataFrame:
 
 def facility_yearly_trend(totals: Totals) -> DataFrame:
     """Each hospital's volume, mean cost and regional rank, against the calendar year before."""
-    by_volume = Window.partitionBy(*_MARKET).orderBy(F.desc("cases"))
-    years = _facility_years(totals).withColumns(
-        {"mean": ratio("cost_cents", "100 * cases"), "rank": F.dense_rank().over(by_volume).cast("bigint")}
+    means = _facility_years(totals).select(
+        *_MARKET, "facility_name", "cases", ratio("cost_cents", "100 * cases").alias("mean")
     )
+    years = with_rank_by_count(means, _MARKET, "cases")
     return with_year_before(years, ["region", "facility_name"], "cases", "mean", "rank").select(
         "region",
         "facility_name",
@@ -81,7 +86,7 @@ def _patient_flows(totals: StagingTotals) -> DataFrame:
 def patient_origin_shares(totals: StagingTotals) -> DataFrame:
     """Each hospital's share of each home area, and how much it depends on that area."""
     largest_first = Window.partitionBy("facility_name").orderBy(F.desc("cases"), _AREA)
-    flows = with_group_sums(_patient_flows(totals), [_AREA], "area", "cases")
+    flows = with_large_group_sums(_patient_flows(totals), [_AREA], "area", "cases")
     return (
         with_group_sums(flows, ["facility_name"], "facility", "cases")
         .withColumn("running_cases", F.sum("cases").over(largest_first))
@@ -104,7 +109,8 @@ def patient_flow_markets(totals: StagingTotals) -> DataFrame:
     """
     flows = bipartite_communities(materialize(_patient_flows(totals).toDF("a", "b", "weight")))
     ends = flows.selectExpr(
-        "stack(2, a_community, 'area', a, b_community, 'facility', b) AS (market, member_type, member)",
+        "stack(2, a_community, 'area', a, b_community, 'facility', b)"
+        " AS (market, member_type, member)",
         "weight",
         "IF(a_community = b_community, weight, 0) AS inside",
     )
@@ -120,12 +126,16 @@ def facility_lineage_groups(staging: DataFrame) -> DataFrame:
     licences = materialize(
         staging.where(f"{_FACILITY_NUMBER} <> ''").groupBy(_FACILITY_NUMBER, certificate).count()
     )
-    linked = components_by_shared_value(licences.where(f"{certificate} <> ''"), _FACILITY_NUMBER, certificate)
+    linked = components_by_shared_value(
+        licences.where(f"{certificate} <> ''"), _FACILITY_NUMBER, certificate
+    )
     facilities = materialize(
         licences.groupBy(_FACILITY_NUMBER)
         .agg(F.sum("count").alias("rows"))
         .join(linked, _FACILITY_NUMBER, "left")
-        .selectExpr(_FACILITY_NUMBER, f"coalesce(component, {_FACILITY_NUMBER}) AS group_id", "rows")
+        .selectExpr(
+            _FACILITY_NUMBER, f"coalesce(component, {_FACILITY_NUMBER}) AS group_id", "rows"
+        )
     )
     groups = facilities.groupBy("group_id").agg(
         F.expr("count(*) AS group_size"), F.expr("sum(rows) AS group_rows")

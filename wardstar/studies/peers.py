@@ -84,21 +84,28 @@ def _centres(profiles: DataFrame, clusters: int) -> list[list[float]]:
         )
         for attempt in range(_CLUSTERING_ATTEMPTS):
             model = KMeans(
-                k=clusters, weightCol="count", seed=attempt, initSteps=3 + attempt, tol=1e-12, maxIter=10_000
+                k=clusters,
+                weightCol="count",
+                seed=attempt,
+                initSteps=3 + attempt,
+                tol=1e-12,
+                maxIter=10_000,
             ).fit(points)
             if sum(members > 0 for members in model.summary.clusterSizes) == clusters:
                 return sorted(centre.tolist() for centre in model.clusterCenters())
     raise ArithmeticError(f"No seeding gave {clusters} clusters that all have members.")
 
 
-def facility_peer_clusters(totals: StagingTotals, min_cases: int = 100, clusters: int = 6) -> DataFrame:
+def facility_peer_clusters(
+    totals: StagingTotals, min_cases: int = 100, clusters: int = 6
+) -> DataFrame:
     """Hospitals clustered by their shares of the major diagnostic categories.
 
     `distance` is how far a hospital lies from the mean profile of its cluster.
     """
     profiles = _share_profiles(totals, min_cases)
     centres = F.from_json(F.lit(json.dumps(_centres(profiles, clusters))), "array<array<double>>")
-    squared = "aggregate(zip_with(centre, profile, (x, y) -> pow(x - y, 2)), 0D, (sum, x) -> sum + x)"
+    squared = "aggregate(zip_with(centre, profile, (x, y) -> pow(x - y, 2)), 0D, (a, b) -> a + b)"
     return (
         profiles.withColumn("centres", centres)
         .withColumn("distances", F.expr(f"transform(centres, centre -> sqrt({squared}))"))

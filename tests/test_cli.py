@@ -70,6 +70,15 @@ def test_a_refused_load_fails_the_command_and_commits_nothing(
 
 def test_a_missing_warehouse_fails_the_command(wardstar, tmp_path):
     assert wardstar("validate", tmp_path) == 1
+    land(tmp_path, CHANGES, [])
+    assert wardstar("merge", tmp_path, tmp_path / "nowhere") == 1
+
+
+def test_any_query_can_be_run_into_a_folder(spark, wardstar, tmp_path):
+    land(tmp_path, DISCHARGES, records(2))
+    for name in ("row_counts", "hospital_history"):
+        assert wardstar("query", tmp_path, name, "--output", tmp_path / "out") == 0
+    assert set(TableStore(spark, tmp_path / "out").tables) == {"row_counts", "hospital_history"}
 
 
 def test_publish_append_merge_and_validate(spark, wardstar, tmp_path):

@@ -34,7 +34,7 @@ def test_the_broadcast_check_measures_text_and_not_only_rows(spark, configured):
     with configured({BROADCAST_LIMIT_SETTING: "10000"}):
         assert fits_broadcast(spark.range(100))
         assert not fits_broadcast(spark.range(100).selectExpr("repeat('x', 100) AS text"))
-        assert not fits_broadcast(spark.range(10**12))
+        assert not fits_broadcast(spark.range(1000))
 
 
 def test_a_large_lookup_spreads_a_hot_key_and_matches_nulls(

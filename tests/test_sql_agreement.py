@@ -1,20 +1,14 @@
 """Every query whose result SQL can state returns what DuckDB computes from that SQL."""
 
-from importlib import import_module
-
 import pytest
 
 from tests.support import assert_same, run_sql
-from wardstar.crosscheck import PACKAGES, statements
+from wardstar.crosscheck import statements
+from wardstar.registry import all_queries
 
 SQL = statements()
 
-QUERIES = {
-    name: query
-    for package in PACKAGES
-    for name, query in vars(import_module(f"{package}.queries")).items()
-    if name in SQL
-}
+QUERIES = {name: query for name, query in all_queries().items() if name in SQL}
 
 
 @pytest.mark.parametrize("name", QUERIES)

@@ -1,3 +1 @@
 """A Spark warehouse for hospital discharge records: loading, modelling, auditing and analysis."""
-
-__version__ = "0.1.0"

@@ -5,6 +5,7 @@ import logging
 import re
 from collections import defaultdict
 from collections.abc import Sequence
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,13 +15,15 @@ from wardstar.plans.corrections import merge_changes
 from wardstar.plans.deliveries import append_extracts
 from wardstar.plans.publish import LoadRefused, publish_discharges
 from wardstar.plans.reporting import run_analyses, run_validation
+from wardstar.plans.restart import build_progress, resume_build
 from wardstar.plans.upkeep import fold_corrections
 from wardstar.quality.constraints import constraint_audit
 from wardstar.quality.validation import regional_control_totals
+from wardstar.registry import all_queries
 from wardstar.reports.catalog import GROUPS
 from wardstar.session import open_session
 from wardstar.sources.store import MissingTable, TableStore
-from wardstar.sources.tables import CHANGES, EXTRACT_FILES, EXTRACT_LINES
+from wardstar.sources.tables import CHANGES, DISCHARGES, EXTRACT_FILES, EXTRACT_LINES
 
 logger = logging.getLogger(__name__)
 
@@ -41,6 +44,13 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return regional_control_totals(publish_discharges(TableStore(spark, args.warehouse), args.data))
 
 
+def _resume(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Build from the landed discharges in stages, going on from where an earlier run stopped."""
+    store = TableStore(spark, args.warehouse)
+    resume_build(store, DISCHARGES.read(spark, args.data))
+    return build_progress(store)
+
+
 def _append(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Append the landed extracts that are not loaded yet."""
     store = TableStore(spark, args.warehouse)
@@ -87,6 +97,19 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.sql(args.statement)
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run one of the library's queries on the landed tables."""
+    query = all_queries()[args.name]
+    if "output" in signature(query).parameters:
+        return query(spark, args.data, args.output)
+    result = query(spark, args.data)
+    if args.output is None:
+        return result
+    store = TableStore(spark, args.output)
+    store.save(args.name, result)
+    return store.read_in_order(args.name)
+
+
 def _show(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show a stored table or report."""
     return TableStore(spark, args.warehouse).read_in_order(args.table)
@@ -131,6 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--crlf", action="store_true", help="records end in CR LF")
 
     command(_publish, "data", "warehouse")
+    command(_resume, "data", "warehouse")
     command(_append, "data", "warehouse")
     merge = command(_merge, "data", "warehouse")
     merge.add_argument("--fold", action="store_true", help="then rewrite the fact as corrected")
@@ -143,6 +167,10 @@ def _parser() -> argparse.ArgumentParser:
         "--set", action="append", type=_setting, default=[], metavar="REPORT.PARAMETER=N"
     )
 
+    query = command(_query, "data")
+    query.add_argument("name", choices=all_queries(), metavar="name", help="one of %(choices)s")
+    query.add_argument("--output", help="store its tables and any progress here")
+
     command(_audit, "warehouse")
     command(_sql, "warehouse", "statement")
     command(_show, "warehouse", "table")

@@ -7,34 +7,24 @@ four landed tables and of other such relations. Spark never runs these statement
 import re
 from importlib.resources import files
 
-PACKAGES = (
-    "wardstar.model",
-    "wardstar.quality",
-    "wardstar.reports",
-    "wardstar.studies",
-    "wardstar.plans",
-    "wardstar.streaming",
-)
+_PACKAGES = ("model", "quality", "reports", "studies", "plans", "streaming")
 
 
 def statements(*more_packages: str) -> dict[str, str]:
     """A self-contained statement for each relation, with those that it builds on in its `WITH`."""
     bodies = {
         path.name.removesuffix(".sql"): path.read_text(encoding="utf-8")
-        for package in (*PACKAGES, *more_packages)
+        for package in (*(f"wardstar.{name}" for name in _PACKAGES), *more_packages)
         for path in (files(package) / "sql").iterdir()
     }
 
-    def needs(name: str) -> list[str]:
-        used = [
-            other for other in re.findall(r"(?:FROM|JOIN) (\w+)", bodies[name]) if other in bodies
-        ]
-        return [*(needed for other in used for needed in needs(other)), name]
+    def with_needs(name: str) -> list[str]:
+        sources = re.findall(r"(?:FROM|JOIN) (\w+)", bodies[name])
+        needs = [need for source in sources if source in bodies for need in with_needs(source)]
+        return list(dict.fromkeys([*needs, name]))
 
     def statement(name: str) -> str:
-        relations = ",\n".join(
-            f"{other} AS (\n{bodies[other]})" for other in dict.fromkeys(needs(name))
-        )
+        relations = ",\n".join(f"{each} AS (\n{bodies[each]})" for each in with_needs(name))
         return f"WITH {relations}\nSELECT * FROM {name}"
 
     return {name: statement(name) for name in bodies}

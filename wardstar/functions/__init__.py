@@ -1 +1,5 @@
-"""Column expressions for cleaning, labelling and exact arithmetic, all made of Spark built-ins."""
+"""Column expressions for cleaning, labelling and exact arithmetic, all made of Spark built-ins.
+
+Building a column costs a call into the JVM per operation, so the large fixed ones are cached, here
+and in the model.
+"""

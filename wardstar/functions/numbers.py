@@ -51,14 +51,19 @@ def amount(column: str) -> Column:
     return plain.when(_any_decimal(column).try_cast(MONEY).isNotNull(), _any_decimal(column))
 
 
-@cache
-def half_cents(column: str) -> Column:
-    """The number in whole half cents, cut off towards zero.
+def in_half_cents(number: Column) -> Column:
+    """A decimal in whole half cents, cut off towards zero.
 
     That decides how it rounds to cents, also after division by any whole number. See `to_cents`.
     """
+    return (number * 200).cast("bigint")
+
+
+@cache
+def half_cents(column: str) -> Column:
+    """The number in the text, `in_half_cents`."""
     plain = F.replace(_bare(column), F.lit(".")).try_cast("bigint") * 2
-    other = (_any_decimal(column) * 200).cast("bigint")
+    other = in_half_cents(_any_decimal(column))
     return F.when(_is_dollars_and_cents(column), plain).otherwise(other)
 
 
@@ -92,6 +97,11 @@ def discharge_year() -> Column:
     return _integer(F.col("discharge_year"))
 
 
+def has_both_amounts() -> Column:
+    """Whether the row has readable charges and costs."""
+    return has_amount("total_charges") & has_amount("total_costs")
+
+
 def has_unreadable_amount() -> Column:
     """Whether the row's charges or its costs are unreadable."""
     return is_unreadable_amount("total_charges") | is_unreadable_amount("total_costs")

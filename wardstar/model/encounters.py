@@ -33,8 +33,7 @@ def _has_required_values() -> Column:
 @cache
 def is_encounter() -> Column:
     """Whether a staged row is an encounter. Never null."""
-    has_amounts = numbers.has_amount("total_charges") & numbers.has_amount("total_costs")
-    return _has_required_values() & has_amounts
+    return _has_required_values() & numbers.has_both_amounts()
 
 
 @cache
@@ -48,6 +47,22 @@ def _amounts() -> dict[str, Column]:
     return {"_charges": numbers.to_cents(charges), "_cost": numbers.to_cents(cost), "_halves": cost}
 
 
+@cache
+def _checked_amounts() -> Column:
+    """The parsed amounts where they are in range, as the columns of a generator.
+
+    Spark copies an expression into every filter on it, but not past a generator. Passing the
+    amounts through an array of one therefore parses them once, however often they are tested.
+    """
+    charges_fit, cost_fits = (F.abs(name) <= numbers.MAX_CENTS for name in ("_charges", "_cost"))
+    amounts = F.struct(
+        F.when(charges_fit, F.col("_charges")).alias("charge_cents"),
+        F.when(cost_fits, F.col("_cost")).alias("cost_cents"),
+        F.when(cost_fits, F.col("_halves")).alias("cost_halves"),
+    )
+    return F.inline(F.array(amounts))
+
+
 @cache
 def _measures() -> dict[str, Column]:
     stay = F.col("length_of_stay")
@@ -66,18 +81,8 @@ def with_measures(staging: DataFrame) -> DataFrame:
 
     `charge_cents` and `cost_cents` repeat the amounts as integers, which are cheaper to add up.
     """
-    checked = ", ".join(
-        f"IF(abs({cents}) <= {numbers.MAX_CENTS}, {value}, NULL)"
-        for value, cents in (("_charges", "_charges"), ("_cost", "_cost"), ("_halves", "_cost"))
-    )
-    # Spark copies an expression into every filter on it, but not past a generator. Passing the
-    # amounts through an array of one therefore parses them once, however often they are tested.
-    once = f"inline(array(struct({checked}))) AS (charge_cents, cost_cents, cost_halves)"
-    return (
-        staging.withColumns({**_integers(), **_amounts()})
-        .selectExpr(f"* EXCEPT ({', '.join(_amounts())})", once)
-        .withColumns(_measures())
-    )
+    parsed = staging.withColumns({**_integers(), **_amounts()})
+    return parsed.select("*", _checked_amounts()).drop(*_amounts()).withColumns(_measures())
 
 
 def eligible_records(staging: DataFrame) -> DataFrame:
@@ -92,9 +97,8 @@ def typed_encounters(staging: DataFrame) -> DataFrame:
 
 def cleaned_encounters(cleaned: DataFrame) -> DataFrame:
     """The same from rows that have been through `clean_amounts` and `clean_integers`."""
-    charges, cost = (
-        (F.col(name) * 200).cast("bigint") for name in ("total_charges", "total_costs")
-    )
+    charges = numbers.in_half_cents(F.col("total_charges"))
+    cost = numbers.in_half_cents(F.col("total_costs"))
     amounts = {
         "charge_cents": numbers.to_cents(charges),
         "cost_cents": numbers.to_cents(cost),

@@ -13,7 +13,7 @@ from wardstar.model.star import Star
 from wardstar.operators.joins import Lookup
 from wardstar.operators.together import side_by_side
 from wardstar.schemas import FACT, FACT_COLUMNS, FACT_SCHEMA
-from wardstar.sources.store import TableFiles, TableStore
+from wardstar.sources.store import MissingTable, TableFiles, TableStore
 
 # The store note that holds the least encounter id above all that have been given out.
 NEXT_ENCOUNTER_ID = "next_encounter_id"
@@ -90,6 +90,13 @@ def fact_rows(encounters: DataFrame, lookups: Iterable[Lookup], first_id: int =
     return rows.selectExpr(*(name for name in FACT_COLUMNS if name in present))
 
 
+def first_new_id(store: TableStore) -> int:
+    """The id from which encounters that are added to the stored star are numbered."""
+    if FACT not in store:
+        raise MissingTable(f"There is no star under {store.root} to add to.")
+    return store.notes[NEXT_ENCOUNTER_ID]
+
+
 def next_free_id(rows: DataFrame, first_id: int) -> int:
     """The id after the last that `with_ids` gave to these stored rows."""
     return rows.selectExpr(f"coalesce(max(encounter_id) + 1, {first_id})").first()[0]
@@ -102,7 +109,7 @@ def write_fact(fact: DataFrame, store: TableStore) -> TableFiles:
 
 def write_star(staging: DataFrame, store: TableStore, extend: bool = False) -> WrittenStar:
     """Write the star of the staged rows; with `extend`, as an addition to the stored star."""
-    first_id = store.notes[NEXT_ENCOUNTER_ID] if extend else 1
+    first_id = first_new_id(store) if extend else 1
     written = write_dimensions(staging, store, upsert=extend)
     rows = fact_rows(typed_encounters(staging), (each.ids for each in written), first_id)
     fact_files = write_fact(rows, store)

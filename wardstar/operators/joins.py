@@ -27,14 +27,10 @@ def _bytes_per_value(field: StructField) -> str:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's decoded size is within the session's broadcast limit.
-
-    One task adds up row sizes, and stops after more rows than could ever fit.
-    """
+    """Whether the table's decoded size is within the session's broadcast limit."""
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     values = " + ".join(_bytes_per_value(field) for field in table.schema)
-    measured = table.coalesce(1).limit(limit // _BYTES_PER_ROW + 1)
-    (size,) = measured.selectExpr(f"coalesce(sum({_BYTES_PER_ROW} + {values}), 0)").collect()[0]
+    (size,) = table.selectExpr(f"coalesce(sum({_BYTES_PER_ROW} + {values}), 0)").first()
     return size <= limit
 
 
@@ -45,7 +41,8 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 def null_safe_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on equally named keys, of which the result has those of `rows`. Null matches null."""
-    key, others = f"struct({', '.join(keys)})", (name for name in table.columns if name not in keys)
+    key = f"struct({', '.join(keys)})"
+    others = (name for name in table.columns if name not in keys)
     keyed = table.selectExpr(f"{key} AS _key", *others)
     return rows.join(keyed, F.expr(f"{key} = _key"), how).drop("_key")
 

@@ -11,6 +11,7 @@ from wardstar.model.dimensions import DIMENSIONS, Dimension
 from wardstar.model.encounters import typed_changes
 from wardstar.model.loading import (
     NEXT_ENCOUNTER_ID,
+    first_new_id,
     next_free_id,
     with_ids,
     write_dimension,
@@ -74,10 +75,9 @@ def upsert_changed_members(store: TableStore, changes: DataFrame) -> DataFrame:
 
 
 def merge_versions(store: TableStore, changes: DataFrame, name: str, *others: str) -> TableFiles:
-    """Write to a table the changes that are newer than their record's in it and in the others."""
-    held = [
-        store.read(table).select(RECORD, *VERSION) for table in (name, *others) if table in store
-    ]
+    """Write to table `name` the changes that supersede all that it and the `others` hold."""
+    stored = [table for table in (name, *others) if table in store]
+    held = [store.read(table).select(RECORD, *VERSION) for table in stored]
     newer = superseding(changes, union_all(held)) if held else latest_versions(changes)
     return store.write(name, newer.drop("previous"))
 
@@ -89,8 +89,8 @@ def merge_changes(store: TableStore, changes: DataFrame) -> None:
     that is voided, or corrected into something that is no encounter, leaves a marker with its
     version, so that a late, older change cannot bring it back. See `current_fact` for reading.
     """
+    first_id = first_new_id(store)
     dimensions = write_dimensions(changes.where(_HAS_VALUES), store, upsert=True)
-    first_id = store.notes[NEXT_ENCOUNTER_ID]
     resolved = with_ids(typed_changes(changes), (each.ids for each in dimensions), first_id)
     pending = stored_by_month(
         resolved.selectExpr(*FACT_COLUMNS, *VERSION, "is_encounter", "received_at")

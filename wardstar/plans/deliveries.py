@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.model.loading import NEXT_ENCOUNTER_ID, write_star
+from wardstar.model.loading import NEXT_ENCOUNTER_ID, first_new_id, write_star
 from wardstar.operators.joins import Lookup
 from wardstar.plans.publish import publish_star
 from wardstar.quality.acceptance import COUNTS, FAULTS, count_faults
@@ -62,7 +62,7 @@ def append_extracts(store: TableStore, extract_files: DataFrame, extract_lines:
     are committed in one step, so a stop neither loses nor doubles an extract. Earlier fact files
     are not rewritten. Returns the range in which the new encounter ids lie.
     """
-    first_id = store.notes[NEXT_ENCOUNTER_ID]
+    first_id = first_new_id(store)
     loaded = store.read_or_empty(LOADED_EXTRACTS, like=extract_files).select("extract_id")
     # Stored first, so that an extract listed during the run is not recorded without being loaded.
     pending_files = store.write(

@@ -85,17 +85,10 @@ class Summary:
             held = held.unionByName(store.read(self._corrections).drop("previous"))
         corrections = store.write(self._corrections, superseding(batch, held))
 
-        names = ("cases", *self.measures())
-        added = ", ".join((*self.labels, *names))
-        taken_back = ", ".join(
-            (
-                *(f"previous.{name}" for name in self.labels),
-                *(f"-previous.{name}" for name in names),
-            )
-        )
-        movements = store.read_files(corrections).selectExpr(
-            f"stack(2, {added}, {taken_back}) AS ({added})"
-        )
+        accepted, names = store.read_files(corrections), ("cases", *self.measures())
+        superseded = accepted.select("previous.*")
+        taken_back = superseded.withColumns({name: F.negate(name) for name in names})
+        movements = accepted.unionByName(taken_back, allowMissingColumns=True)
         summary = self._write(store, movements.where("cases <> 0"))
         store.commit(replace=[summary], append=[corrections], notes=notes)
         compact_versions(store, self._corrections)

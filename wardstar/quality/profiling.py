@@ -1,5 +1,7 @@
 """Profiles of staged rows: what gets dropped, what is repeated and how the coding varies."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from wardstar.functions import numbers
 from wardstar.functions.exact import total_money
 from wardstar.functions.keys import record_digest
 from wardstar.functions.labels import first_match
-from wardstar.model.dimensions import ADMISSION, CLINICAL, HOSPITAL, PATIENT
+from wardstar.model.dimensions import CLINICAL, HOSPITAL, PATIENT
 from wardstar.model.encounters import is_encounter
 from wardstar.operators.grouping import with_group_sums
 from wardstar.operators.together import union_all
@@ -32,31 +34,33 @@ DRIFT_COLUMNS = (
 _AMOUNTS = ("total_charges", "total_costs")
 
 
-def load_outcome() -> Column:
-    """`kept` for a staged row that is an encounter, and else the first reason why it is not."""
+def dropped_rows(staging: DataFrame) -> DataFrame:
+    """The staged rows that do not reach the fact, unchanged, with the first reason in `outcome`."""
     reasons = {
-        KEPT: is_encounter(),
         "unreadable_amount": numbers.has_unreadable_amount(),
-        "missing_amount": ~(
-            numbers.has_amount("total_charges") & numbers.has_amount("total_costs")
-        ),
+        "missing_amount": ~numbers.has_both_amounts(),
         "no_facility_name": ~HOSPITAL.admits(),
         "no_age_group": ~PATIENT.admits(),
         "no_drg_code": ~CLINICAL.admits(),
-        "no_admission_type": ~ADMISSION.admits(),
     }
-    return first_match(reasons, KEPT)
-
+    outcome = first_match(reasons, otherwise="no_admission_type")
+    return staging.where(~is_encounter()).withColumn("outcome", outcome)
 
-def dropped_rows(staging: DataFrame) -> DataFrame:
-    """The staged rows that do not reach the fact, unchanged and with the reason in `outcome`."""
-    return staging.where(~is_encounter()).withColumn("outcome", load_outcome())
 
+def dropped_row_reasons(staging: DataFrame, dropped: DataFrame) -> DataFrame:
+    """For each facility number, how many rows were lost for each reason and how many were `kept`.
 
-def dropped_row_reasons(staging: DataFrame) -> DataFrame:
-    """For each facility number, how many rows were kept and how many were lost for each reason."""
-    outcomes = staging.groupBy("permanent_facility_id", load_outcome().alias("outcome"))
-    return outcomes.agg(F.expr("count(*) AS total_rows"))
+    The kept rows are all rows less the `dropped_rows`, which spares judging every row again.
+    """
+    facility = "permanent_facility_id"
+    everything = staging.selectExpr(facility, f"'{KEPT}' AS outcome", "1 AS rows")
+    moves = dropped.selectExpr(facility, f"stack(2, outcome, 1, '{KEPT}', -1) AS (outcome, rows)")
+    return (
+        everything.unionByName(moves)
+        .groupBy(facility, "outcome")
+        .agg(F.sum("rows").alias("total_rows"))
+        .where("total_rows > 0")
+    )
 
 
 def _commonest(value: str) -> Column:
@@ -64,17 +68,19 @@ def _commonest(value: str) -> Column:
     return F.expr(f"min(struct(-count, {value})) FILTER (WHERE {value} IS NOT NULL)")[value]
 
 
+def _count_values(staging: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The `count` of each `value` of the named columns, which go by their `position`."""
+    pairs = ", ".join(f"{TEXT_COLUMNS.index(name)}, {name}" for name in names)
+    values = staging.selectExpr(f"stack({len(names)}, {pairs}) AS (position, value)")
+    return values.groupBy("position", "value").count()
+
+
 def column_profile(staging: DataFrame) -> DataFrame:
     """Missing, empty and distinct values, longest text and commonest value of each raw column."""
     # Amounts are nearly all distinct. Counting them apart keeps the hash table of all the other
     # columns small, and costs no extra reading, as the two scans share no column.
     column_sets = (_AMOUNTS, [name for name in TEXT_COLUMNS if name not in _AMOUNTS])
-    counted = [
-        staging.selectExpr(f"stack({len(names)}, {_numbered(names)}) AS (position, value)")
-        .groupBy("position", "value")
-        .count()
-        for names in column_sets
-    ]
+    counted = [_count_values(staging, names) for names in column_sets]
     every_column = staging.sparkSession.range(0, len(TEXT_COLUMNS), numPartitions=1).selectExpr(
         "CAST(id AS INT) AS position", "CAST(NULL AS STRING) AS value", "0L AS count"
     )
@@ -94,10 +100,6 @@ def column_profile(staging: DataFrame) -> DataFrame:
     return profile.select(column_name, "*").drop("position")
 
 
-def _numbered(names: tuple[str, ...] | list[str]) -> str:
-    return ", ".join(f"{TEXT_COLUMNS.index(name)}, {name}" for name in names)
-
-
 def repeated_discharges(discharges: DataFrame) -> DataFrame:
     """Groups of records that agree in all 33 columns, and the cost that their extra copies add.
 
@@ -150,9 +152,7 @@ def code_description_conflicts(staging: DataFrame) -> DataFrame:
     )
 
 
-def yearly_category_drift(
-    staging: DataFrame, columns: tuple[str, ...] = DRIFT_COLUMNS
-) -> DataFrame:
+def yearly_category_drift(staging: DataFrame, columns: Sequence[str] = DRIFT_COLUMNS) -> DataFrame:
     """How far each column's values moved since the year before.
 
     `drift` is the total variation distance between the two years' distributions, from 0 to 1.

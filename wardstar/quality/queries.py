@@ -46,8 +46,8 @@ def top_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
 def dropped_row_reasons(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the rows that miss the fact, and count each facility's rows by outcome."""
     staging = DISCHARGES.read(spark, data_dir)
-    TableStore.at(spark, output).save("quarantine", profiling.dropped_rows(staging))
-    return profiling.dropped_row_reasons(staging)
+    quarantine = TableStore.at(spark, output).save("quarantine", profiling.dropped_rows(staging))
+    return profiling.dropped_row_reasons(staging, quarantine)
 
 
 def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

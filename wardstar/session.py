@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the legacy default, this type carries statistics, so time filters can skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # One build generates more classes than the default cache holds, and later steps reuse them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operation slows down building a query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

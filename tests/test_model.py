@@ -10,9 +10,10 @@ from wardstar.model import queries
 from wardstar.model.dimensions import CLINICAL, DIMENSIONS, HOSPITAL, PATIENT
 from wardstar.model.layout import encounters_of
 from wardstar.model.loading import transient_star, write_fact
+from wardstar.model.star import Star
 from wardstar.model.totals import SharedTotals, StarTotals
 from wardstar.operators.together import union_all
-from wardstar.plans.publish import publish_discharges
+from wardstar.plans.publish import SHARED_KEYS, publish_discharges
 from wardstar.reports.catalog import REPORTS
 from wardstar.sources.store import TableStore
 from wardstar.sources.tables import DISCHARGES
@@ -21,8 +22,19 @@ SQL = statements()
 
 
 @pytest.fixture(scope="module")
-def star(spark, awkward_data):
-    return publish_discharges(TableStore.at(spark), awkward_data)
+def store(spark, awkward_data):
+    store = TableStore.at(spark)
+    publish_discharges(store, awkward_data)
+    return store
+
+
+@pytest.fixture(scope="module")
+def star(store):
+    return Star.read(store)
+
+
+def test_shared_business_keys_are_published_with_the_star(store, awkward_data):
+    assert_same(store.read(SHARED_KEYS), run_sql(SQL["duplicate_business_keys"], awkward_data))
 
 
 @pytest.mark.parametrize("dimension", DIMENSIONS, ids=lambda dimension: dimension.name)

@@ -3,16 +3,17 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, frame, land, record, rows_of
+from tests.support import assert_same, change, frame, land, record, rows_of
 from wardstar.model.dimensions import CLINICAL, DIMENSIONS, HOSPITAL
 from wardstar.model.star import Star
 from wardstar.plans.publish import LoadRefused, enforce_constraints, publish_star
 from wardstar.quality import profiling, queries, validation
 from wardstar.quality.acceptance import count_faults
 from wardstar.quality.constraints import constraint_audit
+from wardstar.quality.revisions import corrected_fields
 from wardstar.schemas import FACT, TEXT_COLUMNS
 from wardstar.sources.store import TableStore
-from wardstar.sources.tables import DISCHARGES
+from wardstar.sources.tables import CHANGES, DISCHARGES
 
 
 @pytest.fixture(scope="module")
@@ -114,3 +115,15 @@ def test_records_that_only_run_together_alike_are_not_repeats(spark):
 def test_an_empty_table_still_has_a_profile_of_every_column(spark):
     profile = rows_of(profiling.column_profile(frame(spark, [])))
     assert sorted(profile) == [(name, 0, 0, 0, None, None, 0) for name in sorted(TEXT_COLUMNS)]
+
+
+def test_a_change_is_compared_with_the_last_values_of_its_record(spark):
+    changes = [
+        change(4, 1, "replace", "2024-01-01T10:00", gender=None),
+        change(5, 1, "replace", "2024-01-01T10:00", gender="M"),
+        change(2, 1, "void", "2024-01-02"),
+        *[change(1, 1, "replace", "2024-01-03", gender="M", total_costs=7)] * 2,
+        change(3, 9, "add", "2024-01-01", race="Never seen before"),
+    ]
+    found = corrected_fields(frame(spark, [record()]), frame(spark, changes, CHANGES))
+    assert sorted(rows_of(found)) == [("001", "gender", 2, 1, 1), ("001", "total_costs", 1, 0, 0)]

@@ -92,8 +92,11 @@ def _analyse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run SQL against the star's six tables."""
-    Star.read(TableStore(spark, args.warehouse)).create_views()
+    """Run SQL against the star, its staging table and any stored report."""
+    store = TableStore(spark, args.warehouse)
+    for name in store.tables:
+        store.read(name).createOrReplaceTempView(name)
+    Star.read(store).create_views()
     return spark.sql(args.statement)
 
 

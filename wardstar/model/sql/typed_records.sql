@@ -19,12 +19,13 @@ WITH landed AS (
            integers[1] AS stay,
            integers[2] AS year,
            coalesce(hospital_service_area, 'Unknown') AS region,
+           -- The age bands, severity codes, payer words and placeholders of the vocabulary.
            CASE WHEN age_group IN ('0 to 17', '18 to 29', '30 to 49', '50 to 69')
                     THEN replace(age_group, ' to ', '-')
                 WHEN age_group = '70 or Older' THEN '70+'
                 ELSE age_group END AS age_label,
-           CASE WHEN apr_severity_of_illness_code SIMILAR TO '[34]' THEN 'High Severity'
-                WHEN apr_severity_of_illness_code SIMILAR TO '[012]' THEN 'Low-Moderate Severity'
+           CASE WHEN apr_severity_of_illness_code IN ('3', '4') THEN 'High Severity'
+                WHEN apr_severity_of_illness_code IN ('0', '1', '2') THEN 'Low-Moderate Severity'
                 ELSE 'Unknown' END AS severity_label,
            CASE WHEN payment_typology_1 IS NULL THEN NULL
                 WHEN regexp_matches(payment_typology_1, 'Medicare') THEN 'Medicare'

@@ -1,12 +1,13 @@
 """Deciding which version of a record counts: the greatest `changed_at`, then `change_id`.
 
-Both operators aggregate instead of ranking, so a record with very many changes, or a change
-delivered very many times, shrinks to one row per task before the shuffle.
+No operator gathers a record's changes in one task, since one record can have very many of them and
+one change can be delivered very many times.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardstar.functions.utc import period_number
 from wardstar.operators.joins import fits_broadcast
 
 RECORD = "record_id"
@@ -31,6 +32,25 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return latest.select(RECORD, "latest.*")
 
 
+def version_links(changes: DataFrame) -> DataFrame:
+    """Each change once, with the `previous_change_id` of its record; null for the first.
+
+    A record's changes are ordered hour by hour, and an hour's first follows the last of the hour
+    with changes before it.
+    """
+    hour = period_number("changed_at", hours=1).alias("hour")
+    hourly = changes.select(RECORD, *VERSION, hour).distinct()
+    hours = Window.partitionBy(RECORD).orderBy("hour")
+    carried = (
+        hourly.groupBy(RECORD, "hour")
+        .agg(F.max(F.struct(*VERSION)).alias("last"))
+        .select(RECORD, "hour", F.lag("last.change_id").over(hours).alias("carried"))
+    )
+    in_hour = Window.partitionBy(RECORD, "hour").orderBy(*VERSION)
+    previous = F.coalesce(F.lag("change_id").over(in_hour), "carried").alias("previous_change_id")
+    return hourly.join(carried, [RECORD, "hour"]).select(RECORD, "change_id", previous)
+
+
 def touched_by(changes: DataFrame, held: DataFrame) -> DataFrame:
     """The rows of `held` whose record has a change. A small batch spares shuffling `held`."""
     records = changes.select(RECORD)

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame
 from wardstar.model.loading import NEXT_ENCOUNTER_ID, write_star
 from wardstar.model.star import Star
 from wardstar.quality.constraints import UNIQUE, constraint_audit
+from wardstar.quality.validation import duplicate_business_keys
 from wardstar.schemas import STAGING
 from wardstar.sources.store import TableFiles, TableStore
 from wardstar.sources.tables import DISCHARGES
 
+SHARED_KEYS = "shared_business_keys"
+
 logger = logging.getLogger(__name__)
 
 
@@ -44,15 +47,15 @@ def publish_star(
 ) -> Star:
     """Make the star of the staged rows, with the tables `beside` it, the store's whole content.
 
-    If anything fails before the final commit, readers keep the earlier star.
+    If anything fails before the final commit, readers keep the earlier star. Business keys that
+    the audit finds to be shared are listed in the table `SHARED_KEYS`.
     """
     written = write_star(staging, store)
-    shared_keys = enforce_constraints(written.star) if audit else None
-    store.commit(
-        drop=store.tables,
-        replace=[*beside, *written.dimension_files, written.fact_files],
-        notes={NEXT_ENCOUNTER_ID: written.next_encounter_id, "shared_business_keys": shared_keys},
-    )
+    tables = [*beside, *written.dimension_files, written.fact_files]
+    shared_keys = enforce_constraints(written.star) if audit else {}
+    if shared_keys:
+        tables.append(store.write(SHARED_KEYS, duplicate_business_keys(written.star.dimensions)))
+    store.commit(tables, drop=store.tables, notes={NEXT_ENCOUNTER_ID: written.next_encounter_id})
     return Star.read(store)
 
 

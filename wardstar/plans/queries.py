@@ -15,6 +15,8 @@ from wardstar.operators.together import union_all
 from wardstar.plans import corrections, deliveries, reporting, restatements
 from wardstar.plans.publish import publish_discharges
 from wardstar.plans.summaries import SPEND_SUMMARY
+from wardstar.plans.upkeep import fold_corrections
+from wardstar.quality.validation import regional_control_totals
 from wardstar.sources.store import TableStore
 from wardstar.sources.tables import CHANGES, DISCHARGES, EXTRACT_FILES, EXTRACT_LINES
 
@@ -149,6 +151,19 @@ def fact_change_merge(spark: SparkSession, data_dir: str, output: str | None = N
     return star.with_attributes(*columns).select(*columns)
 
 
+def fact_correction_fold(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store the star, merge the change feed, and rewrite the fact with the corrections in place.
+
+    Returns the control totals by region and year of the rewritten fact.
+    """
+    store = _warehouse(spark, data_dir, output)
+    corrections.merge_changes(store, CHANGES.read(spark, data_dir))
+    fold_corrections(store)
+    return regional_control_totals(Star.read(store))
+
+
 def dimension_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the dimensions, upsert them from the change feed, and say what became of each row."""
     store = TableStore.at(spark, output)

@@ -1,4 +1,4 @@
-"""The checks, run on the landed discharges in a data folder."""
+"""The checks, run on the landed tables in a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,9 +6,9 @@ from wardstar.model.dimensions import DIMENSIONS
 from wardstar.model.encounters import typed_encounters
 from wardstar.model.loading import transient_star
 from wardstar.model.totals import StagingTotals
-from wardstar.quality import profiling, validation
+from wardstar.quality import privacy, profiling, revisions, validation
 from wardstar.sources.store import TableStore
-from wardstar.sources.tables import DISCHARGES
+from wardstar.sources.tables import CHANGES, DISCHARGES
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +68,14 @@ def code_description_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def yearly_category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes of coding from one year to the next, such as respelled age bands."""
     return profiling.yearly_category_drift(DISCHARGES.read(spark, data_dir))
+
+
+def corrected_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns each facility's changes alter, fill in or clear, and how often."""
+    discharges, changes = DISCHARGES.read(spark, data_dir), CHANGES.read(spark, data_dir)
+    return revisions.corrected_fields(discharges, changes)
+
+
+def small_cell_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each hospital's patients could be singled out by their demographics."""
+    return privacy.small_cell_exposure(StagingTotals.read(spark, data_dir))

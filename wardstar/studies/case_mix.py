@@ -14,6 +14,7 @@ from wardstar.functions.labels import (
     OUTCOME_WORDS,
     disposition_has,
     exclusive_outcome,
+    first_match,
 )
 from wardstar.model.totals import Totals, roll_up, with_year_before
 from wardstar.operators.grouping import sums, with_group_sums, with_large_group_sums
@@ -71,6 +72,35 @@ def risk_adjusted_outcomes(totals: Totals, min_cases: int = 100) -> DataFrame:
     )
 
 
+def mortality_funnel_limits(totals: Totals, min_cases: int = 100, z: float = 1.96) -> DataFrame:
+    """Whether a hospital's risk-adjusted death ratio is `Above`, `Below` or `Within` its limits.
+
+    The limits lie `z` standard errors from 1 on the square-root scale, so they narrow with volume.
+    They are widened by the spread among all hospitals beyond chance, which mostly stands for risks
+    that the records do not show (Spiegelhalter, "Handling over-dispersion of performance
+    indicators", 2005).
+    """
+    facilities = risk_adjusted_outcomes(totals, min_cases).where("expected_deaths > 0")
+    scored = facilities.selectExpr(
+        "*", "1 AS facilities", "4 * pow(sqrt(deaths) - sqrt(expected_deaths), 2) AS squares"
+    )
+    margin = f"{z} * sqrt(greatest(all_squares / all_facilities, 1) / expected_deaths) / 2"
+    position = {
+        "Above": F.expr("death_ratio > upper_limit"), "Below": F.expr("death_ratio < lower_limit")
+    }
+    return (
+        with_large_group_sums(scored, [], "all", "facilities", "squares")
+        .selectExpr(
+            "facility_name",
+            "total_cases",
+            "death_ratio",
+            f"pow(greatest(1 - {margin}, 0), 2) AS lower_limit",
+            f"pow(1 + {margin}, 2) AS upper_limit",
+        )
+        .withColumn("position", first_match(position, otherwise="Within"))
+    )
+
+
 def case_mix_adjusted_cost(totals: Totals, min_cases: int = 100) -> DataFrame:
     """Whether a hospital is dear for its patients (`case_mix_index`) or beyond (`cost_ratio`).
 

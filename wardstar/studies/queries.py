@@ -23,6 +23,11 @@ def risk_adjusted_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return case_mix.risk_adjusted_outcomes(StagingTotals.read(spark, data_dir))
 
 
+def mortality_funnel_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which hospitals' risk-adjusted mortality is unusual for their volume."""
+    return case_mix.mortality_funnel_limits(StagingTotals.read(spark, data_dir))
+
+
 def case_mix_adjusted_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether hospitals are dear because of their patients or for the same kind of patient."""
     return case_mix.case_mix_adjusted_cost(StagingTotals.read(spark, data_dir))

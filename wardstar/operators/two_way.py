@@ -13,6 +13,7 @@ from wardstar.sources.scratch import cached, materialize
 # One number per stratum is all that leaves the cluster or is broadcast to it.
 MAX_STRATA = 1_000_000
 
+_CELLS_PER_PARTITION = 200_000
 _RESIDUAL_TOLERANCE = 1e-12
 _MAX_ITERATIONS = 10_000
 
@@ -66,8 +67,10 @@ def fit_two_way_effects(cells: DataFrame) -> DataFrame:
         table = sums.toArrow().sort_by("position")
         return table["sum"].to_numpy(), table["n"].to_numpy()
 
-    by_unit = cells.join(F.broadcast(numbered), "stratum").drop("stratum").repartition("unit")
-    with cached(by_unit.sortWithinPartitions("unit")) as rows:
+    # Adaptive execution does not merge cached partitions, and each costs a task per iteration.
+    partitions = 2 + cells.count() // _CELLS_PER_PARTITION
+    by_unit = cells.join(F.broadcast(numbered), "stratum").repartition(partitions, "unit")
+    with cached(by_unit.drop("stratum").sortWithinPartitions("unit")) as rows:
         target, counts = stratum_sums(rows.withColumn("value", F.expr("total / n")))
         solution = _conjugate_gradients(
             lambda values: stratum_sums(with_values(rows, values))[0], target, counts

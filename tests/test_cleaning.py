@@ -48,6 +48,8 @@ AMOUNTS = [
 STAYS = [
     ("120 +", 120, False),
     ("120+", 120, False),
+    ("0", 0, False),
+    ("9", 9, False),
     (" 007\t", 7, False),
     ("-1", -1, False),
     ("2147483647", 2**31 - 1, False),

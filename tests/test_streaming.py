@@ -91,3 +91,15 @@ def test_a_running_stream_counts_a_redelivered_change_once(spark, tmp_path):
     assert rows_of(store.read(monitors.DAILY_INTAKE)) == [
         (moment("2024-01-01").date(), "North", 2, 1, 1, 0, 1)
     ]
+
+
+def test_a_stream_whose_checkpoint_is_lost_fails_instead_of_skipping_batches(spark, tmp_path):
+    land(tmp_path, CHANGES, [change(1, 1, "add", "2024-01-01")])
+    TableStore(spark, tmp_path / "out").commit(notes={"daily_intake.last_batch": 5})
+    with pytest.raises(StreamingQueryException, match="behind its tables"):
+        queries.stream_daily_intake(spark, str(tmp_path), str(tmp_path / "out"))
+
+
+def test_alerts_are_the_same_when_the_limits_cannot_be_broadcast(spark, small_data, no_broadcasts):
+    expected = run_sql(SQL["stream_cost_alerts"], small_data)
+    assert_same(queries.stream_cost_alerts(spark, small_data), expected)

@@ -89,7 +89,11 @@ def _integer(text: Column) -> Column:
 
 def stay_days() -> Column:
     """The length of stay. Long stays are capped and marked with `+`, and count at their cap."""
-    return _integer(F.replace("length_of_stay", F.lit("+")))
+    stay = F.col("length_of_stay")
+    # Most stays are one digit, which is told apart far faster than by a pattern.
+    is_one_digit = (F.octet_length(stay) == 1) & stay.between("0", "9")
+    longer = _integer(F.replace(stay, F.lit("+")))
+    return F.when(is_one_digit, stay.try_cast("int")).otherwise(longer)
 
 
 def discharge_year() -> Column:

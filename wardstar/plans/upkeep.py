@@ -1,5 +1,10 @@
 """Housekeeping for tables that grow by a folder with every batch."""
 
+from collections.abc import Callable
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
+
 from wardstar.model.loading import write_fact
 from wardstar.model.star import current_fact
 from wardstar.operators.together import union_all
@@ -10,20 +15,29 @@ from wardstar.sources.store import TableStore
 MAX_FOLDERS = 64
 
 
-def _is_fragmented(store: TableStore, name: str, max_folders: int) -> bool:
-    return len(store.tables[name].folders) > max_folders
+def _compact(
+    store: TableStore, name: str, rewrite: Callable[[DataFrame], DataFrame], max_folders: int
+) -> None:
+    """Merge the folders appended since the last time into one, once there are over `max_folders`.
+
+    Earlier results are left alone, so a row is rewritten once however long the table lives.
+    """
+    table = store.tables[name]
+    settled, recent = table.folders[: table.compacted], table.folders[table.compacted :]
+    if len(recent) > max_folders:
+        merged = store.write(name, rewrite(store.read_files(replace(table, folders=recent))))
+        folders = [*settled, *merged.folders]
+        store.commit([replace(table, folders=folders, compacted=len(folders))])
 
 
 def compact_versions(store: TableStore, name: str, max_folders: int = MAX_FOLDERS) -> None:
-    """Rewrite a fragmented table of record versions, keeping the latest of each record."""
-    if _is_fragmented(store, name, max_folders):
-        store.save(name, latest_versions(store.read(name)))
+    """Merge a table's recent batches of record versions, keeping the latest of each record."""
+    _compact(store, name, latest_versions, max_folders)
 
 
 def compact_sorted(store: TableStore, name: str, key: str, max_folders: int = MAX_FOLDERS) -> None:
-    """Rewrite a fragmented table in key order, so that a range of keys touches few files."""
-    if _is_fragmented(store, name, max_folders):
-        store.save(name, store.read(name).orderBy(key))
+    """Merge a table's recent batches in key order, so that a range of keys touches few files."""
+    _compact(store, name, lambda rows: rows.orderBy(key), max_folders)
 
 
 def fold_corrections(store: TableStore) -> None:

@@ -7,11 +7,11 @@ which folders make up each table. Nothing is visible until a manifest names it.
 A store takes one writer at a time and any number of readers.
 """
 
+import dataclasses
 import json
 import threading
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,14 +25,20 @@ class MissingTable(LookupError):
     """The store has no committed table of that name."""
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class TableFiles:
-    """Folders with rows of a table: relative to the store, or URIs of data that lies elsewhere."""
+    """Where rows of a table lie.
+
+    Attributes:
+        folders: Relative to the store, or URIs of data that lies elsewhere; oldest first.
+        compacted: How many of the first folders are the result of merging smaller ones.
+    """
 
     name: str
     schema: str
     folders: Sequence[str]
     partitioned: bool = False
+    compacted: int = 0
 
 
 class TableStore:
@@ -136,7 +142,7 @@ class TableStore:
             manifest = {
                 "version": version,
                 "notes": merged_notes,
-                "tables": [asdict(files) for files in tables.values()],
+                "tables": [dataclasses.asdict(files) for files in tables.values()],
             }
             self._commits.create_text(f"{version:012d}.json", json.dumps(manifest, indent=1))
             self.version, self.notes, self.tables = version, merged_notes, tables
@@ -170,4 +176,4 @@ def _extended(table: TableFiles | None, more: TableFiles) -> TableFiles:
     fields = StructType.fromDDL(table.schema)
     added = [field for field in StructType.fromDDL(more.schema) if field.name not in fields.names]
     schema = StructType([*fields, *added]).toDDL() if added else table.schema
-    return TableFiles(table.name, schema, [*table.folders, *more.folders], table.partitioned)
+    return dataclasses.replace(table, schema=schema, folders=[*table.folders, *more.folders])

@@ -91,25 +91,23 @@ def start_cost_alerts(
     incoming = typed_encounters(changes.where("change_type <> 'void'")).select(
         "change_id", "record_id", "facility_name", "apr_drg_code", "total_costs"
     )
+    costly = limits.attach(incoming, "inner").where("total_costs > cost_limit")
 
     def alert(batch: DataFrame, progress: Progress) -> None:
-        costly = limits.attach(batch, "inner").where("total_costs > cost_limit")
-        store.commit(append=[_write_unseen(store, COST_ALERTS, costly)], notes=progress)
+        store.commit(append=[_write_unseen(store, COST_ALERTS, batch)], notes=progress)
         compact_sorted(store, COST_ALERTS, "change_id")
 
-    return commit_batches(incoming, store, COST_ALERTS, alert, every)
+    return commit_batches(costly, store, COST_ALERTS, alert, every)
 
 
 def _gaps(spans: DataFrame, silence_hours: int) -> DataFrame:
-    feed_end = spans.selectExpr("max(unix_micros(last_change))").first()[0]
+    (micros,) = spans.selectExpr("max(unix_micros(last_change))").first()
+    feed_end = F.timestamp_micros(F.lit(micros).cast("bigint"))
     periods = Window.partitionBy(_FACILITY).orderBy("period")
     return (
         spans.where(f"{_FACILITY} <> ''")
         .withColumn("silent_until", F.lead("first_change").over(periods))
-        .withColumn(
-            "known_until",
-            F.coalesce("silent_until", F.timestamp_micros(F.lit(feed_end).cast("bigint"))),
-        )
+        .withColumn("known_until", F.coalesce("silent_until", feed_end))
         .where(is_later_by("known_until", "last_change", silence_hours))
         .selectExpr(_FACILITY, "last_change AS silent_from", "silent_until")
     )

@@ -32,9 +32,20 @@ def _signed_log(value: str) -> str:
 
 
 def _features(encounters: DataFrame) -> DataFrame:
+    """The measures and codes of each encounter, on top of a narrow stored copy."""
+    narrow = encounters.selectExpr(
+        "record_id",
+        "facility_name",
+        *CLINICAL_STRATUM,
+        "ccsr_diagnosis_code",
+        "IF(has_procedure, ccsr_procedure_code, NULL) AS procedure_code",
+        "length_of_stay",
+        "charge_cents",
+        "cost_cents",
+    )
     cost, charges = _signed_log("cost_cents / 100"), _signed_log("charge_cents / 100")
     stay = _signed_log("length_of_stay")
-    return encounters.selectExpr(
+    return materialize(narrow).selectExpr(
         "*",
         f"{cost} AS cost",
         f"{stay} AS stay",
@@ -86,27 +97,15 @@ def billing_anomaly_scores(encounters: DataFrame) -> DataFrame:
     diagnosis and procedure within the diagnosis group. `anomaly_score` is their sum and
     `main_reason` names the largest, so that an auditor knows where to look.
     """
-    features = _features(
-        materialize(
-            encounters.selectExpr(
-                "record_id",
-                "facility_name",
-                *CLINICAL_STRATUM,
-                "ccsr_diagnosis_code",
-                "IF(has_procedure, ccsr_procedure_code, NULL) AS procedure_code",
-                "length_of_stay",
-                "charge_cents",
-                "cost_cents",
-            )
-        )
-    )
-    rows = features
-    for lookup in all_at_once(
+    features = _features(encounters)
+    benchmarks = all_at_once(
         features.sparkSession,
         *(partial(_norms, features, peers) for peers in MEASURE_PEERS),
         *(partial(_rarity, features, name) for name in CODES),
-    ):
-        rows = lookup.attach(rows)
+    )
+    rows = features
+    for benchmark in benchmarks:
+        rows = benchmark.attach(rows)
 
     measures = [name for names in MEASURE_PEERS.values() for name in names]
     deviations = (

@@ -7,7 +7,7 @@ from wardstar.cli import main
 from wardstar.plans.build import CLOSING_CHECKS, STAR_TABLES
 from wardstar.plans.reporting import HEADLINES
 from wardstar.reports.catalog import REPORTS
-from wardstar.schemas import MALFORMED_LINES, STAGING
+from wardstar.schemas import FACT, MALFORMED_LINES, STAGING
 from wardstar.sources.store import TableStore
 from wardstar.sources.tables import CHANGES, DISCHARGES, EXTRACT_FILES, EXTRACT_LINES
 
@@ -47,6 +47,7 @@ def test_build_then_analyse_one_group_with_other_floors(spark, wardstar, csv, tm
     assert stored.read("regional_market_leaders").isEmpty()
 
     capsys.readouterr()
+    assert wardstar("show", warehouse, MALFORMED_LINES) == 0
     assert wardstar("show", reports, "regional_market_share") == 0
     assert wardstar("sql", warehouse, "SELECT sum(total_costs) FROM fact_hospital_encounter") == 0
     printed = capsys.readouterr().out
@@ -93,3 +94,21 @@ def test_publish_append_merge_and_validate(spark, wardstar, tmp_path):
     store = TableStore(spark, tmp_path / "out")
     assert set(HEADLINES) < set(store.tables)
     assert dict(rows_of(store.read("row_counts"))) == {"Staging Table": 4, "Fact Table": 3}
+
+
+def test_resume_fold_audit_and_list_what_is_superseded(spark, wardstar, tmp_path, capsys):
+    warehouse = tmp_path / "out"
+    land(tmp_path, DISCHARGES, records(2, discharge_year=None))
+    land(tmp_path, CHANGES, [change(1, 1, "void", "2024-01-01")])
+    assert wardstar("resume", tmp_path, warehouse) == 0
+    built = TableStore(spark, warehouse)
+    assert wardstar("merge", tmp_path, warehouse, "--fold") == 0
+    assert wardstar("audit", warehouse) == 0
+    assert wardstar("show", warehouse, FACT) == 0
+
+    capsys.readouterr()
+    assert wardstar("unused", warehouse) == 0
+    unused, folded = set(capsys.readouterr().out.splitlines()), TableStore(spark, warehouse)
+    assert unused.issuperset(built.paths(built.tables[FACT]))
+    assert all(unused.isdisjoint(folded.paths(files)) for files in folded.tables.values())
+    assert rows_of(folded.read(FACT), "record_id", "discharge_year") == [(2, None)]

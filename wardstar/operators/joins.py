@@ -6,15 +6,24 @@ small side is measured first. It is computed again for the join: pass stored or
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import (
+    ArrayType,
+    AtomicType,
+    BinaryType,
+    NumericType,
+    StringType,
+    StructField,
+)
 
 BROADCAST_LIMIT_SETTING = "spark.wardstar.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
 
-SALTS = 32
+SALTS = 128
 
+_HEAVY_SHARE = 0.002
+_SAMPLED_SHARE = 0.05
 _BYTES_PER_ROW = 16
 
 
@@ -23,6 +32,8 @@ def _bytes_per_value(field: StructField) -> str:
         return f"16L + coalesce(octet_length({field.name}), 0)"
     if isinstance(field.dataType, AtomicType):
         return "8L"
+    if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
+        return f"24L + 8L * coalesce(array_size({field.name}), 0)"
     raise TypeError(f"Cannot measure the nested column {field.name}.")
 
 
@@ -47,12 +58,18 @@ def null_safe_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how:
     return rows.join(keyed, F.expr(f"{key} = _key"), how).drop("_key")
 
 
+def _heavy_values(rows: DataFrame, value: Column) -> list:
+    """A list of bounded length with every value that a notable share of the rows has."""
+    values = rows.select(value.alias("value")).sample(_SAMPLED_SHARE, seed=0)
+    return values.freqItems(["value"], _HEAVY_SHARE).first()[0]
+
+
 class Lookup:
     """A table to be joined to many rows, of which a large share may carry the same key.
 
-    If it fits it is broadcast and the rows stay where they are. Otherwise both sides are shuffled
-    on the key and a salt, which spreads a hot key over `SALTS` tasks; adaptive execution splits
-    those further. A null key matches a null key.
+    If it fits it is broadcast and the rows stay where they are. Otherwise both sides are shuffled.
+    Keys that are heavy in a sample of the rows get a salt, which spreads each over `SALTS` tasks,
+    and only their table rows are copied. A null key matches a null key.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
@@ -64,7 +81,9 @@ class Lookup:
         """The rows with the table's other columns, by a left or an inner join."""
         if self._is_small:
             return null_safe_join(rows, F.broadcast(self._table), self._keys, how)
-        salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-        copies = self._table.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
+        key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in self._keys))
+        salts = F.when(key_hash.isin(_heavy_values(rows, key_hash)), SALTS).otherwise(1)
+        salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+        copies = self._table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         joined = null_safe_join(salted, copies.hint("merge"), [*self._keys, "_salt"], how)
         return joined.drop("_salt")

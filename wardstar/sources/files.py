@@ -1,4 +1,4 @@
-"""Small text files on whichever Hadoop-compatible file system holds the tables."""
+"""Small files on whichever Hadoop-compatible file system holds the tables."""
 
 import uuid
 
@@ -32,11 +32,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """`create_bytes` for text, in UTF-8."""
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Make a file appear whole or not at all. Raises `FileExistsError` if the name is taken."""
         draft = self._new_path(self._path, f".{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         target = self._new_path(self._path, name)

@@ -29,7 +29,7 @@ def _entering(
 ) -> np.ndarray:
     """The score of all that precedes each segment that ends at these tokens, by length and label."""
     scores = ahead.take(tokens[:, None] - 1 - np.arange(longest), axis=0, mode="clip")
-    scores[:, place:] = transitions[OUTSIDE]
+    scores[:, place : place + 1], scores[:, place + 1 :] = transitions[OUTSIDE], -np.inf
     return scores
 
 

@@ -12,7 +12,12 @@ from tests.llm.corpus import documents, odd_rows, prose, table, words
 from tests.support import rows_of
 from wardstar.llm import queries, toxicity
 from wardstar.llm.labelled import Sample, draw_sample, labelled_texts
-from wardstar.llm.quality import class_counts, dual_coordinate_descent, fit_quality_model, indicators
+from wardstar.llm.quality import (
+    class_counts,
+    dual_coordinate_descent,
+    fit_quality_model,
+    indicators,
+)
 from wardstar.llm.tables import LABELS
 from wardstar.llm.toxicity import SubwordBags, drop_toxic, fit_toxicity_model
 
@@ -84,7 +89,8 @@ def test_misspelt_insults_are_caught_and_clean_rows_keep_their_columns(spark, to
 
 def test_the_end_of_a_very_long_text_counts(spark, toxicity_model):
     long = prose(1, 200_000)
-    found = scores(toxicity_model, documents(spark, [(1, long), (2, long + " a zorkface" * 20_000)]))
+    docs = documents(spark, [(1, long), (2, long + " a zorkface" * 20_000)])
+    found = scores(toxicity_model, docs)
     assert found[1] < 0.5 < found[2]
 
 
@@ -112,7 +118,7 @@ def test_labelled_texts_that_are_all_empty_teach_only_the_odds():
 
 
 def test_a_sample_keeps_its_bounds_while_counts_cover_every_labelled_row(spark, no_broadcasts):
-    rows = [(n, "good" if n % 2 else "bad") for n in range(100)] + [(100, "bad " * 999), (1, "good")]
+    rows = [(n, "good" if n % 2 else "bad") for n in (1, *range(100))] + [(100, "bad " * 999)]
     marks = [(n, n % 2) for n in range(101)] + [(1, 0), (3, None), (5, 7), (None, 1)]
     labelled = labelled_texts(documents(spark, rows), labels_of(spark, marks), "marked")
     sample = draw_sample(labelled, max_rows=20, max_bytes=64)
@@ -134,5 +140,6 @@ def test_coordinate_descent_finds_the_widest_margin():
 def test_a_bag_has_each_words_character_runs_and_spreading_is_its_transpose():
     bags = SubwordBags.of(pa.array(["Été, été ab ÉTÉ", "", "a"]))
     assert bags.sizes.tolist() == [7 + 4 + 7, 1, 2]
-    values, errors = np.random.default_rng(0).normal(size=bags.subwords.max() + 1), np.arange(3.0) + 1
+    values = np.random.default_rng(0).normal(size=bags.subwords.max() + 1)
+    errors = np.array([1.0, 2.0, 3.0])
     assert bags.average(values) @ errors == pytest.approx(values @ bags.spread(errors))

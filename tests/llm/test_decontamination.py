@@ -77,7 +77,8 @@ def test_reordered_passages_are_found_and_odd_rows_are_left_alone(spark):
     expected = [(doc_id, True, 2, 7, 0.5 if doc_id == 2 else 1.0) for doc_id, _ in leaks]
     expected += [(doc_id, False, 0, None, 0.0) for doc_id, _ in clean]
     assert Counter(rows_of(contamination(docs, items))) == Counter(expected)
-    assert Counter(rows_of(drop_contaminated(docs, items))) == Counter(rows_of(documents(spark, clean)))
+    kept = drop_contaminated(docs, items)
+    assert Counter(rows_of(kept)) == Counter(rows_of(documents(spark, clean)))
 
 
 def test_null_ids_do_not_hide_a_leak(spark):

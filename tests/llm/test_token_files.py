@@ -47,7 +47,7 @@ def test_random_texts_get_the_ids_of_the_library(name):
 
 
 @pytest.mark.parametrize("end_id", [0, 70_000])
-def test_odd_rows_come_back_in_order_from_several_files(spark, tmp_path, vocabulary, ids_of, end_id):
+def test_odd_rows_come_back_in_order_from_many_files(spark, tmp_path, vocabulary, ids_of, end_id):
     rows = [(n * 7 % 100 - 50, prose(n)) for n in range(100)] + odd_rows() + [(3, "same id")]
     write_token_files(documents(spark, rows), str(tmp_path), vocabulary, end_id, 150_000)
     found = rows_of(read_token_files(spark, str(tmp_path)).orderBy("start"))
@@ -69,9 +69,10 @@ def test_the_sample_is_ranked_by_frequency_and_takes_under_two_bytes_an_id(
     ids = [ids_of(text) for _, text in rows]
     starts = list(accumulate(map(len, ids), initial=0))
     assert sorted(rows_of(queries.token_file_checksums(spark, small_data, str(tmp_path)))) == [
-        (doc_id, start, len(own), zlib.crc32(own)) for (doc_id, _), start, own in zip(rows, starts, ids)
+        (doc_id, start, len(own), zlib.crc32(own))
+        for (doc_id, _), start, own in zip(rows, starts, ids)
     ]
-    counts = sorted(Counter(np.concatenate(ids).tolist()).items(), key=lambda pair: (-pair[1], pair))
+    counts = Counter(np.sort(np.concatenate(ids)).tolist()).most_common()
     ranks = spark.read.parquet(str(tmp_path / "ranks")).orderBy("rank").where("occurrences > 0")
     assert rows_of(ranks, "token_id", "occurrences") == counts
     assert sum(path.stat().st_size for path in tmp_path.glob("*.svb")) < 2 * starts[-1]

@@ -33,7 +33,8 @@ def test_a_tree_finds_the_best_of_all_products(n_rows, largest):
     matrix = chance.integers(-largest, largest + 1, (n_rows, 3))
     ids = chance.permutation(n_rows) - 9
     best = MetricTree.build(ids, matrix, capacity=4).search(matrix[:25], ids[:25], k=6)
-    found = [(ids[q], at + 1, best.ids[q, at], best.scores[q, at]) for q, at in np.argwhere(best.found())]
+    filled = np.argwhere(best.found())
+    found = [(ids[q], at + 1, best.ids[q, at], best.scores[q, at]) for q, at in filled]
     rows = list(zip(ids.tolist(), matrix.tolist()))
     assert sorted(found) == plain_search(rows[:25], rows, 6)
 
@@ -52,7 +53,8 @@ def test_many_trees_and_query_blocks_with_odd_rows_equal_all_products(spark):
     unusable = [(None, [99, 99]), (400, None), (410, [99, None]), (420, [2**40])]
     every = vectors(spark, rows + unusable)
     found = VectorIndex.build(every, 40).search(every.where("vec_id % 10 = 0"), 5, query_block=9)
-    assert sorted(rows_of(found)) == plain_search([row for row in rows if row[0] % 10 == 0], rows, 5)
+    asked = [row for row in rows if row[0] % 10 == 0]
+    assert sorted(rows_of(found)) == plain_search(asked, rows, 5)
 
 
 def test_few_or_no_candidates(spark):

@@ -12,10 +12,13 @@ from tests.support import land, rows_of
 from wardstar.llm import queries
 from wardstar.llm.tables import PAGES
 from wardstar.llm.url_keys import url_key
-from wardstar.llm.warc_records import Record, decode_record, encode_record
+from wardstar.llm.warc_records import RESPONSE, REVISIT, Record, decode_record, encode_record
 from wardstar.llm.web_archive import WebArchive, url_prefix, write_archive
 
-SITE = [(n, f"https://h{n % 7}.example.{'org' if n % 2 else 'com'}/{n}", prose(n % 150, 200)) for n in range(200)]
+SITE = [
+    (n, f"https://h{n % 7}.example.{'org' if n % 2 else 'com'}/{n}", prose(n % 150, 200))
+    for n in range(200)
+]
 
 
 @pytest.fixture(scope="module")
@@ -101,7 +104,7 @@ def test_odd_pages_come_back_with_their_types(spark, tmp_path, request, broadcas
     land(tmp_path, PAGES, [dict(zip(("page_id", "url", "html"), page)) for page in pages])
     payloads = [(page_id, (html or "").encode(), original) for page_id, _, html, original in pages]
     assert Counter(rows_of(queries.archived_pages(spark, str(tmp_path)))) == Counter(
-        (page_id, len(own), hashlib.sha1(own).hexdigest(), "revisit" if other else "response", other)
+        (page_id, len(own), hashlib.sha1(own).hexdigest(), REVISIT if other else RESPONSE, other)
         for page_id, own, other in payloads
     )
 

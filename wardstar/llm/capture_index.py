@@ -39,7 +39,9 @@ class Block(NamedTuple):
     size: int
 
 
-def _write_shard(folder: SharedFolder, lines_per_block: int, rows: Iterator[dict]) -> Iterator[tuple]:
+def _write_shard(
+    folder: SharedFolder, lines_per_block: int, rows: Iterator[dict]
+) -> Iterator[tuple]:
     lines = (row["line"] for row in rows)
     if not (block := list(islice(lines, lines_per_block))):
         return

@@ -26,7 +26,9 @@ REQUEST_SCHEMA = "sender bigint, topic bigint, part bigint, keys binary, counts
 _REPLY_SCHEMA = "sender bigint, topic bigint, part bigint, totals binary, share double"
 
 
-def requests(sender: int, topic: int, keys: np.ndarray, counts: np.ndarray, n_parts: int) -> pa.Table:
+def requests(
+    sender: int, topic: int, keys: np.ndarray, counts: np.ndarray, n_parts: int
+) -> pa.Table:
     """The messages for sorted distinct keys, one for each range that has any."""
     parts = ((keys >> np.uint64(32)) * np.uint64(n_parts) >> np.uint64(32)).view(np.int64)
     bounds = run_offsets(parts)
@@ -83,7 +85,9 @@ def _hand_back(messages: pa.Table, replies: pa.Table) -> pa.Table:
     return _Pool(messages).replies(totals_in(replies))
 
 
-def exchange(messages: DataFrame, n_senders: int, n_parts: int, fan_out: int = FAN_OUT) -> DataFrame:
+def exchange(
+    messages: DataFrame, n_senders: int, n_parts: int, fan_out: int = FAN_OUT
+) -> DataFrame:
     """A reply to each of the `requests`, which were cut in `n_parts` ranges, with its `totals`.
 
     `share` adds up what fraction of each total came from this request. Over all replies on a

@@ -37,6 +37,10 @@ _TILED_SCHEMA = (
 )
 
 
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    return rows.withColumn(name, F.monotonically_increasing_id())
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = alphanumeric_words(pc.utf8_lower(texts))
     return words.hashes(), words.offsets
@@ -99,7 +103,8 @@ def _telling_seeds(items: DataFrame, min_match: int) -> DataFrame:
     repeated = materialize(seeds.groupBy("seed").count().where("count > 1"))
     counted = Lookup(repeated, ["seed"]).attach(seeds).fillna(1, ["count"])
     over_token = f"slice(counts, greatest(at - {min_match} + 1, 1), least(at, {min_match}))"
-    commonness = f"transform(sequence(1, size(counts) + {min_match} - 1), at -> array_max({over_token}))"
+    tokens = f"sequence(1, size(counts) + {min_match} - 1)"
+    commonness = f"transform({tokens}, at -> array_max({over_token}))"
     return (
         counted.groupBy("item", "needed")
         .agg(F.expr("sort_array(collect_list(struct(place, seed, count))) AS seeds"))
@@ -162,8 +167,8 @@ def benchmark_overlaps(
         "item_id bigint, item_tokens array<bigint>, seeds array<bigint>",
     )
     needed = F.greatest(F.ceil(F.size("item_tokens") * min_coverage - 1e-9), F.lit(min_match))
-    numbered = tokenized.withColumns({"item": F.monotonically_increasing_id(), "needed": needed})
-    items = materialize(numbered.where("needed <= size(item_tokens)"))
+    findable = tokenized.withColumn("needed", needed).where("needed <= size(item_tokens)")
+    items = materialize(_numbered(findable, "item"))
 
     seed_filter = docs.sparkSession.sparkContext.broadcast(_seed_filter(items))
     excerpts = map_slices(
@@ -171,7 +176,7 @@ def benchmark_overlaps(
         partial(_excerpts, seed_filter, min_match),
         "doc_id bigint, tokens array<bigint>, positions array<bigint>, seeds array<bigint>",
     )
-    excerpts = materialize(excerpts.distinct().withColumn("excerpt", F.monotonically_increasing_id()))
+    excerpts = materialize(_numbered(excerpts.distinct(), "excerpt"))
 
     seeds = excerpts.selectExpr(
         "excerpt", "size(tokens) AS n_tokens", "explode(array_distinct(seeds)) AS seed"

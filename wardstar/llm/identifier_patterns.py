@@ -53,4 +53,5 @@ def pattern_spans(text: str) -> Iterator[Span]:
     """For each kind, its leftmost non-overlapping matches that pass its check, by start."""
     for kind, (needed, pattern, passes) in zip(PATTERN_KINDS, _RULES):
         if needed in text:
-            yield from (Span(kind, *match.span()) for match in filter(passes, pattern.finditer(text)))
+            for match in filter(passes, pattern.finditer(text)):
+                yield Span(kind, *match.span())

@@ -39,8 +39,8 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
 
     Of several labels for one id the greatest counts. A null id matches nothing.
     """
-    known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
-    per_document = known.groupBy("doc_id").agg(F.max("label").alias("label"))
+    marks = labels.select("doc_id", F.col(label).cast("int").alias("label"))
+    per_document = marks.where("label IN (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
     return identified_texts(docs).join(broadcast_if_small(per_document), "doc_id")
 
 

@@ -57,7 +57,8 @@ class Ranking:
     def offer(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
         """Merge in a row of scores for each of these queries. Ties go to the smaller id."""
         last_scores, last_ids = self.scores[queries, -1:], self.ids[queries, -1:]
-        improves = ((scores > last_scores) | ((scores == last_scores) & (ids < last_ids))).any(axis=1)
+        wins_tie = (scores == last_scores) & (ids < last_ids)
+        improves = ((scores > last_scores) | wins_tie).any(axis=1)
         queries = queries[improves]
         scores = np.hstack([self.scores[queries], scores[improves]])
         ids = np.hstack([self.ids[queries], np.broadcast_to(ids, (len(queries), len(ids)))])
@@ -82,7 +83,9 @@ class MetricTree:
     child: np.ndarray
 
     @classmethod
-    def build(cls, ids: np.ndarray, vectors: np.ndarray, capacity: int = PAGE_ENTRIES) -> "MetricTree":
+    def build(
+        cls, ids: np.ndarray, vectors: np.ndarray, capacity: int = PAGE_ENTRIES
+    ) -> "MetricTree":
         """Load a balanced tree from the bottom up. `capacity` should be a power of two."""
         squares = _squared_norms(vectors)
         points = np.column_stack([vectors, np.sqrt(squares.max() - squares)])
@@ -99,7 +102,8 @@ class MetricTree:
                 radius = _distances(points[below], points[centre]).max()
                 routing.append((below, [centre], [radius], [len(pages)]))
                 to_parent = _distances(points[members], points[centre]) * (len(level) > 1)
-                pages.append((np.full(len(members), len(pages)), members, to_parent, radii, children))
+                number = np.full(len(members), len(pages))
+                pages.append((number, members, to_parent, radii, children))
             starts = range(0, len(routing), capacity) if len(routing) > 1 else ()
             level = [tuple(map(np.concatenate, zip(*routing[at : at + capacity]))) for at in starts]
         page, members, *bounds = map(np.concatenate, zip(*pages))
@@ -111,12 +115,14 @@ class MetricTree:
         Pages are visited nearest first, each with just the queries for which it could still hold a
         better vector.
         """
-        ranking = Ranking(np.full((len(queries), k), _NO_SCORE), np.zeros((len(queries), k), np.int64))
+        shape = len(queries), k
+        ranking = Ranking(np.full(shape, _NO_SCORE), np.zeros(shape, np.int64))
         spans = _squared_norms(queries) + float(_squared_norms(self.vector).max())
         slack = _SLACK * np.sqrt(spans)
         # Doubles multiply faster, and are exact as long as no sum can pass 2 ** 53.
         exact = np.float64 if spans.max() < 2.0**53 else np.int64
-        queries, vectors, pages = queries.astype(exact), self.vector.astype(exact), run_offsets(self.page)
+        queries, vectors = queries.astype(exact), self.vector.astype(exact)
+        pages = run_offsets(self.page)
         reach, zeros = np.full(len(queries), np.inf), np.zeros(len(queries))
         queue = [(0.0, len(pages) - 2, np.arange(len(queries)), zeros, 0.0)]
         while queue:
@@ -137,8 +143,8 @@ class MetricTree:
                 reach[active] = np.sqrt(np.maximum(squares, 0)) + slack[active]
                 continue
             distances = np.sqrt(np.maximum(spans[active, None] - 2.0 * scores, 0))
-            for to_entry, radius, child in zip(distances.T, self.radius[entries], self.child[entries]):
-                if (near := to_entry - radius <= reach[active]).any():
-                    visit = to_entry[near].min() - radius, child, active[near], to_entry[near], radius
+            for away, radius, child in zip(distances.T, self.radius[entries], self.child[entries]):
+                if (near := away - radius <= reach[active]).any():
+                    visit = away[near].min() - radius, child, active[near], away[near], radius
                     heapq.heappush(queue, visit)
         return ranking

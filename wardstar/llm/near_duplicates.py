@@ -70,7 +70,8 @@ def _numbered_shingles(n: int, texts: pa.Array) -> pa.ListArray:
 def _relabel(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Replace each `label` by the least one connected to it."""
     moves = Lookup(components.withColumnRenamed("node", "label"), ["label"])
-    return moves.attach(rows).withColumn("label", F.coalesce("component", "label")).drop("component")
+    moved = moves.attach(rows).withColumn("label", F.coalesce("component", "label"))
+    return moved.drop("component")
 
 
 def _pivot_teams(members: DataFrame) -> DataFrame:
@@ -115,7 +116,8 @@ def _minority_teams(suspects: DataFrame) -> DataFrame:
 def _label_nodes(nodes: DataFrame, texts: DataFrame, threshold: float, n: int) -> DataFrame:
     """Add `label`, the least node that a chain of similar texts leads to."""
     banded = nodes.select("node", "weight", F.explode("buckets").alias("bucket"))
-    buckets = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
+    extremes = F.min("node").alias("pivot"), F.max("node").alias("last")
+    buckets = banded.groupBy("bucket").agg(*extremes)
     shared = Lookup(materialize(buckets.where("pivot < last").drop("last")), ["bucket"])
     members = materialize(shared.attach(banded, "inner"))
     needed = broadcast_if_small(materialize(members.selectExpr("node AS doc_id").distinct()))
@@ -158,10 +160,15 @@ def near_duplicate_classes(
     nodes = materialize(
         sketched.where("doc_id IS NOT NULL")
         .groupBy("digest")
-        .agg(*map(F.expr, ["min(doc_id) AS node", "count(*) AS n_copies", "first(sketch) AS sketch"]))
+        .agg(
+            F.min("doc_id").alias("node"),
+            F.count("*").alias("n_copies"),
+            F.first("sketch").alias("sketch"),
+        )
         .select("digest", "node", "n_copies", "sketch.*")
     )
-    grouped = _label_nodes(nodes, texts, threshold, shingle_words).where("n_copies > 1 OR label < node")
+    labelled = _label_nodes(nodes, texts, threshold, shingle_words)
+    grouped = labelled.where("n_copies > 1 OR label < node")
     classes = Lookup(materialize(grouped.select("digest", "label")), ["digest"])
     return classes.attach(sketched.select("doc_id", "digest")).selectExpr(
         "doc_id", "IF(doc_id IS NULL, NULL, coalesce(label, doc_id)) AS class_id"

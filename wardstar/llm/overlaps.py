@@ -37,13 +37,13 @@ def _cell_links(members: list[tuple], threshold: float) -> Iterator[tuple[int, i
     sizes = np.array([len(bag) for bag in bags])
     offsets = offsets_of(sizes)
     codes, distinct = pd.factorize(np.concatenate(bags))
-    in_probe = np.zeros(len(distinct), np.int32)
+    target_codes, in_probe = codes[: offsets[n_targets]], np.zeros(len(distinct), np.int32)
     for probe in range(n_targets, len(bags)):
         label, own = labels[probe], codes[offsets[probe] : offsets[probe + 1]]
         apart = labels[:n_targets] != label
         if apart.any():
             in_probe[own] = 1
-            shared = np.add.reduceat(in_probe.take(codes[: offsets[n_targets]]), offsets[:n_targets])
+            shared = np.add.reduceat(in_probe.take(target_codes), offsets[:n_targets])
             in_probe[own] = 0
             similar = shared + ROUNDING >= threshold * (sizes[probe] + sizes[:n_targets] - shared)
             joined = np.unique(labels[:n_targets][similar & apart])

@@ -25,7 +25,9 @@ from wardstar.llm.tasks import per_text
 KINDS = (*PATTERN_KINDS, "national_id", "person", "secret")
 
 _N_LABELS = len(KINDS) + 1
-_SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()})
+_SPAN = pa.struct(
+    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()}
+)
 _SPANS_TYPE = "array<struct<kind: string, start: bigint, end: bigint, by_pattern: boolean>>"
 _BATCH_EXAMPLES = 100
 _RATE = 0.5
@@ -131,7 +133,7 @@ class _MiniBatch:
         self.offsets = windows.offsets
         self.allowed, features = windows.candidates(np.arange(len(windows.texts)))
         self.buckets, numbers = np.unique(features, return_inverse=True)
-        self.features = numbers.reshape(features.shape).astype(np.min_scalar_type(len(self.buckets)))
+        self.features = numbers.reshape(features.shape).astype(np.int32)
 
         rows = windows.texts.tolist()
         starting = {place: at for at, place in enumerate(zip(rows, windows.starts.tolist()))}
@@ -161,7 +163,7 @@ class _MiniBatch:
 
 
 def fit_span_model(examples: Sequence[Example], epochs: int = 3) -> SpanModel:
-    """Raise the likelihood of the marked spans by Adagrad. A span that is no candidate is ignored."""
+    """Raise the likelihood of the marked spans by Adagrad, but for any that is no candidate."""
     weights = np.zeros((1 << FEATURE_BITS, len(KINDS)), np.float32)
     model = SpanModel(weights, np.zeros((_N_LABELS, _N_LABELS)))
     weight_squares, transition_squares = np.full_like(weights, 0.1), np.ones_like(model.transitions)

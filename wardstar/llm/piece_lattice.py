@@ -105,7 +105,8 @@ class PieceLattice:
         by_depth = np.argsort(depths.astype(np.min_scalar_type(depths.max())), kind="stable")
         turns = np.empty_like(by_depth)
         turns[by_depth] = positions
-        edges = (turns[starts + lengths] << _LENGTH_BITS | _LONGEST - lengths) << _LABEL_BITS | labels
+        places = turns[starts + lengths] << _LENGTH_BITS | _LONGEST - lengths
+        edges = places << _LABEL_BITS | labels
         edges.sort()
         steps = np.searchsorted(edges, run_offsets(depths[by_depth]) << _LENGTH_BITS + _LABEL_BITS)
 

@@ -30,12 +30,13 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     at = 0
     while at < len(message):
         tag, at = _varint(message, at)
-        if tag & 7 == _VARINT:
+        number, wire = divmod(tag, 8)
+        if wire == _VARINT:
             value, at = _varint(message, at)
         else:
-            size, at = _varint(message, at) if tag & 7 == _DELIMITED else (_FIXED_SIZES[tag & 7], at)
+            size, at = _varint(message, at) if wire == _DELIMITED else (_FIXED_SIZES[wire], at)
             value, at = message[at : at + size], at + size
-        yield tag >> 3, value
+        yield number, value
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,7 @@ class PieceModel:
         types = [entry.get(_PIECE_TYPE, NORMAL) for entry in entries]
         model_type = trainer.get(_MODEL_TYPE, _UNIGRAM)
         if model_type not in (_UNIGRAM, _BPE) or set(types) - {NORMAL, UNKNOWN, CONTROL, BYTE}:
-            raise ValueError("Only unigram and BPE models without user-defined pieces are supported.")
+            raise ValueError("This is no unigram or BPE model, or it has user-defined pieces.")
         return cls(
             pieces=[entry[_PIECE_TEXT].decode() for entry in entries],
             scores=[struct.unpack("<f", entry.get(_PIECE_SCORE, bytes(4)))[0] for entry in entries],

@@ -183,7 +183,8 @@ def fit_on_sample(counts: np.ndarray, sample: Sample, cost: float) -> QualityMod
     ratios = log_count_ratios(counts)
     parts = (indicators(fitted[part]) for part in text_slices(fitted))
     rows = [row for features, offsets in parts for row in np.split(features, offsets[1:-1])]
-    model = QualityModel(ratios, *dual_coordinate_descent(rows, sample.labels[~aside], ratios, cost))
+    weights, bias = dual_coordinate_descent(rows, sample.labels[~aside], ratios, cost)
+    model = QualityModel(ratios, weights, bias)
     margins = [margin for part in text_slices(unseen) for margin in model.margins(unseen[part])]
     slope, intercept = _calibrate(np.array(margins), sample.labels[aside])
     return replace(model, slope=slope, intercept=intercept + sample.prior_shift())

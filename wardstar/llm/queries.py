@@ -123,11 +123,14 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest inner products among all embeddings, for each id divisible by 100."""
-    vectors = EMBEDDINGS.read(spark, data_dir).select("vec_id", quantized("embedding").alias("vector"))
+    embeddings = EMBEDDINGS.read(spark, data_dir)
+    vectors = embeddings.select("vec_id", quantized("embedding").alias("vector"))
     return VectorIndex.build(vectors).search(vectors.where("vec_id % 100 = 0"), k=10)
 
 
-def token_file_checksums(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def token_file_checksums(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write all documents as token files, and give each one's place and checksum in them."""
     folder = output or scratch_folder(spark, "tokens")
     write_token_files(DOCUMENTS.read(spark, data_dir), folder, tokenizer_file(BYTE_VOCABULARY))

@@ -27,7 +27,7 @@ def _steps(places: np.ndarray) -> Iterator[slice]:
 def _entering(
     ahead: np.ndarray, tokens: np.ndarray, place: int, longest: int, transitions: np.ndarray
 ) -> np.ndarray:
-    """The score of all that precedes each segment that ends at these tokens, by length and label."""
+    """The score of what precedes each segment that ends at these tokens, by length and label."""
     scores = ahead.take(tokens[:, None] - 1 - np.arange(longest), axis=0, mode="clip")
     scores[:, place : place + 1], scores[:, place + 1 :] = transitions[OUTSIDE], -np.inf
     return scores

@@ -18,7 +18,8 @@ from wardstar.llm.arrays import from_binary, from_lists, to_binary
 from wardstar.llm.memo import ChunkMemo
 from wardstar.llm.piece_lattice import PieceLattice
 from wardstar.llm.piece_model import BYTE, CONTROL, NORMAL, WORD_MARK, PieceModel
-from wardstar.llm.tasks import identified_texts, per_text, ship_library, slices, text_slices
+from wardstar.llm.tasks import identified_texts, per_text, slices, text_slices
+from wardstar.sources.shipping import ship_library
 
 # How SentencePiece shows a piece that is not in its vocabulary.
 _UNKNOWN_SURFACE = " ⁇ "
@@ -59,7 +60,8 @@ class PieceCodec:
         self._is_visible = np.array(model.types) != CONTROL
         # The second half is for the first visible piece of a text, which loses the added mark.
         opening = [piece.removeprefix(WORD_MARK * model.adds_prefix) for piece in model.pieces]
-        self._surfaces = pa.array(map(_surface, model.pieces + opening, model.types * 2), pa.binary())
+        surfaces = map(_surface, model.pieces + opening, model.types * 2)
+        self._surfaces = pa.array(surfaces, pa.binary())
 
     def _encode_chunks(self, chunks: pa.StringArray) -> pa.ListArray:
         parts = text_slices(chunks, _INDEXED_AT_ONCE, row_bytes=1)
@@ -138,10 +140,10 @@ class SentencePieces:
             decoded = _codec(content.value).decode(ids)
             return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
-        coded = per_text("text", both_ways, "struct<ids: array<int>, decoded: binary>", _TEXT_AT_ONCE)
+        returns = "struct<ids: array<int>, decoded: binary>"
         return (
             identified_texts(docs)
-            .withColumn("coded", coded)
+            .withColumn("coded", per_text("text", both_ways, returns, _TEXT_AT_ONCE))
             .selectExpr(
                 "doc_id",
                 "coded.ids AS piece_ids",

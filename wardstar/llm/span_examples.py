@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.llm.identifier_patterns import Span
+from wardstar.llm.identifier_patterns import HINT, Span
 from wardstar.llm.tasks import identified_texts
 
 N_EXAMPLES = 4000
@@ -85,7 +85,7 @@ def _example(context: list[str], draw: random.Random) -> Example:
 
 def plant_examples(passages: list[str], n_examples: int = N_EXAMPLES) -> list[Example]:
     """Examples in the wording of these passages, less any word that might be personal data."""
-    contexts = [[word for word in each.split() if not re.search("[@0-9]", word)] for each in passages]
+    contexts = [[word for word in each.split() if not re.search(HINT, word)] for each in passages]
     contexts = [context for context in contexts if context] or [_PLAIN_WORDS]
     draw = random.Random(0)
     return [_example(draw.choice(contexts), draw) for _ in range(n_examples)]

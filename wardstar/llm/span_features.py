@@ -96,11 +96,12 @@ class Windows:
         self.ends = ends - origins - _count_between(continues, origins, ends)
 
         kinds, n_digits, widths = kinds[kept], n_digits[kept], ends - starts
-        sizes = np.select([kinds == _NUMBER, kinds == _MIXED], [widths.clip(0, 20), widths.clip(0, 24) // 8])
+        size_classes = widths.clip(0, 20), widths.clip(0, 24) // 8
+        shapes = kinds | np.select([kinds == _NUMBER, kinds == _MIXED], size_classes) << 8
         gaps = np.select([opens_line, before < starts], [_NEW_LINE, _SPACED], _JOINED)
         self._windows = owners_of(self.offsets)
         # The last entry of each array stands for all that lies outside a window.
-        self._kinds, self._shapes = np.append(kinds, _NOTHING), np.append(kinds | sizes << 8, _NOTHING)
+        self._kinds, self._shapes = np.append(kinds, _NOTHING), np.append(shapes, _NOTHING)
         self._gaps, self._digits = np.append(gaps, _NEW_LINE), np.append(n_digits, 0)
         self._is_anchor = np.append(is_anchor[kept], False)
 

@@ -48,7 +48,9 @@ class SuffixArray:
             low, high = np.where(undecided & below, middle + 1, low), np.where(below, high, middle)
         return low
 
-    def occurrences(self, patterns: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def occurrences(
+        self, patterns: np.ndarray, offsets: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The pattern number and the position of every occurrence of these non-empty patterns.
 
         Binary searches narrow each pattern's range of suffixes, one symbol after the other.

@@ -1,24 +1,17 @@
 """Running NumPy code in Spark tasks, on slices of text of a bounded size."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-import wardstar
 from wardstar.llm.arrays import offsets_of, run_offsets
-from wardstar.sources.files import Folder
-from wardstar.sources.scratch import scratch_folder
+from wardstar.sources.shipping import ship_library
 
 SLICE_BYTES = 1 << 20
 
@@ -26,26 +19,6 @@ SLICE_BYTES = 1 << 20
 _ROW_BYTES = 128
 
 
-@cache
-def _ship_to(context: SparkContext) -> None:
-    package = Path(wardstar.__file__).parent
-    if not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for source in sorted(package.rglob("*.py")):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    spark = SparkSession.active()
-    folder = Folder(spark, scratch_folder(spark, "code"))
-    folder.create_bytes("wardstar-sources.zip", content.getvalue())
-    context.addPyFile(f"{folder.uri()}/wardstar-sources.zip")
-
-
-def ship_library() -> None:
-    """Let the executors import this library, unless it came as an archive by `--py-files`."""
-    _ship_to(SparkSession.active().sparkContext)
-
-
 def text_of(text: Column | str) -> Column:
     """The text as the operators see it: null is empty, and broken UTF-8 is replaced."""
     column = F.col(text) if isinstance(text, str) else text
@@ -99,7 +72,9 @@ def map_batches(
     return rows.mapInArrow(compute, schema)
 
 
-def map_groups(groups: GroupedData, compute: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+def map_groups(
+    groups: GroupedData, compute: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
     """`applyInArrow` with a function of this library. Groups must have a bounded size."""
     ship_library()
 

@@ -91,7 +91,9 @@ def _block(batch: pa.RecordBatch) -> bytes:
     return header + b"".join(section.tobytes() for section in sections)
 
 
-def _write_file(folder: SharedFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_file(
+    folder: SharedFolder, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     blocks = sliced(batches, "data")
     if (first := next(blocks, None)) is None:
         return
@@ -158,7 +160,8 @@ def _read_files(
                 doc_ids, lengths = np.frombuffer(file.read(16 * n), "<i8").reshape(2, n)
                 missing = np.frombuffer(file.read(n), bool)
                 control, data = (np.frombuffer(file.read(size), np.uint8) for size in sizes)
-                ids, offsets = id_of.take(varbyte.decode(control, data, lengths)), offsets_of(lengths)
+                ids = id_of.take(varbyte.decode(control, data, lengths))
+                offsets = offsets_of(lengths)
                 yield pa.record_batch(
                     {
                         "doc_id": pa.array(doc_ids, mask=missing),

@@ -52,7 +52,7 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.n_ids = max(self._tokenizer.get_vocab().values()) + 1
-        added = "".join(each.content for each in self._tokenizer.get_added_tokens_decoder().values())
+        added = "".join(map(str, self._tokenizer.get_added_tokens_decoder().values()))
         self._closes_word = WHITESPACE | (byte_set(string.punctuation) & ~byte_set(added))
         self._by_words = _encodes_words_apart(self._tokenizer)
         self._memo = ChunkMemo(self._encode_chunks)
@@ -89,10 +89,10 @@ class TextEncoder:
 
     def _encode_chunks(self, chunks: pa.StringArray) -> pa.ListArray:
         plain = pc.match_substring_regex(chunks, _PLAIN_WORD).to_numpy(zero_copy_only=False)
-        ways = (self._encode_whole, chunks.filter(~plain)), (self._encode_plain, chunks.filter(plain))
+        ways = {self._encode_whole: chunks.filter(~plain), self._encode_plain: chunks.filter(plain)}
         parts = [
             encode(some.slice(start, _CHUNKS_AT_ONCE))
-            for encode, some in ways
+            for encode, some in ways.items()
             for start in range(0, len(some), _CHUNKS_AT_ONCE)
         ]
         places = np.where(plain, np.cumsum(plain) + np.sum(~plain), np.cumsum(~plain)) - 1

@@ -85,7 +85,8 @@ class SubwordBags:
         codes, hashes = pd.factorize(found.hashes())
         example = np.empty(len(hashes), np.int64)
         example[codes] = np.arange(len(codes))
-        subwords, offsets = _subwords(found.data, found.starts[example], found.ends[example], hashes)
+        starts, ends = found.starts[example], found.ends[example]
+        subwords, offsets = _subwords(found.data, starts, ends, hashes)
         counted = opens_run(codes) | opens_run(owners_of(found.offsets))
         words, text_offsets = codes[counted].astype(np.int32), offsets_of(counted)[found.offsets]
         sizes = np.maximum(row_sums(np.diff(offsets)[words], text_offsets), 1)
@@ -98,7 +99,8 @@ class SubwordBags:
 
     def spread(self, errors: np.ndarray) -> np.ndarray:
         """The gradient of `average`: each subword's share of a value per text."""
-        per_word = np.bincount(self.words, np.repeat(errors / self.sizes, np.diff(self.text_offsets)))
+        per_occurrence = np.repeat(errors / self.sizes, np.diff(self.text_offsets))
+        per_word = np.bincount(self.words, per_occurrence)
         return np.bincount(self.subwords, np.repeat(per_word, np.diff(self.word_offsets)))
 
 

@@ -14,7 +14,7 @@ _LONGEST_KEY = 1024
 
 
 def printable_url(url: str | None) -> str:
-    """The URL in visible ASCII, so that it fits a header or an index line. None is `about:blank`."""
+    """The URL in visible ASCII, to fit a header or an index line. None is `about:blank`."""
     return quote((url or "").strip(), safe=string.punctuation) or "about:blank"
 
 

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from wardstar.llm.arrays import from_lists, to_lists
 from wardstar.llm.metric_tree import MetricTree
-from wardstar.llm.tasks import map_groups, ship_library
+from wardstar.llm.tasks import map_groups
 from wardstar.sources.scratch import materialize
+from wardstar.sources.shipping import ship_library
 
 SCALE = 1024
 TREE_VECTORS = 1 << 14
@@ -120,7 +121,7 @@ class VectorIndex:
         asked = _usable(queries)
         n_blocks = asked.count() // query_block + 1
         entries = self.pages.withColumn("block", _each_of(n_blocks))
-        blocks = asked.withColumn("block", _dealt(n_blocks)).withColumn("tree", _each_of(self.n_trees))
+        blocks = asked.withColumns({"block": _dealt(n_blocks), "tree": _each_of(self.n_trees)})
         candidates = (
             entries.groupBy("tree", "block")
             .cogroup(blocks.groupBy("tree", "block"))

@@ -135,10 +135,10 @@ class WebArchive:
             with self._files.open(name) as file:
                 for each in in_file:
                     record = decode_record(file.read_at(each["size"], each["offset"]))
-                    payload = record.payload
-                    if record.record_type == REVISIT:
+                    kind, payload = record.record_type, record.payload
+                    if kind == REVISIT:
                         payload = payload_of(record.original_url, record.original_id, record.sha1)
-                    yield record.page_id, record.url, record.record_type, record.original_id, payload
+                    yield record.page_id, record.url, kind, record.original_id, payload
 
     def fetch(self, prefixes: DataFrame) -> DataFrame:
         """`page_id`, `url`, `record_type`, `refers_to` and `payload` of the selected captures.

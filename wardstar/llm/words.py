@@ -51,7 +51,10 @@ class Words:
 
 
 def runs_of(
-    data: np.ndarray, text_offsets: np.ndarray, inside: np.ndarray, singles: np.ndarray | None = None
+    data: np.ndarray,
+    text_offsets: np.ndarray,
+    inside: np.ndarray,
+    singles: np.ndarray | None = None,
 ) -> Words:
     """The runs of bytes that are `inside`, and as a word of its own each of the `singles`."""
     joined = np.zeros(len(data) + 1, bool)

@@ -15,8 +15,8 @@ from tests.support import (
     run_sql,
 )
 from wardstar.crosscheck import statements
-from wardstar.learning import linear, queries
-from wardstar.learning.linear import FactorModel
+from wardstar.learning import queries
+from wardstar.learning.linear import FactorModel, fit_model
 from wardstar.learning.models import MORTALITY, STAY
 from wardstar.model.encounters import labelled_encounters
 from wardstar.sources.store import TableStore
@@ -32,6 +32,10 @@ def encounters(sample_data):
     )
 
 
+def effects_of(model: FactorModel) -> pd.DataFrame:
+    return model.effects.toArrow().to_pandas().set_index(["factor", "value"]).sort_index()
+
+
 def split(result, used: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
     """The training and held-out rows, after checking that exactly the used rows were scored."""
     scored = result.toArrow().to_pandas()
@@ -117,11 +121,11 @@ def test_a_logistic_fit_is_the_penalised_optimum_however_the_rows_are_split(spar
     rows = rows.withColumn("died", rows.patient_disposition.eqNullSafe("Expired"))
     model, held_out = MORTALITY.train(rows)
     again, _ = MORTALITY.train(rows.repartition(5))
-    pd.testing.assert_frame_equal(model.effects, again.effects, rtol=0, atol=1e-10)
+    pd.testing.assert_frame_equal(effects_of(model), effects_of(again), rtol=0, atol=1e-10)
 
     scored = MORTALITY.predict(model, rows.where(~held_out), "apr_drg_code", "died").toPandas()
     gradient = (scored.died - scored.risk).groupby(scored.apr_drg_code).sum()
-    effects = model.effects[model.effects.factor == "apr_drg_code"].set_index("value").death
+    effects = effects_of(model).loc["apr_drg_code"].death
     assert np.allclose(gradient, MORTALITY.penalty * effects[gradient.index], atol=1e-4)
 
 
@@ -137,19 +141,37 @@ def test_held_out_outcomes_influence_nothing(spark):
     first, second = (
         STAY.train(labelled_encounters(frame(spark, past + future)))[0] for future in futures
     )
-    pd.testing.assert_frame_equal(first.effects, second.effects)
+    pd.testing.assert_frame_equal(effects_of(first), effects_of(second))
 
 
-def test_values_beyond_the_size_of_a_model_are_scored_like_unseen_ones(spark, monkeypatch):
-    monkeypatch.setattr(linear, "MAX_LEVELS", 4)
-    cases = [
-        record(facility_name="Rare", length_of_stay=9),
-        record(facility_name="New", discharge_year=2023),
-    ]
-    rows = labelled_encounters(frame(spark, cases + records(20)))
-    model, _ = STAY.train(rows)
-    predicted = dict(rows_of(STAY.predict(model, rows, "record_id")))
-    assert len(predicted) == 22 and predicted[1] == predicted[2] > predicted[3] > 0
+def test_each_of_six_thousand_facilities_gets_its_own_effect(spark):
+    rows = spark.range(6000 * 21).selectExpr(
+        "concat('Site ', id % 6000) AS facility_name",
+        "IF(id % 2 = 0, 2, 20) AS length_of_stay",
+        "IF(id < 6000, 2023, 2022) AS discharge_year",
+        "'101' AS apr_drg_code",
+        "'2' AS apr_severity_code",
+        "'70+' AS age_group",
+    )
+    model, held_out = STAY.train(rows)
+    predicted = rows_of(STAY.predict(model, rows.where(held_out), "length_of_stay"))
+    middle, kept_share = np.sqrt(2 * 20), 20 / (20 + STAY.penalty)
+    expected = [middle * (stay / middle) ** kept_share for stay, _ in predicted]
+    assert len(predicted) == 6000
+    assert [days for _, days in predicted] == pytest.approx(expected, rel=1e-3)
+
+
+@pytest.mark.parametrize("logistic", [False, True])
+def test_backfitted_levels_reach_the_optimum_of_solving_for_all_together(spark, logistic):
+    cells = spark.range(40).selectExpr(
+        "nullif(id % 8, 7) AS site", "id % 5 AS code", "2 AS y_count", "pmod(hash(id), 3) AS y_sum"
+    )
+    together, backfitted = (
+        effects_of(fit_model(cells, ["site", "code"], ["y"], 30.0, logistic, joint_levels))
+        for joint_levels in (100, 4)
+    )
+    assert len(together) == 14
+    pd.testing.assert_frame_equal(backfitted, together, rtol=0, atol=1e-3)
 
 
 @pytest.mark.parametrize(

@@ -1,16 +1,17 @@
 """Ridge-penalised linear and logistic models on categorical columns, kept as plain tables.
 
-A model is one effect per level. Analysts can read it, and scoring is a few broadcast lookups and a
-sum, with no feature vector built per row.
+A model is one effect per level, however many levels there are. Analysts can read it, and scoring
+is a lookup per factor and a sum, with no feature vector built per row.
 
-Fitting solves the normal equations, for a logistic model several times with new weights. That is
-repeatable to rounding error. Spark ML's L-BFGS converges poorly on rare levels, and gave risks that
-differed by several percent between two runs on the same rows.
+The heaviest levels are solved for together, by Newton steps on their normal equations. All others,
+such as the long tail of facilities, are *backfitted* in Spark, a factor at a time. Both kinds of
+step lower the same loss, so the split decides how the optimum is reached but not where it lies.
 """
 
 import json
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -18,15 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.operators.factors import (
-    MAX_LEVELS,
-    look_up_levels,
-    normal_equations,
-    weighted_levels,
-    with_positions,
-)
-from wardstar.operators.grouping import collect_bounded
-from wardstar.operators.together import side_by_side
+from wardstar.operators.factors import MAX_LEVELS, normal_equations, weighted_levels, with_positions
+from wardstar.operators.joins import Lookup
+from wardstar.operators.together import side_by_side, union_all
 from wardstar.sources.scratch import materialize
 from wardstar.sources.store import TableStore
 
@@ -35,93 +30,190 @@ INTERCEPT = "(intercept)"
 # Just enough to keep the intercept finite when an outcome never occurs, or nothing does.
 _INTERCEPT_PENALTY = 0.01
 
-# Each pass squares the error, so the effects are far more exact than the last step was small.
-_LAST_STEP = 1e-2
-_MAX_PASSES = 30
+# A fit has converged when a whole pass lowers the loss by less than this share.
+_TOLERANCE = 1e-7
+
+# A cell's loss at its `score`, with the negated first and the second derivative.
+_LINEAR = {
+    "loss": "pow(total - weight * score, 2) / weight / 2",
+    "pull": "total - weight * score",
+    "curvature": "double(weight)",
+}
+_LOGISTIC = {
+    "loss": "weight * (greatest(score, 0) + log1p(exp(-abs(score)))) - total * score",
+    "pull": "total - weight / (1 + exp(-score))",
+    "curvature": "weight / (2 + 2 * cosh(score))",
+}
 
 
 @dataclass(frozen=True)
 class FactorModel:
-    """`effects` has a `factor`, a `value` as text and a column for each output of the model."""
+    """Stored `effects`: a `factor`, a `value` as text and a column for each output of the model."""
 
-    effects: pd.DataFrame
+    effects: DataFrame
 
     @property
     def outputs(self) -> list[str]:
         """The columns that scoring adds."""
-        return list(self.effects.columns.drop(["factor", "value"]))
+        return self.effects.drop("factor", "value").columns
 
-    def score(self, rows: DataFrame) -> DataFrame:
+    def score(self, rows: DataFrame, factors: Sequence[str]) -> DataFrame:
         """Add each output: its intercept plus the effects of the row's known levels."""
-        is_intercept = self.effects.factor == INTERCEPT
-        intercept, effects = self.effects[is_intercept].iloc[0], self.effects[~is_intercept]
+
+        def lookup(factor: str) -> Lookup:
+            named = (f"{output} AS _{factor}_{output}" for output in self.outputs)
+            own = self.effects.where(F.col("factor") == factor)
+            return Lookup(own.selectExpr(f"value AS _{factor}", *named), [f"_{factor}"])
 
         def total(output: str) -> str:
-            terms = (f"coalesce(_{factor}_{output}, 0)" for factor in effects.factor.unique())
-            return " + ".join([f"{float(intercept[output])}D", *terms]) + f" AS {output}"
+            terms = (f"coalesce(_{factor}_{output}, 0)" for factor in factors)
+            return " + ".join([f"{intercept[output]}D", *terms]) + f" AS {output}"
 
-        looked_up = look_up_levels(rows, effects, self.outputs)
+        intercept = self.effects.where(F.col("factor") == INTERCEPT).first()
+        looked_up = rows.withColumns({f"_{name}": F.col(name).cast("string") for name in factors})
+        for effects in side_by_side(rows.sparkSession, lookup, factors):
+            looked_up = effects.attach(looked_up)
         return looked_up.selectExpr(*rows.columns, *map(total, self.outputs))
 
     def save(self, store: TableStore, name: str) -> None:
         """Store the model as a table, replacing an earlier one."""
-        columns = ", ".join(f"{output} double" for output in self.outputs)
-        local = pa.Table.from_pandas(self.effects, preserve_index=False)
-        table = store.spark.createDataFrame(local, f"factor string, value string, {columns}")
-        store.save(name, table.coalesce(1))
+        store.save(name, self.effects)
 
     @classmethod
     def load(cls, store: TableStore, name: str) -> "FactorModel":
         """A stored model."""
-        return cls(collect_bounded(store.read(name), MAX_LEVELS + 1, "effects").to_pandas())
-
-
-def _ridge(cells: DataFrame, levels: pd.DataFrame, penalty: float) -> np.ndarray:
-    gram, moments = normal_equations(cells, levels)
-    gram[np.diag_indices_from(gram)] += [_INTERCEPT_PENALTY, *[penalty] * len(levels)]
-    return np.linalg.solve(gram, moments)
-
-
-def _logistic_ridge(cells: DataFrame, levels: pd.DataFrame, penalty: float) -> np.ndarray:
-    """Iteratively reweighted least squares, starting from each cell's own smoothed odds."""
-    effects = np.zeros(len(levels) + 1)
-    log_odds = F.expr("ln((total + 0.5D) / (weight - total + 0.5D))")
-    for _ in range(_MAX_PASSES):
-        reweighted = (
-            cells.withColumn("log_odds", log_odds)
-            .selectExpr("*", "1 / (1 + exp(-log_odds)) AS p")
-            .selectExpr(
-                "positions",
-                "weight * p * (1 - p) AS weight",
-                "weight * p * (1 - p) * log_odds + total - weight * p AS total",
-            )
+        return cls(store.read(name))
+
+
+@dataclass(frozen=True)
+class _Fit:
+    """One output's effects so far.
+
+    `joint` holds those of the intercept and the heavy `levels`. For each factor in `tails`, a cell
+    has its own level's in `<factor>_effect`, which is null if that level is a heavy one.
+    """
+
+    cells: DataFrame
+    levels: pd.DataFrame
+    tails: Sequence[str]
+    penalty: float
+    terms: dict[str, str]
+    joint: np.ndarray
+
+    @property
+    def _penalties(self) -> np.ndarray:
+        return np.array([_INTERCEPT_PENALTY, *[self.penalty] * len(self.levels)])
+
+    def _scored(self, joint_score: str | None = None) -> DataFrame:
+        table = f"from_json('{json.dumps(self.joint.tolist())}', 'array<double>')"
+        summed = f"aggregate(positions, 0D, (sum, position) -> sum + {table}[position])"
+        tail_effects = (f"coalesce({factor}_effect, 0)" for factor in self.tails)
+        return (
+            self.cells.withColumn("joint_score", F.expr(joint_score or summed))
+            .withColumn("score", F.expr(" + ".join(["joint_score", *tail_effects])))
+            .withColumns({name: F.expr(term) for name, term in self.terms.items()})
+        )
+
+    @cached_property
+    def loss(self) -> float:
+        squares = (f"coalesce(pow({name}_effect, 2) / {name}_cells, 0)" for name in self.tails)
+        of_cell = f"loss + {self.penalty / 2} * ({' + '.join(['0', *squares])})"
+        (of_cells,) = self._scored().selectExpr(f"coalesce(sum({of_cell}), 0)").first()
+        return of_cells + self._penalties @ self.joint**2 / 2
+
+    def _descend(self, moved: Callable[[float], "_Fit"]) -> "_Fit":
+        """Take a step, halved until it no longer raises the loss."""
+        share = 1.0
+        while (trial := moved(share)).loss > self.loss * (1 + _TOLERANCE):
+            share /= 2
+        return trial
+
+    def solved(self, joint_score: str | None = None) -> "_Fit":
+        """The joint effects that are best if the loss is a parabola around the given scores."""
+        working = self._scored(joint_score).selectExpr(
+            "positions", "curvature AS weight", "curvature * joint_score + pull AS total"
+        )
+        gram, moments = normal_equations(working, self.levels)
+        gram[np.diag_indices_from(gram)] += self._penalties
+        return replace(self, joint=np.linalg.solve(gram, moments))
+
+    def with_joint_step(self) -> "_Fit":
+        step = self.solved().joint - self.joint
+        return self._descend(lambda share: replace(self, joint=self.joint + share * step))
+
+    def with_tail_step(self, factor: str) -> "_Fit":
+        effect, penalty = f"{factor}_effect", self.penalty
+        newton = f"(sum(pull) - {penalty} * max({effect})) / (sum(curvature) + {penalty}) AS step"
+        steps = self._scored().groupBy(factor).agg(F.expr(newton), F.count("*").alias("n_cells"))
+        cells = materialize(Lookup(materialize(steps), [factor]).attach(self.cells))
+
+        def moved(share: float) -> "_Fit":
+            changes = {effect: cells[effect] + share * cells.step, f"{factor}_cells": cells.n_cells}
+            return replace(self, cells=cells.withColumns(changes).drop("step", "n_cells"))
+
+        return self._descend(moved)
+
+    def converged(self) -> "_Fit":
+        fit = self
+        while True:
+            before, fit = fit, fit.with_joint_step()
+            for factor in self.tails:
+                fit = fit.with_tail_step(factor)
+            if not before.loss - fit.loss > _TOLERANCE * fit.loss:
+                return fit
+
+    def effects(self) -> DataFrame:
+        """`factor`, `value` and `effect` of the intercept and of every level."""
+        joint = {
+            "factor": [INTERCEPT, *self.levels.factor],
+            "value": pa.array([None, *self.levels["value"]], pa.string(), from_pandas=True),
+            "effect": self.joint,
+        }
+        tails = (
+            self.cells.selectExpr(f"'{name}'", f"STRING({name})", f"{name}_effect")
+            .toDF(*joint)
+            .dropna(subset="effect")
+            for name in self.tails
         )
-        earlier, effects = effects, _ridge(reweighted, levels, penalty)
-        if np.abs(effects - earlier).max() < _LAST_STEP:
-            break
-        table = f"from_json('{json.dumps(effects.tolist())}', 'array<double>')"
-        log_odds = F.expr(f"aggregate(positions, 0D, (sum, position) -> sum + {table}[position])")
-    return effects
+        return union_all([self.cells.sparkSession.createDataFrame(pa.table(joint)), *tails])
 
 
 def fit_model(
-    cells: DataFrame, factors: Sequence[str], outputs: Sequence[str], penalty: float, logistic: bool
+    cells: DataFrame,
+    factors: Sequence[str],
+    outputs: Sequence[str],
+    penalty: float,
+    logistic: bool,
+    joint_levels: int = MAX_LEVELS,
 ) -> FactorModel:
     """Fit each output to cells that hold its `<output>_count` and `<output>_sum` of labels.
 
-    The penalty is not scaled with the data, so it fades as evidence grows. A model has effects for
-    the `MAX_LEVELS` commonest levels. Rows with a rarer one still train the other effects, and that
-    level is scored like one that training never saw.
+    Every level gets an effect; the heaviest `joint_levels` are those solved for together. The
+    penalty is not scaled with the data, so it fades as evidence grows.
     """
-    weighted = cells.withColumn("weight", F.col(f"{outputs[0]}_count"))
-    levels = weighted_levels(weighted, factors).limit(MAX_LEVELS).toArrow().to_pandas()
-    encoded = materialize(with_positions(cells, levels))
-    solve = _logistic_ridge if logistic else _ridge
-
-    def fit(output: str) -> np.ndarray:
-        own = encoded.selectExpr("positions", f"{output}_count AS weight", f"{output}_sum AS total")
-        return solve(own.where("weight > 0"), levels, penalty)
-
-    effects = dict(zip(outputs, side_by_side(cells.sparkSession, fit, outputs)))
-    names = {"factor": [INTERCEPT, *levels.factor], "value": [None, *levels["value"]]}
-    return FactorModel(pd.DataFrame({**names, **effects}))
+    weighted = weighted_levels(cells.withColumn("weight", F.col(f"{outputs[0]}_count")), factors)
+    levels, tails = weighted.limit(joint_levels).toArrow().to_pandas(), []
+    if len(levels) == joint_levels:
+        sizes = dict(weighted.groupBy("factor").count().collect())
+        tails = [name for name in factors if sizes[name] > (levels.factor == name).sum()]
+    for name in tails:
+        heavy = pa.array(levels["value"][levels.factor == name], pa.string(), from_pandas=True)
+        is_listed = F.col(name).cast("string").isin(heavy.drop_null().to_pylist())
+        is_heavy = F.coalesce(F.when(F.isnull(name), heavy.null_count > 0), is_listed)
+        unfitted = {f"{name}_effect": F.when(~is_heavy, 0.0), f"{name}_cells": F.lit(1)}
+        cells = cells.withColumns(unfitted)
+    encoded = materialize(with_positions(cells, levels).drop(*set(factors).difference(tails)))
+
+    def fit(output: str) -> DataFrame:
+        own = encoded.selectExpr("*", f"{output}_count AS weight", f"{output}_sum AS total")
+        terms, zeros = _LOGISTIC if logistic else _LINEAR, np.zeros(len(levels) + 1)
+        start = _Fit(own.where("weight > 0"), levels, tails, penalty, terms, zeros)
+        # A logistic fit starts from each cell's own smoothed odds. A linear one is a parabola.
+        found = start.solved("ln((total + 0.5D) / (weight - total + 0.5D))" if logistic else "0D")
+        if logistic or tails:
+            found = found.converged()
+        return found.effects().withColumn("output", F.lit(output))
+
+    effects = union_all(side_by_side(cells.sparkSession, fit, outputs)).groupBy("factor", "value")
+    by_output = effects.pivot("output", list(outputs)).max("effect").fillna(0.0)
+    return FactorModel(materialize(by_output))

@@ -51,7 +51,7 @@ class Task:
 
     def predict(self, model: FactorModel, rows: DataFrame, *keep: str) -> DataFrame:
         """The kept columns and the predictions of each row."""
-        scored = model.score(rows.select(*dict.fromkeys((*keep, *self.factors))))
+        scored = model.score(rows.select(*dict.fromkeys((*keep, *self.factors))), self.factors)
         predictions = (f"{sql} AS {name}" for name, sql in self.predictions.items())
         return scored.selectExpr(*keep, *predictions)
 

@@ -2,7 +2,7 @@
 
 Each value of a factor is a *level* with a coefficient of its own. Spark does every pass over the
 observations, which are first reduced to weighted *cells*. Only the equations leave the cluster,
-and their size is bounded by `MAX_LEVELS`.
+and they cover a bounded number of levels, by default `MAX_LEVELS`.
 """
 
 from collections.abc import Sequence
@@ -27,25 +27,18 @@ def weighted_levels(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
     )
 
 
-def look_up_levels(rows: DataFrame, levels: pd.DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add `_<factor>_<column>` from a local table of at most `MAX_LEVELS` levels."""
-    for factor, entries in levels.groupby("factor"):
-        found = {f"_{factor}_{name}": entries[name].to_numpy() for name in columns}
-        local = pa.table({"_value": pa.array(entries["value"], pa.string()), **found})
-        lookup = F.broadcast(rows.sparkSession.createDataFrame(local))
-        rows = rows.join(lookup, F.expr(f"STRING({factor}) <=> _value"), "left").drop("_value")
-    return rows
-
-
 def with_positions(cells: DataFrame, levels: pd.DataFrame) -> DataFrame:
-    """Replace the factors by `positions`: 0 for the intercept, and i + 1 for the i-th level."""
-    factors = list(levels.factor.unique())
+    """Add `positions`: 0 for the intercept, and i + 1 for the i-th of these few levels."""
     numbered = levels.assign(position=np.arange(1, len(levels) + 1, dtype=np.int32))
-    positions = ", ".join(["0", *(f"_{factor}_position" for factor in factors)])
-    return look_up_levels(cells, numbered, ["position"]).selectExpr(
-        *(name for name in cells.columns if name not in factors),
-        f"array_compact(array({positions})) AS positions",
-    )
+    rows, positions = cells, ["0"]
+    for factor, entries in numbered.groupby("factor"):
+        positions.append(f"_{factor}_position")
+        values = pa.array(entries["value"], pa.string())
+        local = pa.table({"_value": values, positions[-1]: entries.position.to_numpy()})
+        lookup = F.broadcast(rows.sparkSession.createDataFrame(local))
+        rows = rows.join(lookup, F.expr(f"STRING({factor}) <=> _value"), "left").drop("_value")
+    listed = f"array_compact(array({', '.join(positions)})) AS positions"
+    return rows.selectExpr(*cells.columns, listed)
 
 
 def normal_equations(cells: DataFrame, levels: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:

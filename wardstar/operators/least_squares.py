@@ -49,12 +49,15 @@ class FactorFit:
         return effect, float(np.sqrt(self.residual_variance * contrast @ self.inverse @ contrast))
 
 
-def fit_factors(cells: DataFrame, factors: Sequence[str]) -> FactorFit:
+def fit_factors(
+    cells: DataFrame, factors: Sequence[str], max_levels: int = MAX_LEVELS
+) -> FactorFit:
     """Fit stored cells that hold the `weight`, `total` and sum of `squares` of their observations.
 
-    The equations are solved by eigendecomposition, which also finds confounded factors.
+    The equations are solved by eigendecomposition, which also finds confounded factors. They take
+    memory in the square of the levels, so more than `max_levels` are an error.
     """
-    levels = collect_bounded(weighted_levels(cells, factors), MAX_LEVELS, "levels").to_pandas()
+    levels = collect_bounded(weighted_levels(cells, factors), max_levels, "levels").to_pandas()
     gram, moments = normal_equations(with_positions(cells, levels), levels)
     (squares,) = cells.selectExpr("coalesce(sum(squares), 0)").first()
 

@@ -12,19 +12,22 @@ from wardstar.sources.scratch import cached, materialize
 
 # One number per stratum is all that leaves the cluster or is broadcast to it.
 MAX_STRATA = 1_000_000
+MAX_ITERATIONS = 10_000
 
 _CELLS_PER_PARTITION = 200_000
 _RESIDUAL_TOLERANCE = 1e-12
-_MAX_ITERATIONS = 10_000
 
 
 def _conjugate_gradients(
-    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, weights: np.ndarray
+    multiply: Callable[[np.ndarray], np.ndarray],
+    target: np.ndarray,
+    weights: np.ndarray,
+    max_iterations: int,
 ) -> np.ndarray:
     """Solve `multiply(x) = target` until no residual exceeds the tolerance per unit of weight."""
     solution, residual = np.zeros_like(target), target
     direction = scaled = residual / weights
-    for _ in range(_MAX_ITERATIONS):
+    for _ in range(max_iterations):
         if np.abs(scaled).max(initial=0) <= _RESIDUAL_TOLERANCE:
             return solution
         image, size = multiply(direction), residual @ scaled
@@ -32,10 +35,12 @@ def _conjugate_gradients(
         solution, residual = solution + step * direction, residual - step * image
         scaled = residual / weights
         direction = scaled + (residual @ scaled) / size * direction
-    raise ArithmeticError(f"No convergence within {_MAX_ITERATIONS} iterations.")
+    raise ArithmeticError(f"No convergence within {max_iterations} iterations.")
 
 
-def fit_two_way_effects(cells: DataFrame) -> DataFrame:
+def fit_two_way_effects(
+    cells: DataFrame, max_strata: int = MAX_STRATA, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Fit `value = effect(unit) + effect(stratum)`. Returns `unit`, its `n` and its `effect`.
 
     Stored cells carry `unit`, a non-null text `stratum`, and the `n` and `total` of their values.
@@ -43,10 +48,11 @@ def fit_two_way_effects(cells: DataFrame) -> DataFrame:
     constant within each set of units connected through shared strata.
 
     A unit's effect is its mean less that of its strata, so it can be substituted away. Conjugate
-    gradients solve for the strata, at one pass over the cached cells per iteration.
+    gradients solve for the strata, at one pass over the cached cells per iteration. Going beyond
+    either limit is an error.
     """
     spark = cells.sparkSession
-    strata = collect_bounded(cells.select("stratum").distinct(), MAX_STRATA, "strata")
+    strata = collect_bounded(cells.select("stratum").distinct(), max_strata, "strata")
     positions = np.arange(strata.num_rows)
     numbered = spark.createDataFrame(
         strata.sort_by("stratum").append_column("position", [positions])
@@ -73,7 +79,10 @@ def fit_two_way_effects(cells: DataFrame) -> DataFrame:
     with cached(by_unit.drop("stratum").sortWithinPartitions("unit")) as rows:
         target, counts = stratum_sums(rows.withColumn("value", F.expr("total / n")))
         solution = _conjugate_gradients(
-            lambda values: stratum_sums(with_values(rows, values))[0], target, counts
+            lambda values: stratum_sums(with_values(rows, values))[0],
+            target,
+            counts,
+            max_iterations,
         )
         units = with_values(rows, solution).groupBy("unit")
         return materialize(

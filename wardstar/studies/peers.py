@@ -15,9 +15,10 @@ from wardstar.operators.neighbours import nearest_by_cosine
 from wardstar.sources.scratch import cached, materialize
 
 MAX_CATEGORIES = 10_000
+MAX_SEEDINGS = 20
 
 _PROFILES_PER_PARTITION = 20_000
-_CLUSTERING_ATTEMPTS = 20
+_STEPS_PER_SEEDING = 10_000
 
 
 def _case_mix(totals: Totals, code: str, min_cases: int) -> DataFrame:
@@ -52,7 +53,7 @@ def similar_facilities(totals: Totals, min_cases: int = 100, peers: int = 5) ->
     )
 
 
-def _share_profiles(totals: StagingTotals, min_cases: int) -> DataFrame:
+def _share_profiles(totals: StagingTotals, min_cases: int, max_categories: int) -> DataFrame:
     """Each facility's shares of the major diagnostic categories, as an array in a fixed order."""
     # The prefix turns a missing category into a key of its own.
     shares = materialize(
@@ -62,7 +63,7 @@ def _share_profiles(totals: StagingTotals, min_cases: int) -> DataFrame:
         .agg(F.expr("map_from_entries(collect_list((category, cases / facility_cases))) AS shares"))
     )
     occurring = shares.selectExpr("explode(map_keys(shares)) AS category").distinct()
-    categories = collect_bounded(occurring, MAX_CATEGORIES, "categories")["category"].to_pylist()
+    categories = collect_bounded(occurring, max_categories, "categories")["category"].to_pylist()
     profile = F.transform(
         F.lit(sorted(categories)).cast("array<string>"),
         lambda category: F.zeroifnull(F.try_element_at("shares", category)),
@@ -70,7 +71,7 @@ def _share_profiles(totals: StagingTotals, min_cases: int) -> DataFrame:
     return shares.select("facility_name", "total_cases", profile.alias("profile"))
 
 
-def _centres(profiles: DataFrame, clusters: int) -> list[list[float]]:
+def _centres(profiles: DataFrame, clusters: int, max_seedings: int) -> list[list[float]]:
     """Converged k-means centres, none without members; the profiles themselves if they are few."""
     with cached(profiles.groupBy("profile").count()) as distinct:
         size = distinct.count()
@@ -82,29 +83,35 @@ def _centres(profiles: DataFrame, clusters: int) -> list[list[float]]:
             .sortWithinPartitions("profile")
             .withColumn("features", array_to_vector("profile"))
         )
-        for attempt in range(_CLUSTERING_ATTEMPTS):
+        for attempt in range(max_seedings):
             model = KMeans(
                 k=clusters,
                 weightCol="count",
                 seed=attempt,
                 initSteps=3 + attempt,
                 tol=1e-12,
-                maxIter=10_000,
+                maxIter=_STEPS_PER_SEEDING,
             ).fit(points)
-            if sum(members > 0 for members in model.summary.clusterSizes) == clusters:
+            n_filled = sum(members > 0 for members in model.summary.clusterSizes)
+            if n_filled == clusters and model.summary.numIter < _STEPS_PER_SEEDING:
                 return sorted(centre.tolist() for centre in model.clusterCenters())
-    raise ArithmeticError(f"No seeding gave {clusters} clusters that all have members.")
+    raise ArithmeticError(f"No seeding converged on {clusters} clusters that all have members.")
 
 
 def facility_peer_clusters(
-    totals: StagingTotals, min_cases: int = 100, clusters: int = 6
+    totals: StagingTotals,
+    min_cases: int = 100,
+    clusters: int = 6,
+    max_categories: int = MAX_CATEGORIES,
+    max_seedings: int = MAX_SEEDINGS,
 ) -> DataFrame:
     """Hospitals clustered by their shares of the major diagnostic categories.
 
     `distance` is how far a hospital lies from the mean profile of its cluster.
     """
-    profiles = _share_profiles(totals, min_cases)
-    centres = F.from_json(F.lit(json.dumps(_centres(profiles, clusters))), "array<array<double>>")
+    profiles = _share_profiles(totals, min_cases, max_categories)
+    found = json.dumps(_centres(profiles, clusters, max_seedings))
+    centres = F.from_json(F.lit(found), "array<array<double>>")
     squared = "aggregate(zip_with(centre, profile, (x, y) -> pow(x - y, 2)), 0D, (a, b) -> a + b)"
     return (
         profiles.withColumn("centres", centres)

@@ -5,88 +5,89 @@ of weight inside communities, less the share expected if edges ignored them. Wit
 communities held fixed, every node of the other side can pick its best one independently, so a step
 is a join and an aggregation. The sides take turns, and between turns pairs of communities merge if
 each is the other's best partner. No step lowers modularity.
+
+One node or community may have a large share of all edges, so their tables are joined as lookups.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardstar.operators.joins import Lookup
 from wardstar.sources.scratch import materialize
 
-MAX_PASSES = 50
 
+def _with(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """The rows with the columns of a stored table whose key is its first column."""
+    return Lookup(table, table.columns[:1]).attach(rows)
+
+
+def _product(x: str, y: str | int) -> str:
+    """SQL for an exact product, so that rounding can never keep a search going."""
+    return f"CAST({x} AS DECIMAL(18,0)) * CAST({y} AS DECIMAL(18,0))"
 
-def _choose(edges: DataFrame, side: str, other_side: DataFrame, total: float) -> DataFrame:
-    """The `community` and `degree` of each node of `side`, given those of the other side."""
+
+def _choose(edges: DataFrame, side: str, other_side: DataFrame, total: int) -> DataFrame:
+    """Each node of `side` with its `degree`, its best `community` and the `loss` of that choice."""
     (other,) = {"a", "b"} - {side}
     masses = other_side.groupBy("community").agg(F.sum("degree").alias("mass"))
     options = (
-        edges.join(other_side.select(other, "community"), other)
+        _with(edges, other_side.select(other, "community"))
         .groupBy(side, f"{side}_degree", "community")
         .agg(F.sum("weight").alias("weight"))
-        .join(masses, "community")
-    )
-    loss = f"CAST({side}_degree AS DOUBLE) * mass / {total} - weight"
-    return materialize(
-        options.groupBy(side, F.col(f"{side}_degree").alias("degree")).agg(
-            F.expr(f"min(struct({loss}, community)).community AS community")
-        )
     )
+    loss = f"{_product(f'{side}_degree', 'mass')} - {_product('weight', total)} AS loss"
+    nodes = _with(options, masses).groupBy(side, F.col(f"{side}_degree").alias("degree"))
+    best = nodes.agg(F.expr(f"min(struct({loss}, community)) AS best"))
+    return materialize(best.select(side, "degree", "best.*"))
 
 
 def _flows(edges: DataFrame, a_side: DataFrame, b_side: DataFrame) -> DataFrame:
     """The weight between each two communities, or within one, that edges connect."""
-    ends = edges.join(a_side.selectExpr("a", "community AS x"), "a").join(
-        b_side.selectExpr("b", "community AS y"), "b"
-    )
+    ends = _with(edges, a_side.selectExpr("a", "community AS x"))
+    ends = _with(ends, b_side.selectExpr("b", "community AS y"))
     pairs = ends.groupBy(F.least("x", "y").alias("low"), F.greatest("x", "y").alias("high"))
     return pairs.agg(F.sum("weight").alias("weight"))
 
 
-def _merge(edges: DataFrame, a_side: DataFrame, b_side: DataFrame, total: float) -> DataFrame:
+def _merge(edges: DataFrame, a_side: DataFrame, b_side: DataFrame, total: int) -> DataFrame:
     """The a side after merging the communities that gain most from each other."""
-    masses = (
+    masses = materialize(
         a_side.selectExpr("community", "degree AS a", "0 AS b")
         .unionByName(b_side.selectExpr("community", "0 AS a", "degree AS b"))
         .groupBy("community")
-        .agg(F.expr("named_struct('a', CAST(sum(a) AS DOUBLE), 'b', sum(b)) AS mass"))
-    )
-    loss = f"(low_mass.a * high_mass.b + high_mass.a * low_mass.b) / {total} - weight AS loss"
-    offers = (
-        _flows(edges, a_side, b_side)
-        .where("low <> high")
-        .join(masses.toDF("low", "low_mass"), "low")
-        .join(masses.toDF("high", "high_mass"), "high")
-        .selectExpr("low", "high", loss, "explode(array(low, high)) AS community")
-        .where("loss < 0")
+        .sum("a", "b")
     )
-    favourites = offers.groupBy("community").agg(F.expr("min(struct(loss, low, high)) AS offer"))
+    pairs = _flows(edges, a_side, b_side).where("low <> high")
+    for end in ("low", "high"):
+        pairs = _with(pairs, masses.toDF(end, f"{end}_a", f"{end}_b"))
+    expected = f"{_product('low_a', 'high_b')} + {_product('high_a', 'low_b')}"
+    loss = f"{expected} - {_product('weight', total)} AS loss"
+    offers = pairs.selectExpr("low", "high", loss, "explode(array(low, high)) AS community")
+    favourite = F.expr("min(struct(loss, low, high)) AS offer")
+    favourites = offers.where("loss < 0").groupBy("community").agg(favourite)
     mutual = favourites.groupBy("offer").count().where("count = 2")
-    return materialize(
-        a_side.join(mutual.selectExpr("offer.high AS community", "offer.low"), "community", "left")
-        .selectExpr("a", "degree", "coalesce(low, community) AS community")
-    )
+    moved = _with(a_side, materialize(mutual.selectExpr("offer.high AS community", "offer.low")))
+    return moved.selectExpr("a", "degree", "coalesce(low, community) AS community")
 
 
-def bipartite_communities(weights: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
-    """Add `a_community` and `b_community` to stored edges: distinct `a`, `b` with a `weight`.
+def bipartite_communities(weights: DataFrame) -> DataFrame:
+    """Add `a_community` and `b_community` to stored edges: distinct `a`, `b` with a whole `weight`.
 
-    A community is named after an `a` node. The search ends when a pass moves no node, or after
-    `max_passes` with the best division found so far. Equal input gives equal communities.
+    A community is named after an `a` node. The search goes on until a pass gains no modularity.
+    Equal input gives equal communities.
     """
-    degrees = {
-        side: weights.groupBy(side).agg(F.sum("weight").alias(f"{side}_degree")) for side in "ab"
-    }
-    edges = materialize(weights.join(degrees["a"], "a").join(degrees["b"], "b"))
-    total = float(edges.agg(F.sum("weight")).first()[0] or 1)
-
-    a_side = degrees["a"].selectExpr("a", "a_degree AS degree", "a AS community")
-    b_side = _choose(edges, "b", a_side, total)
-    for _ in range(max_passes):
-        moved = _merge(edges, _choose(edges, "a", b_side, total), b_side, total)
-        if moved.exceptAll(a_side).isEmpty():
-            break
-        a_side, b_side = moved, _choose(edges, "b", moved, total)
-
-    return weights.join(a_side.selectExpr("a", "community AS a_community"), "a").join(
-        b_side.selectExpr("b", "community AS b_community"), "b"
+    a_degrees, b_degrees = (
+        materialize(weights.groupBy(side).agg(F.sum("weight").alias(f"{side}_degree")))
+        for side in "ab"
     )
+    edges = materialize(_with(_with(weights, a_degrees), b_degrees))
+    total = edges.agg(F.sum("weight")).first()[0] or 1
+
+    a_side = a_degrees.selectExpr("a", "a_degree AS degree", "a AS community")
+    b_side, least_loss = _choose(edges, "b", a_side, total), float("inf")
+    while (loss := b_side.agg(F.sum("loss")).first()[0] or 0) < least_loss:
+        a_side = _merge(edges, _choose(edges, "a", b_side, total), b_side, total)
+        b_side, least_loss = _choose(edges, "b", a_side, total), loss
+
+    named = _with(weights, a_side.selectExpr("a", "community AS a_community"))
+    return _with(named, b_side.selectExpr("b", "community AS b_community"))

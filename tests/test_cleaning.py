@@ -26,6 +26,8 @@ AMOUNTS = [
     ("0.000000005", "0.00000001", False),
     ("0e999", "0", False),
     ("1e-999999999", "0", False),
+    ("1" + "0" * 10_000 + "e-10000", "1", False),
+    ("5e-9", "0.00000001", False),
     ("9999999999999.99", "9999999999999.99", False),
     ("-9999999999999.994", "-9999999999999.994", False),
     (None, None, False),

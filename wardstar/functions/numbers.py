@@ -12,8 +12,9 @@ MAX_CENTS = 10**15 - 1
 _DECIMAL = r"^\s*[+-]?(\d++\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 _INTEGER = r"^\s*[+-]?\d+\s*\z"
 
-# Zeros with an exponent, and exponents so low that expanding the number would stall a task.
-_VANISHING = r"^\s*[+-]?[0.]+[eE]|[eE]-0*+\d{5}"
+_ZERO_WITH_EXPONENT = r"^\s*[+-]?[0.]+[eE]"
+_NEGATIVE_EXPONENT = r"[eE]-(\d+)"
+_STAGED_PLACES = 8
 
 # Nearly every amount is written like $1,234.50. A short text of this shape is always readable and
 # needs no decimal arithmetic. The digits are listed because Java matches that faster than a range.
@@ -34,7 +35,10 @@ def _is_dollars_and_cents(column: str) -> Column:
 @cache
 def _any_decimal(column: str) -> Column:
     text = _bare(column)
-    number = F.when(text.rlike(_VANISHING), "0").otherwise(text)
+    # An exponent that moves every digit out of sight could stall the task that expands it.
+    shift = F.regexp_extract(text, _NEGATIVE_EXPONENT, 1).try_cast("double")
+    vanishes = text.rlike(_ZERO_WITH_EXPONENT) | (shift > F.length(column) + _STAGED_PLACES)
+    number = F.when(vanishes, "0").otherwise(text)
     return F.when(text.rlike(_DECIMAL), number.try_cast(STAGED_MONEY))
 
 

@@ -1,14 +1,16 @@
 """Exact nearest neighbours by cosine, for sparse profiles of positive counts.
 
-Items are ordered by their heaviest feature and cut into blocks of bounded size, so that like items
-mostly share a block. Each item first finds its best matches in its own block; the weakest of them
-is its *floor*. It then visits only those other blocks that could hold a match as good, which a
-prefix filter decides (Anastasiu and Karypis, "L2AP", 2014). A visit is one matrix product that
-returns a few rows per item, so pairs of items are never shuffled.
+Profiles are clustered around centres that are fitted on a bounded sample, and each cluster is cut
+into blocks of a bounded size. An item first finds its best matches in its own block; the weakest
+of them is its *floor*. Angles obey the triangle inequality, so a cluster's centre and radius tell,
+before anything is copied, whether it could hold a match as good. The item visits only those. A
+visit is part of one matrix product that returns a few rows per item, so pairs are never shuffled.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -17,100 +19,150 @@ from pyspark.sql import functions as F
 
 from wardstar.operators.joins import Lookup
 from wardstar.sources.scratch import materialize
+from wardstar.sources.shipping import ship_library
 
-BLOCK_SIZE = 1024
+BLOCK_SIZE = 4096
 PLACES = 6
 
-_MATCH_SCHEMA = "item string, peer string, similarity double"
-
+# Bounds on what the centres are fitted on. They affect the work, never the result.
+_MAX_CENTRES = 512
+_SAMPLE_PER_CENTRE = 32
+_CENTRE_FEATURES = 1024
 
-def _block_matcher(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    """A task function that gives each of some items its k best matches among some peers."""
-    scale = 10.0**PLACES
+_CENTRES_PER_BLOCK = 2
+_FITTING_STEPS = 10
+_ROWS_AT_ONCE = 512
+_ANGLE_SLACK = 1e-6
+_BLOCK = "cluster", "block"
+_MATCH_SCHEMA = "item string, peer string, similarity double"
 
-    def dense(profiles: pd.DataFrame, features: pd.Index) -> np.ndarray:
-        matrix = np.zeros((len(profiles), len(features)))
-        rows = np.repeat(np.arange(len(profiles)), profiles.features.map(len))
-        columns = features.get_indexer(np.concatenate(profiles.features.to_list()))
-        shared = columns >= 0
-        matrix[rows[shared], columns[shared]] = np.concatenate(profiles.counts.to_list())[shared]
-        return matrix
 
-    def match(items: pd.DataFrame, peers: pd.DataFrame) -> pd.DataFrame:
-        peers = peers.sort_values("item")
-        features = pd.Index(np.concatenate(peers.features.to_list())).unique()
-        item_names, peer_names = items["item"].to_numpy(), peers["item"].to_numpy()
-        products = dense(items, features) @ dense(peers, features).T
-        own_place = pd.Index(peer_names).get_indexer(item_names)
+def _dense(profiles: pd.DataFrame, features: pd.Index) -> np.ndarray:
+    matrix = np.zeros((len(profiles), len(features)))
+    rows = np.repeat(np.arange(len(profiles)), profiles.features.map(len))
+    columns = features.get_indexer(np.concatenate(profiles.features.to_list()))
+    shared = columns >= 0
+    matrix[rows[shared], columns[shared]] = np.concatenate(profiles.counts.to_list())[shared]
+    return matrix
+
+
+def _match(k: int, items: pd.DataFrame, peers: pd.DataFrame) -> pd.DataFrame:
+    """Each item's k best matches among the peers."""
+    peers = peers.sort_values("item")
+    features, names = pd.Index(np.concatenate(peers.features.to_list())).unique(), peers["item"]
+    known, found = _dense(peers, features), []
+    for start in range(0, len(items), _ROWS_AT_ONCE):
+        some = items[start : start + _ROWS_AT_ONCE]
+        products = _dense(some, features) @ known.T
+        own_place = pd.Index(names).get_indexer(some["item"])
         products[own_place >= 0, own_place[own_place >= 0]] = 0
-        cosines = products / np.outer(items["norm"], peers["norm"])
-        scores = np.where(products > 0, np.floor(cosines * scale + 0.5) / scale, -1.0)
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-        matches = pd.DataFrame(
-            {
-                "item": np.repeat(item_names, best.shape[1]),
-                "peer": peer_names[best.ravel()],
-                "similarity": np.take_along_axis(scores, best, axis=1).ravel(),
-            }
-        )
-        return matches[matches.similarity >= 0]
-
-    return match
-
-
-def _blocked_profiles(counts: DataFrame, blocks: int) -> DataFrame:
-    """One row per item, with its features from heaviest to lightest, its norm and its block."""
-    profiles = counts.groupBy("item").agg(
-        F.expr("sort_array(collect_list(struct(count, feature)), false) AS entries"),
-        F.expr("sqrt(sum(pow(count, 2))) AS norm"),
-    )
-    return materialize(
-        profiles.repartitionByRange(blocks, F.expr("entries[0].feature"), "item").selectExpr(
-            "item",
-            "norm",
-            "entries.feature AS features",
-            "entries.count AS counts",
-            "spark_partition_id() AS block",
-        )
-    )
-
+        units = np.floor(products / np.outer(some["norm"], peers["norm"]) * 10**PLACES + 0.5)
+        # One whole number orders the peers by rounded similarity and then by name.
+        merits = np.where(products > 0, units + 1, 0) * len(peers) - np.arange(len(peers))
+        best = np.argpartition(-merits, min(k, len(peers)) - 1, axis=1)[:, :k]
+        rows, places = np.nonzero(np.take_along_axis(merits, best, axis=1) > 0)
+        matches = {
+            "item": some["item"].to_numpy()[rows],
+            "peer": names.to_numpy()[best[rows, places]],
+            "similarity": units[rows, best[rows, places]] / 10**PLACES,
+        }
+        found.append(pd.DataFrame(matches))
+    return pd.concat(found)
+
+
+@dataclass(frozen=True)
+class _Centres:
+    """Unit vectors over the commonest features."""
+
+    features: pd.Index
+    vectors: np.ndarray
+
+    @classmethod
+    def fit(cls, sample: pd.DataFrame, count: int) -> "_Centres":
+        """A few steps of spherical k-means, from profiles that lie far from one another."""
+        occurring = pd.Series(np.concatenate(sample.features.to_list())).value_counts()
+        features = occurring.index[:_CENTRE_FEATURES]
+        points = _dense(sample, features)
+        points = points[points.any(axis=1)]
+        points /= np.linalg.norm(points, axis=1, keepdims=True)
+        vectors, closeness = np.empty((count, len(features))), np.zeros(len(points))
+        for number in range(count):
+            vectors[number] = points[closeness.argmin()]
+            closeness = np.maximum(closeness, points @ vectors[number])
+        for _ in range(_FITTING_STEPS):
+            nearest = (points @ vectors.T).argmax(axis=1)
+            sums = pd.DataFrame(points).groupby(nearest).sum().to_numpy()
+            vectors = sums / np.linalg.norm(sums, axis=1, keepdims=True)
+        return cls(features, vectors)
+
+    def _angles(self, profiles: pd.DataFrame) -> np.ndarray:
+        products = _dense(profiles, self.features) @ self.vectors.T
+        return np.arccos(np.minimum(products / profiles["norm"].to_numpy()[:, None], 1))
+
+    def assign(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Add each profile's nearest `cluster` and its `angle` to that centre."""
+        for profiles in batches:
+            angles = self._angles(profiles)
+            yield profiles.assign(cluster=angles.argmin(axis=1), angle=angles.min(axis=1))
+
+    def aim(self, radii: np.ndarray, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Add the `targets`: the clusters that reach to within each profile's `floor`."""
+        for profiles in batches:
+            reach = np.arccos(profiles["floor"].to_numpy())[:, None] + _ANGLE_SLACK
+            is_near = self._angles(profiles) - radii <= reach
+            yield profiles.assign(targets=list(map(np.flatnonzero, is_near)))
+
+
+def _within_blocks(placed: DataFrame, k: int) -> DataFrame:
+    def match(block: pd.DataFrame) -> pd.DataFrame:
+        return _match(k, block, block)
+
+    return placed.groupBy(*_BLOCK).applyInPandas(match, _MATCH_SCHEMA)
+
+
+def _on_visits(visitors: DataFrame, placed: DataFrame, k: int, block_size: int) -> DataFrame:
+    """A block with many visitors meets them in several shifts, and is copied once for each."""
 
-def _visits(profiles: DataFrame, near_matches: DataFrame, k: int) -> DataFrame:
-    """For each item, the other blocks (`target`) that might hold a match as good as its floor.
-
-    An item's prefix is its heaviest features, as many as it takes for the norm of the rest to fall
-    below the floor. A block's best possible cosine is what its greatest weights would give on the
-    prefix, plus that remaining norm; a block without any prefix feature cannot reach the floor.
-    """
-    entries = profiles.selectExpr(
-        "item", "block", "norm", "posexplode(arrays_zip(features, counts)) AS (position, entry)"
-    )
-    weights = entries.selectExpr(
-        "item", "block", "position", "entry.features AS feature", "entry.counts / norm AS weight"
-    )
-    floors = near_matches.groupBy("item").agg(
-        F.expr(f"IF(count(*) < {k}, 0, min(similarity) - 1E-{PLACES}) AS floor")
-    )
-    lightest_first = Window.partitionBy("item").orderBy(F.desc("position"))
-    prefixes = (
-        weights.join(floors, "item", "left")
-        .withColumn("tail_norm", F.sqrt(F.sum(F.pow("weight", 2)).over(lightest_first)))
-        .withColumn("in_prefix", F.expr("tail_norm >= coalesce(floor, 0)"))
-        .withColumn("rest", F.expr("max(IF(in_prefix, 0, tail_norm)) OVER (PARTITION BY item)"))
-        .where("in_prefix")
-    )
-    peaks = weights.groupBy("feature", F.col("block").alias("target")).agg(
-        F.max("weight").alias("peak")
-    )
-    return (
-        Lookup(materialize(peaks), ["feature"])
-        .attach(prefixes, "inner")
-        .where("target <> block")
-        .groupBy("item", "target")
-        .agg(F.expr("sum(weight * peak) + max(rest) >= coalesce(max(floor), 0) AS promising"))
-        .where("promising")
-        .drop("promising")
+    def match(items: pd.DataFrame, peers: pd.DataFrame) -> pd.DataFrame:
+        return _match(k, items, peers) if len(items) else pd.DataFrame()
+
+    n_shifts = F.expr(f"(count(*) - 1) div {block_size} + 1 AS n_shifts")
+    shifts = Lookup(materialize(visitors.groupBy(*_BLOCK).agg(n_shifts)), _BLOCK)
+    own_shift, each_shift = "pmod(xxhash64(item), n_shifts)", "explode(sequence(0, n_shifts - 1))"
+    guests = shifts.attach(visitors).withColumn("shift", F.expr(own_shift)).drop("n_shifts")
+    hosts = shifts.attach(placed, "inner").withColumn("shift", F.expr(each_shift)).drop("n_shifts")
+    meetings = guests.groupBy(*_BLOCK, "shift").cogroup(hosts.groupBy(*_BLOCK, "shift"))
+    return meetings.applyInPandas(match, _MATCH_SCHEMA)
+
+
+def _by_blocks(profiles: DataFrame, n_items: int, k: int, block_size: int) -> DataFrame:
+    """The best matches of each item in its own block and in each block that it has to visit."""
+    n_centres = min(_CENTRES_PER_BLOCK * math.ceil(n_items / block_size), _MAX_CENTRES)
+    sample = profiles.orderBy(F.xxhash64("item")).limit(n_centres * _SAMPLE_PER_CENTRE)
+    centres = _Centres.fit(sample.toArrow().to_pandas(), n_centres)
+    schema = f"{profiles.schema.toDDL()}, cluster int, angle double"
+    clustered = materialize(profiles.mapInPandas(centres.assign, schema))
+
+    radii, n_blocks = np.full(len(centres.vectors), -np.inf), [1] * len(centres.vectors)
+    extents = clustered.groupBy("cluster").agg(F.count("*"), F.max("angle"))
+    for cluster, size, radius in extents.collect():
+        radii[cluster], n_blocks[cluster] = radius, math.ceil(size / block_size)
+    blocks_of_cluster = F.lit(n_blocks)[F.col("cluster")]
+    placed = clustered.withColumn("block", F.pmod(F.hash("item"), blocks_of_cluster))
+    at_home = materialize(_within_blocks(placed, k))
+
+    floor = F.expr(f"IF(count(*) < {k}, 0, min(similarity) - 1E-{PLACES}) AS floor")
+    floored = placed.join(at_home.groupBy("item").agg(floor), "item", "left").fillna(0, "floor")
+    schema = f"{floored.schema.toDDL()}, targets array<int>"
+    visitors = (
+        materialize(floored.mapInPandas(partial(centres.aim, radii), schema))
+        .withColumn("home", F.struct(*_BLOCK))
+        .withColumn("cluster", F.explode("targets"))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), blocks_of_cluster - 1)))
+        .where(F.col("home") != F.struct(*_BLOCK))
+        .select(*profiles.columns, *_BLOCK)
     )
+    return at_home.unionByName(_on_visits(visitors, placed, k, block_size))
 
 
 def nearest_by_cosine(counts: DataFrame, k: int, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -119,20 +171,18 @@ def nearest_by_cosine(counts: DataFrame, k: int, block_size: int = BLOCK_SIZE) -
     `counts` has one stored row per `item`, non-null `feature` and positive `count`. The result has
     `item`, `peer`, `similarity` rounded to `PLACES` places, and `rank`; ties go to the least peer.
     """
-    blocks = max(1, math.ceil(counts.select("item").distinct().count() / block_size))
-    profiles = _blocked_profiles(counts, blocks)
-    match = _block_matcher(k)
-    matches = profiles.groupBy("block").applyInPandas(
-        lambda block: match(block, block), _MATCH_SCHEMA
+    ship_library()
+    entries = counts.groupBy("item").agg(
+        F.expr("collect_list(struct(count, feature)) AS entries"),
+        F.expr("sqrt(sum(pow(count, 2))) AS norm"),
     )
-
-    if blocks > 1:
-        matches = materialize(matches)
-        visitors = materialize(profiles.join(_visits(profiles, matches, k), "item"))
-        routes = visitors.select("block", "target").distinct()
-        hosts = materialize(profiles.withColumnRenamed("block", "target").join(routes, "target"))
-        meetings = visitors.groupBy("block", "target").cogroup(hosts.groupBy("block", "target"))
-        matches = matches.unionByName(meetings.applyInPandas(match, _MATCH_SCHEMA))
-
+    profiles = materialize(
+        entries.selectExpr("item", "norm", "entries.feature AS features", "entries.count AS counts")
+    )
+    n_items = profiles.count()
+    if n_items > block_size:
+        matches = _by_blocks(profiles, n_items, k, block_size)
+    else:
+        matches = _within_blocks(profiles.selectExpr("*", "0 AS cluster", "0 AS block"), k)
     best_first = Window.partitionBy("item").orderBy(F.desc("similarity"), "peer")
     return matches.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)

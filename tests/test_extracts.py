@@ -4,11 +4,13 @@ import random
 from collections import Counter
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 
-from tests.support import csv_line, extract, frame, record, rows_of
+from tests.support import csv_line, extract, frame, plan_of, record, rows_of
 from wardstar.schemas import MALFORMED_LINES, STAGING, TEXT_COLUMNS
-from wardstar.sources.extracts import data_lines, ingest_extracts, parse_lines, read_export
+from wardstar.session import open_session
+from wardstar.sources.exports import read_export
+from wardstar.sources.extracts import data_lines, ingest_extracts, parse_lines
 from wardstar.sources.store import TableStore
 from wardstar.sources.tables import EXTRACT_LINES
 
@@ -111,17 +113,39 @@ def test_ingesting_replaces_the_earlier_staging_table(spark, tmp_path):
     assert sizes == [(0, 1), (1, 0)]
 
 
+def test_a_joined_session_with_a_cluster_setting_can_ingest(spark, configured, tmp_path):
+    (tmp_path / "in.csv").write_text(f"{HEADER}\n{csv_line(record())}\n")
+    with configured({"spark.sql.session.timeZone": "UTC"}):
+        joined = open_session(settings={"spark.executor.cores": "3"})
+        assert ingest_extracts(TableStore.at(joined), str(tmp_path / "in.csv")).count() == 1
+
+
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
-def test_exports_keep_line_breaks_inside_values(spark, tmp_path, ending):
-    rows = [*hostile_records(1000, '"", \\#aé\r\n\n'), dict.fromkeys(TEXT_COLUMNS)]
-    text = ending.join([HEADER, *map(sparing_line, rows), ""])
+def test_exports_keep_line_breaks_inside_values_across_splits(spark, configured, tmp_path, ending):
+    rows = [
+        *hostile_records(1000, '"", \\#aé\x00\r\n\n'),
+        record(ccsr_procedure_description="over\r\nseveral, splits\n" * 1000),
+        *(record(total_costs=number) for number in range(100)),
+        dict.fromkeys(TEXT_COLUMNS),
+    ]
+    text = ending.join([f'"two\nlines",{HEADER}', *map(sparing_line, rows), "", ""])
     (tmp_path / "export.csv").write_bytes(text.encode())
-    assert Counter(rows_of(read_export(spark, str(tmp_path), ending))) == counted(rows)
+    with configured({"spark.sql.files.maxPartitionBytes": "4k"}):
+        assert Counter(rows_of(read_export(spark, str(tmp_path)))) == counted(rows)
 
 
-def test_a_ragged_export_fails(spark, tmp_path):
-    (tmp_path / "export.csv").write_text(f"{HEADER}\n{csv_line(record())},one too many\n")
-    with pytest.raises(Py4JJavaError, match="MALFORMED"):
-        TableStore(spark, tmp_path / "out").write(
-            STAGING, read_export(spark, str(tmp_path / "export.csv"))
-        )
+def test_one_plain_export_is_read_by_many_tasks_without_a_shuffle(spark, configured, tmp_path):
+    (tmp_path / "export.csv").write_text("\n".join([HEADER, *[csv_line(record())] * 200]))
+    with configured({"spark.sql.files.maxPartitionBytes": "4k"}):
+        loaded = read_export(spark, str(tmp_path))
+    tasks = Counter(rows_of(loaded.selectExpr("spark_partition_id()")))
+    assert "Exchange" not in plan_of(loaded) and tasks.total() == 200 and len(tasks) > 8
+
+
+def test_a_ragged_export_or_an_unclosed_quote_fails(spark, tmp_path):
+    (tmp_path / "ragged.csv").write_text(f"{HEADER}\n{csv_line(record())},one too many\n")
+    with pytest.raises(SparkRuntimeException, match="Malformed record in .*ragged.csv"):
+        TableStore.at(spark).write(STAGING, read_export(spark, str(tmp_path / "ragged.csv")))
+    (tmp_path / "cut.csv").write_text(f"{HEADER}\n{csv_line(record())[:-1]}\n")
+    with pytest.raises(ValueError, match="never closed in .*cut.csv"):
+        read_export(spark, str(tmp_path / "cut.csv"))

@@ -35,8 +35,7 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load a full CSV export, build and validate the star, and run every analysis."""
-    line_ending = "\r\n" if args.crlf else "\n"
-    return run_end_to_end(spark, args.csv, args.warehouse, args.validate, args.strict, line_ending)
+    return run_end_to_end(spark, args.csv, args.warehouse, args.validate, args.strict)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -154,13 +153,12 @@ def _parser() -> argparse.ArgumentParser:
     for load in (build, run):
         load.add_argument("--strict", action="store_true", help="refuse input with any fault")
     run.add_argument("--no-validate", dest="validate", action="store_false", help="skip validation")
-    run.add_argument("--crlf", action="store_true", help="records end in CR LF")
 
     command(_publish, "data", "warehouse")
     command(_resume, "data", "warehouse")
     command(_append, "data", "warehouse")
     merge = command(_merge, "data", "warehouse")
-    merge.add_argument("--fold", action="store_true", help="then rewrite the fact as corrected")
+    merge.add_argument("--fold", action="store_true", help="then lay the whole fact out anew")
 
     validate, analyse = command(_validate, "warehouse"), command(_analyse, "warehouse")
     for reporting in (validate, analyse):

@@ -11,7 +11,8 @@ from wardstar.plans.reporting import run_analyses, run_validation
 from wardstar.quality.acceptance import FAULTS, count_faults
 from wardstar.quality.validation import count_rows
 from wardstar.schemas import FACT, MALFORMED_LINES, STAGING
-from wardstar.sources.extracts import read_export, read_extract_lines, stage_lines
+from wardstar.sources.exports import read_export
+from wardstar.sources.extracts import read_extract_lines, stage_lines
 from wardstar.sources.store import TableStore
 
 STAR_TABLES = (*(dimension.name for dimension in DIMENSIONS), FACT)
@@ -54,19 +55,14 @@ def build_warehouse(
 
 
 def run_end_to_end(
-    spark: SparkSession,
-    csv_location: str,
-    output: str,
-    validate: bool = True,
-    strict: bool = False,
-    line_ending: str = "\n",
+    spark: SparkSession, csv_location: str, output: str, validate: bool = True, strict: bool = False
 ) -> DataFrame:
     """Go from a full CSV export to the star, its validation and all analyses under `output`.
 
     A phase that fails raises and so stops the later ones. Returns the rows of each stored output.
     """
     store = TableStore(spark, output)
-    staged = store.write(STAGING, read_export(spark, csv_location, line_ending))
+    staged = store.write(STAGING, read_export(spark, csv_location))
     staging = store.read_files(staged)
     if strict:
         _refuse_faults(staging, malformed=staging.limit(0))

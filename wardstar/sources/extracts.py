@@ -4,16 +4,15 @@ An unquoted empty field is null and `""` is the empty string. The difference mat
 group keeps a record out of the fact and an empty one does not.
 
 *Extracts* hold one record per line. Their files split across tasks and each line is judged alone,
-so a line cut off inside quotes cannot swallow its neighbours. *Exports* may hold line breaks inside
-quotes, at the price of one task per file and of failing as a whole on a ragged record.
+so a line cut off inside quotes cannot swallow its neighbours. For files that may hold line breaks
+inside quotes, see `exports`.
 """
 
-import uuid
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar.schemas import MALFORMED_LINES, STAGING, STAGING_SCHEMA, TEXT_COLUMNS
+from wardstar.schemas import MALFORMED_LINES, STAGING, TEXT_COLUMNS
 from wardstar.sources.store import TableFiles, TableStore
 
 # A quoted or an unquoted field with the comma after it, starting where the last one ended.
@@ -29,28 +28,43 @@ def _session_without_packing(spark: SparkSession) -> SparkSession:
     """A copy of the session in which no partition of a scan holds parts of several files."""
     copy = spark.newSession()
     for key, value in spark.conf.getAll.items() - copy.conf.getAll.items():
-        copy.conf.set(key, value)
+        try:
+            copy.conf.set(key, value)
+        except AnalysisException as error:
+            # A session that was joined lists settings of the cluster too, which no session can set.
+            if not error.getCondition().startswith("CANNOT_MODIFY"):
+                raise
     full_partition = spark.conf.get("spark.sql.files.maxPartitionBytes")
     copy.conf.set("spark.sql.files.openCostInBytes", full_partition)
     copy.conf.unset("spark.sql.files.maxPartitionNum")
     return copy
 
 
-def read_extract_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Every line but the first of each file under `location`: `source_file`, `line_text`.
+def read_raw_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Each line of the files under `location` as `value`, with where it lies and `is_header`.
 
-    The header is the first row of the partition that starts at the beginning of a file. Spark's CSV
-    reader could skip it too, but would also skip blank lines instead of showing them as malformed.
+    A line lies in a `source_file`, in the `split` that starts at a byte of it, at a `position` that
+    rises within the split. Splits have a fixed size, so they are the same in every scan. Spark's
+    CSV reader could skip headers too, but would also hide blank lines and drop NUL characters.
     """
-    reading = _session_without_packing(spark)
-    opens_partition = F.monotonically_increasing_id() % _ROWS_PER_PARTITION_ID == 0
-    lines = reading.read.text(location, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("source_file"),
-        (opens_partition & (F.col("_metadata.file_block_start") == 0)).alias("is_header"),
+    reader = _session_without_packing(spark).read
+    lines = reader.text(location, lineSep="\n", recursiveFileLookup=True)
+    return lines.selectExpr(
+        "_metadata.file_path AS source_file",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS position",
         "value",
-    )
-    without_ending = r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)"
-    return lines.where("NOT is_header").selectExpr("source_file", f"{without_ending} AS line_text")
+    ).withColumn("is_header", F.expr(f"split = 0 AND position % {_ROWS_PER_PARTITION_ID} = 0"))
+
+
+def line_text() -> Column:
+    """The `value` of a raw line without the carriage return of a CR LF ending."""
+    return F.expr(r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text")
+
+
+def read_extract_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Every line but the first of each file under `location`: `source_file`, `line_text`."""
+    return read_raw_lines(spark, location).where("NOT is_header").select("source_file", line_text())
 
 
 def data_lines(extract_lines: DataFrame) -> DataFrame:
@@ -63,15 +77,15 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), inner).when(field != "", field)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, allow_line_breaks: bool = False) -> DataFrame:
     """Add `well_formed` and the 33 text columns to rows with a `line_text`.
 
     A line is malformed if it has another number of fields, a quoted field that is not closed
-    properly or a line break. Its fields are null, and only such lines keep their `line_text`.
-    `from_csv` would not do: it accepts an unclosed last quote and drops NUL characters.
+    properly or, unless allowed, a line break. Its fields are null, and only such lines keep their
+    `line_text`. `from_csv` would not do: it accepts an unclosed last quote and drops NULs.
     """
     line, fields = F.col("line_text"), F.col("fields")
-    has_line_break = line.contains("\n") | line.contains("\r")
+    has_line_break = (line.contains("\n") | line.contains("\r")) & F.lit(not allow_line_breaks)
     well_formed = F.get(fields, len(TEXT_COLUMNS)).eqNullSafe(_END_MARK) & ~has_line_break
     marked = F.concat(line, F.lit(f",{_END_MARK},"))
     return (
@@ -108,18 +122,3 @@ def ingest_extracts(store: TableStore, location: str) -> DataFrame:
     """Replace the store's staging table and malformed lines with those of the CSV extracts."""
     store.commit(replace=stage_lines(read_extract_lines(store.spark, location), store))
     return store.read(STAGING)
-
-
-def read_export(spark: SparkSession, location: str, line_ending: str = "\n") -> DataFrame:
-    """The records of CSV exports with a header. Writing them out fails on a ragged record."""
-    return spark.read.csv(
-        location,
-        schema=STAGING_SCHEMA,
-        header=True,
-        escape='"',
-        multiLine=True,
-        lineSep=line_ending,
-        nullValue=uuid.uuid4().hex,
-        mode="FAILFAST",
-        recursiveFileLookup=True,
-    )

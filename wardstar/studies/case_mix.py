@@ -18,6 +18,8 @@ from wardstar.functions.labels import (
 )
 from wardstar.model.totals import Totals, roll_up, with_year_before
 from wardstar.operators.grouping import sums, with_group_sums, with_large_group_sums
+from wardstar.operators.quantiles import percentiles
+from wardstar.sources.scratch import materialize
 
 CLINICAL_STRATUM = ("apr_drg_code", "apr_severity_code")
 
@@ -78,12 +80,17 @@ def mortality_funnel_limits(totals: Totals, min_cases: int = 100, z: float = 1.9
     The limits lie `z` standard errors from 1 on the square-root scale, so they narrow with volume.
     They are widened by the spread among all hospitals beyond chance, which mostly stands for risks
     that the records do not show (Spiegelhalter, "Handling over-dispersion of performance
-    indicators", 2005).
+    indicators", 2005). For that spread, scores are winsorised at the 10th and 90th percentile, so
+    that one extreme hospital cannot hide others.
     """
-    facilities = risk_adjusted_outcomes(totals, min_cases).where("expected_deaths > 0")
-    scored = facilities.selectExpr(
-        "*", "1 AS facilities", "4 * pow(sqrt(deaths) - sqrt(expected_deaths), 2) AS squares"
-    )
+    facilities = materialize(
+        risk_adjusted_outcomes(totals, min_cases)
+        .where("expected_deaths > 0")
+        .selectExpr("*", "1 AS facilities", "2 * (sqrt(deaths) - sqrt(expected_deaths)) AS score")
+    )
+    tails = percentiles(facilities, ["facilities"], "score", {"low": 10, "high": 90}).first()
+    low, high = map(F.lit, (tails.low, tails.high) if tails else (0.0, 0.0))
+    scored = facilities.withColumn("squares", F.pow(F.least(F.greatest("score", low), high), 2))
     margin = f"{z} * sqrt(greatest(all_squares / all_facilities, 1) / expected_deaths) / 2"
     position = {
         "Above": F.expr("death_ratio > upper_limit"), "Below": F.expr("death_ratio < lower_limit")

@@ -2,8 +2,11 @@ WITH deviations AS (
     SELECT *, 2 * (sqrt(deaths) - sqrt(expected_deaths)) AS z
     FROM risk_adjusted_outcomes
     WHERE expected_deaths > 0
+), winsorised AS (
+    SELECT *, least(greatest(z, quantile_cont(z, 0.1) OVER ()), quantile_cont(z, 0.9) OVER ()) AS w
+    FROM deviations
 ), widened AS (
-    SELECT *, sqrt(greatest(avg(z * z) OVER (), 1)) AS spread FROM deviations
+    SELECT *, sqrt(greatest(avg(w * w) OVER (), 1)) AS spread FROM winsorised
 )
 SELECT facility_name, total_cases, death_ratio,
        pow(greatest(1 - 1.96 * spread / (2 * sqrt(expected_deaths)), 0), 2) AS lower_limit,

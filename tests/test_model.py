@@ -1,12 +1,14 @@
 """Dimensions, the fact and its layout."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, frame, plan_of, record, resolved, rows_of, run_sql
+from tests.support import assert_same, frame, land, plan_of, record, resolved, rows_of, run_sql
 from wardstar.crosscheck import statements
-from wardstar.model import queries
+from wardstar.model import layout, queries
 from wardstar.model.dimensions import CLINICAL, DIMENSIONS, HOSPITAL, PATIENT
 from wardstar.model.layout import encounters_of
 from wardstar.model.loading import transient_star, write_fact
@@ -61,7 +63,7 @@ def test_separate_builds_agree_on_ids(spark, star, awkward_data):
         )
         for each, table in star.dimensions.items()
     )
-    assert_same(queries.surrogate_keys(spark, awkward_data), keys)
+    assert_same(queries.surrogate_keys(spark, awkward_data).drop("member_digest"), keys)
 
 
 def test_fact_is_the_same_when_no_dimension_fits_a_broadcast(
@@ -113,7 +115,10 @@ def test_a_selection_by_year_reads_only_that_year(star):
     )
 
 
-def test_a_selection_by_member_reaches_the_scan_as_a_range_of_ids(star):
+def test_a_selection_by_member_reaches_the_scan_as_a_list_or_a_range_of_ids(star, monkeypatch):
+    selected = encounters_of(star, HOSPITAL, F.col("facility_name") == "Free Clinic")
+    assert re.search(r"(In|EqualTo)\(hospital_id", plan_of(selected)) and selected.count() == 123
+    monkeypatch.setattr(layout, "_MAX_LISTED_IDS", 0)
     selected = encounters_of(star, HOSPITAL, F.col("facility_name") == "Free Clinic")
     assert "GreaterThanOrEqual(hospital_id" in plan_of(selected)
     assert selected.count() == 123
@@ -139,3 +144,38 @@ def test_statistics_rule_out_most_of_the_stored_fact(spark, configured, column):
         for group in fragment.row_groups
     ]
     assert 0 < sum(span["min"] <= wanted <= span["max"] for span in spans) < len(spans) / 4
+
+
+def test_a_small_hospital_or_clinical_group_costs_a_tenth_of_a_scan_at_most(spark):
+    def skewed(seed: int, members: int) -> str:
+        return f"abs(hash({seed}, int(pow({members}, pmod(hash(id, {seed}), 9973) / 9973))))"
+
+    n_rows = 1_700_000
+    fact = spark.range(n_rows).selectExpr(
+        "2022 AS discharge_year",
+        f"{skewed(1, 500)} AS hospital_id",
+        f"{skewed(2, 300)} AS clinical_id",
+        "CAST(3000000 / (1 + pmod(hash(id), 1000)) AS INT) AS total_costs",
+    )
+    store = TableStore.at(spark)
+    stored = store.read_files(write_fact(fact, store))
+    for seed, column in enumerate(["hospital_id", "clinical_id"], start=1):
+        for member in (50, 100, 200):
+            selected = stored.where(f"{column} = abs(hash({seed}, {member}))")
+            assert selected.collect()
+            scan = selected._jdf.queryExecution().executedPlan().collectLeaves().head()
+            assert scan.metrics().apply("numOutputRows").value() < n_rows / 10
+
+
+def test_members_that_share_a_business_key_can_be_translated_between_builds(spark, tmp_path):
+    clashing = [
+        record(apr_drg_code="1", ccsr_diagnosis_code="23", gender=None),
+        record(apr_drg_code="12", ccsr_diagnosis_code="3", gender=""),
+    ]
+    builds = []
+    for more in (clashing, [record(apr_drg_code="0")]):
+        land(tmp_path, DISCHARGES, more)
+        members = queries.surrogate_keys(spark, str(tmp_path))
+        builds.append(rows_of(members, "business_key", "member_digest"))
+    keys, digests = map(set, zip(*builds[0]))
+    assert (len(keys), len(digests)) == (5, 7) and set(builds[0]) < set(builds[1])

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import rows_of
-from wardstar.plans.upkeep import compact_sorted
+from wardstar.plans.upkeep import compact
 from wardstar.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
 from wardstar.sources.store import MissingTable, TableStore
 
@@ -56,14 +56,15 @@ def test_appends_to_a_partitioned_table_keep_null_and_empty_parts(spark, tmp_pat
     assert sorted(rows_of(store.read("a"))) == [(1, 1), (2, None), (3, 1)]
 
 
-def test_compaction_merges_recent_folders_and_leaves_earlier_results_alone(spark, tmp_path):
+def test_compaction_keeps_few_folders_and_seldom_rewrites_earlier_results(spark, tmp_path):
     store, folders = TableStore(spark, tmp_path), []
-    for value in range(4):
+    for value in range(12):
         store.commit(append=[store.write("a", numbers(spark, value))])
-        compact_sorted(store, "a", "n", max_folders=1)
+        compact(store, "a", "n", at_once=3)
         folders.append(store.tables["a"].folders)
-    assert list(map(len, folders)) == [1, 1, 2, 2] and folders[3][0] == folders[1][0]
-    assert content(TableStore(spark, tmp_path), "a") == [0, 1, 2, 3]
+    assert list(map(len, folders)) == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3, 2]
+    assert folders[7][0] == folders[2][0] and folders[11][0] == folders[8][0]
+    assert content(TableStore(spark, tmp_path), "a") == list(range(12))
 
 
 def test_a_sorted_table_is_read_back_in_order(spark, tmp_path):

@@ -1,16 +1,31 @@
 """Streams must give the same result however their input arrives and wherever they are stopped."""
 
+from functools import partial
+from pathlib import Path
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import INPUT_TABLES, Stopped, assert_same, change, land, moment, rows_of, run_sql
+from tests.support import (
+    INPUT_TABLES,
+    Stopped,
+    assert_same,
+    change,
+    extract,
+    land,
+    moment,
+    record,
+    rows_of,
+    run_sql,
+)
 from wardstar.crosscheck import statements
-from wardstar.plans.upkeep import compact_sorted
+from wardstar.plans.parts import RECORDS_PER_RANGE
+from wardstar.plans.upkeep import compact
 from wardstar.sources.store import TableStore
-from wardstar.sources.tables import CHANGES, EXTRACT_LINES
-from wardstar.streaming import monitors, queries
+from wardstar.sources.tables import CHANGES, DISCHARGES, EXTRACT_FILES, EXTRACT_LINES
+from wardstar.streaming import extracts, monitors, queries
 
 SQL = statements()
 
@@ -83,7 +98,9 @@ def test_a_running_stream_counts_a_redelivered_change_once(spark, tmp_path):
     )
     try:
         stream.processAllAvailable()
-        compact_sorted(store, monitors.COUNTED_CHANGES, "change_id", max_folders=0)
+        land(tmp_path, CHANGES, deliveries[:1])
+        stream.processAllAvailable()
+        compact(store, monitors.COUNTED_CHANGES, "change_id", at_once=2)
         land(tmp_path, CHANGES, deliveries)
         stream.processAllAvailable()
     finally:
@@ -103,3 +120,42 @@ def test_a_stream_whose_checkpoint_is_lost_fails_instead_of_skipping_batches(spa
 def test_alerts_are_the_same_when_the_limits_cannot_be_broadcast(spark, small_data, no_broadcasts):
     expected = run_sql(SQL["stream_cost_alerts"], small_data)
     assert_same(queries.stream_cost_alerts(spark, small_data), expected)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [queries.stream_fact_upsert, queries.stream_facility_scorecard, queries.stream_reporting_gaps],
+)
+def test_a_batch_of_one_record_reads_and_rewrites_only_its_own_parts(spark, tmp_path, query):
+    def site(number: int) -> dict:
+        return {"facility_name": f"Site {number}", "permanent_facility_id": number}
+
+    def parts_after(day: int, numbers: range) -> set[str]:
+        made = f"2024-01-{day:02}"
+        feed = [change(day, n * RECORDS_PER_RANGE, "replace", made, **site(n)) for n in numbers]
+        land(tmp_path, CHANGES, feed)
+        query(spark, str(tmp_path), str(tmp_path / "out"))
+        store = TableStore(spark, tmp_path / "out")
+        return {path for files in store.tables.values() for path in store.paths(files)}
+
+    landed = [record(record_id=n * RECORDS_PER_RANGE, **site(n)) for n in range(5)]
+    land(tmp_path, DISCHARGES, landed)
+    first, second = parts_after(1, range(5)), parts_after(2, range(1))
+    assert len(first) == len(second) and len(second - first) <= 2 < len(first & second)
+
+    # Damage all other parts, to prove that the next batch does not open them.
+    for path in first & second:
+        if not path.endswith("/part=0"):
+            next(Path(path).glob("*.parquet")).write_bytes(b"made-up damage")
+    assert len(parts_after(3, range(1)) - second) == len(second - first)
+
+
+def test_the_extract_load_merges_its_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(extracts, "compact", partial(compact, at_once=2))
+    land(tmp_path, EXTRACT_FILES, [])
+    for number in range(4):
+        land(tmp_path, EXTRACT_LINES, extract(number, [record(), "cut off"]))
+        loaded = queries.stream_extract_load(spark, str(tmp_path), str(tmp_path / "out"))
+    assert rows_of(loaded, "staged_rows", "malformed_lines", "encounters") == [(1, 1, 1)] * 4
+    tables = TableStore(spark, tmp_path / "out").tables.values()
+    assert [len(files.folders) for files in tables] == [1, 1, 1]

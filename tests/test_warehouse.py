@@ -8,7 +8,9 @@ from tests.support import (
     change,
     extract,
     frame,
+    land,
     listing,
+    plan_of,
     record,
     resolved,
     rows_of,
@@ -19,15 +21,15 @@ from wardstar.crosscheck import statements
 from wardstar.model import loading
 from wardstar.model.dimensions import HOSPITAL
 from wardstar.model.loading import transient_star
-from wardstar.model.star import Star, current_fact
+from wardstar.model.star import Star
 from wardstar.plans import queries
 from wardstar.plans.corrections import merge_changes, upsert_changed_members
 from wardstar.plans.deliveries import append_extracts, reload_strictly
-from wardstar.plans.publish import LoadRefused, publish_star
+from wardstar.plans.publish import LoadRefused, publish_discharges, publish_star
 from wardstar.plans.restart import STAGES, build_progress, resume_build
 from wardstar.plans.summaries import SPEND_SUMMARY
-from wardstar.plans.upkeep import compact_versions, fold_corrections
-from wardstar.schemas import FACT, FACT_CORRECTIONS, MALFORMED_LINES
+from wardstar.plans.upkeep import fold_corrections
+from wardstar.schemas import FACT, MALFORMED_LINES, STAGING
 from wardstar.sources.store import TableStore
 from wardstar.sources.tables import CHANGES, DISCHARGES, EXTRACT_FILES, EXTRACT_LINES
 
@@ -52,7 +54,7 @@ LATE_CHANGES = [
 @pytest.fixture
 def store(spark, tmp_path):
     """A store with the star of `LANDED`."""
-    store = TableStore(spark, tmp_path)
+    store = TableStore(spark, tmp_path / "a warehouse")
     publish_star(store, frame(spark, LANDED), audit=False)
     return store
 
@@ -140,18 +142,47 @@ def test_extracts_are_appended_exactly_once_across_a_stop(spark, store):
 
 
 def corrected(store) -> list[tuple]:
-    star = Star(Star.read(store).dimensions, current_fact(store))
+    star = Star(Star.read(store).dimensions, store.read(FACT))
     columns = ("record_id", "last_change_id", "facility_name", "total_costs")
     return sorted(rows_of(star.with_attributes("facility_name"), *columns))
 
 
-def test_changes_insert_update_and_delete_without_rewriting_the_fact(spark, store):
-    loaded = store.tables[FACT]
+def test_changes_insert_update_and_delete_rows_of_the_stored_fact(spark, store):
+    ids = dict(rows_of(store.read(FACT), "record_id", "encounter_id"))
     merge_changes(store, frame(spark, EARLY_CHANGES + LATE_CHANGES, CHANGES))
-    compact_versions(store, FACT_CORRECTIONS, max_folders=1)
     assert corrected(store) == [(2, 5, "Birch", 22), (4, 3, "Alder General", 14)]
-    assert store.tables[FACT] == loaded
-    assert store.read(FACT_CORRECTIONS).count() == 4
+
+    reader = TableStore(spark, store.root)
+    fact = Star.read(reader).fact
+    assert_same(reader.read_in_order(FACT).select(*fact.columns), fact)
+    merged_ids = dict(rows_of(fact, "record_id", "encounter_id"))
+    assert merged_ids[2] == ids[2] and merged_ids[4] not in ids.values()
+    assert "Join" not in plan_of(fact)
+
+
+def test_a_merge_rewrites_only_the_files_that_hold_a_changed_record(spark, tmp_path):
+    landed = [record(discharge_year=year) for year in (2020, 2021, None, None)]
+    landed.append(record(record_id=None, discharge_year=None))
+    store = TableStore(spark, tmp_path)
+    before = publish_star(store, frame(spark, landed), audit=False)
+    merge_changes(store, frame(spark, [change(1, 3, "void", "2024-01-01")], CHANGES))
+    after = Star.read(store).fact
+    assert set(rows_of(after, "record_id")) == {(1,), (2,), (4,), (None,)}
+    assert len(set(before.fact.inputFiles()) & set(after.inputFiles())) == 2
+    assert not any(FACT in folder for folder in store.unused_folders())
+
+
+def test_rows_that_land_after_publishing_stay_out_of_the_stored_staging(spark, tmp_path):
+    data, store = tmp_path / "landed data", TableStore(spark, tmp_path / "out")
+    land(data, DISCHARGES, LANDED)
+    publish_discharges(store, str(data), audit=False)
+    land(data, DISCHARGES, LANDED)
+    assert TableStore(spark, store.root).read(STAGING).count() == len(LANDED)
+
+
+def test_a_published_star_cannot_be_resumed(spark, store):
+    with pytest.raises(LoadRefused, match="no build to resume"):
+        resume_build(store, frame(spark, LANDED))
 
 
 def test_older_and_replayed_changes_lose_even_after_folding(spark, store):
@@ -160,7 +191,7 @@ def test_older_and_replayed_changes_lose_even_after_folding(spark, store):
     assert corrected(store) == [(2, 5, "Birch", 22)]
     merge_changes(store, frame(spark, EARLY_CHANGES + LATE_CHANGES[1:], CHANGES))
     assert corrected(store) == [(2, 5, "Birch", 22), (4, 3, "Alder General", 14)]
-    assert len(set(rows_of(current_fact(store), "encounter_id"))) == 2
+    assert len(set(rows_of(store.read(FACT), "encounter_id"))) == 2
 
 
 @pytest.mark.parametrize(

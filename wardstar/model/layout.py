@@ -2,7 +2,7 @@
 
 * Each year is a folder, so a selection by year opens no other year's files.
 * Files hold tiles of the plane of hospital and clinical ids, and rows follow a Z-order curve
-  within them, so Parquet's statistics rule out most files and pages for either id.
+  within them. Pages are short, so Parquet's page index rules out nearly all of them for either id.
 * Within a file, costs of the same order of magnitude lie together.
 """
 
@@ -11,22 +11,27 @@ from pyspark.sql import functions as F
 
 from wardstar.model.dimensions import Dimension
 from wardstar.model.star import Star
-from wardstar.operators.numbering import ID_BITS, ZONE_BITS
+from wardstar.operators.joins import Lookup
+from wardstar.operators.numbering import ID_BITS
 
 PARTITION_COLUMNS = ("discharge_year",)
 
 COST_TIERS = (10_000, 100_000)
 
+WRITE_OPTIONS = {"parquet.page.row.count.limit": 1024}
+
 _CLUSTERED_IDS = ("clinical_id", "hospital_id")
 _TILE_BITS = 3
+_CURVE_BITS = 10
+_MAX_LISTED_IDS = 1000
 
 
 def _z_order() -> Column:
-    """The zone bits of the hospital id and the clinical id, interleaved."""
+    """The leading bits of the hospital id and the clinical id, interleaved."""
     terms = (
-        f"shiftleft(shiftright({column}, {ID_BITS - ZONE_BITS + bit}) & 1, {2 * bit + axis})"
+        f"shiftleft(shiftright({column}, {ID_BITS - _CURVE_BITS + bit}) & 1, {2 * bit + axis})"
         for axis, column in enumerate(_CLUSTERED_IDS)
-        for bit in range(ZONE_BITS)
+        for bit in range(_CURVE_BITS)
     )
     return F.expr(" | ".join(terms))
 
@@ -42,7 +47,7 @@ def arrange_fact(fact: DataFrame) -> DataFrame:
     return (
         fact.withColumns(tile)
         .hint("rebalance", *PARTITION_COLUMNS, *tile)
-        .withColumn("_place", F.shiftleft(tier, 2 * ZONE_BITS) + _z_order())
+        .withColumn("_place", F.shiftleft(tier, 2 * _CURVE_BITS) + _z_order())
         .sortWithinPartitions(*PARTITION_COLUMNS, "_place")
         .drop("_place", *tile)
     )
@@ -51,9 +56,14 @@ def arrange_fact(fact: DataFrame) -> DataFrame:
 def encounters_of(star: Star, dimension: Dimension, condition: Column) -> DataFrame:
     """The fact rows of the dimension's members that meet the condition.
 
-    The span of the members' ids goes to the scan as a filter, which is what lets it skip data.
+    A short list of the members' ids, or else their span, goes to the scan as a filter, which is
+    what lets it skip data.
     """
     key = dimension.id_column
     ids = star.dimensions[dimension].where(condition).select(key)
+    listed = [row[key] for row in ids.take(_MAX_LISTED_IDS + 1)]
+    if len(listed) <= _MAX_LISTED_IDS:
+        return star.fact.where(F.col(key).isin(listed))
     low, high = ids.agg(F.min(key), F.max(key)).first()
-    return star.fact.where(F.col(key).between(low, high)).join(ids, key, "left_semi")
+    within = star.fact.where(F.col(key).between(low, high))
+    return Lookup(ids, [key], null_safe=False).attach(within, "inner")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardstar.model.dimensions import DIMENSIONS, Dimension, with_sources
 from wardstar.model.encounters import typed_encounters
-from wardstar.model.layout import PARTITION_COLUMNS, arrange_fact
+from wardstar.model.layout import PARTITION_COLUMNS, WRITE_OPTIONS, arrange_fact
 from wardstar.model.star import Star
 from wardstar.operators.joins import Lookup
 from wardstar.operators.together import side_by_side
@@ -104,7 +104,7 @@ def next_free_id(rows: DataFrame, first_id: int) -> int:
 
 def write_fact(fact: DataFrame, store: TableStore) -> TableFiles:
     """Write fact rows in the layout for selective reads."""
-    return store.write(FACT, arrange_fact(fact), PARTITION_COLUMNS)
+    return store.write(FACT, arrange_fact(fact), PARTITION_COLUMNS, **WRITE_OPTIONS)
 
 
 def write_star(staging: DataFrame, store: TableStore, extend: bool = False) -> WrittenStar:

@@ -91,12 +91,17 @@ def dim_admission(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The id and business key of every dimension row, to translate ids between builds."""
+    """The id and keys of every dimension row, to translate ids between builds.
+
+    Several rows can share a business key, so translate by `member_digest`, which is each row's own.
+    """
+    keep_nulls = "map('ignoreNullFields', 'false')"
     return union_all(
         _dimension(each, spark, data_dir).selectExpr(
             f"'{each.name}' AS table_name",
             f"{each.id_column} AS surrogate_id",
             f"{each.key_column} AS business_key",
+            f"sha2(to_json(({', '.join(each.identity)}), {keep_nulls}), 256) AS member_digest",
         )
         for each in DIMENSIONS
     )

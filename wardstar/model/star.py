@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from wardstar.model.dimensions import DIMENSIONS, REQUIRED_DIMENSIONS, Dimension
-from wardstar.operators.versions import latest_versions
-from wardstar.schemas import FACT, FACT_COLUMNS, FACT_CORRECTIONS, FACT_SCHEMA
+from wardstar.operators.joins import Lookup
+from wardstar.schemas import FACT, FACT_SCHEMA
 from wardstar.sources.store import TableStore
 
 # The names that reports use for two of the dimension attributes.
@@ -23,9 +23,9 @@ class Star:
 
     @classmethod
     def read(cls, store: TableStore) -> "Star":
-        """The star committed in a store, with all merged corrections in effect."""
+        """The star committed in a store."""
         tables = {each: store.read(each.name, each.schema) for each in DIMENSIONS}
-        return cls(tables, current_fact(store).drop("last_change_id"))
+        return cls(tables, store.read(FACT, FACT_SCHEMA))
 
     def tables(self) -> dict[str, DataFrame]:
         """The six tables by name."""
@@ -37,11 +37,7 @@ class Star:
             table.createOrReplaceTempView(name)
 
     def with_attributes(self, *names: str) -> DataFrame:
-        """The fact with the named dimension attributes. Other dimensions are not joined.
-
-        Stored dimensions have a known size, so Spark broadcasts those under its threshold and
-        joins larger ones by shuffle, splitting skewed partitions.
-        """
+        """The fact with the named dimension attributes. Other dimensions are not joined."""
         rows = self.fact
         missing = [name for name in dict.fromkeys(names) if name not in rows.columns]
         for dimension, table in self.dimensions.items():
@@ -53,24 +49,5 @@ class Star:
             if wanted:
                 how = "inner" if dimension in REQUIRED_DIMENSIONS else "left"
                 attributes = table.selectExpr(dimension.id_column, *wanted)
-                rows = rows.join(attributes, dimension.id_column, how)
+                rows = Lookup(attributes, [dimension.id_column], null_safe=False).attach(rows, how)
         return rows
-
-
-def current_fact(store: TableStore) -> DataFrame:
-    """The stored fact with `last_change_id`, which is null for a record that was never corrected.
-
-    Corrections lie beside the loaded rows, so that merging a batch never rewrites those. A record's
-    latest correction stands in for its loaded row, or removes it if it is not an encounter.
-    """
-    loaded = store.read(FACT, f"{FACT_SCHEMA}, last_change_id bigint")
-    if FACT_CORRECTIONS not in store:
-        return loaded
-    corrections = store.read(FACT_CORRECTIONS)
-    # Rows loaded from CSV have no record id. They bypass the join, where they would be one hot key.
-    unnumbered = loaded.where("record_id IS NULL")
-    untouched = loaded.where("record_id IS NOT NULL").join(corrections, "record_id", "left_anti")
-    corrected = latest_versions(corrections).where("is_encounter")
-    return unnumbered.unionByName(untouched).unionByName(
-        corrected.selectExpr(*FACT_COLUMNS, "change_id AS last_change_id")
-    )

@@ -8,14 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    AtomicType,
-    BinaryType,
-    NumericType,
-    StringType,
-    StructField,
-)
+from pyspark.sql.types import AtomicType, BinaryType, NumericType, StringType, StructField
 
 BROADCAST_LIMIT_SETTING = "spark.wardstar.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
@@ -32,7 +25,7 @@ def _bytes_per_value(field: StructField) -> str:
         return f"16L + coalesce(octet_length({field.name}), 0)"
     if isinstance(field.dataType, AtomicType):
         return "8L"
-    if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
+    if isinstance(getattr(field.dataType, "elementType", None), NumericType):
         return f"24L + 8L * coalesce(array_size({field.name}), 0)"
     raise TypeError(f"Cannot measure the nested column {field.name}.")
 
@@ -69,21 +62,22 @@ class Lookup:
 
     If it fits it is broadcast and the rows stay where they are. Otherwise both sides are shuffled.
     Keys that are heavy in a sample of the rows get a salt, which spreads each over `SALTS` tasks,
-    and only their table rows are copied. A null key matches a null key.
+    and only their table rows are copied. A null key matches a null key if `null_safe`.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], null_safe: bool = True):
         self._table = table
         self._keys = list(keys)
+        self._join = null_safe_join if null_safe else type(table).join
         self._is_small = fits_broadcast(table)
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """The rows with the table's other columns, by a left or an inner join."""
         if self._is_small:
-            return null_safe_join(rows, F.broadcast(self._table), self._keys, how)
+            return self._join(rows, F.broadcast(self._table), self._keys, how)
         key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in self._keys))
         salts = F.when(key_hash.isin(_heavy_values(rows, key_hash)), SALTS).otherwise(1)
         salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
         copies = self._table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        joined = null_safe_join(salted, copies.hint("merge"), [*self._keys, "_salt"], how)
+        joined = self._join(salted, copies.hint("merge"), [*self._keys, "_salt"], how)
         return joined.drop("_salt")

@@ -16,12 +16,18 @@ from wardstar.model.loading import (
     with_ids,
     write_dimension,
     write_dimensions,
+    write_fact,
 )
-from wardstar.operators.together import side_by_side, union_all
+from wardstar.operators.joins import broadcast_if_small
+from wardstar.operators.together import all_at_once, side_by_side, union_all
 from wardstar.operators.versions import RECORD, VERSION, latest_versions, superseding
-from wardstar.plans.upkeep import compact_versions
-from wardstar.schemas import FACT_COLUMNS, FACT_CORRECTIONS, FOLDED_VERSIONS
-from wardstar.sources.store import TableFiles, TableStore
+from wardstar.plans.parts import PartedTable
+from wardstar.schemas import FACT, FACT_COLUMNS, MERGED_FACT_SCHEMA
+from wardstar.sources.scratch import materialize
+from wardstar.sources.store import TableStore
+
+# The version of every record that was ever changed, also of those that have left the fact.
+RECORD_VERSIONS = PartedTable.by_record("record_versions")
 
 _HAS_VALUES = "change_type <> 'void'"
 
@@ -74,20 +80,46 @@ def upsert_changed_members(store: TableStore, changes: DataFrame) -> DataFrame:
     )
 
 
-def merge_versions(store: TableStore, changes: DataFrame, name: str, *others: str) -> TableFiles:
-    """Write to table `name` the changes that supersede all that it and the `others` hold."""
-    stored = [table for table in (name, *others) if table in store]
-    held = [store.read(table).select(RECORD, *VERSION) for table in stored]
-    newer = superseding(changes, union_all(held)) if held else latest_versions(changes)
-    return store.write(name, newer.drop("previous"))
+def _merge_batch(store: TableStore, batch: DataFrame) -> None:
+    """Rewrite the fact files that hold a record which the batch supersedes, and add new records."""
+    parts = RECORD_VERSIONS.parts_of(batch)
+    held = RECORD_VERSIONS.read(store, parts, like=batch).select(RECORD, *VERSION)
+    accepted = materialize(superseding(batch, held).drop("previous"))
+    low, high = accepted.agg(F.min(RECORD), F.max(RECORD)).first()
+    if low is None:
+        return
+    # Rows loaded from CSV have no record id. They bypass the joins, where they would be a hot key.
+    in_span = F.coalesce(F.col(RECORD).between(low, high), F.lit(False))
+    records = broadcast_if_small(accepted.select(RECORD))
+    located = store.read(FACT, MERGED_FACT_SCHEMA).select(RECORD, "_metadata.file_path")
+    hits = located.where(F.col(RECORD).between(low, high)).join(records, RECORD, "left_semi")
+    paths = [row.file_path for row in hits.select("file_path").distinct().collect()]
+    touched, untouched = store.split(FACT, paths)
+
+    before = store.read_files(touched, MERGED_FACT_SCHEMA)
+    staying = before.where(in_span).join(records, RECORD, "left_anti")
+    old_ids = before.join(records, RECORD, "left_semi").selectExpr(RECORD, "encounter_id AS old_id")
+    arriving = (
+        accepted.where("is_encounter")
+        .join(old_ids, RECORD, "left")
+        .withColumn("encounter_id", F.coalesce("old_id", "encounter_id"))
+        .selectExpr(*FACT_COLUMNS, "change_id AS last_change_id")
+    )
+    versions = latest_versions(held.unionByName(accepted.select(RECORD, *VERSION)))
+    fact_files, version_files = all_at_once(
+        store.spark,
+        lambda: write_fact(union_all([before.where(~in_span), staying, arriving]), store),
+        lambda: RECORD_VERSIONS.write(store, versions, parts),
+    )
+    store.commit(replace=[untouched, version_files], append=[fact_files])
 
 
 def merge_changes(store: TableStore, changes: DataFrame) -> None:
     """Insert, update and delete rows of the stored fact, committing one month's batch at a time.
 
-    The work is proportional to the changes: the loaded fact is neither read nor rewritten. A record
-    that is voided, or corrected into something that is no encounter, leaves a marker with its
-    version, so that a late, older change cannot bring it back. See `current_fact` for reading.
+    Only the files that hold a changed record are rewritten, and a corrected record keeps its
+    `encounter_id`. A record's version is remembered even when it leaves the fact, so that a late,
+    older change can neither overwrite a newer one nor bring the record back.
     """
     first_id = first_new_id(store)
     dimensions = write_dimensions(changes.where(_HAS_VALUES), store, upsert=True)
@@ -100,5 +132,4 @@ def merge_changes(store: TableStore, changes: DataFrame) -> None:
         notes={NEXT_ENCOUNTER_ID: next_free_id(pending, first_id)},
     )
     for batch in monthly_batches(pending):
-        store.commit(append=[merge_versions(store, batch, FACT_CORRECTIONS, FOLDED_VERSIONS)])
-        compact_versions(store, FACT_CORRECTIONS)
+        _merge_batch(store, batch)

@@ -60,6 +60,6 @@ def publish_star(
 
 
 def publish_discharges(store: TableStore, data_dir: str, audit: bool = True) -> Star:
-    """Publish the star of the landed discharges, which serve as its staging table in place."""
+    """Publish the star of the landed discharges, whose present files become its staging table."""
     staging = store.link(STAGING, DISCHARGES.path(data_dir), DISCHARGES.schema)
     return publish_star(store, store.read_files(staging), [staging], audit)

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from wardstar.functions.exact import exact_money_sum
 from wardstar.model.dimensions import CLINICAL, HOSPITAL, Dimension
 from wardstar.model.layout import encounters_of
-from wardstar.model.star import Star, current_fact
+from wardstar.model.star import Star
 from wardstar.operators.together import union_all
 from wardstar.plans import corrections, deliveries, reporting, restatements
 from wardstar.plans.publish import publish_discharges
 from wardstar.plans.summaries import SPEND_SUMMARY
 from wardstar.plans.upkeep import fold_corrections
 from wardstar.quality.validation import regional_control_totals
+from wardstar.schemas import FACT, MERGED_FACT_SCHEMA
 from wardstar.sources.store import TableStore
 from wardstar.sources.tables import CHANGES, DISCHARGES, EXTRACT_FILES, EXTRACT_LINES
 
@@ -147,14 +148,14 @@ def fact_change_merge(spark: SparkSession, data_dir: str, output: str | None = N
         "length_of_stay",
         "total_costs",
     )
-    star = Star(Star.read(store).dimensions, current_fact(store))
+    star = Star(Star.read(store).dimensions, store.read(FACT, MERGED_FACT_SCHEMA))
     return star.with_attributes(*columns).select(*columns)
 
 
 def fact_correction_fold(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store the star, merge the change feed, and rewrite the fact with the corrections in place.
+    """Store the star, merge the change feed, and fold the merges' files into one fresh layout.
 
     Returns the control totals by region and year of the rewritten fact.
     """

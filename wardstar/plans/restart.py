@@ -20,6 +20,7 @@ from wardstar.model.loading import (
 )
 from wardstar.operators.joins import Lookup
 from wardstar.operators.together import side_by_side, union_all
+from wardstar.plans.publish import LoadRefused
 from wardstar.schemas import FACT, STAGING
 from wardstar.sources.store import TableFiles, TableStore
 
@@ -33,7 +34,12 @@ def _run_note(stage: str) -> str:
 
 
 def resume_build(store: TableStore, discharges: DataFrame) -> None:
-    """Do the stages that the store has not committed yet. A finished build is left untouched."""
+    """Do the stages that the store has not committed yet. A finished build is left untouched.
+
+    Raises `LoadRefused` if the store has tables of a build that was not made in stages.
+    """
+    if any(name in store and _run_note(name) not in store.notes for name in STAGES):
+        raise LoadRefused(f"{store.root} holds a published star, so there is no build to resume.")
     if FACT in store:
         return
     run = 1 + max(store.notes.get(_run_note(stage), 0) for stage in STAGES)

@@ -1,7 +1,8 @@
 """Stored summaries that follow the change feed without being recomputed.
 
 Beside a summary lies what each record contributes to it: its group and its measures. A batch of
-changes takes back the contributions that it supersedes and adds its own.
+changes takes back the contributions that it supersedes and adds its own. Contributions are stored
+by ranges of records and groups by buckets of facilities, and a batch opens only those it touches.
 """
 
 from collections.abc import Callable, Mapping
@@ -15,9 +16,16 @@ from wardstar.functions.exact import exact_sum, total_money
 from wardstar.functions.labels import OUTCOME_WORDS, disposition_has
 from wardstar.model.encounters import labelled_encounters, typed_changes, with_labels
 from wardstar.operators.grouping import sums
-from wardstar.operators.versions import RECORD, VERSION, as_first_version, superseding, touched_by
+from wardstar.operators.together import all_at_once
+from wardstar.operators.versions import (
+    RECORD,
+    VERSION,
+    as_first_version,
+    latest_versions,
+    superseding,
+)
 from wardstar.plans.corrections import monthly_batches, stored_by_month
-from wardstar.plans.upkeep import compact_versions
+from wardstar.plans.parts import PartedTable
 from wardstar.reports.figures import mean_stay, rate
 from wardstar.sources.scratch import materialize
 from wardstar.sources.store import TableFiles, TableStore
@@ -29,7 +37,7 @@ class Summary:
 
     Attributes:
         name: The stored table.
-        labels: The columns that make a group.
+        labels: The columns that make a group. The first decides its bucket.
         measures: What one encounter adds to each of its group's sums, besides 1 to `cases`.
         figures: The columns that readers see, as expressions over those sums.
     """
@@ -40,12 +48,16 @@ class Summary:
     figures: Callable[[], dict[str, Column]]
 
     @property
-    def _baseline(self) -> str:
-        return f"{self.name}_baseline"
+    def _groups(self) -> PartedTable:
+        return PartedTable.by_hash(self.name, self.labels[0])
+
+    @property
+    def _baseline(self) -> PartedTable:
+        return PartedTable.by_record(f"{self.name}_baseline")
 
     @property
-    def _corrections(self) -> str:
-        return f"{self.name}_corrections"
+    def _corrections(self) -> PartedTable:
+        return PartedTable.by_record(f"{self.name}_corrections")
 
     def _contributions(self, rows: DataFrame, counts: Column, *keep: str) -> DataFrame:
         amounts = (
@@ -55,21 +67,20 @@ class Summary:
         return rows.select(RECORD, *keep, *self.labels, *amounts)
 
     def _write(self, store: TableStore, movements: DataFrame) -> TableFiles:
-        """Write the stored summary, if there is one, with signed contributions added to it."""
-        names = ("cases", *self.measures())
-        groups = movements.groupBy(*self.labels).agg(
-            *(exact_sum(name).alias(name) for name in names)
-        )
-        if self.name in store:
-            groups = groups.unionByName(store.read(self.name).select(*self.labels, *names))
-        totals = groups.groupBy(*self.labels).agg(*sums(*names)).where("cases > 0")
-        return store.write(self.name, totals.withColumns(self.figures()))
+        """Rewrite the buckets that stored, signed contributions fall in, with those added."""
+        names, parts = ("cases", *self.measures()), self._groups.parts_of(movements)
+        amounts = (exact_sum(name).alias(name) for name in names)
+        moved = movements.groupBy(*self.labels).agg(*amounts)
+        stored = self._groups.read(store, parts, like=moved).select(*self.labels, *names)
+        totals = moved.unionByName(stored).groupBy(*self.labels).agg(*sums(*names))
+        groups = totals.where("cases > 0").withColumns(self.figures())
+        return self._groups.write(store, groups, parts)
 
     def start(self, store: TableStore, discharges: DataFrame) -> None:
         """Store the summary of the discharges, unless the store already has this summary."""
         if self.name not in store:
             records = self._contributions(labelled_encounters(discharges), F.lit(True))
-            baseline = store.write(self._baseline, records)
+            baseline = self._baseline.write(store, records)
             store.commit([baseline, self._write(store, store.read_files(baseline))])
 
     def prepare(self, changes: DataFrame, *keep: str) -> DataFrame:
@@ -77,35 +88,28 @@ class Summary:
         typed = with_labels(typed_changes(changes))
         return self._contributions(typed, F.col("is_encounter"), *VERSION, *keep)
 
-    def _apply(
-        self, store: TableStore, batch: DataFrame, baseline: DataFrame, notes: Mapping[str, Any]
-    ) -> None:
-        held = as_first_version(baseline)
-        if self._corrections in store:
-            held = held.unionByName(store.read(self._corrections).drop("previous"))
-        corrections = store.write(self._corrections, superseding(batch, held))
-
-        accepted, names = store.read_files(corrections), ("cases", *self.measures())
-        superseded = accepted.select("previous.*")
-        taken_back = superseded.withColumns({name: F.negate(name) for name in names})
-        movements = accepted.unionByName(taken_back, allowMissingColumns=True)
-        summary = self._write(store, movements.where("cases <> 0"))
-        store.commit(replace=[summary], append=[corrections], notes=notes)
-        compact_versions(store, self._corrections)
-
     def apply(self, store: TableStore, prepared: DataFrame, notes: Mapping[str, Any]) -> None:
         """Bring the groups that one prepared batch affects up to date; emptied groups vanish."""
-        self._apply(store, prepared, store.read(self._baseline), notes)
+        parts = self._baseline.parts_of(prepared)
+        corrected = self._corrections.read(store, parts, like=prepared)
+        held = as_first_version(self._baseline.read(store, parts, like=prepared))
+        accepted = materialize(superseding(prepared, held.unionByName(corrected)))
+
+        negated = {name: F.negate(name) for name in ("cases", *self.measures())}
+        taken_back = accepted.select("previous.*").withColumns(negated)
+        movements = accepted.unionByName(taken_back, allowMissingColumns=True).where("cases <> 0")
+        latest = latest_versions(corrected.unionByName(accepted.drop("previous")))
+        tables = all_at_once(
+            store.spark,
+            lambda: self._write(store, movements),
+            lambda: self._corrections.write(store, latest, parts),
+        )
+        store.commit(replace=tables, notes=notes)
 
     def catch_up(self, store: TableStore, changes: DataFrame) -> None:
-        """Apply a backlog of changes, committing one month's batch at a time.
-
-        One pass over the stored contributions finds those that any of the batches takes back.
-        """
-        pending = stored_by_month(self.prepare(changes, "received_at"))
-        baseline = materialize(touched_by(pending, store.read(self._baseline)))
-        for batch in monthly_batches(pending):
-            self._apply(store, batch, baseline, notes={})
+        """Apply a backlog of changes, committing one month's batch at a time."""
+        for batch in monthly_batches(stored_by_month(self.prepare(changes, "received_at"))):
+            self.apply(store, batch, notes={})
 
     def read(self, store: TableStore) -> DataFrame:
         """The stored groups with their figures."""

@@ -1,57 +1,36 @@
 """Housekeeping for tables that grow by a folder with every batch."""
 
-from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
-
 from wardstar.model.loading import write_fact
-from wardstar.model.star import current_fact
-from wardstar.operators.together import union_all
-from wardstar.operators.versions import RECORD, VERSION, latest_versions
-from wardstar.schemas import FACT_CORRECTIONS, FOLDED_VERSIONS
+from wardstar.schemas import FACT, MERGED_FACT_SCHEMA
 from wardstar.sources.store import TableStore
 
-MAX_FOLDERS = 64
+FOLDERS_PER_MERGE = 16
+
+
+def _digit_sum(number: int, base: int) -> int:
+    return number and number % base + _digit_sum(number // base, base)
 
 
-def _compact(
-    store: TableStore, name: str, rewrite: Callable[[DataFrame], DataFrame], max_folders: int
+def compact(
+    store: TableStore, name: str, key: str | None = None, at_once: int = FOLDERS_PER_MERGE
 ) -> None:
-    """Merge the folders appended since the last time into one, once there are over `max_folders`.
+    """Merge a table's recent folders once there are `at_once` of them, in the order of any key.
 
-    Earlier results are left alone, so a row is rewritten once however long the table lives.
+    Merged folders are merged in their turn, the way the digits of a counter carry. Both the number
+    of folders and the times that a row is rewritten thus grow with the logarithm of the batches.
     """
     table = store.tables[name]
-    settled, recent = table.folders[: table.compacted], table.folders[table.compacted :]
-    if len(recent) > max_folders:
-        merged = store.write(name, rewrite(store.read_files(replace(table, folders=recent))))
-        folders = [*settled, *merged.folders]
-        store.commit([replace(table, folders=folders, compacted=len(folders))])
-
-
-def compact_versions(store: TableStore, name: str, max_folders: int = MAX_FOLDERS) -> None:
-    """Merge a table's recent batches of record versions, keeping the latest of each record."""
-    _compact(store, name, latest_versions, max_folders)
-
-
-def compact_sorted(store: TableStore, name: str, key: str, max_folders: int = MAX_FOLDERS) -> None:
-    """Merge a table's recent batches in key order, so that a range of keys touches few files."""
-    _compact(store, name, lambda rows: rows.orderBy(key), max_folders)
+    if len(table.folders) - _digit_sum(table.compacted, at_once) < at_once:
+        return
+    n_kept = _digit_sum(table.compacted + 1, at_once) - 1
+    rows = store.read_files(replace(table, folders=table.folders[n_kept:]))
+    merged = store.write(name, rows.orderBy(key) if key else rows.hint("rebalance"))
+    folders = [*table.folders[:n_kept], *merged.folders]
+    store.commit([replace(table, folders=folders, compacted=table.compacted + 1)])
 
 
 def fold_corrections(store: TableStore) -> None:
-    """Rewrite the fact with its corrections in place, so that reading it needs no join again.
-
-    The version of each corrected record is kept, and still turns away older changes.
-    """
-    if FACT_CORRECTIONS not in store:
-        return
-    known = (name for name in (FOLDED_VERSIONS, FACT_CORRECTIONS) if name in store)
-    versions = latest_versions(
-        union_all(store.read(name).select(RECORD, *VERSION) for name in known)
-    )
-    store.commit(
-        replace=[write_fact(current_fact(store), store), store.write(FOLDED_VERSIONS, versions)],
-        drop=[FACT_CORRECTIONS],
-    )
+    """Lay the whole fact out anew, so that the small files of many merges become few large ones."""
+    store.commit([write_fact(store.read(FACT, MERGED_FACT_SCHEMA), store)])

@@ -3,8 +3,6 @@
 STAGING = "staging"
 MALFORMED_LINES = "malformed_lines"
 FACT = "fact_hospital_encounter"
-FACT_CORRECTIONS = "fact_corrections"
-FOLDED_VERSIONS = "folded_versions"
 
 # The 33 fields of a discharge record, in the order in which an extract delivers them.
 TEXT_COLUMNS = (
@@ -80,3 +78,6 @@ FACT_MEASURES = {
 FACT_COLUMNS = {**FACT_IDS, **FACT_MEASURES}
 
 FACT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in FACT_COLUMNS.items())
+
+# The fact's files also say which change last set a row; null if the row is as it was loaded.
+MERGED_FACT_SCHEMA = f"{FACT_SCHEMA}, last_change_id bigint"

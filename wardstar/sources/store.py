@@ -13,6 +13,7 @@ import threading
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -30,8 +31,8 @@ class TableFiles:
     """Where rows of a table lie.
 
     Attributes:
-        folders: Relative to the store, or URIs of data that lies elsewhere; oldest first.
-        compacted: How many of the first folders are the result of merging smaller ones.
+        folders: Folders or single files, oldest first: relative to the store, or URIs elsewhere.
+        compacted: How many times its recent folders have been merged.
     """
 
     name: str
@@ -96,10 +97,12 @@ class TableStore:
         """The full locations of the folders, for tools that read Parquet themselves."""
         return [folder if ":" in folder else f"{self.root}/{folder}" for folder in files.folders]
 
-    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> TableFiles:
+    def write(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **options: object
+    ) -> TableFiles:
         """Write rows to a fresh folder. They stay invisible until they are committed."""
         folder = f"{name}/write=w{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{folder}", partitionBy=list(partition_by))
+        rows.write.options(**options).partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
         return TableFiles(name, rows.schema.toNullable().toDDL(), [folder], bool(partition_by))
 
     def write_split(
@@ -118,8 +121,22 @@ class TableStore:
         ]
 
     def link(self, name: str, path: str, schema: str) -> TableFiles:
-        """Refer to Parquet data that lies elsewhere, to spare copying it."""
-        return TableFiles(name, schema, [Folder(self.spark, path).uri()])
+        """Refer to the Parquet files that lie elsewhere now, to spare copying them."""
+        files = self.spark.read.schema(schema).parquet(path).inputFiles()
+        return TableFiles(name, schema, sorted(map(unquote, files)))
+
+    def split(self, name: str, file_uris: Iterable[str]) -> tuple[TableFiles, TableFiles]:
+        """These files of a table, as Spark names them, and the rest of it."""
+
+        def relative(uri: str) -> str:
+            return f"{name}/write={unquote(uri).rpartition(f'/{name}/write=')[2]}"
+
+        table, chosen = self.tables[name], set(map(relative, file_uris))
+        broken = set(map(_write_of, chosen))
+        whole = [folder for folder in table.folders if _write_of(folder) not in broken]
+        files = sorted(set(map(relative, self.read(name).inputFiles())) - chosen)
+        rest = [*whole, *(file for file in files if _write_of(file) in broken)]
+        return tuple(dataclasses.replace(table, folders=each) for each in (sorted(chosen), rest))
 
     def commit(
         self,
@@ -154,11 +171,7 @@ class TableStore:
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or abandoned writes, which can go once no job is using them."""
-        used = {
-            "/".join(folder.split("/")[:2])
-            for files in self.tables.values()
-            for folder in files.folders
-        }
+        used = {_write_of(folder) for files in self.tables.values() for folder in files.folders}
         return [
             f"{self.root}/{table}/{write}"
             for table in Folder(self.spark, self.root).names()
@@ -167,6 +180,10 @@ class TableStore:
         ]
 
 
+def _write_of(folder: str) -> str:
+    return "/".join(folder.split("/")[:2])
+
+
 def _extended(table: TableFiles | None, more: TableFiles) -> TableFiles:
     if table is None:
         return more

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wardstar.functions.exact import exact_money_sum
 from wardstar.model.dimensions import DIMENSIONS, with_sources
 from wardstar.model.encounters import typed_encounters
+from wardstar.plans.upkeep import compact
 from wardstar.schemas import FACT_MEASURES, MALFORMED_LINES, STAGING
 from wardstar.sources.extracts import data_lines, stage_lines
 from wardstar.sources.store import TableStore
@@ -32,6 +33,8 @@ def start_extract_load(
         cleaned = with_sources(typed_encounters(store.read_files(staged)))
         encounters = store.write(ENCOUNTERS, cleaned.selectExpr(*_ENCOUNTER_COLUMNS))
         store.commit(append=[staged, malformed, encounters], notes=progress)
+        for name in (STAGING, MALFORMED_LINES, ENCOUNTERS):
+            compact(store, name)
 
     return commit_batches(data_lines(lines), store, "extract_load", load, every)
 

@@ -10,7 +10,8 @@ from wardstar.model.encounters import typed_changes, typed_encounters, with_labe
 from wardstar.operators.grouping import sums
 from wardstar.operators.joins import Lookup
 from wardstar.operators.quantiles import values_at_ranks
-from wardstar.plans.upkeep import compact_sorted
+from wardstar.plans.parts import PartedTable
+from wardstar.plans.upkeep import compact
 from wardstar.sources.scratch import cached, materialize
 from wardstar.sources.store import TableFiles, TableStore
 from wardstar.streaming.sink import Progress, commit_batches
@@ -19,12 +20,13 @@ DAILY_INTAKE = "daily_intake"
 COUNTED_CHANGES = "counted_changes"
 COST_LIMITS = "cost_limits"
 COST_ALERTS = "cost_alerts"
-REPORTING_GAPS = "reporting_gaps"
+REPORTING_GAPS = PartedTable.by_hash("reporting_gaps", "permanent_facility_id")
 
 _INTAKE_GROUP = ("change_day", "region")
 _INTAKE_COUNTS = ("changes", "adds", "voids", "unusable", "late_changes")
 
-_FACILITY = "permanent_facility_id"
+_FACILITY = REPORTING_GAPS.key
+_FEED_END = "reporting_gaps.feed_end_micros"
 
 
 def _write_unseen(store: TableStore, name: str, batch: DataFrame) -> TableFiles:
@@ -65,7 +67,7 @@ def start_daily_intake(
             DAILY_INTAKE, revised.groupBy(*_INTAKE_GROUP).agg(*sums(*_INTAKE_COUNTS))
         )
         store.commit(replace=[figures], append=[unseen], notes=progress)
-        compact_sorted(store, COUNTED_CHANGES, "change_id")
+        compact(store, COUNTED_CHANGES, "change_id")
 
     return commit_batches(flagged, store, DAILY_INTAKE, count, every)
 
@@ -91,46 +93,63 @@ def start_cost_alerts(
     incoming = typed_encounters(changes.where("change_type <> 'void'")).select(
         "change_id", "record_id", "facility_name", "apr_drg_code", "total_costs"
     )
-    costly = limits.attach(incoming, "inner").where("total_costs > cost_limit")
 
     def alert(batch: DataFrame, progress: Progress) -> None:
-        store.commit(append=[_write_unseen(store, COST_ALERTS, batch)], notes=progress)
-        compact_sorted(store, COST_ALERTS, "change_id")
+        costly = limits.attach(batch, "inner").where("total_costs > cost_limit")
+        store.commit(append=[_write_unseen(store, COST_ALERTS, costly)], notes=progress)
+        compact(store, COST_ALERTS, "change_id")
 
-    return commit_batches(costly, store, COST_ALERTS, alert, every)
+    return commit_batches(incoming, store, COST_ALERTS, alert, every)
 
 
-def _gaps(spans: DataFrame, silence_hours: int) -> DataFrame:
-    (micros,) = spans.selectExpr("max(unix_micros(last_change))").first()
-    feed_end = F.timestamp_micros(F.lit(micros).cast("bigint"))
-    periods = Window.partitionBy(_FACILITY).orderBy("period")
+def _spells(spans: DataFrame, silence_hours: int) -> DataFrame:
+    """Fuse spans of activity that no silence parts. The next spell starts at `silent_until`."""
+    in_order = Window.partitionBy(_FACILITY).orderBy("active_from")
+    active_before = F.max("silent_from").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    follows_silence = is_later_by("active_from", "active_before", silence_hours)
     return (
-        spans.where(f"{_FACILITY} <> ''")
-        .withColumn("silent_until", F.lead("first_change").over(periods))
-        .withColumn("known_until", F.coalesce("silent_until", feed_end))
-        .where(is_later_by("known_until", "last_change", silence_hours))
-        .selectExpr(_FACILITY, "last_change AS silent_from", "silent_until")
+        spans.withColumn("active_before", active_before)
+        .withColumn("spell", F.count_if(follows_silence).over(in_order))
+        .groupBy(_FACILITY, "spell")
+        .agg(F.min("active_from").alias("active_from"), F.max("silent_from").alias("silent_from"))
+        .withColumn("silent_until", F.lead("active_from").over(in_order))
+        .drop("spell")
     )
 
 
 def start_reporting_gaps(
     changes: DataFrame, store: TableStore, silence_hours: int = 168, every: str | None = None
 ) -> StreamingQuery:
-    """Keep `REPORTING_GAPS`: the times in which a facility made no change for `silence_hours`.
+    """Keep `REPORTING_GAPS`: each facility's silences of over `silence_hours`, and its last change.
 
-    Time is cut into periods of that length. No gap fits inside one, so the state is only the first
-    and last change per facility and period, and late or repeated changes just widen those spans.
-    A silence that lasts to the end of the feed has no `silent_until`.
+    A batch is reduced to its first and last change per facility and period of that length, inside
+    which no gap fits. Those spans join the stored spells of activity in the touched buckets only,
+    so a late or repeated change just widens a spell or fuses two.
     """
-    period = period_number("changed_at", silence_hours).alias("period")
-    spans = changes.groupBy(_FACILITY, period).agg(
-        F.min("changed_at").alias("first_change"), F.max("changed_at").alias("last_change")
-    )
 
-    # Any change can move the end of the feed and so open a gap at every other facility.
-    def revise(all_spans: DataFrame, progress: Progress) -> None:
-        with cached(all_spans):
-            gaps = store.write(REPORTING_GAPS, _gaps(all_spans, silence_hours))
-        store.commit(replace=[gaps], notes=progress)
+    def revise(batch: DataFrame, progress: Progress) -> None:
+        periods = batch.groupBy(_FACILITY, period_number("changed_at", silence_hours))
+        ends = F.min("changed_at").alias("active_from"), F.max("changed_at").alias("silent_from")
+        spans = materialize(periods.agg(*ends).select(_FACILITY, "active_from", "silent_from"))
+        (batch_end,) = spans.selectExpr("max(unix_micros(silent_from))").first()
+        feed_end = max({store.notes.get(_FEED_END), batch_end} - {None}, default=None)
+
+        spans = spans.where(f"{_FACILITY} <> ''")
+        parts = REPORTING_GAPS.parts_of(spans)
+        stored = REPORTING_GAPS.read(store, parts, like=spans).drop("silent_until")
+        gaps = REPORTING_GAPS.write(store, _spells(spans.unionByName(stored), silence_hours), parts)
+        store.commit(replace=[gaps], notes={**progress, _FEED_END: feed_end})
+
+    times = changes.select(_FACILITY, "changed_at")
+    return commit_batches(times, store, REPORTING_GAPS.name, revise, every)
 
-    return commit_batches(spans, store, REPORTING_GAPS, revise, every, output_mode="complete")
+
+def reporting_gaps(store: TableStore, silence_hours: int = 168) -> DataFrame:
+    """The stored gaps. One that lasts to the end of the feed so far has no `silent_until`."""
+    feed_end = F.timestamp_micros(F.lit(store.notes.get(_FEED_END)).cast("bigint"))
+    return (
+        store.read(REPORTING_GAPS.name)
+        .withColumn("known_until", F.coalesce("silent_until", feed_end))
+        .where(is_later_by("known_until", "silent_from", silence_hours))
+        .select(_FACILITY, "silent_from", "silent_until")
+    )

@@ -57,4 +57,4 @@ def stream_reporting_gaps(
     """Hospitals that stopped submitting for more than a week, and when."""
     store = TableStore.at(spark, output)
     monitors.start_reporting_gaps(CHANGES.stream(spark, data_dir), store).awaitTermination()
-    return store.read(monitors.REPORTING_GAPS)
+    return monitors.reporting_gaps(store)

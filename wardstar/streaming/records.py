@@ -5,14 +5,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardstar.model.encounters import typed_changes
 from wardstar.operators.versions import RECORD, VERSION, latest_versions
-from wardstar.plans.corrections import merge_versions
+from wardstar.plans.parts import PartedTable
 from wardstar.plans.summaries import Summary
-from wardstar.plans.upkeep import compact_versions
 from wardstar.sources.scratch import cached
 from wardstar.sources.store import TableStore
 from wardstar.streaming.sink import Progress, commit_batches
 
-CURRENT_RECORDS = "current_records"
+CURRENT_RECORDS = PartedTable.by_record("current_records")
 
 _VALUES = ("facility_name", "discharge_year", "length_of_stay", "total_costs")
 
@@ -22,7 +21,8 @@ def start_record_upsert(
 ) -> StreamingQuery:
     """Upsert the latest state of each changed record. A void stays as a row of its own.
 
-    The versions live in the table and not in Spark's state, which could never be expired.
+    The versions live in the table and not in Spark's state, which could never be expired. It has
+    one row per record, and a batch rewrites only the ranges of records that it touches.
     """
     states = typed_changes(changes).selectExpr(
         RECORD,
@@ -33,15 +33,16 @@ def start_record_upsert(
 
     def upsert(batch: DataFrame, progress: Progress) -> None:
         with cached(batch):
-            store.commit(append=[merge_versions(store, batch, CURRENT_RECORDS)], notes=progress)
-        compact_versions(store, CURRENT_RECORDS)
+            parts = CURRENT_RECORDS.parts_of(batch)
+            latest = latest_versions(batch.unionByName(CURRENT_RECORDS.read(store, parts, batch)))
+            store.commit(replace=[CURRENT_RECORDS.write(store, latest, parts)], notes=progress)
 
     return commit_batches(states, store, "record_upsert", upsert, every)
 
 
 def current_records(store: TableStore) -> DataFrame:
     """One row per changed record: an `encounter` with its values, `dropped` or `void`."""
-    return latest_versions(store.read(CURRENT_RECORDS)).selectExpr(
+    return store.read(CURRENT_RECORDS.name).selectExpr(
         RECORD, "change_id AS last_change_id", "changed_at", "status", *_VALUES
     )
 

@@ -16,7 +16,6 @@ def commit_batches(
     job: str,
     apply: Callable[[DataFrame, Progress], None],
     every: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a stream that hands each batch to `apply`, which must commit `progress` as its notes.
 
@@ -31,17 +30,13 @@ def commit_batches(
         last = store.notes.get(note, -1)
         if batch_id > last:
             apply(batch, {note: batch_id})
-        elif batch_id == last:
-            # A stateful query still has to run the batch to rebuild its own state.
-            batch.write.format("noop").mode("append").save()
-        else:
+        elif batch_id < last:
             raise RuntimeError(f"The checkpoint of {job} is behind its tables in {store.root}.")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         rows.writeStream.option("checkpointLocation", f"{store.root}/_streams/{job}")
         .trigger(**trigger)
-        .outputMode(output_mode)
         .foreachBatch(once)
         .start()
     )

@@ -183,6 +183,14 @@ def fit_to_corpus(docs: DataFrame) -> SpanModel:
     return fit_span_model(plant_examples(sample_passages(docs)))
 
 
-def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
-    """Every row, repeated or not, with its `text` redacted and its other columns as they are."""
-    return docs.withColumn("text", model.redacted("text"))
+def redact(docs: DataFrame, model: SpanModel, length_column: str | None = None) -> DataFrame:
+    """Every row, repeated or not, with its `text` redacted and its other columns as they are.
+
+    Only `length_column`, if there is one, follows: where the text changes it gets the new length.
+    """
+    changes = {"text": model.redacted("text")}
+    if length_column in docs.columns:
+        length = F.length(changes["text"]).cast(docs.schema[length_column].dataType)
+        is_changed = changes["text"] != F.col("text")
+        changes[length_column] = F.when(is_changed, length).otherwise(F.col(length_column))
+    return docs.withColumns(changes)

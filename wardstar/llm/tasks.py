@@ -72,6 +72,15 @@ def map_batches(
     return rows.mapInArrow(compute, schema)
 
 
+def spread(rows: DataFrame, n_tasks: int, *keys: Column | str) -> DataFrame:
+    """Deal rows out by keys to this many tasks, or at least to all cores.
+
+    For rows that stand for far more work than their size shows. Adaptive execution would merge
+    their partitions, but it leaves a stated number alone.
+    """
+    return rows.repartition(max(n_tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
 def map_groups(
     groups: GroupedData, compute: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wardstar.llm.arrays import from_lists, to_lists
 from wardstar.llm.metric_tree import MetricTree
-from wardstar.llm.tasks import map_groups
+from wardstar.llm.tasks import map_groups, spread
 from wardstar.sources.scratch import materialize
 from wardstar.sources.shipping import ship_library
 
@@ -28,7 +28,7 @@ _PAGES_SCHEMA = (
     "tree bigint, page bigint, vec_id bigint, vector array<bigint>,"
     " parent_distance double, radius double, child bigint"
 )
-_CANDIDATES_SCHEMA = "query bigint, query_id bigint, vec_id bigint, score bigint"
+_FOUND_SCHEMA = "query bigint, query_id bigint, vec_id bigint, score bigint"
 
 
 def quantized(vector: Column | str, scale: int = SCALE) -> Column:
@@ -107,7 +107,7 @@ class VectorIndex:
         """
         rows = _usable(vectors)
         n_trees = rows.count() // tree_vectors + 1
-        trees = rows.withColumn("tree", _dealt(n_trees)).groupBy("tree")
+        trees = spread(rows.withColumn("tree", _dealt(n_trees)), n_trees, "tree").groupBy("tree")
         return cls(materialize(map_groups(trees, _build_tree, _PAGES_SCHEMA)), n_trees)
 
     def search(self, queries: DataFrame, k: int = 10, query_block: int = QUERY_BLOCK) -> DataFrame:
@@ -122,11 +122,11 @@ class VectorIndex:
         n_blocks = asked.count() // query_block + 1
         entries = self.pages.withColumn("block", _each_of(n_blocks))
         blocks = asked.withColumns({"block": _dealt(n_blocks), "tree": _each_of(self.n_trees)})
-        candidates = (
-            entries.groupBy("tree", "block")
-            .cogroup(blocks.groupBy("tree", "block"))
-            .applyInArrow(partial(_search_tree, k), _CANDIDATES_SCHEMA)
+        trees, visits = (
+            spread(side, self.n_trees * n_blocks, "tree", "block").groupBy("tree", "block")
+            for side in (entries, blocks)
         )
+        candidates = trees.cogroup(visits).applyInArrow(partial(_search_tree, k), _FOUND_SCHEMA)
         rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
         ranked = candidates.select("query_id", rank.alias("rank"), "vec_id", "score")
         return ranked.where(F.col("rank") <= k)

@@ -10,7 +10,6 @@ and empty texts, null ids, repeated rows and further columns are treated as each
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardstar.llm.decontamination import drop_contaminated
 from wardstar.llm.near_duplicates import drop_near_duplicates
@@ -40,8 +39,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks such as `[EMAIL]`. `n_chars` follows the new text."""
-    redacted = redact(docs, fit_to_corpus(docs))
-    return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
+    return redact(docs, fit_to_corpus(docs), length_column="n_chars")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from tests.llm.corpus import documents, odd_rows, prose, table, words
 from tests.support import rows_of
 from wardstar.llm import queries, toxicity
-from wardstar.llm.labelled import Sample, draw_sample, labelled_texts
+from wardstar.llm.labelled import LabelledTexts, Sample
 from wardstar.llm.quality import (
     class_counts,
     dual_coordinate_descent,
@@ -120,12 +120,12 @@ def test_labelled_texts_that_are_all_empty_teach_only_the_odds():
 def test_a_sample_keeps_its_bounds_while_counts_cover_every_labelled_row(spark, no_broadcasts):
     rows = [(n, "good" if n % 2 else "bad") for n in (1, *range(100))] + [(100, "bad " * 999)]
     marks = [(n, n % 2) for n in range(101)] + [(1, 0), (3, None), (5, 7), (None, 1)]
-    labelled = labelled_texts(documents(spark, rows), labels_of(spark, marks), "marked")
-    sample = draw_sample(labelled, max_rows=20, max_bytes=64)
+    labelled = LabelledTexts(documents(spark, rows), labels_of(spark, marks), "marked")
+    sample = labelled.sample(max_rows=20, max_bytes=64)
     assert Counter(sample.texts.to_pylist()) <= Counter(good=8, bad=10)
     assert len(sample.texts) >= 17 and sample.class_rows.tolist() == [51, 51]
     good, bad = (set(indicators(pa.array([text]))[0]) for text in ("good", "bad"))
-    assert class_counts(labelled)[:, list(good - bad)].tolist() == [[0], [51]]
+    assert class_counts(labelled.rows())[:, list(good - bad)].tolist() == [[0], [51]]
 
 
 def test_coordinate_descent_finds_the_widest_margin():

@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.llm.tasks import identified_texts
-from wardstar.operators.joins import broadcast_if_small
+from wardstar.operators.grouping import sums
+from wardstar.operators.joins import Lookup
 from wardstar.sources.scratch import cached
 
 SAMPLE_ROWS = 10_000
 SAMPLE_BYTES = 24 << 20
 
+_CHOSEN = pa.schema({"doc_id": pa.int64(), "label": pa.int32()})
+
 
 @dataclass(frozen=True)
 class Sample:
@@ -34,44 +37,52 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """`doc_id`, `text` and `label` of the documents for which `labels` has a 0 or a 1.
-
-    Of several labels for one id the greatest counts. A null id matches nothing.
-    """
-    marks = labels.select("doc_id", F.col(label).cast("int").alias("label"))
-    per_document = marks.where("label IN (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
-    return identified_texts(docs).join(broadcast_if_small(per_document), "doc_id")
-
-
-def _draw_ids(sizes: DataFrame, max_rows: int, max_bytes: int) -> list[int]:
+def _draw(sizes: DataFrame, max_rows: int, max_bytes: int) -> list[dict]:
     drawn = []
     for size in sizes.orderBy(F.xxhash64("doc_id"), "doc_id").take(max_rows):
         if size.n_rows <= max_rows and size.n_bytes <= max_bytes:
-            drawn.append(size.doc_id)
+            drawn.append(size.asDict())
             max_rows -= size.n_rows
             max_bytes -= size.n_bytes
     return drawn
 
 
-def draw_sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> Sample:
-    """Whole texts, chosen by a hash of their id. Each class gets up to half of both bounds."""
-    sizes = labelled.groupBy("doc_id", "label").agg(
-        F.count("*").alias("n_rows"), F.sum(F.octet_length("text")).alias("n_bytes")
-    )
-    with cached(sizes):
-        class_rows = dict(sizes.groupBy("label").agg(F.sum("n_rows")).collect())
-        classes = [sizes.where(F.col("label") == label) for label in class_rows]
-        ids = [each for rows in classes for each in _draw_ids(rows, max_rows // 2, max_bytes // 2)]
-    drawn = labelled.sparkSession.createDataFrame(pa.table({"doc_id": pa.array(ids, pa.int64())}))
-    rows = (
-        labelled.join(F.broadcast(drawn), "doc_id", "left_semi")
-        .select(F.hash("doc_id").alias("draw"), "text", "label")
-        .toArrow()
-        .sort_by([("draw", "ascending"), ("text", "ascending")])
-    )
-    return Sample(
-        rows["text"].combine_chunks(),
-        rows["label"].to_numpy(),
-        np.array([class_rows.get(label, 0) for label in (0, 1)]),
-    )
+class LabelledTexts:
+    """The documents for which the column `label` of `labels` has a 0 or a 1.
+
+    Of several labels for one id the greatest counts. A null id matches nothing.
+    """
+
+    def __init__(self, docs: DataFrame, labels: DataFrame, label: str):
+        marks = labels.select("doc_id", F.col(label).cast("int").alias("label"))
+        known = marks.where("label IN (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
+        self._texts = identified_texts(docs)
+        self._labels = Lookup(known, ["doc_id"], null_safe=False)
+
+    def rows(self) -> DataFrame:
+        """`doc_id`, `text` and `label` of all of them."""
+        return self._labels.attach(self._texts, "inner")
+
+    def sample(self, max_rows: int, max_bytes: int) -> Sample:
+        """Whole texts, chosen by a hash of their id. Each class gets up to half of both bounds.
+
+        The choice is made on ids and sizes alone, so no text is shuffled.
+        """
+        lengths = self._texts.selectExpr("doc_id", "octet_length(text) AS n_bytes")
+        documents = self._labels.attach(lengths, "inner").groupBy("doc_id", "label")
+        with cached(documents.agg(F.count("*").alias("n_rows"), *sums("n_bytes"))) as sizes:
+            class_rows = dict(sizes.groupBy("label").sum("n_rows").collect())
+            classes = [sizes.where(F.col("label") == label) for label in class_rows]
+            drawn = [row for each in classes for row in _draw(each, max_rows // 2, max_bytes // 2)]
+        chosen = self._texts.sparkSession.createDataFrame(pa.Table.from_pylist(drawn, _CHOSEN))
+        rows = (
+            self._texts.join(F.broadcast(chosen), "doc_id")
+            .select(F.hash("doc_id").alias("draw"), "text", "label")
+            .toArrow()
+            .sort_by([("draw", "ascending"), ("text", "ascending")])
+        )
+        return Sample(
+            rows["text"].combine_chunks(),
+            rows["label"].to_numpy(),
+            np.array([class_rows.get(label, 0) for label in (0, 1)]),
+        )

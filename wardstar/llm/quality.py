@@ -16,14 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.llm.arrays import buckets_of, distinct_per_row, mix, opens_run, owners_of, row_sums
-from wardstar.llm.labelled import (
-    SAMPLE_BYTES,
-    SAMPLE_ROWS,
-    Sample,
-    draw_sample,
-    labelled_texts,
-    sigmoid,
-)
+from wardstar.llm.labelled import SAMPLE_BYTES, SAMPLE_ROWS, LabelledTexts, Sample, sigmoid
 from wardstar.llm.tasks import map_batches, per_text, sliced, text_slices
 from wardstar.llm.words import Words, byte_set, ngrams, spaced_words
 
@@ -204,6 +197,6 @@ def fit_quality_model(
     them, with at most `sample_bytes` of text. Rows with a null id or label teach nothing, and a
     repeated row counts each time. Without any labelled row, every text scores 0.5.
     """
-    labelled = labelled_texts(docs, labels, label)
-    sample = draw_sample(labelled, sample_rows, sample_bytes)
-    return fit_on_sample(class_counts(labelled), sample, cost)
+    labelled = LabelledTexts(docs, labels, label)
+    sample = labelled.sample(sample_rows, sample_bytes)
+    return fit_on_sample(class_counts(labelled.rows()), sample, cost)

@@ -23,14 +23,7 @@ from wardstar.llm.arrays import (
     ranges,
     row_sums,
 )
-from wardstar.llm.labelled import (
-    SAMPLE_BYTES,
-    SAMPLE_ROWS,
-    Sample,
-    draw_sample,
-    labelled_texts,
-    sigmoid,
-)
+from wardstar.llm.labelled import SAMPLE_BYTES, SAMPLE_ROWS, LabelledTexts, Sample, sigmoid
 from wardstar.llm.tasks import per_text
 from wardstar.llm.words import alphanumeric_words
 
@@ -196,7 +189,7 @@ def fit_toxicity_model(
     label teach nothing, and a repeated row counts each time. Without any toxic example, every text
     scores next to 0.
     """
-    sample = draw_sample(labelled_texts(docs, labels, label), sample_rows, sample_bytes)
+    sample = LabelledTexts(docs, labels, label).sample(sample_rows, sample_bytes)
     if not sample.labels.any():
         return replace(fit_on_sample(sample, dimensions, 0), biases=np.log([1, _TINY]))
     return fit_on_sample(sample, dimensions, steps)

@@ -69,6 +69,12 @@ def test_random_texts_get_the_ids_of_the_library(model_file, library):
     assert codec.decode(ids).cast(pa.string()).to_pylist() == library.decode(ids.to_pylist())
 
 
+def test_a_very_long_word_gets_the_ids_of_the_library(model_file, library):
+    texts = ["a" * 200_001, "".join(random.Random(3).choices("aeinrst", k=100_000))]
+    ids = PieceCodec(Path(model_file).read_bytes()).encode(pa.array(texts))
+    assert ids.to_pylist() == library.encode(texts)
+
+
 @pytest.mark.parametrize("model_type", [1, 2], ids=["unigram", "bpe"])
 @pytest.mark.parametrize("extra", [[], ["a▁b", "ad"]], ids=["within words", "across words"])
 def test_other_vocabularies_give_the_ids_of_the_library(model_type, extra):

@@ -12,6 +12,7 @@ relaxation yields the ids of the SentencePiece library for either kind of model.
 
 import math
 import sys
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import pairwise
 
@@ -32,12 +33,88 @@ _LABEL_BITS, _LENGTH_BITS = 22, 10
 _NO_LABEL = (1 << _LABEL_BITS) - 1
 _LONGEST = (1 << _LENGTH_BITS) - 1
 _REMEMBERED_PAIRS = 1 << 18
+_FEW_STRETCHES = 24
+_EDGES_AT_ONCE = 1 << 16
 
 
 def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<i4")
 
 
+class _Relaxation:
+    """The best way through a lattice, where `worth` rates a label together with the one before.
+
+    Where no edge passes over a position, the lattice falls into independent stretches. Edges are
+    sorted by their end within the stretch, longest first, so a step serves all stretches at once.
+    """
+
+    def __init__(
+        self,
+        size: int,
+        starts: np.ndarray,
+        lengths: np.ndarray,
+        labels: np.ndarray,
+        worth: Callable[[int], float],
+    ):
+        positions, reach = np.arange(size + 1), np.zeros(size + 1, np.int64)
+        np.maximum.at(reach, starts + 1, starts + lengths)
+        self._is_cut = np.maximum.accumulate(reach) <= positions
+        depths = positions - np.append(0, np.maximum.accumulate(positions * self._is_cut)[:-1])
+        self._by_depth = np.argsort(depths.astype(np.min_scalar_type(depths.max())), kind="stable")
+        self._steps = run_offsets(depths[self._by_depth])
+        turns = np.empty_like(positions)
+        turns[self._by_depth] = positions
+        self._edges = turns[starts + lengths] << _LENGTH_BITS | _LONGEST - lengths
+        self._edges <<= _LABEL_BITS
+        self._edges |= labels
+        self._edges.sort()
+        self._worth, self._best = worth, np.full(size + 1, -np.inf)
+        self._last_label, self._last_start = np.full(size + 1, _NO_LABEL), positions - 1
+
+    def _unpacked(self, first: int, stop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        edges = self._edges[first:stop]
+        ends = self._by_depth[edges >> _LENGTH_BITS + _LABEL_BITS]
+        return ends - _LONGEST + (edges >> _LABEL_BITS & _LONGEST), ends, edges & _NO_LABEL
+
+    def _relax_together(self, starts: np.ndarray, ends: np.ndarray, labels: np.ndarray) -> None:
+        previous = np.where(self._is_cut[starts], _NO_LABEL, self._last_label[starts])
+        codes, pairs = pd.factorize(previous << _LABEL_BITS | labels)
+        offers = np.fromiter(map(self._worth, pairs.tolist()), float, len(pairs))[codes]
+        offers += np.where(self._is_cut[starts], 0, self._best[starts])
+        rivals = run_offsets(ends)
+        best = np.maximum.reduceat(offers, rivals[:-1])
+        tied = np.flatnonzero(offers == np.repeat(best, np.diff(rivals)))
+        won = tied[np.searchsorted(tied, rivals[:-1])]
+        at = ends[won]
+        self._best[at], self._last_label[at], self._last_start[at] = best, labels[won], starts[won]
+
+    def _relax_in_turn(self, starts: np.ndarray, ends: np.ndarray, labels: np.ndarray) -> None:
+        arrays = self._is_cut, self._best, self._last_label, self._last_start
+        is_cut, best, last_label, last_start = map(memoryview, arrays)
+        for start, end, label in zip(starts.tolist(), ends.tolist(), labels.tolist()):
+            so_far, previous = (0, _NO_LABEL) if is_cut[start] else (best[start], last_label[start])
+            if (offer := so_far + self._worth(previous << _LABEL_BITS | label)) > best[end]:
+                best[end], last_label[end], last_start[end] = offer, label, start
+
+    def best_path(self) -> tuple[np.ndarray, np.ndarray]:
+        """The end positions and the labels of the chosen edges, from left to right."""
+        # Once only a few long stretches are left, a plain loop is faster than a step of arrays.
+        wide = self._steps[np.append(True, np.diff(self._steps) > _FEW_STRETCHES)]
+        bounds = np.unique(np.searchsorted(self._edges, wide << _LENGTH_BITS + _LABEL_BITS))
+        for first, stop in pairwise(bounds):
+            self._relax_together(*self._unpacked(first, stop))
+        for first in range(bounds[-1], len(self._edges), _EDGES_AT_ONCE):
+            self._relax_in_turn(*self._unpacked(first, first + _EDGES_AT_ONCE))
+
+        chosen = np.zeros(len(self._best), bool)
+        at = np.flatnonzero(self._is_cut & (self._last_label != _NO_LABEL))
+        while len(at):
+            chosen[at] = True
+            at = self._last_start[at]
+            at = at[~self._is_cut[at]]
+        return np.flatnonzero(chosen), self._last_label[chosen]
+
+
 class PieceLattice:
     """The segmenter of one model.
 
@@ -51,10 +128,11 @@ class PieceLattice:
         self._score_of = {model.pieces[each]: model.scores[each] for each in self._ids}
         self._patterns = _code_points("".join(self._score_of))
         self._lengths = np.array([len(piece) for piece in self._score_of])
-        self._scores = np.append(model.scores, min(self._score_of.values()) - _UNKNOWN_PENALTY)
+        self._scores = [*model.scores, min(self._score_of.values()) - _UNKNOWN_PENALTY]
         self._byte_ids = np.array(sorted(model.ids_of(BYTE), key=model.pieces.__getitem__))
         (self._unknown_id,) = model.ids_of(UNKNOWN)
-        self._pair_worth = lru_cache(_REMEMBERED_PAIRS)(self._merge_pair)
+        worth = self._merge_pair if model.merges else self._piece_score
+        self._pair_worth = lru_cache(_REMEMBERED_PAIRS)(worth)
 
     def _spelling(self, label: int) -> str:
         pieces = self._model.pieces
@@ -73,11 +151,8 @@ class PieceLattice:
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
         return 0.0 if symbols == expected else -math.inf
 
-    def _worth(self, previous: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        if not self._model.merges:
-            return self._scores.take(labels, mode="clip")
-        codes, pairs = pd.factorize(previous << _LABEL_BITS | labels)
-        return np.fromiter(map(self._pair_worth, pairs.tolist()), float, len(pairs))[codes]
+    def _piece_score(self, pair: int) -> float:
+        return self._scores[min(pair & _NO_LABEL, len(self._scores) - 1)]
 
     def _edges(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The start, length and label of each occurrence of a piece or of an unknown character."""
@@ -92,52 +167,12 @@ class PieceLattice:
             np.append(self._ids[patterns], len(self._model.pieces) + text[lacking]),
         )
 
-    def _best_path(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The end positions and the labels of the chosen edges, from left to right."""
-        starts, lengths, labels = self._edges(text)
-        positions = np.arange(len(text) + 1)
-        # Where no edge passes over a position, the lattice falls into independent stretches. Edges
-        # are sorted by their end within the stretch, so each step serves all stretches together.
-        reach = np.zeros(len(positions), np.int64)
-        np.maximum.at(reach, starts + 1, starts + lengths)
-        is_cut = np.maximum.accumulate(reach) <= positions
-        depths = positions - np.append(0, np.maximum.accumulate(positions * is_cut)[:-1])
-        by_depth = np.argsort(depths.astype(np.min_scalar_type(depths.max())), kind="stable")
-        turns = np.empty_like(by_depth)
-        turns[by_depth] = positions
-        places = turns[starts + lengths] << _LENGTH_BITS | _LONGEST - lengths
-        edges = places << _LABEL_BITS | labels
-        edges.sort()
-        steps = np.searchsorted(edges, run_offsets(depths[by_depth]) << _LENGTH_BITS + _LABEL_BITS)
-
-        worth = np.zeros(len(positions))
-        last_label, last_start = np.full(len(positions), _NO_LABEL), positions - 1
-        for first, end in pairwise(np.unique(steps).tolist()):
-            step = edges[first:end]
-            ends, labels = by_depth[step >> _LENGTH_BITS + _LABEL_BITS], step & _NO_LABEL
-            starts = ends - _LONGEST + (step >> _LABEL_BITS & _LONGEST)
-            previous = np.where(is_cut[starts], _NO_LABEL, last_label[starts])
-            offers = np.where(is_cut[starts], 0, worth[starts]) + self._worth(previous, labels)
-            rivals = run_offsets(ends)
-            best = np.maximum.reduceat(offers, rivals[:-1])
-            tied = np.flatnonzero(offers == np.repeat(best, np.diff(rivals)))
-            won = tied[np.searchsorted(tied, rivals[:-1])]
-            at = ends[won]
-            worth[at], last_label[at], last_start[at] = best, labels[won], starts[won]
-
-        chosen = np.zeros(len(positions), bool)
-        at = np.flatnonzero(is_cut & (last_label != _NO_LABEL))
-        while len(at):
-            chosen[at] = True
-            at = last_start[at]
-            at = at[~is_cut[at]]
-        return np.flatnonzero(chosen), last_label[chosen]
-
     def encode(self, strings: pa.StringArray) -> pa.ListArray:
         """The piece ids of each normalised string."""
         bounds = offsets_of(pc.utf8_length(strings).to_numpy())
         characters = _code_points(from_binary(strings)[0].tobytes().decode())
-        ends, labels = self._best_path(np.insert(characters, bounds[1:], _SEPARATOR))
+        text = np.insert(characters, bounds[1:], _SEPARATOR)
+        ends, labels = _Relaxation(len(text), *self._edges(text), self._pair_worth).best_path()
         is_unknown = labels >= len(self._model.pieces)
         n_ids = np.ones(len(labels), np.int64)
         if len(self._byte_ids):

@@ -5,7 +5,7 @@ that a dimension draws on. Labels, hashes and ids are then computed per spelling
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -79,6 +79,11 @@ class Dimension:
         """The columns that together tell members apart."""
         return [name for name in self.columns[1:] if name not in self.wordings]
 
+    def without_wordings(self) -> "Dimension":
+        """The same members with the same ids, built without reading the long descriptions."""
+        attributes = tuple(field for field in self.attributes if field.split()[0] in self.identity)
+        return replace(self, attributes=attributes, wordings=())
+
     def admits(self) -> Column:
         """Whether a staged row belongs to a member. Never null."""
         present = F.isnotnull(self.required)

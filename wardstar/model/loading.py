@@ -127,3 +127,14 @@ def transient_star(staging: DataFrame) -> Star:
     written = write_dimensions(staging, TableStore.at(staging.sparkSession))
     fact = fact_rows(typed_encounters(staging), (each.ids for each in written))
     return Star({each.dimension: each.table for each in written}, fact)
+
+
+def transient_fact(staging: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
+    """The fact of `transient_star` with the ids of these dimensions, and nothing built beside."""
+    store = TableStore.at(staging.sparkSession)
+
+    def ids(dimension: Dimension) -> Lookup:
+        files = write_dimension(dimension.without_wordings(), staging, store)
+        return id_lookup(dimension, files, store)
+
+    return fact_rows(typed_encounters(staging), side_by_side(store.spark, ids, dimensions))

@@ -14,7 +14,7 @@ from wardstar.model.dimensions import (
     with_sources,
 )
 from wardstar.model.encounters import clean_amounts, clean_integers, with_labels, with_measures
-from wardstar.model.loading import transient_star
+from wardstar.model.loading import transient_fact
 from wardstar.model.totals import StagingTotals
 from wardstar.operators.together import union_all
 from wardstar.sources.store import TableStore
@@ -109,7 +109,7 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_encounter(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per encounter, with its five dimension ids and derived measures."""
-    return transient_star(DISCHARGES.read(spark, data_dir)).fact
+    return transient_fact(DISCHARGES.read(spark, data_dir))
 
 
 def flat_encounter_export(

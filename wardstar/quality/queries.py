@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardstar.model.dimensions import DIMENSIONS
+from wardstar.model.dimensions import DIMENSIONS, REQUIRED_DIMENSIONS
 from wardstar.model.encounters import typed_encounters
-from wardstar.model.loading import transient_star
+from wardstar.model.loading import transient_fact
 from wardstar.model.totals import StagingTotals
 from wardstar.quality import privacy, profiling, revisions, validation
 from wardstar.sources.store import TableStore
@@ -19,7 +19,7 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact and count its rows that lack each of the five dimension ids."""
-    return validation.null_foreign_keys(transient_star(DISCHARGES.read(spark, data_dir)).fact)
+    return validation.null_foreign_keys(transient_fact(DISCHARGES.read(spark, data_dir)))
 
 
 def duplicate_business_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,8 @@ def duplicate_business_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encounter_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact and compare its rows with its distinct combinations of dimension rows."""
-    return validation.encounter_uniqueness(transient_star(DISCHARGES.read(spark, data_dir)).fact)
+    fact = transient_fact(DISCHARGES.read(spark, data_dir), REQUIRED_DIMENSIONS)
+    return validation.encounter_uniqueness(fact)
 
 
 def measure_profile(spark: SparkSession, data_dir: str) -> DataFrame:

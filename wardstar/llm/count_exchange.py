@@ -3,6 +3,7 @@
 A sender cuts its sorted 64-bit keys into ranges and sends each range, packed with its own counts,
 to the task that adds up that range. The reply has the totals in the order of the request, so keys
 travel only once. A key occurs once per sender however frequent it is, so no range is hot.
+What travels is a *tally*: twice the count, plus one if the key is known to have several holders.
 
 No sender writes to more than `FAN_OUT` ranges, and no task hears from many more senders, which
 keeps messages large and tasks small at any size. Beyond that, relays merge the requests of a group
@@ -22,14 +23,13 @@ from wardstar.sources.scratch import materialize
 
 FAN_OUT = 256
 
-REQUEST_SCHEMA = "sender bigint, topic bigint, part bigint, keys binary, counts binary"
-_REPLY_SCHEMA = "sender bigint, topic bigint, part bigint, totals binary, share double"
+REQUEST_SCHEMA = "sender bigint, topic bigint, part bigint, keys binary, tallies binary"
+_REPLY_SCHEMA = "sender bigint, topic bigint, part bigint, tallies binary, share double"
 
 
-def requests(
-    sender: int, topic: int, keys: np.ndarray, counts: np.ndarray, n_parts: int
+def _messages(
+    sender: int, topic: int, keys: np.ndarray, tallies: np.ndarray, n_parts: int
 ) -> pa.Table:
-    """The messages for sorted distinct keys, one for each range that has any."""
     parts = ((keys >> np.uint64(32)) * np.uint64(n_parts) >> np.uint64(32)).view(np.int64)
     bounds = run_offsets(parts)
     runs = list(map(slice, bounds, bounds[1:]))
@@ -40,15 +40,27 @@ def requests(
             "topic": np.full(len(runs), topic),
             "part": parts[bounds[:-1]],
             "keys": pa.array(map(pack, gaps), pa.binary()),
-            "counts": pa.array([pack(counts[run]) for run in runs], pa.binary()),
+            "tallies": pa.array([pack(tallies[run]) for run in runs], pa.binary()),
         }
     )
 
 
-def totals_in(replies: pa.Table) -> np.ndarray:
-    """The totals in the replies to one sender on one topic, in the order of its keys."""
-    parts = [unpack(each) for each in replies.sort_by("part")["totals"].to_pylist()]
-    return np.concatenate([np.zeros(0, np.uint64), *parts]).view(np.int64)
+def requests(
+    sender: int, topic: int, keys: np.ndarray, counts: np.ndarray, n_parts: int
+) -> pa.Table:
+    """The messages for sorted distinct keys, one for each range that has any."""
+    return _messages(sender, topic, keys, 2 * counts, n_parts)
+
+
+def _tallies_in(messages: pa.Table) -> np.ndarray:
+    parts = [unpack(each) for each in messages.sort_by("part")["tallies"].to_pylist()]
+    return np.concatenate(parts).view(np.int64)
+
+
+def totals_in(replies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """For the keys that one sender asked about on one topic: totals, and whether others asked."""
+    tallies = _tallies_in(replies)
+    return tallies >> 1, tallies & 1 == 1
 
 
 class _Pool:
@@ -58,37 +70,37 @@ class _Pool:
         keys = [np.cumsum(unpack(gaps)) for gaps in messages["keys"].to_pylist()]
         self._addresses = messages.select(["sender", "topic", "part"])
         self._offsets = offsets_of([len(each) for each in keys])
-        self._counts = np.concatenate([unpack(each) for each in messages["counts"].to_pylist()])
+        self._counts, several = np.divmod(_tallies_in(messages), 2)
         self.keys, self._places = np.unique(np.concatenate(keys), return_inverse=True)
-        self.sums = np.zeros(len(self.keys), np.uint64)
-        np.add.at(self.sums, self._places, self._counts)
+        self.tallies = (np.bincount(self._places, 1 + several) > 1).astype(np.int64)
+        np.add.at(self.tallies, self._places, 2 * self._counts)
 
-    def replies(self, totals: np.ndarray) -> pa.Table:
-        asked = totals[self._places]
+    def replies(self, tallies: np.ndarray) -> pa.Table:
+        asked = tallies[self._places]
         packed = pa.array(map(pack, np.split(asked, self._offsets[1:-1])), pa.binary())
-        shares = row_sums(self._counts / np.maximum(asked, 1), self._offsets)
-        return self._addresses.append_column("totals", packed).append_column("share", [shares])
+        shares = row_sums(self._counts / np.maximum(asked >> 1, 1), self._offsets)
+        return self._addresses.append_column("tallies", packed).append_column("share", [shares])
 
 
 def _answer(messages: pa.Table) -> pa.Table:
     pool = _Pool(messages)
-    return pool.replies(pool.sums)
+    return pool.replies(pool.tallies)
 
 
 def _ask_on(n_parts: int, messages: pa.Table) -> pa.Table:
     pool = _Pool(messages)
     relay, topic = messages["relay"][0].as_py(), messages["topic"][0].as_py()
-    return requests(relay, topic, pool.keys, pool.sums, n_parts)
+    return _messages(relay, topic, pool.keys, pool.tallies, n_parts)
 
 
 def _hand_back(messages: pa.Table, replies: pa.Table) -> pa.Table:
-    return _Pool(messages).replies(totals_in(replies))
+    return _Pool(messages).replies(_tallies_in(replies))
 
 
 def exchange(
     messages: DataFrame, n_senders: int, n_parts: int, fan_out: int = FAN_OUT
 ) -> DataFrame:
-    """A reply to each of the `requests`, which were cut in `n_parts` ranges, with its `totals`.
+    """A reply to each of the `requests`, which were cut in `n_parts` ranges. See `totals_in`.
 
     `share` adds up what fraction of each total came from this request. Over all replies on a
     topic, the shares thus add up to the number of distinct keys that were counted at all.

@@ -2,15 +2,19 @@
 
 One scan turns the texts into stored blocks of tokens. Each block learns the corpus-wide counts of
 its own n-grams (see `count_exchange`), compiles them into its part of the backoff automaton (see
-`automaton`) and traverses that. Nothing is broadcast and no text is shuffled. Words and n-grams are
+`automaton`) and traverses that. Nothing is broadcast and no text is shuffled.
+
+Counts are asked for one order after the other. If no other block has the start or the end of an
+n-gram, none has the whole, so most longer n-grams never leave their block. Words and n-grams are
 told apart by 64-bit hashes.
 """
 
 import io
 import secrets
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -20,10 +24,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.llm.arrays import offsets_of, pack, row_sums, unpack
-from wardstar.llm.automaton import BackoffAutomaton, ngrams_by_order
+from wardstar.llm.automaton import BackoffAutomaton, Ngrams, ngrams_by_order
 from wardstar.llm.count_exchange import FAN_OUT, REQUEST_SCHEMA, exchange, requests, totals_in
 from wardstar.llm.storage import SharedFolder
-from wardstar.llm.tasks import map_batches, map_groups, rows_of, sliced, text_of
+from wardstar.llm.tasks import map_batches, map_groups, sliced, spread, text_of
 from wardstar.llm.words import spaced_words
 from wardstar.sources.scratch import materialize, scratch_folder
 
@@ -67,6 +71,14 @@ class _Block:
         return cls(**arrays)
 
 
+class _Counted(NamedTuple):
+    """N-grams with their training counts, and which of them other blocks may have too."""
+
+    grams: Ngrams
+    totals: np.ndarray
+    asked: np.ndarray
+
+
 def _tokenized(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     words = spaced_words(pc.ascii_lower(batch["text"]))
     return (
@@ -86,7 +98,7 @@ def _store_blocks(
         tokens, word_keys = pd.factorize(hashes, sort=True)
         block = _Block(*documents, word_keys, tokens)
         train_tokens = block.lengths[block.trains].sum()
-        return pa.record_batch({"block": [block.save(folder)], "train_tokens": [train_tokens]})
+        return pa.record_batch({"sender": [block.save(folder)], "train_tokens": [train_tokens]})
 
     pending = []
     for part in map(_tokenized, sliced(batches, limit=block_tokens)):
@@ -98,33 +110,39 @@ def _store_blocks(
         yield store(pending)
 
 
-def _ask_counts(
-    folder: SharedFolder, orders: Sequence[int], n_parts: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for row in rows_of(batches):
-        block = _Block.load(folder, row["block"])
-        trains = np.repeat(block.trains, block.lengths)
-        for n, grams in enumerate(ngrams_by_order(block.tokens, block.word_keys, max(orders)), 1):
-            if n in orders:
-                counts = grams.count(trains)
-                yield from requests(row["block"], n, grams.keys, counts, n_parts).to_batches()
+def _count_orders(block: _Block, replies: pa.Table, order: int) -> Iterator[_Counted]:
+    """The block's n-grams of each order. Totals are complete for the orders that have replies."""
+    trains = np.repeat(block.trains, block.lengths)
+    occurs_elsewhere = np.ones(1, bool)
+    for n, grams in enumerate(ngrams_by_order(block.tokens, block.word_keys, order), 1):
+        asked = occurs_elsewhere[grams.histories] & occurs_elsewhere[grams.suffixes]
+        totals, occurs_elsewhere = grams.count(trains), np.zeros(len(asked), bool)
+        if answers := replies.filter(pc.field("topic") == n):
+            totals[asked], occurs_elsewhere[asked] = totals_in(answers)
+        yield _Counted(grams, totals, asked)
+
+
+def _ask_counts(folder: SharedFolder, n: int, n_parts: int, replies: pa.Table) -> pa.Table:
+    sender = replies["sender"][0].as_py()
+    *_, (grams, own, asked) = _count_orders(_Block.load(folder, sender), replies, n)
+    return requests(sender, n, grams.keys[asked], own[asked], n_parts)
 
 
 def _score_block(
     folder: SharedFolder, order: int, n_tokens: int, n_words: int, replies: pa.Table
 ) -> pa.Table:
     block = _Block.load(folder, replies["sender"][0].as_py())
-    counts = [totals_in(replies.filter(pc.field("topic") == n)) for n in range(1, order + 1)]
-    counted = zip(ngrams_by_order(block.tokens, block.word_keys, order), counts)
+    counted = ((each.grams, each.totals) for each in _count_orders(block, replies, order))
+    word_counts, _ = totals_in(replies.filter(pc.field("topic") == 1))
     root_total, offsets = n_tokens + n_words + 1, offsets_of(block.lengths)
     automaton = BackoffAutomaton(counted, order, block.tokens[-1], root_total)
-    unigram_weights = np.log10((counts[0] + 1) / root_total)
+    unigram_weights = np.log10((word_counts + 1) / root_total)
     return pa.table(
         {
             "doc_id": pa.array(block.doc_ids, mask=block.lacks_id),
             "trains": block.trains,
             "n_tokens": block.lengths,
-            "n_known": row_sums((counts[0] > 0)[block.tokens], offsets, np.int64),
+            "n_known": row_sums((word_counts > 0)[block.tokens], offsets, np.int64),
             "train_tokens": np.full(len(block.lengths), n_tokens),
             "unigram_score": row_sums(unigram_weights[block.tokens], offsets),
             "score": row_sums(automaton.traverse(block.tokens), offsets),
@@ -157,18 +175,18 @@ def score_documents(
         text_of("text").alias("text"),
     )
     store = partial(_store_blocks, folder, block_tokens)
-    blocks = materialize(map_batches(texts, store, "block bigint, train_tokens bigint"))
+    blocks = materialize(map_batches(texts, store, "sender bigint, train_tokens bigint"))
     n_blocks, n_tokens = blocks.selectExpr("greatest(count(*), 1)", "sum(train_tokens)").first()
     n_parts = min(n_blocks, fan_out)
-
-    def replies_on(orders: Sequence[int]) -> DataFrame:
-        ask = partial(_ask_counts, folder, orders, n_parts)
-        messages = map_batches(blocks.repartition(n_blocks), ask, REQUEST_SCHEMA)
-        return exchange(messages, n_blocks, n_parts, fan_out)
-
-    replies = materialize(replies_on([1]))
-    n_words = round(replies.agg(F.sum("share")).first()[0] or 0)
-    if order > 1:
-        replies = replies.unionByName(replies_on(range(2, order + 1)))
-    score = partial(_score_block, folder, order, n_tokens or 0, n_words)
-    return map_groups(replies.groupBy("sender"), score, _SCORES_SCHEMA)
+    # Topic 0 holds no counts. It gives each block a row before its first reply.
+    replies = blocks.selectExpr("sender", "0L AS topic")
+
+    def per_block(compute: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        return map_groups(spread(replies, n_blocks, "sender").groupBy("sender"), compute, schema)
+
+    for n in range(1, order + 1):
+        messages = per_block(partial(_ask_counts, folder, n, n_parts), REQUEST_SCHEMA)
+        answers = materialize(exchange(messages, n_blocks, n_parts, fan_out))
+        replies = replies.unionByName(answers, allowMissingColumns=True)
+    n_words = round(replies.where("topic = 1").agg(F.sum("share")).first()[0] or 0)
+    return per_block(partial(_score_block, folder, order, n_tokens or 0, n_words), _SCORES_SCHEMA)

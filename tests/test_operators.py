@@ -223,6 +223,16 @@ def test_planted_communities_are_recovered(table):
     assert sorted(map(sorted, towns.values())) == [["x"], ["y"], ["z"]]
 
 
+def test_communities_end_where_no_node_can_gain_by_moving(table):
+    weights = np.random.default_rng(3).integers(1, 9, (9, 12)) ** 3
+    edges = table("a b weight", [(a, b, weight) for (a, b), weight in np.ndenumerate(weights)])
+    found = np.array(sorted(rows_of(bipartite_communities(edges)))).reshape(9, 12, 5)
+    a_side, b_side = np.eye(9, dtype=int)[found[:, 0, 3]], np.eye(9, dtype=int)[found[0, :, 4]]
+    gains = weights * weights.sum() - np.outer(weights.sum(axis=1), weights.sum(axis=0))
+    for options, chosen in ((gains @ b_side, a_side), (gains.T @ a_side, b_side)):
+        assert ((options * chosen).sum(axis=1) == options.max(axis=1)).all()
+
+
 def test_collecting_more_than_the_bound_is_an_error(spark):
     assert collect_bounded(spark.range(3), 3, "rows").num_rows == 3
     with pytest.raises(ValueError, match="more than 3 rows"):

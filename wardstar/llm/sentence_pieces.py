@@ -93,7 +93,7 @@ def _codec(content: bytes) -> PieceCodec:
 
 
 class SentencePieces:
-    """Column functions for a model file on the driver, whose content is broadcast."""
+    """Column functions for a local model file, whose content is broadcast."""
 
     def __init__(self, spark: SparkSession, model_file: str):
         content = Path(model_file).read_bytes()

@@ -28,7 +28,7 @@ def unique_name(suffix: str) -> str:
 
 
 class SharedFolder:
-    """A folder that is named on the driver and used in tasks, on any file system of PyArrow."""
+    """A folder that can be handed to tasks, on any file system of PyArrow."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._uri = Folder(spark, path).uri()

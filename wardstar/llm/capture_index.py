@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from wardstar.llm.storage import SharedFolder, unique_name
-from wardstar.llm.tasks import map_rows
+from wardstar.llm.tasks import map_rows, spread
+from wardstar.sources.scratch import materialize
 
 LINES_PER_BLOCK = 256
 LINES_PER_SHARD = 4 << 20
@@ -29,6 +30,7 @@ _VISITS = pa.schema(
 )
 _MATCHES = pa.schema({"prefix": pa.string(), "line": pa.string()})
 _AFTER_ALL = "\x7f"
+_VISITS_PER_TASK = 1 << 15
 
 
 class Block(NamedTuple):
@@ -113,7 +115,7 @@ class CaptureIndex:
         self._shards = spark.sparkContext.broadcast(shards.to_pydict())
 
     def reader(self) -> IndexReader:
-        """A reader for single lookups, on the driver or in a task."""
+        """A reader for single lookups, in a task or outside one."""
         shards = self._shards.value
         return IndexReader(self._folder, shards["shard"], shards["first_line"])
 
@@ -132,6 +134,6 @@ class CaptureIndex:
         Blocks are dealt out after the search, so a prefix with many lines is read by many tasks.
         """
         wanted = prefixes.select("prefix").dropna().distinct().orderBy("prefix")
-        visits = map_rows(wanted, self._visits, _VISITS)
-        by_block = visits.repartition("shard", "offset").sortWithinPartitions("shard", "offset")
-        return map_rows(by_block, self._matches, _MATCHES)
+        visits = materialize(map_rows(wanted, self._visits, _VISITS))
+        by_block = spread(visits, visits.count() // _VISITS_PER_TASK, "shard", "offset")
+        return map_rows(by_block.sortWithinPartitions("shard", "offset"), self._matches, _MATCHES)

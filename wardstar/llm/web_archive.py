@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wardstar.llm.capture_index import LINES_PER_BLOCK, CaptureIndex, write_index
 from wardstar.llm.storage import SharedFolder, unique_name
-from wardstar.llm.tasks import map_rows, per_text, text_of
+from wardstar.llm.tasks import map_rows, per_text, spread, text_of
 from wardstar.llm.url_keys import printable_url, url_key
 from wardstar.llm.warc_records import RESPONSE, REVISIT, Record, decode_record, encode_record
 from wardstar.operators.joins import Lookup
@@ -26,7 +26,8 @@ from wardstar.sources.scratch import materialize
 MIN_REVISIT_BYTES = 1000
 FILE_BYTES = 1 << 30
 
-_BYTES_READ_TOGETHER = 1 << 20
+_BYTES_READ_TOGETHER = 1 << 18
+_BYTES_READ_PER_TASK = 32 << 20
 _NO_ID = "-"
 _LINES = pa.schema({"line": pa.string()})
 _CAPTURES = pa.schema(
@@ -147,11 +148,13 @@ class WebArchive:
         a key such as `com,example`, or all by the empty text. A capture comes once for each
         distinct prefix that it has. A revisit gets the payload of the response that it refers to.
         """
-        ranges = self.index.find(prefixes).selectExpr(
+        found = self.index.find(prefixes).selectExpr(
             "split_part(line, ' ', -3) AS file",
             "bigint(split_part(line, ' ', -2)) AS offset",
             "bigint(split_part(line, ' ', -1)) AS size",
         )
-        neighbours = ranges.repartition("file", F.expr(f"offset div {_BYTES_READ_TOGETHER}"))
+        ranges = materialize(found)
+        n_tasks = (ranges.agg(F.sum("size")).first()[0] or 0) // _BYTES_READ_PER_TASK
+        neighbours = spread(ranges, n_tasks, "file", F.expr(f"offset div {_BYTES_READ_TOGETHER}"))
         in_order = neighbours.sortWithinPartitions("file", "offset")
         return map_rows(in_order, self._read_ranges, _CAPTURES)

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 
 from wardstar.llm.arrays import from_lists, to_binary, to_lists
 
-MEMO_BYTES = 24 << 20
+MEMO_BYTES = 16 << 20
 
 
 class ChunkMemo:

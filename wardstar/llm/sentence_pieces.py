@@ -24,8 +24,8 @@ from wardstar.sources.shipping import ship_library
 # How SentencePiece shows a piece that is not in its vocabulary.
 _UNKNOWN_SURFACE = " ⁇ "
 
-_TEXT_AT_ONCE = 3 << 20
-_INDEXED_AT_ONCE = 1 << 19
+_TEXT_AT_ONCE = 2 << 20
+_INDEXED_AT_ONCE = 1 << 18
 
 
 def _surface(piece: str, piece_type: int) -> bytes:

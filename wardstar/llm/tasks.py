@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,10 +15,23 @@ from wardstar.sources.shipping import ship_library
 
 SLICE_BYTES = 1 << 20
 
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3_800_000
+
 # What a row weighs besides its text, so that a slice of empty texts is bounded as well.
 _ROW_BYTES = 128
 
 
+def _prepare_session() -> None:
+    """Ship the code, and unless the session has a batch size of its own, give it a small one.
+
+    A batch exists several times over outside the JVM's heap, and Spark's default is 64 MB.
+    """
+    ship_library()
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def text_of(text: Column | str) -> Column:
     """The text as the operators see it: null is empty, and broken UTF-8 is replaced."""
     column = F.col(text) if isinstance(text, str) else text
@@ -52,12 +65,13 @@ def per_text(
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """The column that `compute` makes from slices of a text column, a value for each text."""
-    ship_library()
+    _prepare_session()
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for rows in text_slices(texts, slice_bytes):
                 yield compute(texts[rows])
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(run, returns)(text_of(text))
 
@@ -68,7 +82,7 @@ def map_batches(
     schema: StructType | str,
 ) -> DataFrame:
     """`mapInArrow` with a function of this library."""
-    ship_library()
+    _prepare_session()
     return rows.mapInArrow(compute, schema)
 
 
@@ -85,7 +99,7 @@ def map_groups(
     groups: GroupedData, compute: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """`applyInArrow` with a function of this library. Groups must have a bounded size."""
-    ship_library()
+    _prepare_session()
 
     def run(group: pa.Table) -> pa.Table:
         return compute(group)

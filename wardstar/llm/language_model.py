@@ -27,7 +27,7 @@ from wardstar.llm.arrays import offsets_of, pack, row_sums, unpack
 from wardstar.llm.automaton import BackoffAutomaton, Ngrams, ngrams_by_order
 from wardstar.llm.count_exchange import FAN_OUT, REQUEST_SCHEMA, exchange, requests, totals_in
 from wardstar.llm.storage import SharedFolder
-from wardstar.llm.tasks import map_batches, map_groups, sliced, spread, text_of
+from wardstar.llm.tasks import map_batches, map_groups, releasing_shuffles, sliced, spread, text_of
 from wardstar.llm.words import spaced_words
 from wardstar.sources.scratch import materialize, scratch_folder
 
@@ -186,7 +186,8 @@ def score_documents(
 
     for n in range(1, order + 1):
         messages = per_block(partial(_ask_counts, folder, n, n_parts), REQUEST_SCHEMA)
-        answers = materialize(exchange(messages, n_blocks, n_parts, fan_out))
+        with releasing_shuffles(spark):
+            answers = materialize(exchange(messages, n_blocks, n_parts, fan_out))
         replies = replies.unionByName(answers, allowMissingColumns=True)
     n_words = round(replies.where("topic = 1").agg(F.sum("share")).first()[0] or 0)
     return per_block(partial(_score_block, folder, order, n_tokens or 0, n_words), _SCORES_SCHEMA)

@@ -1,6 +1,7 @@
 """Running NumPy code in Spark tasks, on slices of text of a bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ _BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch
 
 # What a row weighs besides its text, so that a slice of empty texts is bounded as well.
 _ROW_BYTES = 128
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _prepare_session() -> None:
@@ -86,6 +88,20 @@ def map_batches(
     return rows.mapInArrow(compute, schema)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a job's shuffle files when it ends, for a series of jobs that store results.
+
+    Otherwise they stay on the executors' disks until a garbage collection happens to find them.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def spread(rows: DataFrame, n_tasks: int, *keys: Column | str) -> DataFrame:
     """Deal rows out by keys to this many tasks, or at least to all cores.
 

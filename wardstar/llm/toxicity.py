@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from wardstar.llm.arrays import (
     buckets_of,
     chain,
+    narrowest,
     offsets_of,
     opens_run,
     owners_of,
@@ -129,8 +130,9 @@ def _mini_batches(sample: Sample) -> list[tuple[SubwordBags, np.ndarray, np.ndar
     for first in range(n_batches):
         bags = SubwordBags.of(sample.texts[first::n_batches])
         numbers, buckets = pd.factorize(bags.subwords, sort=True)
-        numbers = numbers.astype(np.min_scalar_type(len(buckets)))
-        batches.append((replace(bags, subwords=numbers), buckets, sample.labels[first::n_batches]))
+        narrowed = replace(bags, words=narrowest(bags.words), subwords=narrowest(numbers))
+        batches.append((narrowed, buckets, sample.labels[first::n_batches]))
+    pa.default_memory_pool().release_unused()
     return batches
 
 

@@ -87,6 +87,11 @@ def test_misspelt_insults_are_caught_and_clean_rows_keep_their_columns(spark, to
     assert Counter(rows_of(kept)) == Counter(rows_of(docs.where("doc_id % 2 <=> 0 = false")))
 
 
+def test_a_short_text_is_flagged_for_an_insult_and_not_for_a_chance_run(spark, toxicity_model):
+    found = scores(toxicity_model, documents(spark, [(1, "you zorkface"), (2, "ace"), (3, "grin")]))
+    assert max(found[2], found[3]) < 0.5 < found[1]
+
+
 def test_the_end_of_a_very_long_text_counts(spark, toxicity_model):
     long = prose(1, 200_000)
     docs = documents(spark, [(1, long), (2, long + " a zorkface" * 20_000)])

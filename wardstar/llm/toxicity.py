@@ -4,6 +4,9 @@ Each word of a text, in lower case and between boundary marks, puts itself and i
 five characters into the text's bag; a word said many times in a row counts once. The embeddings of
 the bag are averaged and fed to a linear softmax, and both layers are trained together. A misspelt
 insult shares most of its runs, and so most of its vector, with the spelling seen in training.
+
+Every bag also holds a fixed number of zero vectors. A plain mean over a few words is so noisy that
+one chance subword would flag the text, and such texts would outweigh all others in the gradient.
 """
 
 from dataclasses import dataclass, replace
@@ -30,6 +33,7 @@ from wardstar.llm.words import alphanumeric_words
 
 BUCKET_BITS = 20
 SHORTEST_RUN, LONGEST_RUN = 3, 5
+ZERO_VECTORS = 1024
 THRESHOLD = 0.5
 
 _BATCH_ROWS = 128
@@ -87,13 +91,14 @@ class SubwordBags:
         return cls(words, text_offsets, subwords, offsets, sizes)
 
     def average(self, values: np.ndarray) -> np.ndarray:
-        """The mean over each bag of a value per subword; 0 for an empty bag."""
+        """The mean over each bag, with its zero vectors, of a value per subword."""
         per_word = row_sums(values.take(self.subwords), self.word_offsets)
-        return row_sums(per_word.take(self.words), self.text_offsets, np.float64) / self.sizes
+        totals = row_sums(per_word.take(self.words), self.text_offsets, np.float64)
+        return totals / (self.sizes + ZERO_VECTORS)
 
     def spread(self, errors: np.ndarray) -> np.ndarray:
         """The gradient of `average`: each subword's share of a value per text."""
-        per_occurrence = np.repeat(errors / self.sizes, np.diff(self.text_offsets))
+        per_occurrence = np.repeat(errors / (self.sizes + ZERO_VECTORS), np.diff(self.text_offsets))
         per_word = np.bincount(self.words, per_occurrence)
         return np.bincount(self.subwords, np.repeat(per_word, np.diff(self.word_offsets)))
 

@@ -19,7 +19,7 @@ from wardstar.operators.neighbours import nearest_by_cosine
 from wardstar.operators.numbering import assign_ids
 from wardstar.operators.quantiles import percentiles, values_at_ranks
 from wardstar.operators.ranking import with_rank_by_count, with_sorted_positions
-from wardstar.operators.versions import superseding
+from wardstar.operators.versions import superseding, version_links, version_runs
 
 
 @pytest.fixture
@@ -237,3 +237,17 @@ def test_collecting_more_than_the_bound_is_an_error(spark):
     assert collect_bounded(spark.range(3), 3, "rows").num_rows == 3
     with pytest.raises(ValueError, match="more than 3 rows"):
         collect_bounded(spark.range(4), 3, "rows")
+
+
+def test_versions_are_linked_across_runs_when_one_record_changes_all_at_once(table, configured):
+    rows = [(7, 100, n) for n in range(3000)] + [(n % 40, n % 997, n) for n in range(3000, 4000)]
+    changes = table("record_id second change_id", rows + rows[::9]).selectExpr(
+        "record_id", "timestamp_seconds(second) AS changed_at", "change_id"
+    )
+    expected, latest = [], {}
+    for record, _, change in sorted(rows):
+        expected.append((record, change, latest.get(record)))
+        latest[record] = change
+    with configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert Counter(rows_of(version_links(changes))) == Counter(expected)
+        assert max(Counter(rows_of(version_runs(changes), "run")).values()) < 1000

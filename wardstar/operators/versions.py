@@ -7,8 +7,8 @@ one change can be delivered very many times.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardstar.functions.utc import period_number
 from wardstar.operators.joins import fits_broadcast
+from wardstar.sources.scratch import materialize
 
 RECORD = "record_id"
 VERSION = ("changed_at", "change_id")
@@ -32,23 +32,31 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return latest.select(RECORD, "latest.*")
 
 
+def version_runs(changes: DataFrame) -> DataFrame:
+    """Each version once, with its `run`: all of them in order, cut into runs of like length.
+
+    The cuts come from a sample, so the runs are stored and every reader sees the same ones.
+    """
+    ordered = changes.select(RECORD, *VERSION).distinct().repartitionByRange(RECORD, *VERSION)
+    return materialize(ordered.withColumn("run", F.spark_partition_id()))
+
+
 def version_links(changes: DataFrame) -> DataFrame:
     """Each change once, with the `previous_change_id` of its record; null for the first.
 
-    A record's changes are ordered hour by hour, and an hour's first follows the last of the hour
-    with changes before it.
+    A record's changes are ordered run by run, and its first in a run follows its last in the run
+    before. Even changes that were all made at one instant thus spread over many tasks.
     """
-    hour = period_number("changed_at", hours=1).alias("hour")
-    hourly = changes.select(RECORD, *VERSION, hour).distinct()
-    hours = Window.partitionBy(RECORD).orderBy("hour")
+    versions = version_runs(changes)
+    runs = Window.partitionBy(RECORD).orderBy("run")
     carried = (
-        hourly.groupBy(RECORD, "hour")
+        versions.groupBy(RECORD, "run")
         .agg(F.max(F.struct(*VERSION)).alias("last"))
-        .select(RECORD, "hour", F.lag("last.change_id").over(hours).alias("carried"))
+        .select(RECORD, "run", F.lag("last.change_id").over(runs).alias("carried"))
     )
-    in_hour = Window.partitionBy(RECORD, "hour").orderBy(*VERSION)
-    previous = F.coalesce(F.lag("change_id").over(in_hour), "carried").alias("previous_change_id")
-    return hourly.join(carried, [RECORD, "hour"]).select(RECORD, "change_id", previous)
+    in_run = Window.partitionBy(RECORD, "run").orderBy(*VERSION)
+    previous = F.coalesce(F.lag("change_id").over(in_run), "carried").alias("previous_change_id")
+    return versions.join(carried, [RECORD, "run"]).select(RECORD, "change_id", previous)
 
 
 def touched_by(changes: DataFrame, held: DataFrame) -> DataFrame:

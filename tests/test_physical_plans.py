@@ -33,6 +33,7 @@ def test_a_report_is_a_pruned_and_filtered_scan_inside_the_jvm(spark, small_data
     assert not any(node in plan for node in ("Python", "Cartesian", "NestedLoop"))
     if report.group != "market":
         assert plan.count("total_costs:string") == 1
+        assert plan.count("apr_drg_code:string") == 1
 
 
 @pytest.mark.parametrize(

@@ -108,12 +108,17 @@ def cleaned_encounters(cleaned: DataFrame) -> DataFrame:
     return complete.withColumns(amounts).withColumns(_measures())
 
 
+def typed_records(staging: DataFrame) -> DataFrame:
+    """Every staged row `with_measures`, and whether it `is_encounter`."""
+    is_usable = _has_required_values() & F.col("has_complete_data")
+    return with_measures(staging).withColumn("is_encounter", is_usable)
+
+
 def typed_changes(changes: DataFrame) -> DataFrame:
     """Every row of the change feed `with_measures`, and whether it `is_void` or `is_encounter`."""
     is_void = F.col("change_type") == "void"
-    is_usable = _has_required_values() & F.col("has_complete_data")
-    return with_measures(changes).withColumns(
-        {"is_void": is_void, "is_encounter": ~is_void & is_usable}
+    return typed_records(changes).withColumns(
+        {"is_void": is_void, "is_encounter": ~is_void & F.col("is_encounter")}
     )
 
 

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.exact import exact_sum
 from wardstar.model.dimensions import CLINICAL
-from wardstar.model.encounters import labelled_encounters
+from wardstar.model.encounters import labelled_encounters, typed_records, with_labels
 from wardstar.model.star import Star
 from wardstar.operators.grouping import distinct_first, sums
-from wardstar.operators.joins import null_safe_join
 from wardstar.operators.together import side_by_side
 from wardstar.sources.scratch import materialize
 from wardstar.sources.tables import DISCHARGES
@@ -86,15 +85,16 @@ class StagingTotals:
 
     def by(self, *labels: str, **outcomes: Column) -> DataFrame:
         """See `Totals.by`."""
-        encounters = labelled_encounters(self._staging)
         if "diagnosis" not in labels:
-            return _add_up(encounters, labels, outcomes)
-        # The wording depends on other records, so add up by code and join it to the totals.
-        others = [label for label in labels if label not in ("diagnosis", *CLINICAL.sources)]
-        by_code = _add_up(encounters, [*others, *CLINICAL.sources], outcomes)
-        worded = null_safe_join(
-            by_code, diagnosis_wordings(self._staging), CLINICAL.sources, "inner"
-        )
+            return _add_up(labelled_encounters(self._staging), labels, outcomes)
+        # A code's wording can come from a record that is no encounter. So one scan adds those up
+        # as well, and their totals are dropped once the wording is known.
+        records = with_labels(typed_records(self._staging.where(CLINICAL.admits())))
+        spelling = [*CLINICAL.sources, "apr_drg_description", "is_encounter"]
+        others = [label for label in labels if label not in ("diagnosis", *spelling)]
+        wording = F.max("apr_drg_description").over(Window.partitionBy(*CLINICAL.sources))
+        by_spelling = _add_up(records, [*others, *spelling], outcomes)
+        worded = by_spelling.withColumn("diagnosis", wording).where("is_encounter")
         return roll_up(worded, labels, *sums(*outcomes))
 
 

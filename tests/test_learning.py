@@ -15,10 +15,11 @@ from tests.support import (
     run_sql,
 )
 from wardstar.crosscheck import statements
-from wardstar.learning import queries
+from wardstar.learning import linear, queries
 from wardstar.learning.linear import FactorModel, fit_model
-from wardstar.learning.models import MORTALITY, STAY
+from wardstar.learning.models import COST, MORTALITY, STAY
 from wardstar.model.encounters import labelled_encounters
+from wardstar.operators.factors import levels_that_fit
 from wardstar.sources.store import TableStore
 from wardstar.sources.tables import DISCHARGES
 
@@ -161,6 +162,31 @@ def test_each_of_six_thousand_facilities_gets_its_own_effect(spark):
     assert [days for _, days in predicted] == pytest.approx(expected, rel=1e-3)
 
 
+def test_thousands_of_facility_names_and_numbers_are_fitted_in_one_step(spark, monkeypatch):
+    monkeypatch.setattr(linear._Fit, "converged", lambda fit: pytest.fail("Took further passes."))
+    cells = spark.range(3000).selectExpr(
+        "concat('Site ', id) AS facility_name",
+        "STRING(nullif(id, 7)) AS permanent_facility_id",
+        "STRING(id % 8) AS region",
+        "explode(array('Medicare', 'Private')) AS payer_category",
+        "100 + 1000000 div (id + 1) AS y_count",
+        "pmod(hash(id), 100) / -50 AS mean",
+    )
+    cells = cells.selectExpr("*", "y_count * mean AS y_sum")
+    model = fit_model(cells, COST.factors, ["y"], COST.penalty, logistic=False)
+
+    scored, effects = model.score(cells, COST.factors).toPandas(), effects_of(model).y
+    for factor in COST.factors:
+        gradient = (scored.y_sum - scored.y_count * scored.y).groupby(scored[factor]).sum()
+        assert np.allclose(gradient, COST.penalty * effects[factor][gradient.index], atol=1e-3)
+
+
+def test_levels_are_solved_for_together_only_while_their_equations_stay_bounded(spark):
+    levels = pd.DataFrame({"factor": "id", "value": [str(site) for site in range(5000)]})
+    # The intercept has one entry, and each level one with it and one with itself.
+    assert len(levels_that_fit(spark.range(5000), levels, max_entries=9001)) == 4500
+
+
 @pytest.mark.parametrize("logistic", [False, True])
 def test_backfitted_levels_reach_the_optimum_of_solving_for_all_together(spark, logistic):
     cells = spark.range(40).selectExpr(

@@ -3,9 +3,11 @@
 A model is one effect per level, however many levels there are. Analysts can read it, and scoring
 is a lookup per factor and a sum, with no feature vector built per row.
 
-The heaviest levels are solved for together, by Newton steps on their normal equations. All others,
-such as the long tail of facilities, are *backfitted* in Spark, a factor at a time. Both kinds of
-step lower the same loss, so the split decides how the optimum is reached but not where it lies.
+Levels are solved for together, by Newton steps on their sparse normal equations. That matters where
+factors nearly repeat each other, as a facility's name and number do: fitted in turn, they would
+trade their effects back and forth for very many passes. The equations are bounded, so the lightest
+levels beyond that bound are *backfitted* in Spark, a factor at a time. Both kinds of step lower the
+same loss, so the split decides how the optimum is reached but not where it lies.
 """
 
 import json
@@ -19,7 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.operators.factors import MAX_LEVELS, normal_equations, weighted_levels, with_positions
+from wardstar.operators.factors import (
+    SparseEquations,
+    levels_that_fit,
+    weighted_levels,
+    with_positions,
+)
 from wardstar.operators.joins import Lookup
 from wardstar.operators.together import side_by_side, union_all
 from wardstar.sources.scratch import materialize
@@ -27,6 +34,8 @@ from wardstar.sources.store import TableStore
 
 INTERCEPT = "(intercept)"
 
+MAX_JOINT_LEVELS = 1 << 18
+
 # Just enough to keep the intercept finite when an outcome never occurs, or nothing does.
 _INTERCEPT_PENALTY = 0.01
 
@@ -133,9 +142,7 @@ class _Fit:
         working = self._scored(joint_score).selectExpr(
             "positions", "curvature AS weight", "curvature * joint_score + pull AS total"
         )
-        gram, moments = normal_equations(working, self.levels)
-        gram[np.diag_indices_from(gram)] += self._penalties
-        return replace(self, joint=np.linalg.solve(gram, moments))
+        return replace(self, joint=SparseEquations.of(working, self.levels).solve(self._penalties))
 
     def with_joint_step(self) -> "_Fit":
         step = self.solved().joint - self.joint
@@ -184,24 +191,24 @@ def fit_model(
     outputs: Sequence[str],
     penalty: float,
     logistic: bool,
-    joint_levels: int = MAX_LEVELS,
+    joint_levels: int = MAX_JOINT_LEVELS,
 ) -> FactorModel:
     """Fit each output to cells that hold its `<output>_count` and `<output>_sum` of labels.
 
-    Every level gets an effect; the heaviest `joint_levels` are those solved for together. The
+    Every level gets an effect; up to `joint_levels` of the heaviest are solved for together. The
     penalty is not scaled with the data, so it fades as evidence grows.
     """
     weighted = weighted_levels(cells.withColumn("weight", F.col(f"{outputs[0]}_count")), factors)
-    levels, tails = weighted.limit(joint_levels).toArrow().to_pandas(), []
-    if len(levels) == joint_levels:
+    heaviest = weighted.limit(joint_levels).toArrow().to_pandas()
+    levels, tails = levels_that_fit(cells, heaviest), []
+    if len(heaviest) == joint_levels or len(levels) < len(heaviest):
         sizes = dict(weighted.groupBy("factor").count().collect())
         tails = [name for name in factors if sizes[name] > (levels.factor == name).sum()]
     for name in tails:
-        heavy = pa.array(levels["value"][levels.factor == name], pa.string(), from_pandas=True)
-        is_listed = F.col(name).cast("string").isin(heavy.drop_null().to_pylist())
-        is_heavy = F.coalesce(F.when(F.isnull(name), heavy.null_count > 0), is_listed)
-        unfitted = {f"{name}_effect": F.when(~is_heavy, 0.0), f"{name}_cells": F.lit(1)}
-        cells = cells.withColumns(unfitted)
+        placed = with_positions(cells, levels[levels.factor == name])
+        is_light = F.size("positions") == 1
+        unfitted = {f"{name}_effect": F.when(is_light, 0.0), f"{name}_cells": F.lit(1)}
+        cells = placed.withColumns(unfitted).drop("positions")
     encoded = materialize(with_positions(cells, levels).drop(*set(factors).difference(tails)))
 
     def fit(output: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 Each value of a factor is a *level* with a coefficient of its own. Spark does every pass over the
 observations, which are first reduced to weighted *cells*. Only the equations leave the cluster,
-and they cover a bounded number of levels, by default `MAX_LEVELS`.
+and they are bounded: a full matrix by `MAX_LEVELS`, and a sparse one by `MAX_ENTRIES`.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -14,6 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_LEVELS = 4096
+MAX_ENTRIES = 1 << 21
+
+# Sparse equations are solved once their squared residual has shrunk to this share.
+_RESIDUAL_SHARE = 1e-22
 
 
 def weighted_levels(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
@@ -41,18 +46,80 @@ def with_positions(cells: DataFrame, levels: pd.DataFrame) -> DataFrame:
     return rows.selectExpr(*cells.columns, listed)
 
 
+def _level_pairs(cells: DataFrame) -> DataFrame:
+    """Each cell once for every pair `j` <= `i` of its `positions`."""
+    firsts = cells.withColumn("i", F.explode("positions"))
+    return firsts.withColumn("j", F.explode("positions")).where("j <= i")
+
+
+def levels_that_fit(
+    cells: DataFrame, levels: pd.DataFrame, max_entries: int = MAX_ENTRIES
+) -> pd.DataFrame:
+    """The leading levels whose equations have at most `max_entries`, or fit a full matrix."""
+    if len(levels) <= MAX_LEVELS:
+        return levels
+    pairs = _level_pairs(with_positions(cells, levels)).select("i", "j").distinct()
+    entries = pairs.groupBy("i").count().toArrow().sort_by("i")["count"].to_numpy()
+    return levels.head(max(MAX_LEVELS, (entries.cumsum()[1:] <= max_entries).sum()))
+
+
+@dataclass(frozen=True)
+class SparseEquations:
+    """The entries of X'WX for the positions `j` <= `i` that share a cell, and X'Wy."""
+
+    i: np.ndarray
+    j: np.ndarray
+    weights: np.ndarray
+    moments: np.ndarray
+
+    @classmethod
+    def of(cls, cells: DataFrame, levels: pd.DataFrame) -> "SparseEquations":
+        """From cells with `positions`, a `weight` and the weighted `total` of y."""
+        entries = _level_pairs(cells).groupBy("i", "j").sum("weight", "total")
+        i, j, weights, totals = (column.to_numpy() for column in entries.toArrow().columns)
+        moments = np.zeros(len(levels) + 1)
+        moments[i[j == 0]] = totals[j == 0]
+        return cls(i, j, weights, moments)
+
+    def gram(self) -> np.ndarray:
+        """X'WX as a full matrix."""
+        gram = np.zeros((len(self.moments), len(self.moments)))
+        gram[self.i, self.j] = gram[self.j, self.i] = self.weights
+        return gram
+
+    def solve(self, penalties: np.ndarray) -> np.ndarray:
+        """The coefficients under a positive ridge penalty for each position."""
+        if len(penalties) > MAX_LEVELS + 1:
+            return self._conjugate_gradients(penalties)
+        gram = self.gram()
+        gram[np.diag_indices_from(gram)] += penalties
+        return np.linalg.solve(gram, self.moments)
+
+    def _conjugate_gradients(self, penalties: np.ndarray) -> np.ndarray:
+        size, below = len(penalties), self.j < self.i
+        diagonal = penalties + np.bincount(self.i[~below], self.weights[~below], size)
+        i, j = self.i[below].astype(np.intp), self.j[below].astype(np.intp)
+        weights = self.weights[below]
+
+        def times(vector: np.ndarray) -> np.ndarray:
+            lower = np.bincount(i, weights * vector[j], size)
+            return diagonal * vector + lower + np.bincount(j, weights * vector[i], size)
+
+        solution, residual = np.zeros(size), self.moments.copy()
+        direction = residual / diagonal
+        error = residual @ direction
+        target = _RESIDUAL_SHARE * error
+        while error > target:
+            change = times(direction)
+            step = error / (direction * change).sum()
+            solution += step * direction
+            residual -= step * change
+            error, earlier = (residual**2 / diagonal).sum(), error
+            direction = residual / diagonal + error / earlier * direction
+        return solution
+
+
 def normal_equations(cells: DataFrame, levels: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """X'WX and X'Wy, from cells with `positions`, a `weight` and the weighted `total` of y."""
-    entries = (
-        cells.selectExpr("*", "explode(positions) AS i")
-        .selectExpr("i", "weight", "total", "explode(positions) AS j")
-        .where("j <= i")
-        .groupBy("i", "j")
-        .sum("weight", "total")
-    )
-    i, j, weights, totals = (column.to_numpy() for column in entries.toArrow().columns)
-    size = len(levels) + 1
-    gram, moments = np.zeros((size, size)), np.zeros(size)
-    gram[i, j] = gram[j, i] = weights
-    moments[i[j == 0]] = totals[j == 0]
-    return gram, moments
+    equations = SparseEquations.of(cells, levels)
+    return equations.gram(), equations.moments

@@ -15,6 +15,7 @@ from wardstar.operators.communities import bipartite_communities
 from wardstar.operators.components import components_by_shared_value, connected_components
 from wardstar.operators.grouping import collect_bounded, distinct_first
 from wardstar.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, fits_broadcast
+from wardstar.operators.key_filter import KeyFilter
 from wardstar.operators.neighbours import nearest_by_cosine
 from wardstar.operators.numbering import assign_ids
 from wardstar.operators.quantiles import percentiles, values_at_ranks
@@ -251,3 +252,16 @@ def test_versions_are_linked_across_runs_when_one_record_changes_all_at_once(tab
     with configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert Counter(rows_of(version_links(changes))) == Counter(expected)
         assert max(Counter(rows_of(version_runs(changes), "run")).values()) < 1000
+
+
+def test_a_key_filter_too_small_to_list_its_keys_passes_them_all_and_few_others(spark, configured):
+    rows = spark.range(50_000).selectExpr("nullif(id, 1) AS id")
+    keys = rows.where("id % 10 = 0 OR id IS NULL")
+    with configured({BROADCAST_LIMIT_SETTING: "20000"}):
+        assert not fits_broadcast(keys)
+        wanted = KeyFilter(keys, "id")
+    passing, ruled_out = rows_of(wanted.passing(rows)), rows_of(wanted.ruled_out(rows))
+    assert Counter(passing + ruled_out) == Counter(rows_of(rows))
+    assert set(rows_of(keys)) - set(passing) == {(None,)}
+    assert len(passing) < 5000 + 0.05 * 45_000
+    assert "Exchange hashpartitioning" not in plan_of(wanted.passing(rows), "simple")

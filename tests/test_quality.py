@@ -3,11 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, change, frame, land, record, rows_of
+from tests.support import assert_same, change, frame, land, plan_of, record, rows_of
 from wardstar.model.dimensions import CLINICAL, DIMENSIONS, HOSPITAL
 from wardstar.model.star import Star
 from wardstar.plans.publish import LoadRefused, enforce_constraints, publish_star
-from wardstar.quality import profiling, queries, validation
+from wardstar.quality import profiling, queries, revisions, validation
 from wardstar.quality.acceptance import count_faults
 from wardstar.quality.constraints import constraint_audit
 from wardstar.quality.revisions import corrected_fields
@@ -127,3 +127,26 @@ def test_a_change_is_compared_with_the_last_values_of_its_record(spark):
     ]
     found = corrected_fields(frame(spark, [record()]), frame(spark, changes, CHANGES))
     assert sorted(rows_of(found)) == [("001", "gender", 2, 1, 1), ("001", "total_costs", 1, 0, 0)]
+
+
+def test_only_changed_records_are_shuffled_and_each_version_once(spark, configured):
+    changes = frame(spark, [change(1, 1, "replace", "2024-01-01", gender="M")], CHANGES)
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(corrected_fields(frame(spark, [record()]), changes), "simple")
+    # One shuffle each for the totals, the changes and the landed records that pass the filter.
+    _, *shuffled = plan.split("Exchange hashpartitioning")
+    assert len(shuffled) == 3 and "BroadcastHashJoin" in shuffled[-1]
+
+
+def test_a_long_history_is_compared_like_a_short_one(spark):
+    n_changes = revisions.LONG_HISTORY + 1
+    changes = [
+        change(number, 1, "replace", "2024-01-01", total_costs=f"{number}.5")
+        for number in range(n_changes)
+    ]
+    changes += [*changes[:5], change(n_changes, 2, "replace", "2024-01-01", gender=None)]
+    found = corrected_fields(frame(spark, [record()] * 3), frame(spark, changes, CHANGES))
+    assert sorted(rows_of(found)) == [
+        ("001", "gender", 1, 0, 1),
+        ("001", "total_costs", n_changes, 0, 0),
+    ]

@@ -1,31 +1,66 @@
 """Which fields facilities correct after the fact, and so how far to trust a fresh record."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstar.operators.joins import broadcast_if_small
-from wardstar.operators.versions import RECORD, version_links
+from wardstar.operators.key_filter import KeyFilter
+from wardstar.operators.versions import RECORD, VERSION, version_links
 from wardstar.schemas import TEXT_COLUMNS
 from wardstar.sources.scratch import materialize
 
+# A record with more deliveries than this has them spread over several tasks.
+LONG_HISTORY = 1000
 
-def _revisions(discharges: DataFrame, changes: DataFrame) -> DataFrame:
-    """The 33 values `before` and `after` each change that had a version to replace."""
-    values = F.array(*TEXT_COLUMNS)
-    settings = changes.where("change_type <> 'void'")
+
+def _of_short_histories(landed: DataFrame, settings: DataFrame) -> DataFrame:
+    """One shuffle brings a record's versions together. A repeated delivery follows its copy."""
+    history = Window.partitionBy(RECORD).orderBy(*VERSION)
+    ordered = settings.withColumn("earlier", F.lag("after").over(history))
+    is_first = F.expr(f"{RECORD} = landed_id AND earlier IS NULL")
+    return (
+        ordered.join(landed.withColumnRenamed(RECORD, "landed_id"), is_first, "left")
+        .selectExpr("coalesce(earlier, before) AS before", "after")
+        .where("before IS NOT NULL")
+    )
+
+
+def _of_long_histories(landed: DataFrame, settings: DataFrame) -> DataFrame:
+    """Versions are linked by their ids, and their values are joined to the links."""
     links = materialize(version_links(settings))
-    changed = materialize(settings.select("change_id", values.alias("after")).distinct())
+    changed = materialize(settings.select("change_id", "after").distinct())
 
     firsts = links.where("previous_change_id IS NULL").select(RECORD, "change_id")
-    from_landed = discharges.join(broadcast_if_small(firsts), RECORD)
+    from_landed = landed.join(broadcast_if_small(firsts), RECORD)
     from_changes = links.join(changed.toDF("previous_change_id", "before"), "previous_change_id")
     return (
-        from_landed.select("change_id", values.alias("before"))
+        from_landed.select("change_id", "before")
         .unionByName(from_changes.select("change_id", "before"))
         .join(changed, "change_id")
+        .drop("change_id")
     )
 
 
+def _revisions(discharges: DataFrame, changes: DataFrame) -> DataFrame:
+    """The 33 values `before` and `after` each change that had a version to replace.
+
+    Nearly all landed records that no change names are left where they are read.
+    """
+    values = F.array(*TEXT_COLUMNS)
+    settings = changes.where(f"change_type <> 'void' AND {RECORD} IS NOT NULL")
+    settings = settings.select(RECORD, *VERSION, values.alias("after"))
+    deliveries = materialize(settings.groupBy(RECORD).count())
+    named = KeyFilter(deliveries, RECORD).passing(discharges)
+    landed = named.select(RECORD, values.alias("before"))
+
+    busy = deliveries.where(F.col("count") > LONG_HISTORY).select(RECORD)
+    if busy.isEmpty():
+        return _of_short_histories(landed, settings)
+    busy = broadcast_if_small(busy)
+    short, long = (settings.join(busy, RECORD, how) for how in ("left_anti", "left_semi"))
+    return _of_short_histories(landed, short).unionByName(_of_long_histories(landed, long))
+
+
 def corrected_fields(discharges: DataFrame, changes: DataFrame) -> DataFrame:
     """Per facility number and column, how many changes altered it, filled it in or cleared it.
 

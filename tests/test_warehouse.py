@@ -1,5 +1,6 @@
 """The laws of the warehouse jobs: all or nothing, exactly once, and the same as a rebuild."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import (
@@ -172,6 +173,20 @@ def test_a_merge_rewrites_only_the_files_that_hold_a_changed_record(spark, tmp_p
     assert not any(FACT in folder for folder in store.unused_folders())
 
 
+def test_unchanged_rows_are_copied_once_however_many_batches_are_merged(spark, tmp_path):
+    store = TableStore(spark, tmp_path)
+    publish_star(store, frame(spark, [record()] * 1000), audit=False)
+    changes = [change(month, month, "void", f"2024-0{month}-01") for month in (1, 2, 3)]
+    merge_changes(store, frame(spark, changes, CHANGES))
+    # The star, the dimensions of the feed and each batch have a commit of their own.
+    assert store.version == 5
+    fold_corrections(store)
+    assert sorted(rows_of(store.read(FACT), "record_id")) == [(each,) for each in range(4, 1001)]
+    # Publishing, merging and folding each write a row once.
+    files = (tmp_path / FACT).rglob("*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in files) < 3050
+
+
 def test_rows_that_land_after_publishing_stay_out_of_the_stored_staging(spark, tmp_path):
     data, store = tmp_path / "landed data", TableStore(spark, tmp_path / "out")
     land(data, DISCHARGES, LANDED)

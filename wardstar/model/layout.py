@@ -36,21 +36,22 @@ def _z_order() -> Column:
     return F.expr(" | ".join(terms))
 
 
+def sort_fact(fact: DataFrame) -> DataFrame:
+    """Sort fact rows for writing by `PARTITION_COLUMNS`, within the tasks that hold them."""
+    tier = F.expr(" + ".join(f"CAST(total_costs >= {floor} AS INT)" for floor in COST_TIERS))
+    placed = fact.withColumn("_place", F.shiftleft(tier, 2 * _CURVE_BITS) + _z_order())
+    return placed.sortWithinPartitions(*PARTITION_COLUMNS, "_place").drop("_place")
+
+
 def arrange_fact(fact: DataFrame) -> DataFrame:
     """Shuffle and sort fact rows for writing by `PARTITION_COLUMNS`.
 
     Rebalancing needs no sampling pass over the input, and splits the tile of a very large hospital
     into files of the session's advisory partition size.
     """
-    tier = F.expr(" + ".join(f"CAST(total_costs >= {floor} AS INT)" for floor in COST_TIERS))
     tile = {f"_{name}_band": F.shiftright(name, ID_BITS - _TILE_BITS) for name in _CLUSTERED_IDS}
-    return (
-        fact.withColumns(tile)
-        .hint("rebalance", *PARTITION_COLUMNS, *tile)
-        .withColumn("_place", F.shiftleft(tier, 2 * _CURVE_BITS) + _z_order())
-        .sortWithinPartitions(*PARTITION_COLUMNS, "_place")
-        .drop("_place", *tile)
-    )
+    tiled = fact.withColumns(tile).hint("rebalance", *PARTITION_COLUMNS, *tile)
+    return sort_fact(tiled).drop(*tile)
 
 
 def encounters_of(star: Star, dimension: Dimension, condition: Column) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardstar.model.dimensions import DIMENSIONS, Dimension, with_sources
 from wardstar.model.encounters import typed_encounters
-from wardstar.model.layout import PARTITION_COLUMNS, WRITE_OPTIONS, arrange_fact
+from wardstar.model.layout import PARTITION_COLUMNS, WRITE_OPTIONS, arrange_fact, sort_fact
 from wardstar.model.star import Star
 from wardstar.operators.joins import Lookup
 from wardstar.operators.together import side_by_side
@@ -107,6 +107,11 @@ def write_fact(fact: DataFrame, store: TableStore) -> TableFiles:
     return store.write(FACT, arrange_fact(fact), PARTITION_COLUMNS, **WRITE_OPTIONS)
 
 
+def copy_fact(fact: DataFrame, store: TableStore) -> TableFiles:
+    """Write stored fact rows again without a shuffle. Read file by file, they keep their layout."""
+    return store.write(FACT, sort_fact(fact), PARTITION_COLUMNS, **WRITE_OPTIONS)
+
+
 def write_star(staging: DataFrame, store: TableStore, extend: bool = False) -> WrittenStar:
     """Write the star of the staged rows; with `extend`, as an addition to the stored star."""
     first_id = first_new_id(store) if extend else 1

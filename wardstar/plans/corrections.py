@@ -11,6 +11,7 @@ from wardstar.model.dimensions import DIMENSIONS, Dimension
 from wardstar.model.encounters import typed_changes
 from wardstar.model.loading import (
     NEXT_ENCOUNTER_ID,
+    copy_fact,
     first_new_id,
     next_free_id,
     with_ids,
@@ -19,10 +20,12 @@ from wardstar.model.loading import (
     write_fact,
 )
 from wardstar.operators.joins import broadcast_if_small
+from wardstar.operators.key_filter import KeyFilter
 from wardstar.operators.together import all_at_once, side_by_side, union_all
 from wardstar.operators.versions import RECORD, VERSION, latest_versions, superseding
 from wardstar.plans.parts import PartedTable
 from wardstar.schemas import FACT, FACT_COLUMNS, MERGED_FACT_SCHEMA
+from wardstar.session import without_packing
 from wardstar.sources.scratch import materialize
 from wardstar.sources.store import TableStore
 
@@ -80,24 +83,31 @@ def upsert_changed_members(store: TableStore, changes: DataFrame) -> DataFrame:
     )
 
 
-def _merge_batch(store: TableStore, batch: DataFrame) -> None:
-    """Rewrite the fact files that hold a record which the batch supersedes, and add new records."""
+def _merge_batch(
+    store: TableStore, by_file: TableStore, batch: DataFrame, awaited: KeyFilter
+) -> None:
+    """Rewrite the fact files that hold a record which the batch supersedes, and add new records.
+
+    `awaited` holds the records of this batch and of all later ones. The rows that it rules out are
+    settled: they are copied `by_file` into files of their own, which no later batch touches.
+    """
     parts = RECORD_VERSIONS.parts_of(batch)
     held = RECORD_VERSIONS.read(store, parts, like=batch).select(RECORD, *VERSION)
     accepted = materialize(superseding(batch, held).drop("previous"))
     low, high = accepted.agg(F.min(RECORD), F.max(RECORD)).first()
     if low is None:
         return
-    # Rows loaded from CSV have no record id. They bypass the joins, where they would be a hot key.
-    in_span = F.coalesce(F.col(RECORD).between(low, high), F.lit(False))
     records = broadcast_if_small(accepted.select(RECORD))
     located = store.read(FACT, MERGED_FACT_SCHEMA).select(RECORD, "_metadata.file_path")
-    hits = located.where(F.col(RECORD).between(low, high)).join(records, RECORD, "left_semi")
+    in_span = located.where(F.col(RECORD).between(low, high))
+    hits = awaited.passing(in_span).join(records, RECORD, "left_semi")
     paths = [row.file_path for row in hits.select("file_path").distinct().collect()]
     touched, untouched = store.split(FACT, paths)
 
-    before = store.read_files(touched, MERGED_FACT_SCHEMA)
-    staying = before.where(in_span).join(records, RECORD, "left_anti")
+    # Rows loaded from CSV have no record id. Being settled, they are no hot key in the joins.
+    settled = awaited.ruled_out(by_file.read_files(touched, MERGED_FACT_SCHEMA))
+    before = awaited.passing(store.read_files(touched, MERGED_FACT_SCHEMA))
+    staying = before.join(records, RECORD, "left_anti")
     old_ids = before.join(records, RECORD, "left_semi").selectExpr(RECORD, "encounter_id AS old_id")
     arriving = (
         accepted.where("is_encounter")
@@ -106,20 +116,22 @@ def _merge_batch(store: TableStore, batch: DataFrame) -> None:
         .selectExpr(*FACT_COLUMNS, "change_id AS last_change_id")
     )
     versions = latest_versions(held.unionByName(accepted.select(RECORD, *VERSION)))
-    fact_files, version_files = all_at_once(
+    *fact_files, version_files = all_at_once(
         store.spark,
-        lambda: write_fact(union_all([before.where(~in_span), staying, arriving]), store),
+        lambda: copy_fact(settled, store),
+        lambda: write_fact(staying.unionByName(arriving), store),
         lambda: RECORD_VERSIONS.write(store, versions, parts),
     )
-    store.commit(replace=[untouched, version_files], append=[fact_files])
+    store.commit(replace=[untouched, version_files], append=fact_files)
 
 
 def merge_changes(store: TableStore, changes: DataFrame) -> None:
     """Insert, update and delete rows of the stored fact, committing one month's batch at a time.
 
-    Only the files that hold a changed record are rewritten, and a corrected record keeps its
-    `encounter_id`. A record's version is remembered even when it leaves the fact, so that a late,
-    older change can neither overwrite a newer one nor bring the record back.
+    Only the files that hold a changed record are rewritten, and their other rows once for the whole
+    feed, not once per batch. A corrected record keeps its `encounter_id`. A record's version is
+    remembered even when it leaves the fact, so that a late, older change can neither overwrite a
+    newer one nor bring the record back.
     """
     first_id = first_new_id(store)
     dimensions = write_dimensions(changes.where(_HAS_VALUES), store, upsert=True)
@@ -131,5 +143,7 @@ def merge_changes(store: TableStore, changes: DataFrame) -> None:
         replace=[each.files for each in dimensions],
         notes={NEXT_ENCOUNTER_ID: next_free_id(pending, first_id)},
     )
-    for batch in monthly_batches(pending):
-        _merge_batch(store, batch)
+    by_file = TableStore(without_packing(store.spark), store.root)
+    batches = list(monthly_batches(pending))
+    for n_merged, batch in enumerate(batches):
+        _merge_batch(store, by_file, batch, KeyFilter(union_all(batches[n_merged:]), RECORD))

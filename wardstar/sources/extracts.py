@@ -8,11 +8,11 @@ so a line cut off inside quotes cannot swallow its neighbours. For files that ma
 inside quotes, see `exports`.
 """
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.schemas import MALFORMED_LINES, STAGING, TEXT_COLUMNS
+from wardstar.session import without_packing
 from wardstar.sources.store import TableFiles, TableStore
 
 # A quoted or an unquoted field with the comma after it, starting where the last one ended.
@@ -24,22 +24,6 @@ _END_MARK = "\n"
 _ROWS_PER_PARTITION_ID = 1 << 33
 
 
-def _session_without_packing(spark: SparkSession) -> SparkSession:
-    """A copy of the session in which no partition of a scan holds parts of several files."""
-    copy = spark.newSession()
-    for key, value in spark.conf.getAll.items() - copy.conf.getAll.items():
-        try:
-            copy.conf.set(key, value)
-        except AnalysisException as error:
-            # A session that was joined lists settings of the cluster too, which no session can set.
-            if not error.getCondition().startswith("CANNOT_MODIFY"):
-                raise
-    full_partition = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    copy.conf.set("spark.sql.files.openCostInBytes", full_partition)
-    copy.conf.unset("spark.sql.files.maxPartitionNum")
-    return copy
-
-
 def read_raw_lines(spark: SparkSession, location: str) -> DataFrame:
     """Each line of the files under `location` as `value`, with where it lies and `is_header`.
 
@@ -47,7 +31,7 @@ def read_raw_lines(spark: SparkSession, location: str) -> DataFrame:
     rises within the split. Splits have a fixed size, so they are the same in every scan. Spark's
     CSV reader could skip headers too, but would also hide blank lines and drop NUL characters.
     """
-    reader = _session_without_packing(spark).read
+    reader = without_packing(spark).read
     lines = reader.text(location, lineSep="\n", recursiveFileLookup=True)
     return lines.selectExpr(
         "_metadata.file_path AS source_file",

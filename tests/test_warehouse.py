@@ -187,6 +187,13 @@ def test_unchanged_rows_are_copied_once_however_many_batches_are_merged(spark, t
     assert sum(pq.read_metadata(file).num_rows for file in files) < 3050
 
 
+def test_published_merged_and_folded_fact_files_are_all_compressed_tightly(spark, store, tmp_path):
+    merge_changes(store, frame(spark, EARLY_CHANGES, CHANGES))
+    fold_corrections(store)
+    footers = map(pq.read_metadata, tmp_path.glob(f"*/{FACT}/**/*.parquet"))
+    assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
+
+
 def test_rows_that_land_after_publishing_stay_out_of_the_stored_staging(spark, tmp_path):
     data, store = tmp_path / "landed data", TableStore(spark, tmp_path / "out")
     land(data, DISCHARGES, LANDED)

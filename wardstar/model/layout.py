@@ -18,7 +18,8 @@ PARTITION_COLUMNS = ("discharge_year",)
 
 COST_TIERS = (10_000, 100_000)
 
-WRITE_OPTIONS = {"parquet.page.row.count.limit": 1024}
+# The fact is mostly 64-bit ids and amounts, which the default codec leaves half as large again.
+WRITE_OPTIONS = {"parquet.page.row.count.limit": 1024, "compression": "zstd"}
 
 _CLUSTERED_IDS = ("clinical_id", "hospital_id")
 _TILE_BITS = 3

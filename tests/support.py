@@ -166,6 +166,21 @@ def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     return text.getvalue()
 
 
+def rows_shuffled(rows: DataFrame) -> int:
+    """How many rows were written to shuffles when these rows were collected."""
+
+    def written(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        metric, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = metric.get().value() if metric.isDefined() else 0
+        return own + sum(written(children.apply(index)) for index in range(children.size()))
+
+    return written(rows._jdf.queryExecution().executedPlan())
+
+
 class Stopped(Exception):
     """Stands in for a job being killed."""
 

@@ -3,10 +3,12 @@
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from tests.support import csv_line, extract, frame, plan_of, record, rows_of
+from tests.support import csv_line, extract, frame, plan_of, record, rows_of, rows_shuffled
+from wardstar.plans.build import build_warehouse, run_end_to_end
 from wardstar.schemas import MALFORMED_LINES, STAGING, TEXT_COLUMNS
 from wardstar.session import open_session
 from wardstar.sources.exports import read_export
@@ -142,6 +144,41 @@ def test_one_plain_export_is_read_by_many_tasks_without_a_shuffle(spark, configu
     assert "Exchange" not in plan_of(loaded) and tasks.total() == 200 and len(tasks) > 8
 
 
+@pytest.mark.parametrize("split_size", ["16k", "128m"])
+def test_only_records_that_span_lines_are_shuffled(spark, configured, tmp_path, split_size):
+    rows = [record(total_costs=number) for number in range(1000)]
+    for row in rows[::50]:
+        row["ccsr_procedure_description"] = "a note\nover three\nlines"
+    (tmp_path / "export.csv").write_text("\n".join([HEADER, *map(csv_line, rows)]))
+    settings = {
+        "spark.sql.files.maxPartitionBytes": split_size,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    with configured(settings):
+        loaded = read_export(spark, str(tmp_path))
+    assert Counter(map(tuple, loaded.collect())) == counted(rows)
+    assert 20 <= rows_shuffled(loaded) <= 60
+
+
+def test_records_that_span_splits_are_joined_without_a_broadcast(
+    spark, configured, no_broadcasts, tmp_path
+):
+    rows = [*hostile_records(300, '"", a\r\n'), *[record()] * 50]
+    (tmp_path / "export.csv").write_bytes("\n".join([HEADER, *map(csv_line, rows)]).encode())
+    with configured({"spark.sql.files.maxPartitionBytes": "4k"}):
+        assert Counter(rows_of(read_export(spark, str(tmp_path)))) == counted(rows)
+
+
+@pytest.mark.parametrize("load", [run_end_to_end, build_warehouse])
+def test_a_load_compresses_staging_with_zstd(spark, tmp_path, load):
+    (tmp_path / "in.csv").write_text(f"{HEADER}\n{csv_line(record())}\n")
+    load(spark, str(tmp_path / "in.csv"), str(tmp_path / "out"))
+    staging = TableStore(spark, tmp_path / "out").read(STAGING)
+    (file,) = staging.inputFiles()
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+    assert Counter(rows_of(staging)) == counted([record()])
+
+
 def test_a_ragged_export_or_an_unclosed_quote_fails(spark, tmp_path):
     (tmp_path / "ragged.csv").write_text(f"{HEADER}\n{csv_line(record())},one too many\n")
     with pytest.raises(SparkRuntimeException, match="Malformed record in .*ragged.csv"):

@@ -12,7 +12,7 @@ from wardstar.quality.acceptance import FAULTS, count_faults
 from wardstar.quality.validation import count_rows
 from wardstar.schemas import FACT, MALFORMED_LINES, STAGING
 from wardstar.sources.exports import read_export
-from wardstar.sources.extracts import read_extract_lines, stage_lines
+from wardstar.sources.extracts import STAGING_OPTIONS, read_extract_lines, stage_lines
 from wardstar.sources.store import TableStore
 
 STAR_TABLES = (*(dimension.name for dimension in DIMENSIONS), FACT)
@@ -62,7 +62,7 @@ def run_end_to_end(
     A phase that fails raises and so stops the later ones. Returns the rows of each stored output.
     """
     store = TableStore(spark, output)
-    staged = store.write(STAGING, read_export(spark, csv_location))
+    staged = store.write(STAGING, read_export(spark, csv_location), **STAGING_OPTIONS)
     staging = store.read_files(staged)
     if strict:
         _refuse_faults(staging, malformed=staging.limit(0))

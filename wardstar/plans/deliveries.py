@@ -8,7 +8,7 @@ from wardstar.operators.joins import Lookup
 from wardstar.plans.publish import publish_star
 from wardstar.quality.acceptance import COUNTS, FAULTS, count_faults
 from wardstar.schemas import STAGING
-from wardstar.sources.extracts import data_lines, stage_lines
+from wardstar.sources.extracts import STAGING_OPTIONS, data_lines, stage_lines
 from wardstar.sources.scratch import materialize
 from wardstar.sources.store import TableStore
 
@@ -42,7 +42,7 @@ def reload_strictly(
     live = verdicts.where("accepted").orderBy(*latest_first).first()
     is_live = F.lit(False) if live is None else F.col("extract_id") == live.extract_id
     if live is not None:
-        staged = store.write(STAGING, staging.where(is_live).drop("extract_id"))
+        staged = store.write(STAGING, staging.where(is_live).drop("extract_id"), **STAGING_OPTIONS)
         publish_star(store, store.read_files(staged), [staged])
 
     return verdicts.select(

@@ -22,6 +22,7 @@ from wardstar.operators.joins import Lookup
 from wardstar.operators.together import side_by_side, union_all
 from wardstar.plans.publish import LoadRefused
 from wardstar.schemas import FACT, STAGING
+from wardstar.sources.extracts import STAGING_OPTIONS
 from wardstar.sources.store import TableFiles, TableStore
 
 CLEANED = "cleaned"
@@ -49,7 +50,8 @@ def resume_build(store: TableStore, discharges: DataFrame) -> None:
             store.commit([write()], notes={_run_note(name): run})
         return store.tables[name]
 
-    staging = store.read_files(stage(STAGING, lambda: store.write(STAGING, discharges)))
+    staged = stage(STAGING, lambda: store.write(STAGING, discharges, **STAGING_OPTIONS))
+    staging = store.read_files(staged)
     typed = clean_integers(clean_amounts(staging, "unreadable_amount"), "unreadable_integer")
     cleaned = store.read_files(stage(CLEANED, lambda: store.write(CLEANED, typed)))
 

@@ -2,10 +2,13 @@
 
 A record that spans lines starts and ends with a line that has an odd number of quotes, and has no
 other such line. So the number of odd lines before a line tells whether it lies inside a record,
-and inside which. A first scan counts them in each split of a file. Splits that no such record
-touches are then parsed where they are read, and only the others are shuffled.
+and inside which. A first scan counts them in each split of a file. Only the lines of such records
+are then shuffled, and all others are parsed where they are read.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,13 +32,28 @@ def _tangled_splits(spark: SparkSession, lines: DataFrame) -> DataFrame:
     return TableStore.at(spark).save("splits", splits.where("odd_within > 0 OR odd_before % 2 = 1"))
 
 
+def _with_odd_above(lines: DataFrame) -> DataFrame:
+    """Add `odd_above`, the number of odd lines before each line in its split, to scanned lines.
+
+    A task reads one split in order and counts as it goes. A window would shuffle all the text.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = 0
+        for batch in batches:
+            odd = batch["odd"].to_numpy().astype("int64")
+            yield batch.append_column("odd_above", pa.array(seen + odd.cumsum() - odd))
+            seen += odd.sum()
+
+    return lines.mapInArrow(count, f"{lines.schema.toNullable().toDDL()}, odd_above bigint")
+
+
 def _whole_records(lines: DataFrame, tangled_splits: DataFrame) -> DataFrame:
     """The lines, with those that belong to one record joined again."""
-    placed = Lookup(tangled_splits, _SPLIT).attach(lines)
-    so_far = F.sum("odd").over(Window.partitionBy(*_SPLIT).orderBy("position"))
     numbered = (
-        placed.where("odd_before IS NOT NULL")
-        .withColumn("earlier", F.col("odd_before") + so_far - F.col("odd"))
+        Lookup(tangled_splits, _SPLIT)
+        .attach(_with_odd_above(lines))
+        .withColumn("earlier", F.expr("coalesce(odd_before, 0) + odd_above"))
         .withColumn("record", F.expr("IF(odd = 1 OR earlier % 2 = 1, earlier div 2, NULL)"))
     )
     parts = F.expr("sort_array(collect_list(struct(split, position, value))).value")
@@ -44,7 +62,7 @@ def _whole_records(lines: DataFrame, tangled_splits: DataFrame) -> DataFrame:
         .groupBy("source_file", "record")
         .agg(F.bool_or("is_header").alias("is_header"), F.array_join(parts, "\n").alias("value"))
     )
-    single = placed.where("odd_before IS NULL").unionByName(numbered.where("record IS NULL"), True)
+    single = numbered.where("record IS NULL")
     return single.select("source_file", "is_header", "value").unionByName(joined.drop("record"))
 
 

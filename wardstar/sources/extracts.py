@@ -15,6 +15,9 @@ from wardstar.schemas import MALFORMED_LINES, STAGING, TEXT_COLUMNS
 from wardstar.session import without_packing
 from wardstar.sources.store import TableFiles, TableStore
 
+# Half of staging is amounts as text, which the default codec shrinks little.
+STAGING_OPTIONS = {"compression": "zstd"}
+
 # A quoted or an unquoted field with the comma after it, starting where the last one ended.
 _NEXT_FIELD = r'\G("[^"]*(?:""[^"]*)*+"|(?!")[^,]*),'
 
@@ -98,6 +101,7 @@ def stage_lines(
         routed.drop("well_formed"),
         "destination",
         {STAGING: (*keep, *TEXT_COLUMNS), MALFORMED_LINES: lines.columns},
+        **STAGING_OPTIONS,
     )
     return staged, malformed
 

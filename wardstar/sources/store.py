@@ -106,10 +106,10 @@ class TableStore:
         return TableFiles(name, rows.schema.toNullable().toDDL(), [folder], bool(partition_by))
 
     def write_split(
-        self, rows: DataFrame, route: str, columns: Mapping[str, Sequence[str]]
+        self, rows: DataFrame, route: str, columns: Mapping[str, Sequence[str]], **options: object
     ) -> list[TableFiles]:
         """Write several tables in one pass. Column `route` names the table of each row."""
-        (folder,) = self.write(next(iter(columns)), rows, [route]).folders
+        (folder,) = self.write(next(iter(columns)), rows, [route], **options).folders
         filled = Folder(self.spark, f"{self.root}/{folder}").names()
         return [
             TableFiles(

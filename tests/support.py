@@ -5,10 +5,11 @@ All hospitals, patients and amounts in the tests are made up.
 
 import io
 import math
-from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pandas as pd
@@ -197,6 +198,29 @@ def stopping_store(spark: SparkSession, root: Path | str, table: str) -> TableSt
     return StoppingStore(spark, root)
 
 
+@contextmanager
+def unreadable_after(store: TableStore, table: str, files: str) -> Iterator[None]:
+    """Damage the files that match a pattern from the table's next commit to the end of the block.
+
+    A job that reads any of them in between fails.
+    """
+    contents, commit = {}, store.commit
+
+    def commit_and_damage(replace=(), **changes):
+        commit(replace, **changes)
+        if not contents and any(each.name == table for each in replace):
+            contents.update((path, path.read_bytes()) for path in Path(store.root).glob(files))
+            for path, content in contents.items():
+                # The damage is made up for the test.
+                path.write_bytes(bytes(len(content)))
+
+    with patch.object(store, "commit", commit_and_damage):
+        yield
+    assert contents, f"Nothing matches {files}."
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 def _plain(result: DataFrame | pa.Table) -> pa.Table:
     table = result.toArrow() if isinstance(result, DataFrame) else result
     kinds = (

@@ -265,3 +265,9 @@ def test_a_key_filter_too_small_to_list_its_keys_passes_them_all_and_few_others(
     assert set(rows_of(keys)) - set(passing) == {(None,)}
     assert len(passing) < 5000 + 0.05 * 45_000
     assert "Exchange hashpartitioning" not in plan_of(wanted.passing(rows), "simple")
+
+
+def test_a_key_filter_that_is_told_its_size_does_not_count_its_keys(spark, monkeypatch):
+    keys = spark.range(100)
+    monkeypatch.setattr(keys, "count", lambda: pytest.fail("The keys were counted."))
+    assert sorted(rows_of(KeyFilter(keys, "id", n_keys=100).passing(keys))) == rows_of(keys)

@@ -17,6 +17,7 @@ from tests.support import (
     rows_of,
     run_sql,
     stopping_store,
+    unreadable_after,
 )
 from wardstar.crosscheck import statements
 from wardstar.model import loading
@@ -24,7 +25,7 @@ from wardstar.model.dimensions import HOSPITAL
 from wardstar.model.loading import transient_star
 from wardstar.model.star import Star
 from wardstar.plans import queries
-from wardstar.plans.corrections import merge_changes, upsert_changed_members
+from wardstar.plans.corrections import RECORD_VERSIONS, merge_changes, upsert_changed_members
 from wardstar.plans.deliveries import append_extracts, reload_strictly
 from wardstar.plans.publish import LoadRefused, publish_discharges, publish_star
 from wardstar.plans.restart import STAGES, build_progress, resume_build
@@ -51,6 +52,19 @@ LATE_CHANGES = [
     change(6, 3, "replace", "2024-02-03", age_group=None),
 ]
 
+ODD_IDS = [
+    record(record_id=1, total_costs=1),
+    record(record_id=1, total_costs=2, discharge_year=None),
+    record(record_id=2, total_costs=3),
+    record(record_id=None, total_costs=4, payment_typology_1=None),
+]
+ODD_ID_CHANGES = [
+    change(1, 2, "void", "2024-01-01"),
+    change(2, None, "void", "2024-02-01"),
+    *[change(3, 1, "replace", "2024-03-01", total_costs=20)] * 2,
+    change(4, 2, "add", "2024-03-02", total_costs=30),
+]
+
 
 @pytest.fixture
 def store(spark, tmp_path):
@@ -187,6 +201,33 @@ def test_unchanged_rows_are_copied_once_however_many_batches_are_merged(spark, t
     assert sum(pq.read_metadata(file).num_rows for file in files) < 3050
 
 
+def test_only_the_first_batch_of_a_merge_searches_the_whole_fact(spark, tmp_path):
+    store = TableStore(spark, tmp_path)
+    landed = [record(discharge_year=year) for year in (2020, 2021, 2022)]
+    publish_star(store, frame(spark, landed), audit=False)
+    ids = sorted(rows_of(store.read(FACT), "record_id", "encounter_id"))
+    changes = [
+        change(1, 1, "replace", "2024-01-01", total_costs=11),
+        change(2, 1, "replace", "2024-02-01", total_costs=12),
+        change(3, 3, "replace", "2024-02-02", total_costs=13),
+    ]
+    with unreadable_after(store, RECORD_VERSIONS.name, f"{FACT}/*/discharge_year=2021/*.parquet"):
+        merge_changes(store, frame(spark, changes, CHANGES))
+    assert dict(rows_of(store.read(FACT), "record_id", "total_costs")) == {1: 12, 2: 100, 3: 13}
+    assert sorted(rows_of(store.read(FACT), "record_id", "encounter_id")) == ids
+
+
+def test_a_merge_follows_repeated_missing_and_returning_record_ids(spark, tmp_path):
+    store = TableStore(spark, tmp_path / "a warehouse")
+    publish_star(store, frame(spark, ODD_IDS), audit=False)
+    ids = dict(rows_of(store.read(FACT), "encounter_id", "total_costs"))
+    merge_changes(store, frame(spark, [], CHANGES))
+    merge_changes(store, frame(spark, ODD_ID_CHANGES, CHANGES))
+    merged = rows_of(store.read(FACT), "total_costs", "encounter_id")
+    now_and_before = sorted((cost, ids.get(encounter_id)) for cost, encounter_id in merged)
+    assert now_and_before == [(4, 4), (20, 1), (20, 2), (30, None)]
+
+
 def test_published_merged_and_folded_fact_files_are_all_compressed_tightly(spark, store, tmp_path):
     merge_changes(store, frame(spark, EARLY_CHANGES, CHANGES))
     fold_corrections(store)

@@ -16,12 +16,13 @@ class KeyFilter:
 
     Every row with one of those values passes, and so do a few others, which an exact join must
     tell apart. A null never passes. The table stays within the broadcast limit however many values
-    there are; beyond it, more of the other rows pass.
+    there are; beyond it, more of the other rows pass. Giving `n_keys` spares counting the keys.
     """
 
-    def __init__(self, keys: DataFrame, key: str):
+    def __init__(self, keys: DataFrame, key: str, n_keys: int | None = None):
+        n_keys = keys.count() if n_keys is None else n_keys
         most_words = broadcast_limit(keys.sparkSession) // _BYTES_PER_WORD
-        n_words = max(1, min(keys.count() // _KEYS_PER_WORD, most_words))
+        n_words = max(1, min(n_keys // _KEYS_PER_WORD, most_words))
         hashed = f"xxhash64(CAST({key} AS {keys.schema[key].dataType.simpleString()}))"
         places = (f"INT(shiftright({hashed}, {6 * bit}) & 63)" for bit in range(_BITS_PER_KEY))
         bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))

@@ -83,24 +83,28 @@ def upsert_changed_members(store: TableStore, changes: DataFrame) -> DataFrame:
     )
 
 
+def _locations(fact: DataFrame) -> DataFrame:
+    """The record, the id and the file of each stored fact row."""
+    return fact.select(RECORD, "encounter_id", "_metadata.file_path")
+
+
 def _merge_batch(
-    store: TableStore, by_file: TableStore, batch: DataFrame, awaited: KeyFilter
-) -> None:
+    store: TableStore, by_file: TableStore, batch: DataFrame, awaited: KeyFilter, located: DataFrame
+) -> DataFrame:
     """Rewrite the fact files that hold a record which the batch supersedes, and add new records.
 
     `awaited` holds the records of this batch and of all later ones. The rows that it rules out are
     settled: they are copied `by_file` into files of their own, which no later batch touches.
+    `located` has the `_locations` of at least the awaited rows. Returns those for the next batch.
     """
     parts = RECORD_VERSIONS.parts_of(batch)
     held = RECORD_VERSIONS.read(store, parts, like=batch).select(RECORD, *VERSION)
     accepted = materialize(superseding(batch, held).drop("previous"))
-    low, high = accepted.agg(F.min(RECORD), F.max(RECORD)).first()
-    if low is None:
-        return
+    if accepted.where(F.isnotnull(RECORD)).isEmpty():
+        return located
     records = broadcast_if_small(accepted.select(RECORD))
-    located = store.read(FACT, MERGED_FACT_SCHEMA).select(RECORD, "_metadata.file_path")
-    in_span = located.where(F.col(RECORD).between(low, high))
-    hits = awaited.passing(in_span).join(records, RECORD, "left_semi")
+    located = materialize(awaited.passing(located))
+    hits = located.join(records, RECORD, "left_semi")
     paths = [row.file_path for row in hits.select("file_path").distinct().collect()]
     touched, untouched = store.split(FACT, paths)
 
@@ -108,7 +112,7 @@ def _merge_batch(
     settled = awaited.ruled_out(by_file.read_files(touched, MERGED_FACT_SCHEMA))
     before = awaited.passing(store.read_files(touched, MERGED_FACT_SCHEMA))
     staying = before.join(records, RECORD, "left_anti")
-    old_ids = before.join(records, RECORD, "left_semi").selectExpr(RECORD, "encounter_id AS old_id")
+    old_ids = hits.selectExpr(RECORD, "encounter_id AS old_id")
     arriving = (
         accepted.where("is_encounter")
         .join(old_ids, RECORD, "left")
@@ -116,22 +120,24 @@ def _merge_batch(
         .selectExpr(*FACT_COLUMNS, "change_id AS last_change_id")
     )
     versions = latest_versions(held.unionByName(accepted.select(RECORD, *VERSION)))
-    *fact_files, version_files = all_at_once(
+    copied, rewritten, version_files = all_at_once(
         store.spark,
         lambda: copy_fact(settled, store),
         lambda: write_fact(staying.unionByName(arriving), store),
         lambda: RECORD_VERSIONS.write(store, versions, parts),
     )
-    store.commit(replace=[untouched, version_files], append=fact_files)
+    store.commit(replace=[untouched, version_files], append=[copied, rewritten])
+    unmoved = located.where(~F.col("file_path").isin(paths))
+    return unmoved.unionByName(_locations(store.read_files(rewritten, MERGED_FACT_SCHEMA)))
 
 
 def merge_changes(store: TableStore, changes: DataFrame) -> None:
     """Insert, update and delete rows of the stored fact, committing one month's batch at a time.
 
-    Only the files that hold a changed record are rewritten, and their other rows once for the whole
-    feed, not once per batch. A corrected record keeps its `encounter_id`. A record's version is
-    remembered even when it leaves the fact, so that a late, older change can neither overwrite a
-    newer one nor bring the record back.
+    Only the files that hold a changed record are rewritten. The fact is searched for them, and
+    their other rows are copied, once for the whole feed, not once per batch. A corrected record
+    keeps its `encounter_id`. A record's version is remembered even when it leaves the fact, so that
+    a late, older change can neither overwrite a newer one nor bring the record back.
     """
     first_id = first_new_id(store)
     dimensions = write_dimensions(changes.where(_HAS_VALUES), store, upsert=True)
@@ -145,5 +151,9 @@ def merge_changes(store: TableStore, changes: DataFrame) -> None:
     )
     by_file = TableStore(without_packing(store.spark), store.root)
     batches = list(monthly_batches(pending))
+    sizes = [size for _, size in sorted(pending.groupBy("month").count().collect())]
+    in_span = F.col(RECORD).between(*pending.agg(F.min(RECORD), F.max(RECORD)).first())
+    located = _locations(store.read(FACT, MERGED_FACT_SCHEMA)).where(in_span)
     for n_merged, batch in enumerate(batches):
-        _merge_batch(store, by_file, batch, KeyFilter(union_all(batches[n_merged:]), RECORD))
+        awaited = KeyFilter(union_all(batches[n_merged:]), RECORD, sum(sizes[n_merged:]))
+        located = _merge_batch(store, by_file, batch, awaited, located)

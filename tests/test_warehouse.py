@@ -31,7 +31,7 @@ from wardstar.plans.publish import LoadRefused, publish_discharges, publish_star
 from wardstar.plans.restart import STAGES, build_progress, resume_build
 from wardstar.plans.summaries import SPEND_SUMMARY
 from wardstar.plans.upkeep import fold_corrections
-from wardstar.schemas import FACT, MALFORMED_LINES, STAGING
+from wardstar.schemas import FACT, MALFORMED_LINES, STAGING, TEXT_COLUMNS
 from wardstar.sources.store import TableStore
 from wardstar.sources.tables import CHANGES, DISCHARGES, EXTRACT_FILES, EXTRACT_LINES
 
@@ -98,6 +98,32 @@ def test_publishing_replaces_everything_but_a_blocked_build_nothing(spark, store
     assert earlier.with_attributes("facility_name").count() == 3
 
 
+def test_the_five_dimensions_take_two_passes_over_staging(spark, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    staging = frame(spark, LANDED).coalesce(1).mapInArrow(counted, DISCHARGES.schema)
+    loading.write_dimensions(staging, TableStore(spark, tmp_path))
+    assert rows_read.value == 2 * len(LANDED)
+
+
+@pytest.mark.parametrize("values", [(), (None, "", " ", "Unknown", "y")], ids=["empty", "odd"])
+def test_dimensions_that_share_a_scan_equal_those_built_alone(spark, tmp_path, values):
+    staging = frame(spark, [record(**{name: v}) for name in TEXT_COLUMNS for v in values] * 2)
+    for written in loading.write_dimensions(staging, TableStore(spark, tmp_path)):
+        alone = written.dimension.build(staging)
+        assert_same(written.table, alone.drop("spellings"))
+        found, expected = (
+            loading.with_ids(staging, [ids]).select("record_id", written.dimension.id_column)
+            for ids in (written.ids, written.dimension.id_lookup(alone))
+        )
+        assert_same(found, expected)
+
+
 def test_a_stopped_build_resumes_without_rewriting_committed_stages(spark, small_data, tmp_path):
     with pytest.raises(Stopped):
         resume_build(stopping_store(spark, tmp_path, FACT), DISCHARGES.read(spark, small_data))

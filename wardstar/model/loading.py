@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.model.dimensions import DIMENSIONS, Dimension, with_sources
+from wardstar.model.dimensions import DIMENSIONS, Dimension, reduce_to_spellings, with_sources
 from wardstar.model.encounters import typed_encounters
 from wardstar.model.layout import PARTITION_COLUMNS, WRITE_OPTIONS, arrange_fact, sort_fact
 from wardstar.model.star import Star
@@ -40,15 +40,19 @@ class WrittenStar:
 
 
 def write_dimension(
-    dimension: Dimension, staging: DataFrame, store: TableStore, upsert: bool = False
+    dimension: Dimension,
+    staging: DataFrame,
+    store: TableStore,
+    upsert: bool = False,
+    reduced: bool = False,
 ) -> TableFiles:
     """Write a dimension of the staged rows; with `upsert`, on top of any stored one.
 
-    This scans only the dimension's own few columns of staging.
+    This scans only the dimension's own few columns of staging. For `reduced`, see its `build`.
     """
     is_extended = upsert and dimension.name in store
     existing = store.read(dimension.name, dimension.schema) if is_extended else None
-    files = store.write(dimension.name, dimension.build(staging, existing))
+    files = store.write(dimension.name, dimension.build(staging, existing, reduced))
     return replace(files, schema=dimension.schema)
 
 
@@ -60,10 +64,18 @@ def id_lookup(dimension: Dimension, files: TableFiles, store: TableStore) -> Loo
 def write_dimensions(
     staging: DataFrame, store: TableStore, upsert: bool = False
 ) -> list[WrittenDimension]:
-    """Write all five dimensions, ready for the staged rows to be looked up in them."""
+    """Write all five dimensions, ready for the staged rows to be looked up in them.
+
+    Those without wordings share one scan of staging. Spellings with long descriptions take the
+    most memory, so they are gathered by tasks of their own.
+    """
+    sharing = [each for each in DIMENSIONS if not each.wordings]
+    spellings = reduce_to_spellings(staging, sharing)
 
     def write(dimension: Dimension) -> WrittenDimension:
-        files = write_dimension(dimension, staging, store, upsert)
+        shares = dimension in sharing
+        rows = spellings if shares else staging
+        files = write_dimension(dimension, rows, store, upsert, reduced=shares)
         ids = id_lookup(dimension, files, store)
         return WrittenDimension(dimension, files, store.read_files(files), ids)
 

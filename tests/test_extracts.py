@@ -8,8 +8,9 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tests.support import csv_line, extract, frame, plan_of, record, rows_of, rows_shuffled
+from wardstar.model.dimensions import DIMENSIONS
 from wardstar.plans.build import build_warehouse, run_end_to_end
-from wardstar.schemas import MALFORMED_LINES, STAGING, TEXT_COLUMNS
+from wardstar.schemas import FACT, MALFORMED_LINES, STAGING, TEXT_COLUMNS
 from wardstar.session import open_session
 from wardstar.sources.exports import read_export
 from wardstar.sources.extracts import data_lines, ingest_extracts, parse_lines
@@ -179,6 +180,22 @@ def test_a_load_compresses_staging_with_zstd(spark, tmp_path, load):
     assert Counter(rows_of(staging)) == counted([record()])
 
 
+@pytest.mark.parametrize(
+    "rows, encounters", [([], 0), ([record(), record(), record(facility_name=None)], 2)]
+)
+def test_a_run_sums_itself_up_without_reading_staging_or_the_fact_again(
+    spark, tmp_path, rows, encounters
+):
+    (tmp_path / "in.csv").write_text("\n".join([HEADER, *map(csv_line, rows)]))
+    outputs = run_end_to_end(spark, str(tmp_path / "in.csv"), str(tmp_path / "out"))
+    assert not any(f"/{name}/" in file for file in outputs.inputFiles() for name in (STAGING, FACT))
+    assert plan_of(outputs, "simple").count("Exchange") == len(DIMENSIONS)
+    counts = dict(rows_of(outputs, "output_name", "total_rows"))
+    assert len(counts) == 28
+    assert (counts[STAGING], counts[FACT]) == (len(rows), encounters)
+    assert (counts["row_counts"], counts["facility_scorecard"]) == (2, 0)
+
+
 def test_a_ragged_export_or_an_unclosed_quote_fails(spark, tmp_path):
     (tmp_path / "ragged.csv").write_text(f"{HEADER}\n{csv_line(record())},one too many\n")
     with pytest.raises(SparkRuntimeException, match="Malformed record in .*ragged.csv"):

@@ -9,7 +9,7 @@ from wardstar.operators.together import union_all
 from wardstar.plans.publish import LoadRefused, publish_star
 from wardstar.plans.reporting import run_analyses, run_validation
 from wardstar.quality.acceptance import FAULTS, count_faults
-from wardstar.quality.validation import count_rows
+from wardstar.quality.validation import COUNTED_AS, count_rows
 from wardstar.schemas import FACT, MALFORMED_LINES, STAGING
 from wardstar.sources.exports import read_export
 from wardstar.sources.extracts import STAGING_OPTIONS, read_extract_lines, stage_lines
@@ -54,6 +54,18 @@ def build_warehouse(
     )
 
 
+def _built_rows(store: TableStore, validated: bool) -> DataFrame:
+    """The rows of staging and of the star's tables. What validation counted is not read again."""
+
+    def rows_of(name: str) -> DataFrame:
+        if validated and name in COUNTED_AS:
+            counted = store.read("row_counts").where(F.col("table_name") == COUNTED_AS[name])
+            return counted.withColumn("table_name", F.lit(name))
+        return count_rows({name: store.read(name)})
+
+    return union_all(map(rows_of, (STAGING, *STAR_TABLES)))
+
+
 def run_end_to_end(
     spark: SparkSession, csv_location: str, output: str, validate: bool = True, strict: bool = False
 ) -> DataFrame:
@@ -68,10 +80,11 @@ def run_end_to_end(
         _refuse_faults(staging, malformed=staging.limit(0))
     publish_star(store, staging, [staged])
 
-    phases = {"build": count_rows({name: store.read(name) for name in (STAGING, *STAR_TABLES)})}
+    reports = {}
     if validate:
-        phases["validate"] = run_validation(store, store).select("report_name", "report_rows")
-    phases["analyse"] = run_analyses(store, store).select("report_name", "report_rows")
+        reports["validate"] = run_validation(store, store).select("report_name", "report_rows")
+    reports["analyse"] = run_analyses(store, store).select("report_name", "report_rows")
+    phases = {"build": _built_rows(store, validate), **reports}
     return union_all(
         outputs.select(F.lit(phase), "*").toDF("phase", "output_name", "total_rows")
         for phase, outputs in phases.items()

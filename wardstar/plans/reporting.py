@@ -34,6 +34,11 @@ def _require_known(kind: str, chosen: Sequence[str], known: Sequence[str]) -> No
         raise ValueError(f"Unknown {kind}: {', '.join(unknown)}. Choose from {', '.join(known)}.")
 
 
+def _read_report(output: TableStore, name: str) -> DataFrame:
+    """A stored report in one partition. It is short, so summing it up is not worth a shuffle."""
+    return output.read(name).coalesce(1)
+
+
 def run_validation(
     warehouse: TableStore, output: TableStore, names: Sequence[str] = tuple(HEADLINES)
 ) -> DataFrame:
@@ -54,7 +59,7 @@ def run_validation(
         side_by_side(output.spark, lambda name: output.write(name, checks[name]()), names)
     )
     return union_all(
-        output.read(name).selectExpr(
+        _read_report(output, name).selectExpr(
             f"'{name}' AS report_name",
             "count(*) AS report_rows",
             f"coalesce({HEADLINES[name]}, 0) AS headline",
@@ -86,7 +91,7 @@ def run_analyses(
 
     output.commit(side_by_side(output.spark, write, reports))
     return union_all(
-        output.read(report.name).selectExpr(
+        _read_report(output, report.name).selectExpr(
             f"'{report.name}' AS report_name",
             f"'{report.group}' AS report_group",
             "count(*) AS report_rows",

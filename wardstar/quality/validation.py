@@ -12,6 +12,10 @@ from wardstar.model.totals import Totals
 from wardstar.operators.grouping import sums
 from wardstar.operators.together import union_all
 from wardstar.reports.figures import mean_cost
+from wardstar.schemas import FACT, STAGING
+
+# The tables in `row_counts`, and what that report calls them.
+COUNTED_AS = {STAGING: "Staging Table", FACT: "Fact Table"}
 
 # The profiled measures, by the suffix of their result columns.
 _MEASURES = {"charges": "total_charges", "costs": "total_costs", "cost_per_day": "cost_per_day"}
@@ -27,7 +31,7 @@ def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def row_counts(staging: DataFrame, fact: DataFrame) -> DataFrame:
     """How many rows were staged, and how many of them reached the fact."""
-    return count_rows({"Staging Table": staging, "Fact Table": fact})
+    return count_rows({COUNTED_AS[STAGING]: staging, COUNTED_AS[FACT]: fact})
 
 
 def null_foreign_keys(fact: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ from wardstar.model.star import Star
 from wardstar.plans import queries
 from wardstar.plans.corrections import RECORD_VERSIONS, merge_changes, upsert_changed_members
 from wardstar.plans.deliveries import append_extracts, reload_strictly
+from wardstar.plans.parts import RECORDS_PER_RANGE
 from wardstar.plans.publish import LoadRefused, publish_discharges, publish_star
 from wardstar.plans.restart import STAGES, build_progress, resume_build
 from wardstar.plans.summaries import SPEND_SUMMARY
@@ -297,6 +298,39 @@ def test_a_summary_ignores_batch_order_and_replays_and_drops_emptied_groups(spar
     ]
 
 
+def test_the_batches_of_a_backlog_share_one_scan_of_a_summarys_baseline(spark, tmp_path):
+    store, name = TableStore(spark, tmp_path), SPEND_SUMMARY.name
+    SPEND_SUMMARY.start(store, frame(spark, LANDED))
+    with unreadable_after(store, name, f"{name}_baseline/**/*.parquet"):
+        SPEND_SUMMARY.catch_up(store, frame(spark, EARLY_CHANGES + LATE_CHANGES, CHANGES))
+    totals = rows_of(SPEND_SUMMARY.read(store), "facility_name", "total_costs")
+    assert sorted(totals) == [("Alder General", 14), ("Birch", 22)]
+    assert store.version == 3
+
+
+def test_a_backlog_with_odd_record_ids_gives_the_summary_of_its_single_months(spark, tmp_path):
+    far = 5 * RECORDS_PER_RANGE
+    landed = [*ODD_IDS, record(record_id=far), record(record_id=-far)]
+    changes = [*ODD_ID_CHANGES, change(5, -far, "void", "2024-03-03")]
+    months = [[each for each in changes if each["received_at"].month == n] for n in (1, 2, 3)]
+
+    def summary(name: str, feeds: list[list[dict]]):
+        store = TableStore(spark, tmp_path / name)
+        SPEND_SUMMARY.start(store, frame(spark, landed))
+        for feed in feeds:
+            SPEND_SUMMARY.catch_up(store, frame(spark, feed, CHANGES))
+        return SPEND_SUMMARY.read(store)
+
+    assert_same(summary("backlog", [[], changes]), summary("months", months))
+
+
+def test_a_backlog_fills_a_summary_that_started_empty(spark, tmp_path):
+    store = TableStore(spark, tmp_path)
+    SPEND_SUMMARY.start(store, frame(spark, []))
+    SPEND_SUMMARY.catch_up(store, frame(spark, EARLY_CHANGES + LATE_CHANGES, CHANGES))
+    assert sorted(rows_of(SPEND_SUMMARY.read(store), "total_costs")) == [(14,), (22,)]
+
+
 def test_upserts_keep_ids_and_repeating_one_changes_nothing(spark, awkward_data, tmp_path):
     upserted = queries.dimension_upsert(spark, awkward_data, str(tmp_path)).toArrow()
     assert_same(

summary_incremental_refresh: stop rescanning the baseline

Symptom: Catching up on a backlog read the stored contribution of every discharge again for each monthly batch.
Evidence: With 3.2M discharges and 8 batches, those scans were 25M of the 39.8M rows read. Another 3.1M went into listing the buckets to replace in a summary that did not exist yet.
Fix: Copy the baseline rows of the backlog's records once, through a key filter of bounded size, and let each batch read its parts of that copy. A new summary skips the bucket listing. Batches still commit one by one.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 967 -> 828 s, shuffle 2.60 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 2.41 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4430 -> 3534 s, shuffle 51.18 -> 20.26 GB, spill 0.00 -> 0.00 GB, read 27.32 -> 14.61 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 512 -> 503 MB; with hot keys, at 1 GB of input CPU 985 -> 938 s, shuffle 2.66 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 4.69 -> 2.45 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -10,8 +10,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardstar.operators.key_filter import KeyFilter
 from wardstar.operators.versions import RECORD
 from wardstar.sources.files import Folder
+from wardstar.sources.scratch import materialize
 from wardstar.sources.store import TableFiles, TableStore
 
 RECORDS_PER_RANGE = 1 << 16
@@ -49,10 +51,26 @@ class PartedTable:
         """The parts that these rows belong to."""
         return {row.part for row in self._with_part(rows).select("part").distinct().collect()}
 
-    def read(self, store: TableStore, parts: Collection[int], like: DataFrame) -> DataFrame:
-        """The rows of some parts, or before the first commit none, with the columns of `like`."""
+    def excerpt(self, store: TableStore, keys: DataFrame) -> DataFrame:
+        """A working copy of the rows with these keys and of few others, for `read` to draw on."""
+        rows = self.read(store, self.parts_of(keys), like=keys)
+        return materialize(self._with_part(KeyFilter(keys, self.key).passing(rows)))
+
+    def read(
+        self,
+        store: TableStore,
+        parts: Collection[int],
+        like: DataFrame,
+        excerpt: DataFrame | None = None,
+    ) -> DataFrame:
+        """The rows of some parts, or before the first commit none, with the columns of `like`.
+
+        Given an `excerpt` of the table, only its rows are read.
+        """
         if self.name not in store:
             return like.limit(0)
+        if excerpt is not None:
+            return excerpt.where(F.col("part").isin(list(parts))).drop("part")
         table = store.tables[self.name]
         folders = [folder for folder in table.folders if _part_of(folder) in parts]
         return store.read_files(replace(table, folders=folders))

@@ -68,7 +68,8 @@ class Summary:
 
     def _write(self, store: TableStore, movements: DataFrame) -> TableFiles:
         """Rewrite the buckets that stored, signed contributions fall in, with those added."""
-        names, parts = ("cases", *self.measures()), self._groups.parts_of(movements)
+        names = ("cases", *self.measures())
+        parts = self._groups.parts_of(movements) if self.name in store else ()
         amounts = (exact_sum(name).alias(name) for name in names)
         moved = movements.groupBy(*self.labels).agg(*amounts)
         stored = self._groups.read(store, parts, like=moved).select(*self.labels, *names)
@@ -88,11 +89,20 @@ class Summary:
         typed = with_labels(typed_changes(changes))
         return self._contributions(typed, F.col("is_encounter"), *VERSION, *keep)
 
-    def apply(self, store: TableStore, prepared: DataFrame, notes: Mapping[str, Any]) -> None:
-        """Bring the groups that one prepared batch affects up to date; emptied groups vanish."""
+    def apply(
+        self,
+        store: TableStore,
+        prepared: DataFrame,
+        notes: Mapping[str, Any],
+        excerpt: DataFrame | None = None,
+    ) -> None:
+        """Bring the groups that one prepared batch affects up to date; emptied groups vanish.
+
+        An `excerpt` of the baseline that covers the batch's records is read in its place.
+        """
         parts = self._baseline.parts_of(prepared)
         corrected = self._corrections.read(store, parts, like=prepared)
-        held = as_first_version(self._baseline.read(store, parts, like=prepared))
+        held = as_first_version(self._baseline.read(store, parts, like=prepared, excerpt=excerpt))
         accepted = materialize(superseding(prepared, held.unionByName(corrected)))
 
         negated = {name: F.negate(name) for name in ("cases", *self.measures())}
@@ -107,9 +117,15 @@ class Summary:
         store.commit(replace=tables, notes=notes)
 
     def catch_up(self, store: TableStore, changes: DataFrame) -> None:
-        """Apply a backlog of changes, committing one month's batch at a time."""
-        for batch in monthly_batches(stored_by_month(self.prepare(changes, "received_at"))):
-            self.apply(store, batch, notes={})
+        """Apply a backlog of changes, committing one month's batch at a time.
+
+        No batch alters the baseline, so several share one scan of it for the records they change.
+        """
+        pending = stored_by_month(self.prepare(changes, "received_at"))
+        batches = list(monthly_batches(pending))
+        excerpt = self._baseline.excerpt(store, pending) if len(batches) > 1 else None
+        for batch in batches:
+            self.apply(store, batch, notes={}, excerpt=excerpt)
 
     def read(self, store: TableStore) -> DataFrame:
         """The stored groups with their figures."""
